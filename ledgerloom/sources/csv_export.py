@@ -31,6 +31,8 @@ def export_csv(rows: DataFrame, folder: str, entity: str, day: date) -> str:
         escape='"',
         charToEscapeQuoteEscaping='"',
         emptyValue="",
+        # Unquoted, a lone empty field would be a blank line, which is no record.
+        quoteAll=len(columns) == 1,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss",

@@ -42,6 +42,8 @@ class Folder:
 
     def entries(self) -> list[Entry]:
         """The direct children, in code-point order of name."""
+        if not self.exists():
+            raise FileNotFoundError(f"There is no folder {self.path}")
         return sorted(
             Entry(
                 status.getPath().getName(),

@@ -106,7 +106,7 @@ def find_drop(spark: SparkSession, path: str) -> Drop:
     for drop in list_drops(spark, folder):
         if drop.name == name:
             return drop
-    raise FileNotFoundError(path)
+    raise FileNotFoundError(f"There is no CSV drop at {path}")
 
 
 def archive_drops(spark: SparkSession, drops: Iterable[Drop], archive: str, day: date) -> None:

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from ledgerloom.session import build_session
+from ledgerloom.session import build_session, side_session
 from ledgerloom.sources.warehouse import Warehouse
 from tests.sample_data import write_awkward_extracts, write_extracts
 
@@ -25,6 +25,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def unmerged_spark(spark):
+    """A session that keeps small shuffle partitions apart, as large data would."""
+    return side_session(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""

@@ -1,12 +1,18 @@
-"""Comparing results."""
+"""Setting up inputs and comparing results."""
 
+import itertools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from ledgerloom.sources.filesystem import Folder
+
 SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -46,6 +52,45 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: str, ordered: b
         assert_same_rows(frame.collect(), expected.fetchall(), ordered)
 
 
+def deliver(folder: Path, files: Mapping[str, str | bytes]) -> None:
+    """Put files into a landing folder."""
+    for name, content in files.items():
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+
+
+def day(number: int, hour: int = 8) -> datetime:
+    """A run time in March 2026."""
+    return datetime(2026, 3, number, hour, 30)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(step: int) -> Iterator[None]:
+    """Let that many renames succeed and fail all later ones. Every commit and every archiving is one."""
+    renames, move = itertools.count(), Folder.move
+
+    def move_or_stop(folder: Folder, name: str, target: str) -> None:
+        if next(renames) >= step:
+            raise Stopped
+        move(folder, name, target)
+
+    with mock.patch.object(Folder, "move", move_or_stop):
+        yield
+
+
+def linked_sets(pairs: Iterable[tuple]) -> set[frozenset]:
+    """Connected components, by merging sets."""
+    groups = {}
+    for left, right in pairs:
+        smaller, larger = sorted((groups.setdefault(left, {left}), groups.setdefault(right, {right})), key=len)
+        larger |= smaller
+        groups.update(dict.fromkeys(smaller, larger))
+    return set(map(frozenset, groups.values()))
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution settled on."""
     frame.collect()
