@@ -41,7 +41,8 @@ def join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFram
     """A left join in which one parent may have a large share of all children.
 
     Spark can't split the right side of a left join, but it can split either side of an inner one.
-    The childless parents are found separately, against the children's distinct keys.
+    So every key without children, null included, gets one all-null child, and the join is inner.
     """
-    childless = lookup(parents, children.select(key).distinct(), key, "left_anti")
-    return lookup(parents, children, key, "inner").unionByName(childless, allowMissingColumns=True)
+    childless = lookup(parents.select(key).distinct(), children.select(key).distinct(), key, "left_anti")
+    padded = children.dropna(subset=[key]).unionByName(childless, allowMissingColumns=True)
+    return lookup(parents, padded, key, "inner", match_nulls=True)

@@ -2,16 +2,21 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from ledgerloom.queries import analytics, backfills, catch_up, dashboard, derivations, exports, quality, reports
 
-_MODULES = (analytics, dashboard, quality, derivations, reports, exports, backfills, catch_up)
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+def queries_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_of(analytics, dashboard, quality, derivations, reports, exports, backfills, catch_up)
