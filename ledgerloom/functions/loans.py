@@ -1,5 +1,7 @@
 """Loan formulas. Rates are percent a year; amounts are whole cents, rounded half away from zero."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,32 +34,32 @@ def level_payment_cents(principal: Column, rate: Column, months: Column) -> Colu
     return F.round(payment * (1 + _FORMULA_ERROR)).try_cast("bigint")
 
 
-def repayment(principal_cents: Column, rate_units: Column, months: Column, payment_cents: Column) -> Column:
-    """Run a repayment month by month: struct(balance, months_paid, last_payment, total_interest).
+def repayment(principal_cents: Column, rate_hundredths: Column, months: Column, payment_cents: Column) -> Column:
+    """Run a repayment month by month: struct(months_paid, last_payment, total_interest). No input may be null.
 
     Each month adds interest rounded to the cent, then takes the level payment or what is left; the
-    last month takes everything. That rounding is why no closed formula gives the same result.
+    last month takes everything. That rounding is why no closed formula gives the same result. Spark's
+    `aggregate` could express the loop, but interprets it, which is far slower than stepping a whole
+    Arrow batch at once.
     """
 
-    def add_interest(state: Column, month: Column) -> Column:
-        # Split so that no product exceeds 64 bits unless the interest itself does.
-        whole, rest = F.call_function("div", state.balance, F.lit(_RATE_UNITS_PER_MONTH)), state.balance % _RATE_UNITS_PER_MONTH
-        interest = F.try_multiply(whole, rate_units) + F.call_function(
-            "div", F.try_multiply(rest, rate_units) + _RATE_UNITS_PER_MONTH // 2, F.lit(_RATE_UNITS_PER_MONTH)
-        )
-        owed = F.try_add(state.balance, interest)
-        paid = F.when(month == months, owed).otherwise(F.least(owed, payment_cents))
-        after = _state(owed - paid, month, paid, F.try_add(state.total_interest, interest))
-        return F.when(state.balance == 0, state).otherwise(after)
-
-    zero = F.lit(0).cast("bigint")
-    return F.aggregate(F.sequence(F.lit(1), months), _state(principal_cents, F.lit(0), zero, zero), add_interest)
-
-
-def _state(balance: Column, months_paid: Column, last_payment: Column, total_interest: Column) -> Column:
-    return F.struct(
-        balance.alias("balance"),
-        months_paid.alias("months_paid"),
-        last_payment.alias("last_payment"),
-        total_interest.alias("total_interest"),
-    )
+    # A nested function is sent by value, so that executors need not have this package installed.
+    @F.arrow_udf("months_paid int, last_payment double, total_interest double")
+    def run(principal: pa.Array, rates: pa.Array, terms: pa.Array, payments: pa.Array) -> pa.Array:
+        fits = np.all(np.asarray(principal, float) * np.asarray(rates, float) < 2.0**62)
+        balance, rate, payment = (np.array(values, np.int64 if fits else object) for values in (principal, rates, payments))
+        term, months_paid = np.asarray(terms), np.zeros(len(terms), np.int32)
+        last_payment, total_interest = np.zeros_like(balance), np.zeros_like(balance)
+        unpaid = np.flatnonzero(balance)
+        while len(unpaid):
+            interest = (balance[unpaid] * rate[unpaid] + _RATE_UNITS_PER_MONTH // 2) // _RATE_UNITS_PER_MONTH
+            owed = balance[unpaid] + interest
+            months_paid[unpaid] += 1
+            total_interest[unpaid] += interest
+            paid = np.where(months_paid[unpaid] >= term[unpaid], owed, np.minimum(owed, payment[unpaid]))
+            balance[unpaid], last_payment[unpaid] = owed - paid, paid
+            unpaid = unpaid[owed > paid]
+        columns = [months_paid, last_payment.astype(float) / 100, total_interest.astype(float) / 100]
+        return pa.StructArray.from_arrays(columns, ["months_paid", "last_payment", "total_interest"])
+
+    return run(principal_cents, rate_hundredths, months, payment_cents)

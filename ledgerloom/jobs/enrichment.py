@@ -10,7 +10,7 @@ from ledgerloom.entities import Entity, business_columns
 from ledgerloom.functions.casts import conform
 from ledgerloom.functions.ids import id_number
 from ledgerloom.jobs.reporting import refresh_reports
-from ledgerloom.jobs.staging import with_staging_lineage
+from ledgerloom.jobs.staging import FAILED_CASTS, with_staging_lineage
 from ledgerloom.plans.identifiers import assign_ids
 from ledgerloom.plans.inventory import staging_change, staging_measures
 from ledgerloom.session import in_parallel, local_frame
@@ -46,7 +46,7 @@ def _append_with_new_ids(warehouse: Warehouse, entity: Entity, rows: DataFrame,
         (key,) = entity.key
         types = {name: staging.types[name] for name in business_columns(staging.types)} or entity.columns
         keyed = assign_ids(rows.drop(key), warehouse.staged_or_empty(entity), entity).withColumnRenamed("new_id", key)
-        typed = conform(keyed, types, count_failures_as="_failed_casts")
+        typed = conform(keyed, types, count_failures_as=FAILED_CASTS)
         last_id = F.max_by(key, id_number(key, entity.id_format)).alias("last_id")
         staging.append(with_staging_lineage(typed, SOURCE, run_time), run, measures=[last_id])
     return staging.batches_of(run)[0].notes["last_id"]

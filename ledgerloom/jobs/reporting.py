@@ -19,8 +19,9 @@ def refresh_reports(warehouse: Warehouse, run_time: datetime) -> list[str]:
 
     A report whose staging table is missing is skipped and keeps any rows that it has.
     """
-    due = [report for report in REPORTS if report.is_buildable(warehouse)]
-    in_parallel(warehouse.spark, lambda report: store_report(report, warehouse, warehouse, run_time), due)
+    source = warehouse.snapshot()
+    due = [report for report in REPORTS if report.is_buildable(source)]
+    in_parallel(warehouse.spark, lambda report: store_report(report, source, warehouse, run_time), due)
     set_metadata(warehouse, {REFRESH_KEY: run_time.strftime(TIME_FORMAT)}, run_time)
     logger.info("Rebuilt %d of %d reports", len(due), len(REPORTS))
     return [report.name for report in due]

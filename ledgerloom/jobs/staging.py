@@ -38,9 +38,11 @@ RESULT_SCHEMA = (
     "run_time timestamp_ntz, entity string, status string, raw_rows bigint, rows_before bigint, "
     "rows_inserted bigint, null_key_rows bigint, failed_casts bigint, message string"
 )
+# A system column of staging: how many of the row's delivered values were malformed, and so are null.
+FAILED_CASTS = "_failed_casts"
 _DELIVERY_ORDER = ("_file_date", "_source_file")
-# Beyond this size, and ten times the new rows, staging is narrowed to their keys before it is shuffled.
-LARGE_STAGING_ROWS = 5_000_000
+# Beyond this size, and four times the new rows, staging is first narrowed to their keys.
+LARGE_STAGING_ROWS = 500_000
 
 
 class StageFailed(RuntimeError):
@@ -94,8 +96,7 @@ def stage_tables(
     A daily load has a single run. Several replay the history of raw, oldest first.
     """
     results = merge_tables(warehouse, runs, keys, policy, entities)
-    if results:
-        log_steps(warehouse, [_log_entry(result) for result in results if result.status != EMPTY], runs[-1].label)
+    log_steps(warehouse, [_log_entry(result) for result in results if result.status != EMPTY], runs[-1].label)
     return results
 
 
@@ -145,7 +146,7 @@ def staging_shape(raw: DataFrame, entity: str, loaded_at: datetime) -> DataFrame
 def create_staging_table(warehouse: Warehouse, entity: str) -> None:
     """Create a staging table ahead of its first rows, so that reports show zeros instead of leaving it out."""
     shape = staging_shape(warehouse.read(raw_table(entity)), entity, datetime.min)
-    warehouse.table(staging_table(entity)).create(shape.withColumnRenamed("failed_casts", "_failed_casts").schema)
+    warehouse.table(staging_table(entity)).create(shape.withColumnRenamed("failed_casts", FAILED_CASTS).schema)
 
 
 def with_staging_lineage(rows: DataFrame, source: str, loaded_at: datetime) -> DataFrame:
@@ -163,7 +164,6 @@ class TableMerge:
         self.staging: Table = warehouse.table(staging_table(entity))
         self._types = staging_types(self.raw.types, entity)
         self._rule = [policy.value, *key]
-        self._has_null_key = " OR ".join([*(f"{quoted(name)} IS NULL" for name in key), "false"])
 
     def attempt(self, run: StagingRun) -> MergeResult:
         """Merge, turning an error into a failed result. A failed merge leaves staging as it was."""
@@ -198,8 +198,8 @@ class TableMerge:
                 run.label,
                 {**seen, "rule": self._rule, "raw_rows": raw_rows, "rows_before": result.rows_before},
                 [
-                    F.expr(f"count_if({self._has_null_key}) AS null_key_rows"),
-                    F.expr("zeroifnull(sum(_failed_casts)) AS failed_casts"),
+                    F.count_if(merge.has_null_key(self.key)).alias("null_key_rows"),
+                    F.expr(f"zeroifnull(sum({FAILED_CASTS})) AS failed_casts"),
                 ],
             )
         counts = {name: batch.notes[name] for name in ("rows_before", "null_key_rows", "failed_casts")}
@@ -219,7 +219,7 @@ class TableMerge:
     def _new_rows(self, run: StagingRun, previous: Batch | None, raw_rows: int) -> DataFrame:
         by_delivery = bool(self.key) and self.policy is MergePolicy.FIRST_PER_KEY
         types = {**self._types, **dict.fromkeys(_DELIVERY_ORDER if by_delivery else (), TEXT)}
-        incoming = conform(self._unseen_imports(run, previous), types, count_failures_as="_failed_casts")
+        incoming = conform(self._unseen_imports(run, previous), types, count_failures_as=FAILED_CASTS)
         staged = self._staged_rows(incoming, raw_rows - (previous.notes["raw_rows"] if previous else 0))
         if not self.key:
             return merge.unseen_rows(incoming, staged)
@@ -227,7 +227,7 @@ class TableMerge:
             return merge.first_of_new_keys(incoming, staged, self.key, _DELIVERY_ORDER).drop(*_DELIVERY_ORDER)
         if previous and self._relands_null_keys(previous):
             # The previous merge inserted every null-key row of the older imports, so those need no rescan.
-            relanding = self.staging.read([previous]).where(self._has_null_key)
+            relanding = self.staging.read([previous]).where(merge.has_null_key(self.key))
             incoming = incoming.unionByName(conform(relanding, dict(incoming.dtypes)))
         return merge.versions_of_new_keys(incoming, staged, self.key)
 
@@ -250,7 +250,7 @@ class TableMerge:
         if not self.staging.row_count:
             return incoming.limit(0)
         staged = self.staging.read()
-        if self.key and self.staging.row_count > max(LARGE_STAGING_ROWS, 10 * incoming_rows):
+        if self.key and self.staging.row_count > max(LARGE_STAGING_ROWS, 4 * incoming_rows):
             keys = broadcast_if_small(incoming.selectExpr(*map(quoted, self.key)).distinct(), incoming_rows)
             return lookup(staged, keys, self.key, "left_semi", match_nulls=True)
         return staged

@@ -5,9 +5,10 @@ are collapsed by partial aggregation, so a row or key that repeats endlessly cos
 """
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.entities import business_columns
@@ -20,6 +21,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def has_null_key(key: Sequence[str]) -> Column:
+    return F.expr(" OR ".join([*(f"{quoted(name)} IS NULL" for name in key), "false"]))
+
+
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """One row per distinct business row, with the greatest value of each system column."""
     business = business_columns(rows.columns)
@@ -50,6 +55,19 @@ def versions_of_new_keys(incoming: DataFrame, staged: DataFrame, key: Sequence[s
     return lookup(distinct_rows(incoming), _keys(staged, key), key, "left_anti")
 
 
+def versions_day_by_day(incoming: DataFrame, staged: DataFrame, key: Sequence[str], days: Sequence[date]) -> DataFrame:
+    """What `versions_of_new_keys` would add over a run on each of `days`, in a single pass.
+
+    `_day` is the day on which a row came in, and in the result the day on which it is added.
+    """
+    first_days = incoming.groupBy(*map(quoted, key)).agg(F.min("_day").alias("_day"))
+    new_keys = lookup(first_days, _keys(staged, key), key, "left_anti")
+    keyed = lookup(incoming, new_keys, [*key, "_day"], "left_semi")
+    from_then_on = F.explode(F.filter(F.lit(list(days)), lambda day: day >= F.col("_day")))
+    relanding = distinct_rows(incoming.where(has_null_key(key))).withColumn("_day", from_then_on)
+    return distinct_rows(keyed.unionByName(relanding))
+
+
 def first_of_new_keys(
     incoming: DataFrame, staged: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from ledgerloom.entities import (
     ACCOUNTS, ARCHIVE_PREFIX, CORE_ENTITIES, RAW_LINEAGE, RAW_PREFIX, REPORT_PREFIX, STAGING_PREFIX, SYSTEM_PREFIX,
     Entity,
 )
-from ledgerloom.operators.merge import union_all
+from ledgerloom.operators.merge import has_null_key, union_all
 from ledgerloom.plans.reports import REPORTS
 from ledgerloom.session import local_frame
 from ledgerloom.sources.tables import Tables
@@ -90,9 +90,9 @@ def file_footprint(tables: Tables, entity: Entity, file_name: str) -> DataFrame:
     raw = tables.read_or_empty(entity.raw_table, RAW_LINEAGE).agg(
         F.count("*").alias("raw_rows"), F.count_if(F.col("_source_file") == file_name).alias("file_rows")
     )
-    keyed = " AND ".join(f"{name} IS NOT NULL" for name in entity.key)
-    staged = tables.staged_or_empty(entity).selectExpr(
-        f"count_if({keyed}) AS staged_keyed_rows", f"count_if(NOT ({keyed})) AS staged_null_key_rows"
+    keyless = has_null_key(entity.key)
+    staged = tables.staged_or_empty(entity).agg(
+        F.count_if(~keyless).alias("staged_keyed_rows"), F.count_if(keyless).alias("staged_null_key_rows")
     )
     both = union_all([raw, staged])
     return both.agg(F.lit(file_name).alias("file_name"), *(F.sum(name).alias(name) for name in both.columns))

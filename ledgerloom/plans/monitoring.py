@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.entities import RAW_PREFIX, Entity, staging_table
 from ledgerloom.functions.casts import time_literal
-from ledgerloom.operators.merge import union_all
+from ledgerloom.operators.merge import has_null_key, union_all
 from ledgerloom.sources.tables import Tables
 
 IMPORT_OPERATION = "csv_import"
@@ -99,10 +99,10 @@ def distinct_key_growth(tables: Tables, entities: Sequence[Entity]) -> DataFrame
     One HyperLogLog sketch is built per table and day; the figures to date merge those sketches.
     """
     keys = union_all(
-        tables.raw(entity).selectExpr(
-            f"'{entity.raw_table}' AS table_name",
-            "date(_imported_at) AS import_date",
-            f"if({' OR '.join(f'{name} IS NULL' for name in entity.key)}, NULL, xxhash64({', '.join(entity.key)})) AS key",
+        tables.raw(entity).select(
+            F.lit(entity.raw_table).alias("table_name"),
+            F.to_date("_imported_at").alias("import_date"),
+            F.when(~has_null_key(entity.key), F.xxhash64(*entity.key)).alias("key"),
         )
         for entity in entities
     )

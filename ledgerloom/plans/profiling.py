@@ -9,8 +9,9 @@ from ledgerloom.operators.merge import union_all
 from ledgerloom.session import local_frame
 from ledgerloom.sources.tables import Tables
 
+# A number starts with a space, a sign, a point or a digit, all of which sort before the colon.
 _KIND_OF_VALUE = rf"""
-    CASE WHEN value RLIKE r'\A *{PLAIN_NUMBER}([eE]{WHOLE_NUMBER})? *\z'
+    CASE WHEN value < ':' AND value RLIKE r'\A *{PLAIN_NUMBER}([eE]{WHOLE_NUMBER})? *\z'
          THEN if(value RLIKE r'\A *{WHOLE_NUMBER} *\z' AND try_cast(value AS bigint) IS NOT NULL, 'integer', 'real')
          WHEN value RLIKE r'(?i)\A *(true|false) *\z' THEN 'boolean'
          ELSE 'text' END"""

@@ -5,7 +5,8 @@ shared scratch folder, which makes the call a trial run.
 """
 
 from collections.abc import Sequence
-from datetime import datetime, time, timedelta
+from datetime import datetime, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from ledgerloom.entities import (
 )
 from ledgerloom.functions.casts import decimals_as_doubles, time_literal
 from ledgerloom.jobs.audit import append_log
+from ledgerloom.jobs.backfill import import_days, stage_days
 from ledgerloom.jobs.enrichment import enrich_staging
 from ledgerloom.jobs.maintenance import archive_old_rows
 from ledgerloom.jobs.reporting import refresh_reports, store_report
@@ -35,12 +37,14 @@ def staging_run(spark: SparkSession, path: str, target: str | None = None, cutov
     return merge_report(spark, results).select(_run_number("run_time", cutover), "stg_table", "status", *counts)
 
 
-def stg_merge_key(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
-    """Stage pending transactions with one run per import day; each staged row with the day it was loaded."""
+def stg_merge_key(spark: SparkSession, path: str, target: str | None = None, cutover: datetime = CUTOVER) -> DataFrame:
+    """Stage pending transactions as one run per import day does; each staged row with the day it was loaded.
+
+    The history's days are stored first, and the later days are merged against them.
+    """
     warehouse = _adopt(spark, path, target, [PENDING.raw_table])
-    days = warehouse.raw(PENDING).select(F.to_date("_imported_at")).distinct().collect()
-    midnights = [datetime.combine(day + timedelta(days=1), time.min) for (day,) in sorted(days)]
-    require_merged(stage_tables(warehouse, [StagingRun(end - timedelta(seconds=1), end) for end in midnights]))
+    for _, days in groupby(import_days(warehouse, PENDING), key=lambda day: day < cutover.date()):
+        stage_days(warehouse, PENDING, list(days), STAGING_TIME)
     rows = _staged_with_load_time(warehouse, PENDING)
     return decimals_as_doubles(rows.select(*PENDING.columns, F.to_date("_stg_loaded_at").alias("loaded_on")))
 

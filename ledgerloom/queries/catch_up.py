@@ -1,13 +1,13 @@
 """Bringing a stream up to date with a folder of raw extracts, so that it can go on with live loads.
 
-The extracts at `path` are appended to a new warehouse's raw tables in instalments, cut at import
-times. After each one the stream is started from its checkpoint and takes what is new. The warehouse
-goes to `target`, or without one to the shared scratch folder.
+The extracts at `path` are appended to a new warehouse's raw tables in instalments, cut at the import
+times in `cuts`. After each one the stream is restarted from its checkpoint and takes what is new. The
+warehouse goes to `target`, or without one to the shared scratch folder, which makes the call a trial run.
 """
 
 import logging
-from collections.abc import Callable, Sequence
-from datetime import datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,52 +21,61 @@ from ledgerloom.queries.common import CUTOVER, new_warehouse
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.extracts import Extracts
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.streaming.metrics import track_daily_metrics
-from ledgerloom.streaming.transactions import (
-    SUMMARY_TABLE, rows_without_key, stage_first_arrivals, summarise_transactions,
-)
+from ledgerloom.streaming import metrics, transactions
 
 logger = logging.getLogger(__name__)
 
+WEEKLY_CUTS = (CUTOVER - timedelta(weeks=1), CUTOVER)
+
 
 def stream_stage_transactions(
-    spark: SparkSession, path: str, target: str | None = None, cuts: Sequence[datetime] = (CUTOVER,)
+    spark: SparkSession, path: str, target: str | None = None, cuts: Sequence[datetime] = WEEKLY_CUTS
 ) -> DataFrame:
     """Stream pending transactions into staging, each id once; the staged rows with their import times."""
-    warehouse = _catch_up(Extracts(spark, path), [PENDING.raw_table], target, cuts, stage_first_arrivals)
-    logger.warning("%d pending rows had no id and were not staged", rows_without_key(warehouse))
+    warehouse = new_warehouse(spark, target)
+    _catch_up(warehouse, _history(spark, path, PENDING.raw_table), cuts, transactions.stage_first_arrivals)
+    if left_out := transactions.rows_without_key(warehouse):
+        logger.warning("%d pending rows had no id and were not staged", left_out)
     return decimals_as_doubles(warehouse.read(PENDING.staging_table).select(*PENDING.columns, "_imported_at"))
 
 
 def stream_transaction_summary(
-    spark: SparkSession, path: str, target: str | None = None, cuts: Sequence[datetime] = (CUTOVER,)
+    spark: SparkSession, path: str, target: str | None = None, cuts: Sequence[datetime] = WEEKLY_CUTS
 ) -> DataFrame:
     """Stream pending and failed transactions into their daily summary, ignoring re-sent copies."""
-    names = [PENDING.raw_table, FAILED.raw_table]
-    warehouse = _catch_up(Extracts(spark, path), names, target, cuts, summarise_transactions)
-    return decimals_as_doubles(warehouse.read(SUMMARY_TABLE))
+    warehouse = new_warehouse(spark, target)
+    history = _history(spark, path, PENDING.raw_table, FAILED.raw_table)
+    _catch_up(warehouse, history, cuts, transactions.summarise_transactions)
+    return decimals_as_doubles(warehouse.read(transactions.SUMMARY_TABLE))
 
 
 def stream_daily_metrics(
-    spark: SparkSession, path: str, target: str | None = None, cuts: Sequence[datetime] = (CUTOVER,)
+    spark: SparkSession, path: str, target: str | None = None, cuts: Sequence[datetime] = WEEKLY_CUTS
 ) -> DataFrame:
-    """Stream every raw table into the daily import metrics."""
-    extracts = Extracts(spark, path)
-    warehouse = _catch_up(extracts, extracts.raw_names(), target, cuts, track_daily_metrics)
+    """Stream every raw table into the daily import metrics. A trial run copies only the import times."""
+    warehouse = new_warehouse(spark, target)
+    history = {name: rows if target else rows.select("_imported_at") for name, rows in _history(spark, path).items()}
+    _catch_up(warehouse, history, cuts, metrics.track_daily_metrics)
     return warehouse.read(DAILY_METRICS_REPORT.name).drop("updated_at")
 
 
+def _history(spark: SparkSession, path: str, *names: str) -> dict[str, DataFrame]:
+    """The named raw extracts, or all of them."""
+    extracts = Extracts(spark, path)
+    return {name: extracts.read(name) for name in names or extracts.raw_names()}
+
+
 def _catch_up(
-    extracts: Extracts,
-    names: Sequence[str],
-    target: str | None,
+    warehouse: Warehouse,
+    history: Mapping[str, DataFrame],
     cuts: Sequence[datetime],
     start: Callable[[Warehouse], StreamingQuery],
-) -> Warehouse:
-    warehouse = new_warehouse(extracts.spark, target)
+) -> None:
     for since, until in pairwise([datetime.min, *sorted(cuts), datetime.max]):
-        due = (F.col("_imported_at") >= time_literal(since)) & (F.col("_imported_at") < time_literal(until))
-        instalment = {name: extracts.read(name).where(due) for name in names}
-        in_parallel(extracts.spark, lambda item: warehouse.table(item[0]).append(item[1]), instalment.items())
+        _append_instalment(warehouse, history, since, until)
         start(warehouse).awaitTermination()
-    return warehouse
+
+
+def _append_instalment(warehouse: Warehouse, history: Mapping[str, DataFrame], since: datetime, until: datetime) -> None:
+    due = (F.col("_imported_at") >= time_literal(since)) & (F.col("_imported_at") < time_literal(until))
+    in_parallel(warehouse.spark, lambda name: warehouse.table(name).append(history[name].where(due)), history)

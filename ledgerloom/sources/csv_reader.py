@@ -31,7 +31,7 @@ MAX_QUOTED_BYTES = 2**30
 _HEADER_FIELD = re.compile(r',(?:"((?:[^"]|"")*)"?)?([^,]*)')
 _DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _LAYOUT = (
-    "file string, is_utf8 boolean, header_split bigint, header_line bigint, positions array<int>, "
+    "file bigint, is_utf8 boolean, header_split bigint, header_line bigint, positions array<int>, "
     "_source_file string, _file_date string"
 )
 
@@ -50,7 +50,8 @@ class CsvOptions:
 class CsvFile:
     """What a scan found out about one file that has a header."""
 
-    uri: str
+    id: int
+    path: str
     encoding: str
     header: tuple[str, ...]
     header_at: tuple[int, int]
@@ -59,10 +60,6 @@ class CsvFile:
     unclosed: bool
     continued: Mapping[int, int]
 
-    @property
-    def path(self) -> str:
-        return unquote(self.uri)
-
     @property
     def defect(self) -> str | None:
         """Why the file is malformed, if it is."""
@@ -97,17 +94,19 @@ class CsvReader:
 
         paths = [path for path, size in sizes.items() if size]
         profiles = csv_splits.profile_files(csv_splits.read_lines(self._spark, paths)).collect() if paths else []
-        profiles = [profile for profile in profiles if profile.first]
+        profiles = [profile for profile in sorted(profiles) if profile.first]
         unsure = [
-            profile for profile in profiles if profile.multiline and (not headers_only or b'"' in profile.first.content)
+            self._describe(profile, profile)
+            for profile in profiles
+            if profile.multiline and (not headers_only or b'"' in profile.first.content)
         ]
         checked = self._check_records(unsure) if unsure else {}
-        self.files = [self._describe(profile, checked.get(profile.file, profile)) for profile in sorted(profiles)]
+        self.files = [self._describe(profile, checked.get(profile.file, profile)) for profile in profiles]
 
     def rows(self, origins: Mapping[CsvFile, tuple[str, str | None]], columns: Sequence[str]) -> DataFrame:
         """`columns` of well-formed files as text, then each file's (_source_file, _file_date) origin."""
         layouts = [
-            (file.uri, file.encoding == UTF8, *file.header_at, list(map(file.position_of, columns)), *origin)
+            (file.id, file.encoding == UTF8, *file.header_at, list(map(file.position_of, columns)), *origin)
             for file, origin in origins.items()
         ]
         records = (
@@ -128,35 +127,27 @@ class CsvReader:
 
     def _records(self, files: Sequence[CsvFile]) -> DataFrame:
         plain = [file.path for file in files if not file.multiline]
-        multiline = {file.uri: file.continued for file in files if file.multiline}
+        multiline = [file for file in files if file.multiline]
         parts = [csv_splits.read_lines(self._spark, plain)] if plain else []
         if multiline:
-            parts.append(self._joined_lines(multiline).where("seam IS NULL").drop("seam"))
-        if any(multiline.values()):
+            parts.append(self._joined_lines(multiline).where("seam IS NULL"))
+        if any(file.continued for file in multiline):
             parts.append(self._seams)
         return union_all(parts)
 
-    def _joined_lines(self, continued: Mapping[str, Mapping[int, int]]) -> DataFrame:
-        lines = csv_splits.read_lines(self._spark, [unquote(uri) for uri in continued])
-        return csv_splits.join_lines(lines, continued)
+    def _joined_lines(self, files: Sequence[CsvFile]) -> DataFrame:
+        lines = csv_splits.read_lines(self._spark, [file.path for file in files])
+        return csv_splits.join_lines(lines, {file.id: file.continued for file in files})
 
-    def _check_records(self, profiles: Sequence[Row]) -> dict[str, Row]:
+    def _check_records(self, files: Sequence[CsvFile]) -> dict[int, Row]:
         """Find the header and the widest record of multi-line files, and keep their seams for `rows`."""
-        pieces = self._joined_lines({profile.file: profile.continued for profile in profiles})
         # An unclosed quote may swallow most of a file, so its pieces are never put together.
-        endless = F.col("file").isin([profile.file for profile in profiles if _is_unclosed(profile)])
-        digest = (
-            csv_splits.with_bare_text(pieces.where(F.isnull("seam") | ~endless))
-            .groupBy("file", "seam")
-            .agg(*csv_splits.record_facts("seam IS NULL"), csv_splits.seam_record().alias("record"))
-        )
-        if any(profile.continued for profile in profiles):
+        endless = F.col("file").isin([file.id for file in files if file.unclosed])
+        digest = csv_splits.digest_records(self._joined_lines(files).where(F.isnull("seam") | ~endless))
+        if any(file.continued for file in files):
             digest = materialize(digest, "csv-seams").rows
-            self._seams = digest.where("seam IS NOT NULL").select("file", "record.*")
-            of_seams = csv_splits.with_bare_text(self._seams).groupBy("file").agg(*csv_splits.record_facts())
-            both = union_all([digest, of_seams])
-            digest = both.groupBy("file").agg(F.min("first").alias("first"), F.max("widest").alias("widest"))
-        return {facts.file: facts for facts in digest.select("file", "first", "widest").collect() if facts.first}
+            self._seams = digest.where("seam IS NOT NULL")
+        return {facts.file: facts for facts in csv_splits.file_facts(digest).collect() if facts.first}
 
     def _describe(self, profile: Row, facts: Row) -> CsvFile:
         encoding = UTF8 if profile.is_utf8 else LATIN1
@@ -164,22 +155,20 @@ class CsvReader:
         header = [inner.replace('""', '"') + rest for inner, rest in _HEADER_FIELD.findall("," + text)]
         if self._options.trim_headers:
             header = [" ".join(name.split()) for name in header]
+        longest_seam = max((split - began for split, began in profile.continued.items()), default=0)
         return CsvFile(
-            uri=profile.file,
+            id=profile.file,
+            path=unquote(profile.uri),
             encoding=encoding,
             header=tuple(header),
             header_at=(facts.first.split, facts.first.line),
             widest=facts.widest,
             multiline=profile.multiline,
-            unclosed=_is_unclosed(profile),
+            unclosed=profile.ends_open or longest_seam > MAX_QUOTED_BYTES,
             continued=profile.continued,
         )
 
 
-def _is_unclosed(profile: Row) -> bool:
-    return profile.ends_open or any(split - began > MAX_QUOTED_BYTES for split, began in profile.continued.items())
-
-
 def _split_fields(records: DataFrame, width: int) -> DataFrame:
     """Add the array `fields`, padded with nulls to `width`."""
     names = [f"c{index}" for index in range(width)]

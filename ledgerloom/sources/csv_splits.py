@@ -26,7 +26,6 @@ from ledgerloom.operators.ranking import POSITION_IN_PARTITION
 from ledgerloom.session import side_session
 from ledgerloom.sources.filesystem import literal_path
 
-RECORD_COLUMNS = ("file", "split", "line", "text")
 IS_BLANK = r"(text < '!' AND text RLIKE r'\A[ \t\r]*\z')"
 
 # A closed pair of quotes at the start of a field. A quote anywhere else is an ordinary character.
@@ -46,27 +45,19 @@ def split_session(spark: SparkSession, split_bytes: int) -> SparkSession:
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The undecoded `text` of each line, with its `file`, its `split` and its `line` within the split."""
+    """The undecoded `text` of each line, with its `split` and its `line` within the split.
+
+    `file` is a hash of the file's `uri`, which is often longer than the line and too costly to carry.
+    """
     return spark.read.text([literal_path(path) for path in paths], lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
+        "_metadata.file_path AS uri",
+        "xxhash64(_metadata.file_path) AS file",
         "_metadata.file_block_start AS split",
         f"{POSITION_IN_PARTITION} AS line",
         "value AS text",
     )
 
 
-def record_facts(counted: str = "true") -> list[Column]:
-    """Aggregates over the `counted` records: the `first` that isn't blank, and the `widest` field count."""
-    first = f"min(if({counted} AND NOT {IS_BLANK}, struct(split, line, binary(text) AS content), NULL))"
-    widest = f"max(if({counted}, octet_length(bare) - octet_length(replace(bare, ',')) + 1, 0))"
-    return [F.expr(f"{first} AS first"), F.expr(f"{widest} AS widest")]
-
-
-def with_bare_text(records: DataFrame) -> DataFrame:
-    """Add `bare`: the text with its quoted fields blanked out, so that every comma left separates fields."""
-    return records.selectExpr("*", f"""if(contains(text, '"'), {_blank_out("text")}, text) AS bare""")
-
-
 def profile_files(lines: DataFrame) -> DataFrame:
     """One row per file. `first` and `widest` take lines for records, which holds unless `multiline`.
 
@@ -76,7 +67,8 @@ def profile_files(lines: DataFrame) -> DataFrame:
         _with_quote_effects(lines)
         .groupBy("file", "split")
         .agg(
-            *record_facts(),
+            *_record_facts(),
+            F.expr("collect_list(if(line = 0, uri, NULL))[0] AS uri"),
             F.expr("bool_and(is_valid_utf8(text)) AS is_utf8"),
             F.expr("max(if(opens = stays, line, NULL)) AS last_settled"),
             F.expr("collect_list(if(opens, line, NULL)) AS opening_lines"),
@@ -96,7 +88,7 @@ def profile_files(lines: DataFrame) -> DataFrame:
         .withColumn("ends_open", F.sum("flips").over(since_settled) % 2 == 1)
         .withColumn("starts_open", F.lag("ends_open", 1, False).over(in_file))
         .withColumn("began_in", F.expr("max(if(closes OR NOT starts_open, split, NULL))").over(earlier))
-        .groupBy("file")
+        .groupBy("uri", "file")
         .agg(
             F.expr("min(first) AS first"),
             F.expr("max(widest) AS widest"),
@@ -108,7 +100,7 @@ def profile_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def join_lines(lines: DataFrame, continued: Mapping[str, Mapping[int, int]]) -> DataFrame:
+def join_lines(lines: DataFrame, continued: Mapping[int, Mapping[int, int]]) -> DataFrame:
     """Join each record's lines within its split. `continued` holds the profile's maps by file.
 
     A whole record has a null `seam`. The pieces of one that crosses splits share a `seam`: the
@@ -147,20 +139,48 @@ def join_lines(lines: DataFrame, continued: Mapping[str, Mapping[int, int]]) ->
     return (
         _with_quote_effects(lines)
         .selectExpr("file", "split", "line", "binary(text) AS text", "opens", "stays")
-        .mapInArrow(join_split, "file string, split bigint, line bigint, text binary, seam bigint")
+        .mapInArrow(join_split, "file bigint, split bigint, line bigint, text binary, seam bigint")
         .withColumn("text", F.expr("string(text)"))
     )
 
 
-def seam_record() -> Column:
-    """Aggregate over the pieces of one seam: the whole record as (split, line, text)."""
-    pieces = "sort_array(collect_list(if(seam IS NOT NULL, struct(split, line, text), NULL)))"
-    return F.expr(rf"struct(seam AS split, get({pieces}, 0).line AS line, array_join({pieces}.text, '\n') AS text)")
+def digest_records(joined: DataFrame) -> DataFrame:
+    """Shrink the result of `join_lines` to a row of facts per file, and a row per seam with its whole record."""
+    pieces = F.expr("sort_array(collect_list(if(seam IS NOT NULL, struct(split, line, text), NULL))) AS pieces")
+    record = ("seam AS split", "get(pieces, 0).line AS line", r"array_join(pieces.text, '\n') AS text")
+    return (
+        _with_bare_text(joined)
+        .groupBy("file", "seam")
+        .agg(*_record_facts("seam IS NULL"), pieces)
+        .selectExpr("file", "seam", "first", "widest", *record)
+    )
+
+
+def file_facts(digest: DataFrame) -> DataFrame:
+    """Each file's `first` and `widest` over all its records, seams included."""
+    return (
+        _with_bare_text(digest)
+        .groupBy("file")
+        .agg(*_record_facts(), F.min("first").alias("first_whole"), F.max("widest").alias("widest_whole"))
+        .selectExpr("file", "least(first, first_whole) AS first", "greatest(widest, widest_whole) AS widest")
+    )
+
+
+def _record_facts(counted: str = "true") -> list[Column]:
+    """Aggregates over the `counted` records: the `first` that isn't blank, and the `widest` field count."""
+    first = f"min(if({counted} AND NOT {IS_BLANK}, struct(split, line, binary(text) AS content), NULL))"
+    widest = f"max(if({counted}, octet_length(bare) - octet_length(replace(bare, ',')) + 1, 0))"
+    return [F.expr(f"{first} AS first"), F.expr(f"{widest} AS widest")]
+
+
+def _with_bare_text(records: DataFrame) -> DataFrame:
+    """Add `bare`: the text with its quoted fields blanked out, so that every comma left separates fields."""
+    return records.selectExpr("*", f"""if(contains(text, '"'), {_blank_out("text")}, text) AS bare""")
 
 
 def _with_quote_effects(lines: DataFrame) -> DataFrame:
     reopened = _blank_out("""concat('"', text)""")
-    return with_bare_text(lines).selectExpr(
+    return _with_bare_text(lines).selectExpr(
         "*",
         f"""contains(text, '"') AND {_has_open_quote("bare")} AS opens""",
         f"""NOT contains(text, '"') OR {_has_open_quote(reopened)} AS stays""",

@@ -1,5 +1,6 @@
 """The warehouse: one folder that holds the raw, staging, report and system tables."""
 
+from collections.abc import Iterable
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,9 @@ class Warehouse(Tables):
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def snapshot(self) -> "Snapshot":
+        return Snapshot(self.spark, self.tables())
+
     def read_stream(self, name: str) -> DataFrame:
         """The rows appended to a table, as a stream. Rewrites and attached data are not repeated in it."""
         table = self.table(name)
@@ -57,9 +61,9 @@ class Warehouse(Tables):
 
     def read_layer_stream(self, prefix: str, schema: str) -> DataFrame:
         """Columns shared by all tables named `prefix`..., future ones included, with their `_table`."""
-        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3))
-        # The name is escaped once to make the folder and once more in Spark's file URI.
-        name = F.url_decode(F.url_decode(folder))
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
+        # An odd name is escaped once to make the folder, and once more in Spark's file URI.
+        name = F.when(folder.contains("%"), F.url_decode(F.url_decode(folder))).otherwise(folder)
         return self._appended_rows(f"{prefix}*", schema).withColumn("_table", name)
 
     def checkpoint_path(self, stream: str) -> str:
@@ -69,3 +73,22 @@ class Warehouse(Tables):
     def _appended_rows(self, pattern: str, schema: StructType | str) -> DataFrame:
         folders = f"{literal_path(self._tables.path)}/{pattern}/[0-9]*-{APPEND}"
         return self.spark.readStream.schema(schema).parquet(folders)
+
+
+class Snapshot(Tables):
+    """A warehouse's tables as they were at one moment, so that everything read from it agrees."""
+
+    def __init__(self, spark: SparkSession, tables: Iterable[Table]):
+        self.spark = spark
+        self._tables = {table.name: table for table in tables}
+        self._frames: dict[str, DataFrame] = {}
+
+    def names(self) -> list[str]:
+        return list(self._tables)
+
+    def read(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            raise MissingTable(f"There is no table {name}")
+        if name not in self._frames:
+            self._frames[name] = self._tables[name].read()
+        return self._frames[name]

@@ -11,8 +11,8 @@ from pyspark.sql.types import TimestampNTZType
 from ledgerloom.entities import FAILED, PENDING, TIME, Entity
 from ledgerloom.functions.casts import conform
 from ledgerloom.jobs.audit import LogEntry, log_steps
-from ledgerloom.jobs.staging import staging_types, with_staging_lineage
-from ledgerloom.operators.merge import first_of_new_keys, union_all
+from ledgerloom.jobs.staging import FAILED_CASTS, staging_types, with_staging_lineage
+from ledgerloom.operators.merge import first_of_new_keys, has_null_key, union_all
 from ledgerloom.plans.monitoring import MERGE_OPERATION
 from ledgerloom.plans.reports import transaction_measures
 from ledgerloom.session import side_session
@@ -42,7 +42,7 @@ def stage_first_arrivals(
     """
     raw = warehouse.read_stream(entity.raw_table)
     types = {**staging_types(dict(raw.dtypes), entity.name), "_imported_at": TIME}
-    has_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in entity.key))
+    has_key = ~has_null_key(entity.key)
 
     def stage(batch: DataFrame, run_id: str) -> None:
         staging, now = warehouse.table(entity.staging_table), clock()
@@ -57,7 +57,7 @@ def stage_first_arrivals(
         message = f"From {entity.raw_table}; {stored.notes['rows_without_key']} rows had no id"
         log_steps(warehouse, [LogEntry.success(MERGE_OPERATION, staging.name, stored.rows, message, now)], run_id)
 
-    typed = conform(raw, types, count_failures_as="_failed_casts")
+    typed = conform(raw, types, count_failures_as=FAILED_CASTS)
     return start_stream(warehouse, f"stage-{entity.name}", typed, stage, every)
 
 

@@ -1,15 +1,18 @@
 """The merge rules, on rows small enough to check by eye."""
 
 import logging
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
-from ledgerloom.entities import LOG_TABLE, parse_keys
+from ledgerloom.entities import LOANS, LOG_TABLE, parse_keys
 from ledgerloom.jobs import staging
+from ledgerloom.jobs.backfill import import_days, stage_days
 from ledgerloom.jobs.staging import MergePolicy, StagingRun, stage_tables, staging_shape
 from ledgerloom.session import local_frame
+from ledgerloom.sources.warehouse import Warehouse
 from tests.helpers import day, rows_of
 
 KEYS = {"Things": ["k"]}
@@ -88,6 +91,20 @@ def test_a_daily_merge_does_not_read_older_imports(warehouse, tmp_path):
     assert things(warehouse) == [(None, "n"), (None, "n"), ("1", "a"), ("2", "b")]
 
 
+def test_catching_up_many_days_at_once_equals_merging_daily(spark, warehouse, tmp_path):
+    daily, draw = Warehouse(spark, str(tmp_path / "daily")), random.Random(3)
+    for number in (1, 2, 4, 5, 9):
+        rows = [(draw.choice([None, *"abcdefgh"]), draw.choice([None, "1", "1.0", "2", "tbd"])) for _ in range(6)]
+        for target in (warehouse, daily):
+            add_raw(target, number, rows, "Loans", "loan_id string, principal string")
+        stage_tables(daily, [StagingRun(datetime(2026, 3, number))])
+    days = import_days(warehouse, LOANS)
+    for period in (days[:2], days[2:], days[2:]):
+        stage_days(warehouse, LOANS, period, day(10))
+    columns = ("loan_id", "principal", "_failed_casts", "_stg_loaded_at")
+    assert rows_of(warehouse.read("stgLoans"), *columns) == rows_of(daily.read("stgLoans"), *columns)
+
+
 def test_composite_keys_compare_typed_values(warehouse):
     columns = "account_id string, statement_date string, closing_balance string"
     deliveries = [
