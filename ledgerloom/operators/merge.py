@@ -25,11 +25,11 @@ def has_null_key(key: Sequence[str]) -> Column:
     return F.expr(" OR ".join([*(f"{quoted(name)} IS NULL" for name in key), "false"]))
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """One row per distinct business row, with the greatest value of each system column."""
-    business = business_columns(rows.columns)
-    carried = [F.max(quoted(name)).alias(name) for name in rows.columns if name not in business]
-    return rows.groupBy(*map(quoted, business)).agg(*carried) if carried else rows.distinct()
+def distinct_rows(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct business row and value of `per`, with the greatest of each other system column."""
+    identity = [*business_columns(rows.columns), *per]
+    carried = [F.max(quoted(name)).alias(name) for name in rows.columns if name not in identity]
+    return rows.groupBy(*map(quoted, identity)).agg(*carried) if carried else rows.distinct()
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -64,8 +64,8 @@ def versions_day_by_day(incoming: DataFrame, staged: DataFrame, key: Sequence[st
     new_keys = lookup(first_days, _keys(staged, key), key, "left_anti")
     keyed = lookup(incoming, new_keys, [*key, "_day"], "left_semi")
     from_then_on = F.explode(F.filter(F.lit(list(days)), lambda day: day >= F.col("_day")))
-    relanding = distinct_rows(incoming.where(has_null_key(key))).withColumn("_day", from_then_on)
-    return distinct_rows(keyed.unionByName(relanding))
+    relanding = incoming.where(has_null_key(key)).withColumn("_day", from_then_on)
+    return distinct_rows(keyed.unionByName(relanding), per=["_day"])
 
 
 def first_of_new_keys(
