@@ -106,8 +106,9 @@ class Commands:
         self._show(inventory.table_sizes(self.warehouse))
 
     def types(self) -> None:
-        """Infer a type for every raw column."""
+        """Infer a type for every raw column, and count the values that don't fit the declared one."""
         self._show(profiling.infer_types(self.warehouse))
+        self._show(profiling.malformed_values(self.warehouse))
 
     def sql(self) -> None:
         """Run a Spark SQL statement, or a preset by name."""

@@ -153,6 +153,16 @@ def with_staging_lineage(rows: DataFrame, source: str, loaded_at: datetime) -> D
     return rows.withColumns({"_stg_loaded_at": time_literal(loaded_at), "_stg_source_table": F.lit(source)})
 
 
+def possible_matches(staging: Table, incoming: DataFrame, key: Sequence[str], incoming_rows: int) -> DataFrame:
+    """The staged rows that incoming ones could match. A small load scans staging's keys without shuffling them."""
+    if not staging.row_count:
+        return incoming.limit(0)
+    if not key or staging.row_count <= max(LARGE_STAGING_ROWS, 4 * incoming_rows):
+        return staging.read()
+    keys = broadcast_if_small(incoming.selectExpr(*map(quoted, key)).distinct(), incoming_rows)
+    return lookup(staging.read(), keys, key, "left_semi", match_nulls=True)
+
+
 class TableMerge:
     """The merges of one raw table into its staging table."""
 
@@ -220,7 +230,8 @@ class TableMerge:
         by_delivery = bool(self.key) and self.policy is MergePolicy.FIRST_PER_KEY
         types = {**self._types, **dict.fromkeys(_DELIVERY_ORDER if by_delivery else (), TEXT)}
         incoming = conform(self._unseen_imports(run, previous), types, count_failures_as=FAILED_CASTS)
-        staged = self._staged_rows(incoming, raw_rows - (previous.notes["raw_rows"] if previous else 0))
+        incoming_rows = raw_rows - (previous.notes["raw_rows"] if previous else 0)
+        staged = possible_matches(self.staging, incoming, self.key, incoming_rows)
         if not self.key:
             return merge.unseen_rows(incoming, staged)
         if by_delivery:
@@ -245,16 +256,6 @@ class TableMerge:
         rows = self.raw.read(batches)
         return rows if until == datetime.max else rows.where(F.col("_imported_at") < time_literal(until))
 
-    def _staged_rows(self, incoming: DataFrame, incoming_rows: int) -> DataFrame:
-        """The staged rows that the incoming ones could match."""
-        if not self.staging.row_count:
-            return incoming.limit(0)
-        staged = self.staging.read()
-        if self.key and self.staging.row_count > max(LARGE_STAGING_ROWS, 4 * incoming_rows):
-            keys = broadcast_if_small(incoming.selectExpr(*map(quoted, self.key)).distinct(), incoming_rows)
-            return lookup(staged, keys, self.key, "left_semi", match_nulls=True)
-        return staged
-
 
 def _cutoff(merged: Batch) -> datetime:
     return datetime.fromisoformat(merged.notes["imported_before"])

@@ -84,7 +84,7 @@ def unseen_rows(incoming: DataFrame, staged: DataFrame) -> DataFrame:
 
 def upsert(current: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
     """`updates`, plus the current rows whose key has no update, null matching null."""
-    both = updates.withColumn("_stale", F.lit(False)).unionByName(current.withColumn("_stale", F.lit(True)))
+    both = current.withColumn("_stale", F.lit(True)).unionByName(updates.withColumn("_stale", F.lit(False)))
     return first_per_key(both, key, ["_stale"]).drop("_stale")
 
 

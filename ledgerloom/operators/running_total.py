@@ -5,52 +5,47 @@ groups into slices. Every slice runs its own window and adds the total of the sl
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import Stored, materialize
 
 CUTS_PER_PARTITION = 16
 MAX_CUTS = 16_384
 
+_ON_A_CUT = "_slice % 2 = 1"
 
-def running_total(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add `name`: the sum of `value` over the group's rows up to this row's `order`, nulls first.
 
-    Tied rows share one total, which is null until the group has a non-null value. Both broadcast
-    tables are sized by the sample, which is drawn to hold MAX_CUTS rows however large the input is.
+def running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
+    """For each name: value in `sums`, add the value's sum over the group up to this row's `order`.
+
+    Nulls come first. Tied rows share one total, which is null until the group has a non-null value.
+    Both broadcast tables are sized by the sample, which doesn't grow past MAX_CUTS with the input.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample_size = min(MAX_CUTS, CUTS_PER_PARTITION * partitions)
+    # The random draws are stored, so that every pass and every retried task takes the same sample.
     stored = materialize(rows.withColumn("_draw", F.xxhash64(F.monotonically_increasing_id())), "running-total")
-    stride = max(1, math.ceil(stored.size / sample_size))
-    sliced = _slice(stored.rows, group, order, stride, sample_size)
+    sliced = _slice(stored, group, order, sample_size)
 
     # Rows on a cut all tie, so the carried total is their whole answer and they can go to any task.
-    on_cut = F.col("_slice") % 2 == 1
-    spread = F.when(on_cut, F.pmod("_draw", F.lit(sample_size)))
-    slices = Window.partitionBy(*group).orderBy("_slice")
-    through_this = F.sum("_total").over(slices)
-    before_this = F.sum("_total").over(slices.rowsBetween(Window.unboundedPreceding, -1))
-    carried = (
-        sliced.where("_is_cut_up")
-        .groupBy(*group, "_slice")
-        .agg(F.sum(value).alias("_total"))
-        .select(*group, "_slice", F.when(on_cut, through_this).otherwise(before_this).alias("_carried"))
-    )
-    within = F.sum(F.when(~on_cut, F.col(value))).over(Window.partitionBy(*group, "_slice", spread).orderBy(*order))
-    totals = lookup(sliced.withColumn("_within", within), F.broadcast(carried), [*group, "_slice"], match_nulls=True)
-    return totals.select(*rows.columns, F.expr("coalesce(_carried + _within, _carried, _within)").alias(name))
+    on_a_cut = F.expr(_ON_A_CUT)
+    in_slice = Window.partitionBy(*group, "_slice", F.when(on_a_cut, F.col("_draw"))).orderBy(*order)
+    within = {f"_within_{name}": F.sum(F.when(~on_a_cut, F.col(value))).over(in_slice) for name, value in sums.items()}
+    carried = F.broadcast(_carried_totals(sliced, group, sums))
+    both = lookup(sliced.withColumns(within), carried, [*group, "_slice"], match_nulls=True)
+    totals = [f"coalesce(_carried_{name} + _within_{name}, _carried_{name}, _within_{name}) AS {name}" for name in sums]
+    return both.select(*rows.columns, *map(F.expr, totals))
 
 
-def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[str], stride: int, sample_size: int) -> DataFrame:
+def _slice(stored: Stored, group: Sequence[str], order: Sequence[str], sample_size: int) -> DataFrame:
     """Add `_slice`, rising with `order`: even between two of the group's cuts and odd on one."""
-    placed = rows.withColumn("_place", F.struct(*order))
+    placed = stored.rows.withColumn("_place", F.struct(*order))
     cuts = (
-        placed.where(F.col("_draw") % stride == 0)
+        placed.where(F.col("_draw") % max(1, math.ceil(stored.size / sample_size)) == 0)
         .groupBy(*group)
         .agg(F.sort_array(F.collect_set("_place")).alias("_cuts"))
     )
@@ -61,7 +56,26 @@ def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[str], stride:
         advance = f"_below + if(get(_cuts, _below + {step - 1}) < _place, {step}, 0)"
         searched = searched.withColumn("_below", F.expr(advance))
     return searched.select(
-        *rows.columns,
+        *stored.rows.columns,
         F.expr("_cuts IS NOT NULL AS _is_cut_up"),
         F.expr("2 * _below + int(get(_cuts, _below) <=> _place) AS _slice"),
     )
+
+
+def _carried_totals(sliced: DataFrame, group: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
+    """Per slice of a cut-up group: the sums of the slices before it, and of itself if it lies on a cut."""
+    through_this = Window.partitionBy(*group).orderBy("_slice")
+    before_this = through_this.rowsBetween(Window.unboundedPreceding, -1)
+    carried = {
+        f"_carried_{name}": F.when(F.expr(_ON_A_CUT), F.sum(name).over(through_this)).otherwise(
+            F.sum(name).over(before_this)
+        )
+        for name in sums
+    }
+    return (
+        sliced.where("_is_cut_up")
+        .groupBy(*group, "_slice")
+        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+        .withColumns(carried)
+        .drop(*sums)
+    )

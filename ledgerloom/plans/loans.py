@@ -9,7 +9,7 @@ from ledgerloom.functions.loans import (
     DAYS_PER_PERIOD, MAX_TERM_MONTHS, from_cents, hundredths, level_payment_cents, repayment,
 )
 from ledgerloom.functions.money import rounded_mean, rounded_ratio
-from ledgerloom.operators.running_total import running_total
+from ledgerloom.operators.running_total import running_totals
 
 
 def portfolio(loans: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def portfolio(loans: DataFrame) -> DataFrame:
 def cumulative_principal(loans: DataFrame) -> DataFrame:
     """Each loan with the principal of its type up to its id. Versions of one id share a total."""
     amounts = loans.select("loan_id", "loan_type", "principal")
-    totals = running_total(amounts, ["loan_type"], ["loan_id"], "principal", "running_total")
+    totals = running_totals(amounts, ["loan_type"], ["loan_id"], {"running_total": "principal"})
     return totals.orderBy("loan_type", "loan_id", "principal")
 
 

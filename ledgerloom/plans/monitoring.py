@@ -37,6 +37,22 @@ def latest_imports(log: DataFrame) -> DataFrame:
     )
 
 
+def load_health(log: DataFrame) -> DataFrame:
+    """Per table: its load steps and failures, its longest step, and whether its latest step by id failed."""
+    failed = F.col("status").eqNullSafe("failed") | F.col("operation").endswith("_failed")
+    return (
+        log.groupBy("table_name")
+        .agg(
+            F.count("*").alias("steps"),
+            F.count_if(failed).alias("failures"),
+            F.max(F.when(failed, F.col("started_at"))).alias("last_failure"),
+            F.expr("bigint(max(completed_at - started_at)) AS longest_seconds"),
+            F.max_by(failed, "id").alias("is_failing"),
+        )
+        .orderBy(F.desc("is_failing"), F.desc("failures"), "table_name")
+    )
+
+
 def log_tail(log: DataFrame, limit: int) -> DataFrame:
     return log.orderBy(F.desc("id")).limit(limit)
 

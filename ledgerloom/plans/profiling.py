@@ -1,10 +1,10 @@
-"""Profiles of imported text: which types its columns could have."""
+"""Profiles of imported text: which types its columns could have, and which values fit none declared."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.entities import business_columns
-from ledgerloom.functions.casts import PLAIN_NUMBER, WHOLE_NUMBER, quoted
+from ledgerloom.entities import RAW_PREFIX, TEXT, business_columns, declared_types
+from ledgerloom.functions.casts import PLAIN_NUMBER, WHOLE_NUMBER, cast_sql, quoted
 from ledgerloom.operators.merge import union_all
 from ledgerloom.session import local_frame
 from ledgerloom.sources.tables import Tables
@@ -54,3 +54,26 @@ def infer_types(tables: Tables) -> DataFrame:
         .fillna({"inferred_type": "text", "value_count": 0, "non_numeric_count": 0})
         .drop("position")
     )
+
+
+def malformed_values(tables: Tables) -> DataFrame:
+    """Per file and column, the delivered values that staging turns to null, with the least as an example."""
+    schema = "table_name string, source_file string, column_name string, declared_type string, value string"
+    cells = [local_frame(tables.spark, [], schema)]
+    for name in tables.raw_names():
+        rows, declared = tables.read(name), declared_types(name.removeprefix(RAW_PREFIX))
+        text_columns = {column.lower() for column, data_type in rows.dtypes if data_type == TEXT}
+        checks = [
+            f"'{column}', '{target}', if({cast_sql(column, TEXT, target)} IS NULL, {quoted(column)}, NULL)"
+            for column, target in declared.items()
+            if target != TEXT and column in text_columns
+        ]
+        if checks:
+            stacked = f"stack({len(checks)}, {', '.join(checks)}) AS (column_name, declared_type, value)"
+            cells.append(rows.selectExpr(f"'{name}' AS table_name", "_source_file AS source_file", stacked))
+    return (
+        union_all(cells)
+        .where("value IS NOT NULL")
+        .groupBy("table_name", "source_file", "column_name", "declared_type")
+        .agg(F.count("*").alias("malformed_count"), F.min("value").alias("example"))
+    )

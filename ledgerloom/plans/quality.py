@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.entities import FOREIGN_KEYS, Entity, business_columns
+from ledgerloom.entities import FOREIGN_KEYS, TEXT, Entity, business_columns
 from ledgerloom.functions.text import ascii_lower, digits_only
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.merge import union_all
+from ledgerloom.operators.merge import has_null_key, union_all
 from ledgerloom.session import local_frame
 from ledgerloom.sources.tables import Tables
 
@@ -35,6 +35,33 @@ def reconcile_counts(tables: Tables, entities: Sequence[Entity]) -> DataFrame:
     )
 
 
+def key_conflicts(tables: Tables, entities: Sequence[Entity]) -> DataFrame:
+    """Per staging table with rows: how far its keys are from being unique, and why.
+
+    A key repeats when several versions of it arrive in one run, and rows without a key are never
+    matched. Both inflate counts and joins.
+    """
+    keys = union_all(
+        tables.staged(entity).select(
+            F.lit(entity.staging_table).alias("table_name"),
+            F.when(~has_null_key(entity.key), F.array(*(F.col(name).cast(TEXT) for name in entity.key))).alias("key"),
+        )
+        for entity in entities
+    )
+    return (
+        keys.groupBy("table_name", "key")
+        .agg(F.count("*").alias("rows"), F.count("key").alias("versions"))
+        .groupBy("table_name")
+        .agg(
+            F.expr("sum(rows) AS staged_rows"),
+            F.expr("sum(rows - versions) AS null_key_rows"),
+            F.expr("count(key) AS distinct_keys"),
+            F.expr("count_if(versions > 1) AS repeated_keys"),
+            F.expr("max(versions) AS most_versions"),
+        )
+    )
+
+
 def orphan_references(tables: Tables, foreign_keys: Sequence[tuple[Entity, Entity]] = FOREIGN_KEYS) -> DataFrame:
     """For each (child, parent), the staged child rows whose reference is null or names no parent.
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import total
-from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.running_total import running_total
+from ledgerloom.operators.merge import union_all
+from ledgerloom.operators.running_total import running_totals
 
 # The standard wording of each decline code.
 ERROR_MESSAGES = {
@@ -38,9 +38,11 @@ def running_balance(pending: DataFrame, raw_accounts: DataFrame) -> DataFrame:
         .groupBy("account_id")
         .agg(F.expr("max(struct(_imported_at, balance)).balance AS balance"))
     )
-    totals = running_total(movements, ["account_id"], ["created_date"], "amount", "moved")
-    return lookup(totals, balances, "account_id").selectExpr(
-        *movements.columns, "zeroifnull(moved) AS running_amount", "balance + zeroifnull(moved) AS projected_balance"
+    # A balance enters as an undated row, which sorts first. So no join has to carry a hot account.
+    entries = union_all([movements, balances])
+    totals = running_totals(entries, ["account_id"], ["created_date"], {"moved": "amount", "opening": "balance"})
+    return totals.where("created_date IS NOT NULL").selectExpr(
+        *movements.columns, "zeroifnull(moved) AS running_amount", "opening + zeroifnull(moved) AS projected_balance"
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.entities import ACCOUNTS, CORE_ENTITIES, CUSTOMERS, LOANS, LOG_TABLE
+from ledgerloom.entities import ACCOUNTS, CUSTOMERS, ENTITIES, LOANS, LOG_TABLE
 from ledgerloom.functions.casts import decimals_as_doubles
 from ledgerloom.plans import monitoring, quality
 from ledgerloom.queries.common import open_tables, raw
@@ -23,6 +23,12 @@ def raw_vs_stg_counts(spark: SparkSession, path: str) -> DataFrame:
     return quality.reconcile_counts(open_tables(spark, path), [CUSTOMERS, ACCOUNTS, LOANS])
 
 
+def staging_key_conflicts(spark: SparkSession, path: str) -> DataFrame:
+    """Repeated and missing keys per staging table: where to look when staging shows duplicates."""
+    tables = open_tables(spark, path)
+    return quality.key_conflicts(tables, [entity for entity in ENTITIES.values() if tables.has(entity.staging_table)])
+
+
 def orphan_references(spark: SparkSession, path: str) -> DataFrame:
     """Staged rows whose parent is missing, per foreign key; loads don't enforce them."""
     return quality.orphan_references(open_tables(spark, path))
@@ -46,7 +52,8 @@ def late_file_report(spark: SparkSession, path: str) -> DataFrame:
 def approx_distinct_keys(spark: SparkSession, path: str) -> DataFrame:
     """Estimated distinct keys per raw table, by day and to date: a cheap check on duplication and growth."""
     tables = open_tables(spark, path)
-    return monitoring.distinct_key_growth(tables, [entity for entity in CORE_ENTITIES if tables.has(entity.raw_table)])
+    imported = [entity for entity in ENTITIES.values() if tables.has(entity.raw_table)]
+    return monitoring.distinct_key_growth(tables, imported)
 
 
 def etl_log_daily_summary(spark: SparkSession, path: str) -> DataFrame:
@@ -59,6 +66,11 @@ def latest_imports_by_table(spark: SparkSession, path: str) -> DataFrame:
     return monitoring.latest_imports(open_tables(spark, path).read(LOG_TABLE))
 
 
+def load_health(spark: SparkSession, path: str) -> DataFrame:
+    """Which tables' loads fail or run long, those still failing first."""
+    return monitoring.load_health(open_tables(spark, path).read(LOG_TABLE))
+
+
 def etl_log_tail(spark: SparkSession, path: str, limit: int = 20) -> DataFrame:
     """The last entries of the load log, by id."""
     return monitoring.log_tail(open_tables(spark, path).read(LOG_TABLE), limit)

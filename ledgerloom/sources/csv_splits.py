@@ -49,7 +49,8 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
     `file` is a hash of the file's `uri`, which is often longer than the line and too costly to carry.
     """
-    return spark.read.text([literal_path(path) for path in paths], lineSep="\n").selectExpr(
+    lines = spark.read.text([literal_path(path) for path in paths], lineSep="\n", recursiveFileLookup=True)
+    return lines.selectExpr(
         "_metadata.file_path AS uri",
         "xxhash64(_metadata.file_path) AS file",
         "_metadata.file_block_start AS split",

@@ -4,11 +4,11 @@ A drop is a file named {base}_{YYYYMMDD}.csv, or a finished folder of CSV parts
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from itertools import count
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,13 +75,15 @@ class Delivery:
     ):
         sizes = {drop.path: drop.size for drop in drops if drop.is_readable}
         self._reader = CsvReader(spark, sizes, options, headers_only)
-        self._files = defaultdict(list)
+        self._files = {PurePosixPath(drop.path): [] for drop in drops}
         for file in self._reader.files:
-            self._files[file.path if file.path in sizes else file.path.rpartition("/")[0]].append(file)
+            path = PurePosixPath(file.path)
+            (owner,) = self._files.keys() & {path, *path.parents}
+            self._files[owner].append(file)
 
     def files(self, drop: Drop) -> list[CsvFile]:
         """The drop's files that have a header, in name order."""
-        return self._files[drop.path]
+        return self._files[PurePosixPath(drop.path)]
 
     def rows(self, drops: Iterable[Drop], columns: Sequence[str]) -> DataFrame:
         """`columns` of well-formed drops as text, with _source_file and _file_date."""

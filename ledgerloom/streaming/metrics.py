@@ -9,9 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.entities import RAW_PREFIX
 from ledgerloom.functions.casts import time_literal
 from ledgerloom.plans.reports import DAILY_METRICS_REPORT, imports_per_day
+from ledgerloom.session import side_session
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.micro_batches import start_stream, upsert_into
 
+# Rows are counted before the shuffle, so a few state partitions suffice for any amount of data.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": 4}
+
 
 def track_daily_metrics(
     warehouse: Warehouse, every: str | None = None, clock: Callable[[], datetime] = datetime.now
@@ -21,7 +25,8 @@ def track_daily_metrics(
     One source covers the whole raw layer, so a new entity needs no restart. There is no watermark:
     the state is one counter per table and day, and a row counts on its own day however late it is.
     """
-    changes = imports_per_day(warehouse.read_layer_stream(RAW_PREFIX, "_imported_at timestamp_ntz"))
+    source = Warehouse(side_session(warehouse.spark, _SMALL_STATE), warehouse.path)
+    changes = imports_per_day(source.read_layer_stream(RAW_PREFIX, "_imported_at timestamp_ntz"))
 
     def store(batch: DataFrame, _run_id: str) -> None:
         stamped = batch.withColumn("updated_at", time_literal(clock()))

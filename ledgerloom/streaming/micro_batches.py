@@ -41,4 +41,5 @@ def start_stream(
 
 def upsert_into(table: Table, updates: DataFrame, key: Sequence[str]) -> None:
     """Store the new values of changed groups. They are totals, not increments, so a replay is harmless."""
-    table.replace(upsert(table.read() if table.exists else updates.limit(0), updates, key))
+    table.create(updates.schema)
+    table.replace(upsert(table.read(), updates, key))

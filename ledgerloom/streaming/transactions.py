@@ -11,7 +11,7 @@ from pyspark.sql.types import TimestampNTZType
 from ledgerloom.entities import FAILED, PENDING, TIME, Entity
 from ledgerloom.functions.casts import conform
 from ledgerloom.jobs.audit import LogEntry, log_steps
-from ledgerloom.jobs.staging import FAILED_CASTS, staging_types, with_staging_lineage
+from ledgerloom.jobs.staging import FAILED_CASTS, possible_matches, staging_types, with_staging_lineage
 from ledgerloom.operators.merge import first_of_new_keys, has_null_key, union_all
 from ledgerloom.plans.monitoring import MERGE_OPERATION
 from ledgerloom.plans.reports import transaction_measures
@@ -49,9 +49,11 @@ def stage_first_arrivals(
         if not staging.batches_of(run_id):
             if staging.exists:
                 staging.add_column("_imported_at", TimestampNTZType())
-            staged = staging.read() if staging.exists else batch.limit(0)
-            fresh = first_of_new_keys(batch.where(has_key), staged, entity.key, ["_imported_at"])
-            notes = {"rows_without_key": batch.where(~has_key).count()}
+            keyed_rows, keyless_rows = batch.agg(F.count_if(has_key), F.count_if(~has_key)).first()
+            keyed = batch.where(has_key)
+            staged = possible_matches(staging, keyed, entity.key, keyed_rows)
+            fresh = first_of_new_keys(keyed, staged, entity.key, ["_imported_at"])
+            notes = {"rows_without_key": keyless_rows}
             staging.append(with_staging_lineage(fresh, entity.raw_table, now), run_id, notes)
         (stored,) = staging.batches_of(run_id)
         message = f"From {entity.raw_table}; {stored.notes['rows_without_key']} rows had no id"
@@ -75,8 +77,9 @@ def summarise_transactions(warehouse: Warehouse, every: str | None = None) -> St
     source = Warehouse(side_session(warehouse.spark, _LARGE_STATE), warehouse.path)
 
     def events(entity: Entity, label: str, time: str, status: str) -> DataFrame:
+        values = ", ".join(f"string({name})" for name in entity.columns)
         return conform(source.read_stream(entity.raw_table), entity.columns).selectExpr(
-            f"unhex(sha2(to_json(array('{label}', {', '.join(f'string({name})' for name in entity.columns)})), 256)) AS digest",
+            f"unhex(sha2(to_json(array('{label}', {values})), 256)) AS digest",
             f"'{label}' AS source",
             f"date({time}) AS event_date",
             "transaction_type",

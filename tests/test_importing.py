@@ -8,7 +8,7 @@ import pytest
 from ledgerloom.entities import ATMS, LOG_TABLE
 from ledgerloom.jobs.importing import ImportTotals, import_folder
 from ledgerloom.jobs.staging import StagingRun, stage_tables
-from ledgerloom.plans.profiling import infer_types
+from ledgerloom.plans.profiling import infer_types, malformed_values
 from ledgerloom.queries.common import open_tables
 from ledgerloom.session import local_frame
 from ledgerloom.sources.csv_export import export_csv, read_export
@@ -141,6 +141,12 @@ def test_types_are_inferred_from_every_value(warehouse, landing):
     ]
 
 
+def test_malformed_values_are_traced_to_their_file_and_column(warehouse, landing):
+    deliver(landing, {"loans.csv": "loan_id,PRINCIPAL,start_date\nx,tbd,\ny,$5,2026-03-01\nz,7,", "other.csv": "a\n1"})
+    import_folder(warehouse, str(landing), day(1))
+    assert rows_of(malformed_values(warehouse)) == [("rawLoans", "loans.csv", "principal", "decimal(18,2)", 2, "$5")]
+
+
 def test_an_export_can_be_imported_and_replaces_the_earlier_one(spark, warehouse, landing, extracts):
     atms = open_tables(spark, extracts["awkward"]).staged(ATMS).drop("address").dropna(subset=["atm_id"]).distinct()
     export_csv(atms.limit(1), str(landing), ATMS.name, date(2026, 3, 27))

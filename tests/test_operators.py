@@ -9,7 +9,7 @@ from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.joins import join_children, lookup
 from ledgerloom.operators.merge import first_per_key, upsert
 from ledgerloom.operators.ranking import number_rows, top_rows
-from ledgerloom.operators.running_total import running_total
+from ledgerloom.operators.running_total import running_totals
 from ledgerloom.session import local_frame
 from tests.helpers import assert_same_rows, in_order, linked_sets, rows_of
 
@@ -31,7 +31,7 @@ def test_running_totals_with_a_hot_group_a_hot_tie_and_nulls(spark, size):
         amounts = [v for g, p, v in rows if g == group and (-1 if p is None else p) <= rank and v is not None]
         return sum(amounts) if amounts else None
 
-    result = running_total(local_frame(spark, rows, "g string, p int, v int"), ["g"], ["p"], "v", "total")
+    result = running_totals(local_frame(spark, rows, "g string, p int, v int"), ["g"], ["p"], {"total": "v"})
     assert_same_rows(result.collect(), [(*row, brute_force(*row[:2])) for row in rows])
 
 

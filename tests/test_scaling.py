@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import join_children, lookup
 from ledgerloom.operators.merge import versions_of_new_keys
-from ledgerloom.operators.running_total import running_total
+from ledgerloom.operators.running_total import running_totals
 from ledgerloom.queries import analytics, dashboard, derivations, quality
 from ledgerloom.queries.catalog import QUERIES
 from ledgerloom.session import side_session
@@ -64,7 +64,7 @@ def test_a_key_with_a_third_of_all_versions_is_merged_by_many_tasks(skewed):
 @pytest.mark.parametrize("order", ["v", "0"], ids=["hot group", "hot group that is one tie"])
 def test_a_running_total_spreads_a_hot_group(skewed, order):
     rows = skewed.selectExpr("k", f"{order} AS place", "1 AS amount")
-    assert largest_task_share(running_total(rows, ["k"], ["place"], "amount", "total")) < 0.1
+    assert largest_task_share(running_totals(rows, ["k"], ["place"], {"total": "amount"})) < 0.1
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
