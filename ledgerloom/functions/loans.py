@@ -46,8 +46,9 @@ def repayment(principal_cents: Column, rate_hundredths: Column, months: Column,
     # A nested function is sent by value, so that executors need not have this package installed.
     @F.arrow_udf("months_paid int, last_payment double, total_interest double")
     def run(principal: pa.Array, rates: pa.Array, terms: pa.Array, payments: pa.Array) -> pa.Array:
-        fits = np.all(np.asarray(principal, float) * np.asarray(rates, float) < 2.0**62)
-        balance, rate, payment = (np.array(values, np.int64 if fits else object) for values in (principal, rates, payments))
+        may_overflow = np.any(np.asarray(principal, float) * np.asarray(rates, float) >= 2.0**62)
+        integers = object if may_overflow else np.int64
+        balance, rate, payment = (np.array(values, integers) for values in (principal, rates, payments))
         term, months_paid = np.asarray(terms), np.zeros(len(terms), np.int32)
         last_payment, total_interest = np.zeros_like(balance), np.zeros_like(balance)
         unpaid = np.flatnonzero(balance)

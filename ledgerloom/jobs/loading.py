@@ -61,9 +61,9 @@ def import_and_stage(warehouse: Warehouse, settings: LoadSettings, run_time: dat
 
 
 def _unfinished_runs(journal: Folder) -> list[datetime]:
-    marks = [entry.name.partition(".") for entry in journal.entries()] if journal.exists() else []
-    finished = {name for name, _, state in marks if state == "finished"}
-    return [datetime.strptime(name, _RUN_NAME) for name, _, state in marks if state == "started" and name not in finished]
+    marks = {entry.name for entry in journal.entries()} if journal.exists() else set()
+    started = sorted(mark.removesuffix(".started") for mark in marks if mark.endswith(".started"))
+    return [datetime.strptime(name, _RUN_NAME) for name in started if f"{name}.finished" not in marks]
 
 
 def _mark(journal: Folder, run_time: datetime, state: str) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.entities import (
-    DEFAULT_KEYS, RAW_PREFIX, TEXT, Keys, business_columns, declared_types, raw_table, staging_table,
+    DEFAULT_KEYS, RAW_PREFIX, STAGING_PREFIX, TEXT, Keys, business_columns, declared_types, raw_table, staging_table,
 )
 from ledgerloom.functions.casts import conform, quoted, time_literal
 from ledgerloom.jobs.audit import LogEntry, log_steps
@@ -127,7 +127,7 @@ def require_merged(results: Sequence[MergeResult]) -> None:
 def merge_report(spark: SparkSession, results: Sequence[MergeResult]) -> DataFrame:
     """The results as a table, with each one's `stg_table` and `rows_after`."""
     return local_frame(spark, results, RESULT_SCHEMA).selectExpr(
-        "*", f"concat('{staging_table('')}', entity) AS stg_table", "rows_before + rows_inserted AS rows_after"
+        "*", f"concat('{STAGING_PREFIX}', entity) AS stg_table", "rows_before + rows_inserted AS rows_after"
     )
 
 
@@ -182,7 +182,8 @@ class TableMerge:
         except (PySparkException, Py4JJavaError, ValueError) as error:
             logger.exception("Could not merge %s", self.raw.name)
             reason = str(error).strip().partition("\n")[0]
-            return MergeResult(run.time, self.entity, FAILED, self.raw.row_count, self.staging.row_count, message=reason)
+            counts = self.raw.row_count, self.staging.row_count
+            return MergeResult(run.time, self.entity, FAILED, *counts, message=reason)
 
     def _merge(self, run: StagingRun) -> MergeResult:
         sees_all = run.imported_before == datetime.max

@@ -1 +1 @@
-"""Reports and analyses as functions from DataFrames to a DataFrame. Amounts stay decimal."""
+"""Reports and analyses: functions from tables to a DataFrame, which change no table. Sums stay decimal."""

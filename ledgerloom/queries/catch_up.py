@@ -8,6 +8,7 @@ warehouse goes to `target`, or without one to the shared scratch folder, which m
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from ledgerloom.streaming import metrics, transactions
 logger = logging.getLogger(__name__)
 
 WEEKLY_CUTS = (CUTOVER - timedelta(weeks=1), CUTOVER)
+_ROWS_PER_STATE_PARTITION = 10_000_000
 
 
 def stream_stage_transactions(
@@ -45,7 +47,9 @@ def stream_transaction_summary(
     """Stream pending and failed transactions into their daily summary, ignoring re-sent copies."""
     warehouse = new_warehouse(spark, target)
     history = _history(spark, path, PENDING.raw_table, FAILED.raw_table)
-    _catch_up(warehouse, history, cuts, transactions.summarise_transactions)
+    size = sum(rows.count() for rows in history.values())
+    partitions = max(spark.sparkContext.defaultParallelism, size // _ROWS_PER_STATE_PARTITION)
+    _catch_up(warehouse, history, cuts, partial(transactions.summarise_transactions, state_partitions=partitions))
     return decimals_as_doubles(warehouse.read(transactions.SUMMARY_TABLE))
 
 
@@ -72,10 +76,10 @@ def _catch_up(
     start: Callable[[Warehouse], StreamingQuery],
 ) -> None:
     for since, until in pairwise([datetime.min, *sorted(cuts), datetime.max]):
-        _append_instalment(warehouse, history, since, until)
+        _append_period(warehouse, history, since, until)
         start(warehouse).awaitTermination()
 
 
-def _append_instalment(warehouse: Warehouse, history: Mapping[str, DataFrame], since: datetime, until: datetime) -> None:
+def _append_period(warehouse: Warehouse, history: Mapping[str, DataFrame], since: datetime, until: datetime) -> None:
     due = (F.col("_imported_at") >= time_literal(since)) & (F.col("_imported_at") < time_literal(until))
     in_parallel(warehouse.spark, lambda name: warehouse.table(name).append(history[name].where(due)), history)

@@ -19,5 +19,6 @@ WITH kpis(kpi_name, value, kpi_format, kpi_category) AS (
     UNION ALL SELECT 'total_investments', count(*), 'number', 'products' FROM stgInvestments
     UNION ALL SELECT 'total_investment_value', sum(current_value), 'currency', 'products' FROM stgInvestments
 )
-SELECT kpi_name, coalesce(value, 0) AS kpi_value, kpi_format, kpi_category, TIMESTAMP '2026-03-27 09:30:00' AS updated_at
+SELECT kpi_name, coalesce(value, 0) AS kpi_value, kpi_format, kpi_category,
+       TIMESTAMP '2026-03-27 09:30:00' AS updated_at
 FROM kpis

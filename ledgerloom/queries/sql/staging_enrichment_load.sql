@@ -16,7 +16,8 @@ WITH formats(entity, prefix, width) AS (
           FROM raw_account_products)
 )
 SELECT 'stg' || entity AS measure, old::DOUBLE AS value_before, (old + added)::DOUBLE AS value_after,
-       added::DOUBLE AS change, CASE WHEN added > 0 THEN prefix || printf('%0' || width || 'd', mark + added) END AS last_id
+       added::DOUBLE AS change,
+       CASE WHEN added > 0 THEN prefix || printf('%0' || width || 'd', mark + added) END AS last_id
 FROM counts
 UNION ALL
 SELECT 'total_balance', old, old + added, added, NULL FROM balances

@@ -12,7 +12,7 @@ from ledgerloom.entities import FAILED, PENDING, TIME, Entity
 from ledgerloom.functions.casts import conform
 from ledgerloom.jobs.audit import LogEntry, log_steps
 from ledgerloom.jobs.staging import FAILED_CASTS, possible_matches, staging_types, with_staging_lineage
-from ledgerloom.operators.merge import first_of_new_keys, has_null_key, union_all
+from ledgerloom.operators.merge import first_of_new_keys, has_null_key
 from ledgerloom.plans.monitoring import MERGE_OPERATION
 from ledgerloom.plans.reports import transaction_measures
 from ledgerloom.session import side_session
@@ -33,7 +33,10 @@ _LARGE_STATE = {
 
 
 def stage_first_arrivals(
-    warehouse: Warehouse, entity: Entity = PENDING, every: str | None = None, clock: Callable[[], datetime] = datetime.now
+    warehouse: Warehouse,
+    entity: Entity = PENDING,
+    every: str | None = None,
+    clock: Callable[[], datetime] = datetime.now,
 ) -> StreamingQuery:
     """Stage each key once, with its earliest imported row, as its raw table grows.
 
@@ -68,13 +71,17 @@ def rows_without_key(warehouse: Warehouse, entity: Entity = PENDING) -> int:
     return sum(batch.notes.get("rows_without_key", 0) for batch in warehouse.table(entity.staging_table).batches)
 
 
-def summarise_transactions(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def summarise_transactions(
+    warehouse: Warehouse, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep rptDailyTransactions current: counts and amounts per source, day, type and status.
 
     Each distinct business row counts once, and a late row updates its own day. The state holds a
-    SHA-256 digest of each row seen, not the row, so a batch costs the same however long the history.
+    SHA-256 digest of each row seen, so a batch looks its rows up instead of rescanning the history.
+    `state_partitions`, by default the session's shuffle partitions, is fixed by the first start.
     """
-    source = Warehouse(side_session(warehouse.spark, _LARGE_STATE), warehouse.path)
+    partitions = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    source = Warehouse(side_session(warehouse.spark, {**_LARGE_STATE, **partitions}), warehouse.path)
 
     def events(entity: Entity, label: str, time: str, status: str) -> DataFrame:
         values = ", ".join(f"string({name})" for name in entity.columns)
@@ -87,8 +94,9 @@ def summarise_transactions(warehouse: Warehouse, every: str | None = None) -> St
             "amount",
         )
 
-    both = [events(PENDING, "pending", "created_date", "status"), events(FAILED, "failed", "attempted_date", "'failed'")]
-    changes = union_all(both).dropDuplicates(["digest"]).groupBy(*SUMMARY_KEY).agg(*transaction_measures())
+    pending = events(PENDING, "pending", "created_date", "status")
+    failed = events(FAILED, "failed", "attempted_date", "'failed'")
+    changes = pending.union(failed).dropDuplicates(["digest"]).groupBy(*SUMMARY_KEY).agg(*transaction_measures())
 
     def store(batch: DataFrame, _run_id: str) -> None:
         upsert_into(warehouse.table(SUMMARY_TABLE), batch, SUMMARY_KEY)

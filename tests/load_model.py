@@ -110,7 +110,7 @@ class LoadModel:
         if malformed:
             return "malformed", 0
         self.columns.setdefault(entity, header)
-        rows = [{column: value for column, value in zip(names, record) if value not in NULL_MARKS} for record in records]
+        rows = [{column: text for column, text in zip(names, record) if text not in NULL_MARKS} for record in records]
         rows = [{**row, "_source_file": name, "_file_date": file_date} for row in rows if row]
         self.raw[entity].extend(rows)
         return "imported", len(rows)

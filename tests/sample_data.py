@@ -31,7 +31,7 @@ BY_TYPE = {
     REAL: [0.0, -12.5, 0.000001],
     DATE: [date(2016, 2, 29), date(2026, 2, 20), date(2026, 3, 22), date(2026, 4, 30)],
     # The second time doesn't exist in zones that start daylight saving that night.
-    TIME: [datetime(2026, 3, 1, 23, 59, 59), datetime(2026, 3, 8, 2, 30), datetime(2026, 3, 16), datetime(2026, 3, 20, 9)],
+    TIME: [datetime(2026, 3, *rest) for rest in ((1, 23, 59, 59), (8, 2, 30), (16,), (20, 9))],
 }
 BY_NAME = {
     "name": ["Ran", " BRANDT  o'Neil ", "fran\tde la Cruz", "Rán Öz", "x", "  ", ""],

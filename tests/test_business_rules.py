@@ -25,7 +25,8 @@ def test_ties_at_the_fifth_rank_are_all_kept(run):
         CUSTOMERS: [{"customer_id": str(number), "segment": "retail"} for number in balances],
         ACCOUNTS: [{"customer_id": str(number), "balance": balance} for number, balance in balances.items()],
     }
-    assert [row.rank_in_segment for row in run(analytics.top_customers_per_segment, tables).collect()] == [1, 2, 3, 4, 5, 5]
+    ranked = run(analytics.top_customers_per_segment, tables).collect()
+    assert [row.rank_in_segment for row in ranked] == [1, 2, 3, 4, 5, 5]
 
 
 def test_reports_label_nulls_only_after_grouping(run):
@@ -39,7 +40,10 @@ def test_reports_label_nulls_only_after_grouping(run):
 def test_lifetime_value_counts_a_balance_per_loan_and_skips_accounts_in_debt(run):
     tables = {
         CUSTOMERS: [{"customer_id": "C"}],
-        ACCOUNTS: [{"customer_id": "C", "account_id": key, "balance": amount} for key, amount in (("A", 100), ("B", -50))],
+        ACCOUNTS: [
+            {"customer_id": "C", "account_id": "A", "balance": 100},
+            {"customer_id": "C", "account_id": "B", "balance": -50},
+        ],
         LOANS: [{"account_id": key, "principal": amount} for key, amount in (("A", 1), ("A", 2), ("B", 40))],
     }
     assert run(analytics.customer_lifetime_value, tables).collect() == [(None, 1, 200, 3, 1)]
@@ -53,7 +57,8 @@ def test_the_branch_report_counts_rows_where_the_analysis_counts_ids(run):
 
 
 def test_positive_balance_filters_report_groups_not_accounts(run):
-    accounts = [{"currency": currency, "balance": amount} for currency, amount in (("USD", 100), ("USD", -30), ("EUR", -10))]
+    balances = [("USD", 100), ("USD", -30), ("EUR", -10)]
+    accounts = [{"currency": currency, "balance": amount} for currency, amount in balances]
     assert run(dashboard.accounts_by_type, {ACCOUNTS: accounts}).collect() == [("Unknown", 3, 60, 70)]
 
 

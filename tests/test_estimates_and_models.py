@@ -9,6 +9,7 @@ import pytest
 
 from ledgerloom.entities import ACCOUNTS, CORE_ENTITIES, CUSTOMERS, LOANS, PENDING
 from ledgerloom.queries import analytics, quality
+from ledgerloom.queries.analytics import customer_risk_model, loan_default_model
 from ledgerloom.queries.common import open_tables
 from tests.helpers import linked_sets, rows_of
 from tests.sample_data import write_extracts
@@ -68,7 +69,7 @@ def test_duplicate_clusters_follow_every_chain(spark, folder):
     assert rows_of(quality.customer_duplicate_clusters(spark, folder)) == expected
 
 
-@pytest.mark.parametrize(("model", "least_auc"), [(analytics.loan_default_model, 0.68), (analytics.customer_risk_model, 0.7)])
+@pytest.mark.parametrize(("model", "least_auc"), [(loan_default_model, 0.68), (customer_risk_model, 0.7)])
 def test_models_rank_held_out_rows_are_calibrated_and_repeat(spark, test_data, model, least_auc):
     scores = rows_of(model(spark, str(test_data / "sf0.1")))
     held_out = [(label, probability) for _, label, split, probability in scores if split == "test"]
@@ -81,7 +82,7 @@ def test_models_rank_held_out_rows_are_calibrated_and_repeat(spark, test_data, m
 
 
 @pytest.mark.parametrize("data", ["awkward", "empty"])
-@pytest.mark.parametrize(("model", "entity"), [(analytics.loan_default_model, LOANS), (analytics.customer_risk_model, CUSTOMERS)])
+@pytest.mark.parametrize(("model", "entity"), [(loan_default_model, LOANS), (customer_risk_model, CUSTOMERS)])
 def test_models_score_every_id_whatever_is_missing(spark, extracts, data, model, entity):
     scores = rows_of(model(spark, extracts[data]))
     ids = open_tables(spark, extracts[data]).raw(entity).select(*entity.key).dropna().distinct()
@@ -99,7 +100,7 @@ def test_held_out_labels_do_not_change_the_scores(spark, tmp_path, second_status
             {"loan_id": "L3", "status": "Defaulted"},
             {"loan_id": "L5", "status": held_out_status, "interest_rate": 9},
         ]
-        return rows_of(analytics.loan_default_model(spark, write_extracts(tmp_path, {LOANS: loans})))
+        return rows_of(loan_default_model(spark, write_extracts(tmp_path, {LOANS: loans})))
 
     first, second = scores("paid_off"), scores("defaulted")
     assert [row[:3] for row in first] == [

@@ -23,7 +23,7 @@ def outcomes(results):
 
 
 def test_a_realistic_folder_imports_like_the_model(warehouse, landing, test_data):
-    files = {name: content for files in captured_files(test_data / "sf0.01").values() for name, content in files.items()}
+    files = dict(file for arrivals in captured_files(test_data / "sf0.01").values() for file in arrivals.items())
     deliver(landing, files)
     model = LoadModel()
     results = import_folder(warehouse, str(landing), day(27), options=CsvOptions(split_bytes=4096))

@@ -32,8 +32,8 @@ def folder(request, extracts, tmp_path):
     principals = ["0.01", "0.05", "0.5", "1", "100", "100.5", "401", "1201", "60300.5", "99999999999.99"]
     rates = ["0", "0.06", "6", "12", "18", "99.99", "600"]
     loans = [
-        {"loan_id": f"{principal}/{rate}/{months}", "principal": principal, "interest_rate": rate, "term_months": months}
-        for principal, rate, months in itertools.product(principals, rates, [1, 2, 3, 8, 360, 1200])
+        {"loan_id": f"{amount}/{rate}/{months}", "principal": amount, "interest_rate": rate, "term_months": months}
+        for amount, rate, months in itertools.product(principals, rates, [1, 2, 3, 8, 360, 1200])
     ]
     return extracts.get(request.param) or write_extracts(tmp_path, {LOANS: loans})
 

@@ -80,7 +80,8 @@ def test_skew_safe_joins_give_the_rows_of_plain_joins(spark):
 
 
 def test_first_per_key_and_upsert_treat_null_as_a_key(spark):
-    rows = local_frame(spark, [(None, 2, "a"), (None, 1, "c"), (None, 1, None), ("k", 3, "b")], "k string, o int, v string")
+    versions = [(None, 2, "a"), (None, 1, "c"), (None, 1, None), ("k", 3, "b")]
+    rows = local_frame(spark, versions, "k string, o int, v string")
     firsts = first_per_key(rows, ["k"], ["o"])
     assert rows_of(firsts) == [(None, 1, None), ("k", 3, "b")]
     updates = local_frame(spark, [(None, 9, "z"), ("n", 0, "y")], rows.schema)

@@ -39,7 +39,8 @@ def cluster(unmerged_spark):
 
 @pytest.fixture
 def skewed(cluster):
-    return cluster.range(0, ROWS, numPartitions=16).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS k", "xxhash64(id) AS v")
+    numbers = cluster.range(0, ROWS, numPartitions=16)
+    return numbers.selectExpr("if(id % 3 = 0, 'hot', string(id)) AS k", "xxhash64(id) AS v")
 
 
 def largest_task_share(rows) -> float:
@@ -74,12 +75,19 @@ def test_plans_have_no_cross_join_global_window_or_row_by_row_python(cluster, ex
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 
 
-def test_filters_and_column_choices_reach_the_scan(spark, extracts):
+@pytest.mark.parametrize(
+    ("query", "scan"),
+    [
+        (dashboard.customer_search, "PushedFilters: [IsNotNull(name), In(segment"),
+        (quality.raw_duplicate_keys, "ReadSchema: struct<customer_id:string>"),
+        (derivations.id_high_water_marks, "ReadSchema: struct<loan_id:string>"),
+    ],
+)
+def test_filters_and_column_choices_reach_the_scan(spark, extracts, query, scan):
     verbose = side_session(spark, {"spark.sql.maxMetadataStringLength": 1000})
-    assert "PushedFilters: [IsNotNull(name), In(segment" in final_plan(dashboard.customer_search(verbose, extracts["awkward"]))
-    assert "ReadSchema: struct<customer_id:string>" in final_plan(quality.raw_duplicate_keys(verbose, extracts["awkward"]))
-    assert "ReadSchema: struct<loan_id:string>" in final_plan(derivations.id_high_water_marks(verbose, extracts["awkward"]))
+    assert scan in final_plan(query(verbose, extracts["awkward"]))
 
 
 def test_lower_ranks_are_dropped_before_the_shuffle_by_segment(spark, extracts):
-    assert re.search("WindowGroupLimit.*Partial", final_plan(analytics.top_customers_per_segment(spark, extracts["awkward"])))
+    plan = final_plan(analytics.top_customers_per_segment(spark, extracts["awkward"]))
+    assert re.search("WindowGroupLimit.*Partial", plan)
