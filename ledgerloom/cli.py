@@ -153,7 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(name: str, method, path: str = "warehouse") -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=method.__doc__, description=method.__doc__)
-        added.set_defaults(method=method, archive=None)
+        added.set_defaults(method=method)
         added.add_argument("path", metavar=path)
         added.add_argument(
             "--run-time",
@@ -195,8 +195,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     for reads_landing in (load, import_files, watch):
         reads_landing.add_argument("landing")
-    for archives in (load, import_files):
-        archives.add_argument("--archive", help="move the drops here afterwards (default: leave them)")
+        reads_landing.add_argument("--archive", help="move the drops here afterwards (default: leave them)")
     for reads_csv in (load, import_files, watch, reimport):
         reads_csv.add_argument("--keep-empty-rows", action="store_true", help="store records that are all null")
         reads_csv.add_argument("--keep-header-spaces", action="store_true", help="don't trim column names")

@@ -89,15 +89,14 @@ def import_drops(
     The run is known by `run_id`, or else by its time. Running it again stores no drop twice.
     """
     run = f"import/{run_id or run_time.isoformat()}"
-    delivery = Delivery(warehouse.spark, drops, options)
     tables = {name: warehouse.table(name) for name in {drop.table_name for drop in drops}}
     columns = {name: business_columns(table.schema.names) for name, table in tables.items() if table.exists}
     stored = _rows_by_file(warehouse.spark, tables, run)
+    waiting = [drop for drop in drops if drop.name not in stored]
+    delivery = Delivery(warehouse.spark, waiting, options)
 
     rejections, accepted = {}, defaultdict(list)
-    for drop in drops:
-        if drop.name in stored:
-            continue
+    for drop in waiting:
         files = delivery.files(drop)
         if rejection := _reject(drop, files, columns.get(drop.table_name)):
             rejections[drop] = rejection

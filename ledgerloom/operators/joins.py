@@ -31,8 +31,10 @@ def lookup(
     aliases = {name: f"_other_key_{index}" for index, name in enumerate(key)}
     if not match_nulls:
         keyed = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in key)
-        other = other.where(keyed)
-        rows = rows.where(keyed) if how in ("inner", "left_semi") else rows
+        if how in ("inner", "left_semi"):
+            rows = rows.where(keyed)
+        else:
+            other = other.where(keyed)
     same_key = F.expr(" AND ".join(f"{quoted(name)} <=> {alias}" for name, alias in aliases.items()))
     return rows.join(other.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 

@@ -4,7 +4,6 @@ A window partitioned by the group sorts each group in one task. Here a sample of
 groups into slices. Every slice runs its own window and adds the total of the slices before it.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -28,7 +27,7 @@ def running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str],
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample_size = min(MAX_CUTS, CUTS_PER_PARTITION * partitions)
     # The random draws are stored, so that every pass and every retried task takes the same sample.
-    stored = materialize(rows.withColumn("_draw", F.xxhash64(F.monotonically_increasing_id())), "running-total")
+    stored = materialize(rows.withColumn("_draw", F.rand(seed=0)), "running-total")
     sliced = _slice(stored, group, order, sample_size)
 
     # Rows on a cut all tie, so the carried total is their whole answer and they can go to any task.
@@ -45,7 +44,7 @@ def _slice(stored: Stored, group: Sequence[str], order: Sequence[str], sample_si
     """Add `_slice`, rising with `order`: even between two of the group's cuts and odd on one."""
     placed = stored.rows.withColumn("_place", F.struct(*order))
     cuts = (
-        placed.where(F.col("_draw") % max(1, math.ceil(stored.size / sample_size)) == 0)
+        placed.where(F.col("_draw") * stored.size < sample_size)
         .groupBy(*group)
         .agg(F.sort_array(F.collect_set("_place")).alias("_cuts"))
     )

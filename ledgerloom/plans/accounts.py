@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import rounded_mean
 from ledgerloom.operators.joins import broadcast_if_small, lookup
-from ledgerloom.sources.scratch import materialize
 
 PERCENTILES = (5, 25, 50, 75, 95, 99)
 # A quantile's rank is off by at most one in this many rows.
@@ -31,16 +30,13 @@ def stats_by_type(accounts: DataFrame) -> DataFrame:
 
 def above_type_average(accounts: DataFrame) -> DataFrame:
     """The accounts whose balance exceeds the exact mean of their type. A null type never qualifies."""
-    means = materialize(
-        accounts.groupBy("account_type").agg(
-            F.sum("balance").alias("type_total"),
-            F.count("balance").alias("type_size"),
-            rounded_mean("balance").alias("type_avg"),
-        ),
-        "type-means",
+    comparable = accounts.where("account_type IS NOT NULL AND balance IS NOT NULL")
+    means = comparable.groupBy("account_type").agg(
+        F.sum("balance").alias("type_total"), F.count("*").alias("type_size"), rounded_mean("balance").alias("type_avg")
     )
+    types = accounts.select("account_type").distinct().count()
     return (
-        lookup(accounts, broadcast_if_small(*means), "account_type", "inner")
+        lookup(comparable, broadcast_if_small(means, types), "account_type", "inner")
         .where("balance * type_size > type_total")
         .select("account_id", "account_type", "balance", "type_avg")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.entities import Entity
 from ledgerloom.functions import text
 from ledgerloom.functions.ids import format_id, high_water_mark
+from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.operators.merge import union_all
 from ledgerloom.operators.ranking import number_rows
 
@@ -71,8 +72,9 @@ def value_pools(customers: DataFrame, accounts: DataFrame, branches: DataFrame)
         accounts.where("status = 'active'").selectExpr("'active_account' AS pool", "account_id AS pool_value"),
         branches.selectExpr("'branch' AS pool", "branch_id AS pool_value"),
     ]
-    numbered = number_rows(union_all(candidates).dropna().distinct(), "number", ["pool", "pool_value"])
-    three_starts = numbered.groupBy("pool").agg(F.min("number").alias("start"))
-    return numbered.join(F.broadcast(three_starts), "pool").selectExpr(
+    pools = union_all(pool.dropna().distinct() for pool in candidates)
+    numbered = number_rows(pools, "number", ["pool", "pool_value"])
+    starts = numbered.groupBy("pool").agg(F.min("number").alias("start"))
+    return numbered.join(broadcast_if_small(starts, len(candidates)), "pool").selectExpr(
         "pool", "pool_value", "number - start + 1 AS position"
     )

@@ -23,6 +23,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A load plans a few hundred small queries, more than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 CONCURRENT_TABLES = 12

@@ -94,14 +94,15 @@ class CsvReader:
 
         paths = [path for path, size in sizes.items() if size]
         profiles = csv_splits.profile_files(csv_splits.read_lines(self._spark, paths)).collect() if paths else []
-        profiles = [profile for profile in sorted(profiles) if profile.first]
+        profiles = [profile for profile in sorted(profiles) if profile.first and profile.first.content]
         unsure = [
             self._describe(profile, profile)
             for profile in profiles
             if profile.multiline and (not headers_only or b'"' in profile.first.content)
         ]
         checked = self._check_records(unsure) if unsure else {}
-        self.files = [self._describe(profile, checked.get(profile.file, profile)) for profile in profiles]
+        best_known = [(profile, checked.get(profile.file, profile)) for profile in profiles]
+        self.files = [self._describe(profile, facts) for profile, facts in best_known if facts.first.content]
 
     def rows(self, origins: Mapping[CsvFile, tuple[str, str | None]], columns: Sequence[str]) -> DataFrame:
         """`columns` of well-formed files as text, then each file's (_source_file, _file_date) origin."""

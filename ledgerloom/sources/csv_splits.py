@@ -26,6 +26,8 @@ from ledgerloom.operators.ranking import POSITION_IN_PARTITION
 from ledgerloom.session import side_session
 from ledgerloom.sources.filesystem import literal_path
 
+# Headers are collected. A longer first record, such as a whole file without line ends, is no header.
+MAX_HEADER_BYTES = 2**20
 IS_BLANK = r"(text < '!' AND text RLIKE r'\A[ \t\r]*\z')"
 
 # A closed pair of quotes at the start of a field. A quote anywhere else is an ordinary character.
@@ -169,7 +171,8 @@ def file_facts(digest: DataFrame) -> DataFrame:
 
 def _record_facts(counted: str = "true") -> list[Column]:
     """Aggregates over the `counted` records: the `first` that isn't blank, and the `widest` field count."""
-    first = f"min(if({counted} AND NOT {IS_BLANK}, struct(split, line, binary(text) AS content), NULL))"
+    content = f"if(octet_length(text) <= {MAX_HEADER_BYTES}, binary(text), NULL) AS content"
+    first = f"min(if({counted} AND NOT {IS_BLANK}, struct(split, line, {content}), NULL))"
     widest = f"max(if({counted}, octet_length(bare) - octet_length(replace(bare, ',')) + 1, 0))"
     return [F.expr(f"{first} AS first"), F.expr(f"{widest} AS widest")]
 

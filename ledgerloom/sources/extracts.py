@@ -35,6 +35,8 @@ class Extracts(Tables):
                 schema = ", ".join(f"{name} {kind}" for name, kind in {**entity.columns, **RAW_LINEAGE}.items())
                 self._stored[entity.raw_table] = (self._folder.child(file), schema)
                 self.add_view(entity.staging_table, partial(self._distinct_rows, entity))
+        if not self._stored:
+            raise FileNotFoundError(f"{self._folder.path} holds no extracts, such as raw_loans.parquet")
 
     def add_view(self, name: str, build: Callable[[], DataFrame]) -> None:
         self._views[name] = build

@@ -15,7 +15,7 @@ from ledgerloom.jobs.staging import StagingRun, stage_tables
 from ledgerloom.operators.merge import union_all
 from ledgerloom.session import local_frame
 from ledgerloom.sources.filesystem import Folder, literal_path
-from ledgerloom.sources.landing import SUFFIX, Drop, list_drops
+from ledgerloom.sources.landing import SUFFIX, Drop, archive_drops, list_drops
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.micro_batches import start_stream
 
@@ -32,13 +32,15 @@ def watch_landing(
 ) -> StreamingQuery:
     """Load drops as they appear, by arrival day and then by name, recording each in _etl_files.
 
-    Drops stay where they are and a name is taken only once, so a corrected file needs a re-import.
-    They must appear whole: write under another name, then rename.
+    A name is taken only once, so a corrected file needs a re-import. Drops must appear whole: write
+    under another name, then rename. With an archive in `settings`, they are moved there once recorded.
     """
     landing = Folder(warehouse.spark, settings.landing).path
     reader = warehouse.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     # By default Spark overlooks a file whose time is a week behind the newest, as a copied one's may be.
     reader = reader.option("maxFileAge", "36500d")
+    # A replayed batch may name files that are archived by now.
+    reader = reader.option("ignoreMissingFiles", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The stream carries only names. The files themselves are read split by split, like any import.
@@ -54,6 +56,8 @@ def watch_landing(
             entities = {drop.entity for drop, result in zip(drops, results) if result.outcome == IMPORTED}
             stage_tables(warehouse, [run], settings.keys, settings.policy, entities)
             warehouse.table(FILES_TABLE).append(import_report(warehouse.spark, results).coalesce(1), run_id)
+            if settings.archive:
+                archive_drops(warehouse.spark, drops, settings.archive, run.time.date())
 
     return start_stream(warehouse, "landing", names, load, every)
 

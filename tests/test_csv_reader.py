@@ -5,7 +5,7 @@ import random
 import pytest
 
 from ledgerloom.session import side_session
-from ledgerloom.sources import csv_reader
+from ledgerloom.sources import csv_reader, csv_splits
 from ledgerloom.sources.csv_reader import NULL_MARKS, CsvOptions
 from ledgerloom.sources.landing import Delivery, list_drops
 from tests.helpers import assert_same_rows, deliver, final_plan, rows_of
@@ -90,6 +90,14 @@ def test_a_quote_open_for_too_long_is_malformed(spark, landing, monkeypatch):
     assert delivery.files(drop)[0].defect == "a quote is never closed"
 
 
+@pytest.mark.parametrize("content", ["a,b\r1,2\r" * 9, '"a\n' + "b" * 40 + '"\n1'], ids=["one line", "several lines"])
+def test_an_endless_first_record_is_no_header(spark, landing, monkeypatch, content):
+    monkeypatch.setattr(csv_splits, "MAX_HEADER_BYTES", 30)
+    deliver(landing, {"t.csv": content})
+    (drop,), delivery = scan(spark, landing)
+    assert delivery.files(drop) == []
+
+
 def test_one_multiline_file_is_read_by_many_tasks_without_a_shuffle(spark, landing):
     deliver(landing, {"t.csv": "a,b\n" + "".join(f'{number},"two\nlines"\n' for number in range(400))})
     drops, delivery = scan(spark, landing, split_bytes=500)

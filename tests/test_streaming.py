@@ -59,12 +59,15 @@ def forget_last_commit(tmp_path):
         file.unlink()
 
 
-@pytest.mark.parametrize("files_per_batch", [None, 1])
-def test_landing_files_load_once_whatever_the_batch_size(warehouse, landing, files_per_batch):
+@pytest.mark.parametrize(("files_per_batch", "archived"), [(None, False), (1, False), (2, True)])
+def test_landing_files_load_once_whatever_the_batch_size(warehouse, landing, tmp_path, files_per_batch, archived):
     arrive(landing, ARRIVALS)
-    for _ in range(2):
-        watch_landing(warehouse, LoadSettings(str(landing)), files_per_batch=files_per_batch).awaitTermination()
+    settings = LoadSettings(str(landing), str(tmp_path / "archive") if archived else None)
+    watch_landing(warehouse, settings, files_per_batch=files_per_batch).awaitTermination()
+    forget_last_commit(tmp_path)
+    watch_landing(warehouse, settings, files_per_batch=files_per_batch).awaitTermination()
     assert rows_of(ingest_totals(warehouse)) == TOTALS
+    assert len(list(landing.iterdir())) == (0 if archived else len(ARRIVALS))
 
 
 @pytest.mark.parametrize("step", [1, 2, 4])
