@@ -4,14 +4,22 @@ import pytest
 
 from ledgerloom.queries.catalog import QUERIES
 from ledgerloom.queries.statements import equivalent_statements
+from ledgerloom.session import in_parallel
 from tests.helpers import assert_matches_sql
 
 STATEMENTS = equivalent_statements()
 
 
-@pytest.mark.parametrize("data", ["realistic", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, extracts, name, data):
-    statement, folder = STATEMENTS[name], extracts[data]
+def test_query_matches_its_statement(spark, extracts, name):
     # A statement that promises an order has ORDER BY at the start of a line.
-    assert_matches_sql(QUERIES[name](spark, folder), statement, folder, ordered="\nORDER BY" in statement)
+    ordered = "\nORDER BY" in STATEMENTS[name]
+
+    def check(data):
+        try:
+            assert_matches_sql(QUERIES[name](spark, extracts[data]), STATEMENTS[name], extracts[data], ordered)
+        except Exception as error:
+            error.add_note(f"on the {data} extracts")
+            raise
+
+    in_parallel(spark, check, ["realistic", "awkward", "empty"])
