@@ -95,6 +95,11 @@ class Commands:
         """Move old raw rows to archive tables."""
         self._show(maintenance.archive_old_rows(self.warehouse, self.args.imported_before))
 
+    def compact(self) -> None:
+        """Rewrite each table's small batches as one."""
+        for name in maintenance.compact_tables(self.warehouse):
+            print(f"Compacted {name}")
+
     def obsolete(self) -> None:
         """Print the folders that no table uses any more. Nothing is deleted."""
         for table in self.warehouse.tables():
@@ -185,6 +190,7 @@ def build_parser() -> argparse.ArgumentParser:
     add_column.add_argument("entity")
     add_column.add_argument("column")
     command("archive-rows", Commands.archive_rows).add_argument("imported_before", type=datetime.fromisoformat)
+    command("compact", Commands.compact)
     command("obsolete", Commands.obsolete)
     command("tables", Commands.tables)
     command("types", Commands.types)

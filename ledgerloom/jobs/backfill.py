@@ -9,8 +9,9 @@ from ledgerloom.entities import DATE, TIME, Entity
 from ledgerloom.functions.casts import conform
 from ledgerloom.jobs.audit import LogEntry, log_steps
 from ledgerloom.jobs.staging import FAILED_CASTS, staging_types, with_staging_lineage
-from ledgerloom.operators.merge import has_null_key, versions_day_by_day
+from ledgerloom.operators.merge import has_null_key, known_keys, versions_day_by_day
 from ledgerloom.plans.monitoring import MERGE_OPERATION
+from ledgerloom.sources.scratch import Counted
 from ledgerloom.sources.warehouse import Warehouse
 
 
@@ -36,8 +37,8 @@ def stage_days(warehouse: Warehouse, entity: Entity, days: Sequence[date], run_t
         typed = conform(imports, {**staging_types(raw.types, entity.name), "_day": DATE}, FAILED_CASTS)
         # Earlier days' keys are staged already, but their null-key rows land again.
         incoming = typed.where((F.col("_day") <= max(days)) & ((F.col("_day") >= min(days)) | has_null_key(entity.key)))
-        staged = staging.read() if staging.exists else incoming.limit(0)
-        rows = with_staging_lineage(versions_day_by_day(incoming, staged, entity.key, days), raw.name, run_time)
+        known = known_keys(staging.counted(), Counted(typed, raw.row_count), entity.key)
+        rows = with_staging_lineage(versions_day_by_day(incoming, known, entity.key, days), raw.name, run_time)
         staging.append(rows.withColumn("_stg_loaded_at", F.col("_day").cast(TIME)).drop("_day"), run)
     message = f"From {raw.name}, days {min(days)} to {max(days)}"
     (stored,) = staging.batches_of(run)

@@ -1,6 +1,7 @@
-"""Occasional changes to stored tables: new columns, corrected files and the archiving of old imports."""
+"""Occasional changes to stored tables: new columns, corrected files, archiving and compaction."""
 
 from datetime import datetime
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +70,26 @@ def archive_old_rows(warehouse: Warehouse, imported_before: datetime) -> DataFra
     return archive_status(warehouse)
 
 
+def compact_tables(warehouse: Warehouse, small_rows: int = 1_000_000) -> list[str]:
+    """Rewrite each table's small batches as one, and return the tables changed. No row changes.
+
+    Frequent small loads, as from a stream, otherwise leave ever more folders to list. Run it between
+    loads. The last batch stays apart, because a stopped job resumes from its notes.
+    """
+
+    def compact(name: str) -> bool:
+        table = warehouse.table(name)
+        if name.startswith(RAW_PREFIX):
+            _remove_archived_rows(table, _archive_of(warehouse, table))
+        small = [batch for batch in table.batches[:-1] if batch.rows < small_rows]
+        if len(small) > 1:
+            table.replace(table.read(small).hint("rebalance"), small)
+        return len(small) > 1
+
+    names = warehouse.names()
+    return list(compress(names, in_parallel(warehouse.spark, compact, names)))
+
+
 def _remove_archived_rows(raw: Table, archive: Table) -> None:
     """Take the rows of the archive's last batch out of raw, unless that is already done."""
     if archive.batches:

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from ledgerloom.entities import (
     DEFAULT_KEYS, RAW_PREFIX, STAGING_PREFIX, TEXT, Keys, business_columns, declared_types, raw_table, staging_table,
 )
-from ledgerloom.functions.casts import conform, quoted, time_literal
+from ledgerloom.functions.casts import conform, time_literal
 from ledgerloom.jobs.audit import LogEntry, log_steps
 from ledgerloom.operators import merge
-from ledgerloom.operators.joins import broadcast_if_small, lookup
 from ledgerloom.plans.monitoring import MERGE_OPERATION
 from ledgerloom.session import in_parallel, local_frame
+from ledgerloom.sources.scratch import Counted
 from ledgerloom.sources.table import REWRITE, Batch, Table
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -41,8 +41,6 @@ RESULT_SCHEMA = (
 # A system column of staging: how many of the row's delivered values were malformed, and so are null.
 FAILED_CASTS = "_failed_casts"
 _DELIVERY_ORDER = ("_file_date", "_source_file")
-# Beyond this size, and four times the new rows, staging is first narrowed to their keys.
-LARGE_STAGING_ROWS = 500_000
 
 
 class StageFailed(RuntimeError):
@@ -153,16 +151,6 @@ def with_staging_lineage(rows: DataFrame, source: str, loaded_at: datetime) -> D
     return rows.withColumns({"_stg_loaded_at": time_literal(loaded_at), "_stg_source_table": F.lit(source)})
 
 
-def possible_matches(staging: Table, incoming: DataFrame, key: Sequence[str], incoming_rows: int) -> DataFrame:
-    """The staged rows that incoming ones could match. A small load scans staging's keys without shuffling them."""
-    if not staging.row_count:
-        return incoming.limit(0)
-    if not key or staging.row_count <= max(LARGE_STAGING_ROWS, 4 * incoming_rows):
-        return staging.read()
-    keys = broadcast_if_small(incoming.selectExpr(*map(quoted, key)).distinct(), incoming_rows)
-    return lookup(staging.read(), keys, key, "left_semi", match_nulls=True)
-
-
 class TableMerge:
     """The merges of one raw table into its staging table."""
 
@@ -231,17 +219,17 @@ class TableMerge:
         by_delivery = bool(self.key) and self.policy is MergePolicy.FIRST_PER_KEY
         types = {**self._types, **dict.fromkeys(_DELIVERY_ORDER if by_delivery else (), TEXT)}
         incoming = conform(self._unseen_imports(run, previous), types, count_failures_as=FAILED_CASTS)
-        incoming_rows = raw_rows - (previous.notes["raw_rows"] if previous else 0)
-        staged = possible_matches(self.staging, incoming, self.key, incoming_rows)
         if not self.key:
-            return merge.unseen_rows(incoming, staged)
+            return merge.unseen_rows(incoming, self.staging.read() if self.staging.exists else incoming.limit(0))
+        incoming_rows = raw_rows - (previous.notes["raw_rows"] if previous else 0)
+        known = merge.known_keys(self.staging.counted(), Counted(incoming, incoming_rows), self.key)
         if by_delivery:
-            return merge.first_of_new_keys(incoming, staged, self.key, _DELIVERY_ORDER).drop(*_DELIVERY_ORDER)
+            return merge.first_of_new_keys(incoming, known, self.key, _DELIVERY_ORDER).drop(*_DELIVERY_ORDER)
         if previous and self._relands_null_keys(previous):
             # The previous merge inserted every null-key row of the older imports, so those need no rescan.
             relanding = self.staging.read([previous]).where(merge.has_null_key(self.key))
             incoming = incoming.unionByName(conform(relanding, dict(incoming.dtypes)))
-        return merge.versions_of_new_keys(incoming, staged, self.key)
+        return merge.versions_of_new_keys(incoming, known, self.key)
 
     def _unseen_imports(self, run: StagingRun, previous: Batch | None) -> DataFrame:
         if previous is None:

@@ -10,9 +10,13 @@ from ledgerloom.functions.casts import quoted
 MAX_BROADCAST_ROWS = 500_000
 
 
+def is_small(size: int) -> bool:
+    return size <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
     """Broadcast narrow rows whose number is known to be small; leave larger ones to a shuffle join."""
-    return F.broadcast(rows) if size <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_small(size) else rows
 
 
 def lookup(

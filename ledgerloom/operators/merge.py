@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.entities import business_columns
 from ledgerloom.functions.casts import quoted
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import broadcast_if_small, is_small, lookup
+from ledgerloom.sources.scratch import Counted
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -50,29 +51,45 @@ def latest_per_key(raw: DataFrame, key: str) -> DataFrame:
     return first_per_key(keyed, [key], ["_age"]).drop("_age")
 
 
-def versions_of_new_keys(incoming: DataFrame, staged: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Every distinct row whose key is not staged. A key holding a null never counts as staged."""
-    return lookup(distinct_rows(incoming), _keys(staged, key), key, "left_anti")
+def known_keys(staged: Counted, incoming: Counted, key: Sequence[str]) -> DataFrame:
+    """The staged keys that incoming rows must be checked against, prepared for the join by their sizes.
 
+    Few keys are broadcast. Many are first narrowed to those of a much smaller load, which usually
+    scans them without a shuffle, and are then made distinct, since a hot one would fill a task.
+    """
+    columns = list(map(quoted, key))
+    if not staged.size:
+        return incoming.rows.selectExpr(*columns).limit(0)
+    keys = staged.rows.selectExpr(*columns)
+    if is_small(staged.size):
+        return F.broadcast(keys)
+    if staged.size > 4 * incoming.size:
+        wanted = broadcast_if_small(incoming.rows.selectExpr(*columns).distinct(), incoming.size)
+        keys = lookup(keys, wanted, key, "left_semi", match_nulls=True)
+    return keys.distinct()
+
+
+def versions_of_new_keys(incoming: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every distinct row whose key is not among the `known_keys`. A key holding a null never is."""
+    return lookup(distinct_rows(incoming), known, key, "left_anti")
 
-def versions_day_by_day(incoming: DataFrame, staged: DataFrame, key: Sequence[str], days: Sequence[date]) -> DataFrame:
+
+def versions_day_by_day(incoming: DataFrame, known: DataFrame, key: Sequence[str], days: Sequence[date]) -> DataFrame:
     """What `versions_of_new_keys` would add over a run on each of `days`, in a single pass.
 
     `_day` is the day on which a row came in, and in the result the day on which it is added.
     """
     first_days = incoming.groupBy(*map(quoted, key)).agg(F.min("_day").alias("_day"))
-    new_keys = lookup(first_days, _keys(staged, key), key, "left_anti")
+    new_keys = lookup(first_days, known, key, "left_anti")
     keyed = lookup(incoming, new_keys, [*key, "_day"], "left_semi")
     from_then_on = F.explode(F.filter(F.lit(list(days)), lambda day: day >= F.col("_day")))
     relanding = incoming.where(has_null_key(key)).withColumn("_day", from_then_on)
     return distinct_rows(keyed.unionByName(relanding), per=["_day"])
 
 
-def first_of_new_keys(
-    incoming: DataFrame, staged: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """The first row by `order` of every key that is not staged, null matching null."""
-    return lookup(first_per_key(incoming, key, order), _keys(staged, key), key, "left_anti", match_nulls=True)
+def first_of_new_keys(incoming: DataFrame, known: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row by `order` of every key that is not among the `known_keys`, null matching null."""
+    return lookup(first_per_key(incoming, key, order), known, key, "left_anti", match_nulls=True)
 
 
 def unseen_rows(incoming: DataFrame, staged: DataFrame) -> DataFrame:
@@ -86,7 +103,3 @@ def upsert(current: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFr
     """`updates`, plus the current rows whose key has no update, null matching null."""
     both = current.withColumn("_stale", F.lit(True)).unionByName(updates.withColumn("_stale", F.lit(False)))
     return first_per_key(both, key, ["_stale"]).drop("_stale")
-
-
-def _keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(*map(quoted, key)).distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
-from ledgerloom.sources.scratch import Stored, materialize
+from ledgerloom.sources.scratch import Counted, materialize
 
 CUTS_PER_PARTITION = 16
 MAX_CUTS = 16_384
@@ -40,7 +40,7 @@ def running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str],
     return both.select(*rows.columns, *map(F.expr, totals))
 
 
-def _slice(stored: Stored, group: Sequence[str], order: Sequence[str], sample_size: int) -> DataFrame:
+def _slice(stored: Counted, group: Sequence[str], order: Sequence[str], sample_size: int) -> DataFrame:
     """Add `_slice`, rising with `order`: even between two of the group's cuts and odd on one."""
     placed = stored.rows.withColumn("_place", F.struct(*order))
     cuts = (

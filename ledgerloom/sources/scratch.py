@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from ledgerloom.sources.filesystem import literal_path
 
 
-class Stored(NamedTuple):
-    """Rows read back from storage, and how many there are."""
+class Counted(NamedTuple):
+    """Rows whose number is already known."""
 
     rows: DataFrame
     size: int
@@ -37,12 +37,12 @@ def write_measured(rows: DataFrame, path: str, *measures: Column) -> dict:
     return observation.get
 
 
-def materialize(rows: DataFrame, purpose: str) -> Stored:
+def materialize(rows: DataFrame, purpose: str) -> Counted:
     """Compute `rows` once and cut their lineage, so that every later pass sees the same values."""
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
     size = write_measured(rows, path)["rows"]
-    return Stored(spark.read.schema(rows.schema).parquet(literal_path(path)), size)
+    return Counted(spark.read.schema(rows.schema).parquet(literal_path(path)), size)
 
 
 @functools.cache

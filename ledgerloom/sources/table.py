@@ -22,7 +22,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from ledgerloom.session import local_frame
 from ledgerloom.sources.filesystem import Folder, literal_path
-from ledgerloom.sources.scratch import write_measured
+from ledgerloom.sources.scratch import Counted, write_measured
 
 APPEND = "append"
 REWRITE = "rewrite"
@@ -97,8 +97,12 @@ class Table:
             return local_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def counted(self) -> Counted:
+        """All rows and their number. A table that doesn't exist yet has neither rows nor columns."""
+        return Counted(self.read() if self.exists else self.spark.range(0).drop("id"), self.row_count)
+
     def batches_where(self, condition: Column) -> list[Batch]:
-        """The batches that hold a matching row. Parquet statistics let the scan skip most others."""
+        """The batches that hold a matching row, from a scan of the condition's columns."""
         files = self.read().where(condition).select(F.input_file_name()).distinct().collect()
         paths = [PurePosixPath(unquote(uri)) for (uri,) in files]
         places = {place for path in paths for place in (path, *path.parents)}
@@ -116,13 +120,22 @@ class Table:
         unknown = [name for name, data_type in rows.dtypes if self.types.get(name) != data_type]
         if self.exists and unknown:
             raise ValueError(f"{self.name} has no column of the name and type of {', '.join(unknown)}")
-        schema = self.schema if self.exists else rows.schema
-        return self._write(APPEND, rows, schema, self.batches, run, notes or {}, measures)
+        pending = _pending_folder()
+        measured = write_measured(rows, self.folder.child(pending), *measures)
+        size = measured.pop("rows")
+        batch = Batch(self.version + 1, APPEND, self._next_folder(APPEND), size, run, {**(notes or {}), **measured})
+        self._commit(pending, APPEND, self.schema if self.exists else rows.schema, [*self.batches, batch])
+        return batch
 
     def replace(self, rows: DataFrame, batches: Sequence[Batch] | None = None) -> Batch:
         """Put `rows` in place of the whole table, or of some batches. They may derive from the table."""
         kept = [] if batches is None else [batch for batch in self.batches if batch not in batches]
-        return self._write(REWRITE, rows, self.schema if kept else rows.schema, kept, "", {}, ())
+        pending = _pending_folder()
+        size = write_measured(rows, self.folder.child(pending))["rows"]
+        batch = Batch(self.version + 1, REWRITE, self._next_folder(REWRITE), size)
+        # Rewritten rows are old ones, so the latest load stays last.
+        self._commit(pending, REWRITE, self.schema if kept else rows.schema, [batch, *kept])
+        return batch
 
     def attach(self, path: str, schema: StructType) -> Batch:
         """Add existing Parquet data where it lies, without copying it. It is only ever read."""
@@ -143,23 +156,6 @@ class Table:
         in_use = {self._latest, *(batch.location for batch in self.batches)}
         return [self.folder.child(entry.name) for entry in self.folder.entries() if entry.name not in in_use]
 
-    def _write(
-        self,
-        kind: str,
-        rows: DataFrame,
-        schema: StructType,
-        kept: Sequence[Batch],
-        run: str,
-        notes: Mapping,
-        measures: Sequence[Column],
-    ) -> Batch:
-        pending = _pending_folder()
-        measured = write_measured(rows, self.folder.child(pending), *measures)
-        size = measured.pop("rows")
-        batch = Batch(self.version + 1, kind, self._next_folder(kind), size, run, {**notes, **measured})
-        self._commit(pending, kind, schema, [*kept, batch])
-        return batch
-
     def _commit(self, pending: str, kind: str, schema: StructType, batches: list[Batch]) -> None:
         schema = schema.toNullable()
         description = {

@@ -11,11 +11,12 @@ from pyspark.sql.types import TimestampNTZType
 from ledgerloom.entities import FAILED, PENDING, TIME, Entity
 from ledgerloom.functions.casts import conform
 from ledgerloom.jobs.audit import LogEntry, log_steps
-from ledgerloom.jobs.staging import FAILED_CASTS, possible_matches, staging_types, with_staging_lineage
-from ledgerloom.operators.merge import first_of_new_keys, has_null_key
+from ledgerloom.jobs.staging import FAILED_CASTS, staging_types, with_staging_lineage
+from ledgerloom.operators.merge import first_of_new_keys, has_null_key, known_keys
 from ledgerloom.plans.monitoring import MERGE_OPERATION
 from ledgerloom.plans.reports import transaction_measures
 from ledgerloom.session import side_session
+from ledgerloom.sources.scratch import Counted
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.micro_batches import start_stream, upsert_into
 
@@ -54,8 +55,8 @@ def stage_first_arrivals(
                 staging.add_column("_imported_at", TimestampNTZType())
             keyed_rows, keyless_rows = batch.agg(F.count_if(has_key), F.count_if(~has_key)).first()
             keyed = batch.where(has_key)
-            staged = possible_matches(staging, keyed, entity.key, keyed_rows)
-            fresh = first_of_new_keys(keyed, staged, entity.key, ["_imported_at"])
+            known = known_keys(staging.counted(), Counted(keyed, keyed_rows), entity.key)
+            fresh = first_of_new_keys(keyed, known, entity.key, ["_imported_at"])
             notes = {"rows_without_key": keyless_rows}
             staging.append(with_staging_lineage(fresh, entity.raw_table, now), run_id, notes)
         (stored,) = staging.batches_of(run_id)
@@ -67,7 +68,7 @@ def stage_first_arrivals(
 
 
 def rows_without_key(warehouse: Warehouse, entity: Entity = PENDING) -> int:
-    """How many rows `stage_first_arrivals` has left out so far."""
+    """How many rows `stage_first_arrivals` has left out since staging was last compacted."""
     return sum(batch.notes.get("rows_without_key", 0) for batch in warehouse.table(entity.staging_table).batches)
 
 

@@ -44,6 +44,7 @@ def test_a_load_and_its_maintenance(cli, warehouse, landing, tmp_path):
     warehouse.spark.range(1).selectExpr("'supplied' AS note").write.parquet(str(tmp_path / "supplied"))
     assert "LOAN000003" in cli("enrich", warehouse.path, "Loans", tmp_path / "supplied")
     cli("archive-rows", warehouse.path, "2026-03-03")
+    assert "Compacted _etl_log" in cli("compact", warehouse.path)
     assert [warehouse.table(name).row_count for name in ("archiveLoans", "rawLoans", "stgLoans")] == [1, 2, 3]
 
 

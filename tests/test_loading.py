@@ -1,6 +1,7 @@
 """Whole loads, restarts and maintenance. All file contents are made up."""
 
 import itertools
+import random
 
 import pytest
 
@@ -9,7 +10,7 @@ from ledgerloom.jobs.audit import set_metadata, set_up
 from ledgerloom.jobs.enrichment import enrich_staging
 from ledgerloom.jobs.importing import import_folder
 from ledgerloom.jobs.loading import LoadSettings, import_and_stage, run_load
-from ledgerloom.jobs.maintenance import add_column, archive_old_rows, reimport_file
+from ledgerloom.jobs.maintenance import add_column, archive_old_rows, compact_tables, reimport_file
 from ledgerloom.jobs.reporting import refresh_reports
 from ledgerloom.jobs.staging import StageFailed
 from ledgerloom.plans import inventory
@@ -73,6 +74,38 @@ def test_a_load_stopped_at_any_step_resumes_to_the_same_state(spark, tmp_path):
     assert step > 10
 
 
+def test_incremental_merges_equal_full_rescans_through_any_maintenance(warehouse, landing, tmp_path):
+    draw, model = random.Random(11), LoadModel()
+    chores = ["nothing", "compact", "archive", "replace", "change key", "compact", "change key", "nothing"]
+    for number, chore in enumerate(["nothing", "nothing", *draw.sample(chores, len(chores)), "nothing"], 1):
+        name = f"loans_202603{number:02d}.csv"
+        rows = [f"{key},{draw.choice(['', '1', '1.0', number, 'tbd'])}" for key in draw.choices(["", *"ABCDEFG"], k=5)]
+        files = {name: "\n".join(["loan_id,principal", *rows, f",{number}"]).encode()}
+        deliver(landing, files)
+        import_and_stage(warehouse, LoadSettings(str(landing), str(tmp_path / "archive"), model.keys), day(number))
+        model.import_files(files)
+        model.merge_all()
+
+        raw = model.raw["Loans"]
+        if chore == "compact":
+            assert "stgLoans" in compact_tables(warehouse)
+        elif chore == "archive":
+            archive_old_rows(warehouse, day(number))
+            raw[:] = [row for row in raw if row["_source_file"] == name]
+        elif chore == "replace":
+            deliver(tmp_path, {name: "loan_id,principal\nZ,1\n,99"})
+            reimport_file(warehouse, str(tmp_path / name), day(number, 9), replace=True)
+            raw[:] = [row for row in raw if row["_source_file"] != name]
+            model.import_files({name: (tmp_path / name).read_bytes()})
+        elif chore == "change key":
+            model.keys = {} if model.keys else {"Loans": ["loan_id"]}
+    columns = ["loan_id", "principal"]
+    assert_same_rows(rows_of(warehouse.read("stgLoans"), *columns), values(model.staged["Loans"], columns))
+    assert_same_rows(rows_of(warehouse.read("rawLoans"), *columns), values(model.raw["Loans"], columns))
+    ids = rows_of(warehouse.read(LOG_TABLE), "id")
+    assert ids == [(number,) for number in range(1, len(ids) + 1)]
+
+
 def test_the_next_load_first_finishes_a_stopped_one(warehouse, landing, settings):
     set_up(warehouse, day(1))
     deliver(landing, {"loans_20260301.csv": LOAN_FILE})

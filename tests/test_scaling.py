@@ -59,7 +59,8 @@ def test_a_parent_with_a_third_of_all_children_is_split(skewed):
 
 
 def test_a_key_with_a_third_of_all_versions_is_merged_by_many_tasks(skewed):
-    assert largest_task_share(versions_of_new_keys(skewed, skewed.where("k LIKE '1%'"), ["k"])) < 0.1
+    known = skewed.where("k LIKE '1%'").select("k").distinct()
+    assert largest_task_share(versions_of_new_keys(skewed, known, ["k"])) < 0.1
 
 
 @pytest.mark.parametrize("order", ["v", "0"], ids=["hot group", "hot group that is one tie"])

@@ -8,9 +8,9 @@ from decimal import Decimal
 import pytest
 
 from ledgerloom.entities import LOANS, LOG_TABLE, parse_keys
-from ledgerloom.jobs import staging
 from ledgerloom.jobs.backfill import import_days, stage_days
 from ledgerloom.jobs.staging import MergePolicy, StagingRun, stage_tables, staging_shape
+from ledgerloom.operators import joins
 from ledgerloom.session import local_frame
 from ledgerloom.sources.warehouse import Warehouse
 from tests.helpers import day, rows_of
@@ -35,10 +35,9 @@ def things(warehouse):
     return rows_of(warehouse.read("stgThings"), "k", "v")
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_all_versions_of_a_new_key_land_and_later_ones_never_do(warehouse, monkeypatch, large):
-    if large:
-        monkeypatch.setattr(staging, "LARGE_STAGING_ROWS", 0)
+@pytest.mark.parametrize("broadcast_rows", [1000, 10, 0], ids=["small staging", "small load", "both large"])
+def test_all_versions_of_a_new_key_land_and_later_ones_never_do(warehouse, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     filler = [(f"x{number:02d}", "") for number in range(40)]
     load(warehouse, 1, [("1", "a"), ("1", "a"), ("1", "b"), *filler])
     result = load(warehouse, 2, [("1", "c"), ("2", "d"), ("1 ", "e")])
