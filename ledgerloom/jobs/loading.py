@@ -39,7 +39,7 @@ def run_load(warehouse: Warehouse, settings: LoadSettings, run_time: datetime) -
     A stopped load is resumed by running it again with the same `run_time`; a load with another time
     finishes the stopped one first. Either way nothing is stored twice.
     """
-    journal = Folder(warehouse.spark, warehouse.folder.child("runs"))
+    journal = warehouse.folder.subfolder("runs")
     result = LoadResult([], [])
     for time in dict.fromkeys([*_unfinished_runs(journal), run_time]):
         _mark(journal, time, "started")

@@ -27,7 +27,8 @@ from ledgerloom.streaming import metrics, transactions
 logger = logging.getLogger(__name__)
 
 WEEKLY_CUTS = (CUTOVER - timedelta(weeks=1), CUTOVER)
-_ROWS_PER_STATE_PARTITION = 10_000_000
+# Every partition opens and commits a state store in every batch, which only pays with enough rows.
+_MIN_ROWS_PER_STATE_STORE = 250_000
 
 
 def stream_stage_transactions(
@@ -48,7 +49,8 @@ def stream_transaction_summary(
     warehouse = new_warehouse(spark, target)
     history = _history(spark, path, PENDING.raw_table, FAILED.raw_table)
     size = sum(rows.count() for rows in history.values())
-    partitions = max(spark.sparkContext.defaultParallelism, size // _ROWS_PER_STATE_PARTITION)
+    useful = max(spark.sparkContext.defaultParallelism, size // _MIN_ROWS_PER_STATE_STORE)
+    partitions = min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
     _catch_up(warehouse, history, cuts, partial(transactions.summarise_transactions, state_partitions=partitions))
     return decimals_as_doubles(warehouse.read(transactions.SUMMARY_TABLE))
 

@@ -2,12 +2,10 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,12 +38,10 @@ def side_session(spark: SparkSession, settings: Mapping[str, object] | None = No
     side = spark.newSession()
     # Isolation would give every side session its own Python workers and compiled code.
     side.conf.set("spark.sql.artifact.isolation.enabled", "false")
-    inherited = side.conf.getAll
-    for key, value in spark.conf.getAll.items() - inherited.items():
-        # A second getOrCreate leaves application settings in the session, which can't be set again.
-        with suppress(AnalysisException):
-            side.conf.set(key, value)
-    for key, value in (settings or {}).items():
+    # A second getOrCreate leaves settings such as spark.checkpoint.dir in the session alone.
+    side.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    not_inherited = dict(spark.conf.getAll.items() - side.conf.getAll.items())
+    for key, value in {**not_inherited, **(settings or {})}.items():
         side.conf.set(key, str(value))
     return side
 

@@ -1,5 +1,6 @@
 """Listings, renames and small text files, on whatever file system Spark is configured for."""
 
+import copy
 import re
 from datetime import datetime, timezone
 from typing import NamedTuple
@@ -34,12 +35,14 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def subfolder(self, name: str) -> "Folder":
+        inner = copy.copy(self)
+        inner.path = self.child(name)
+        return inner
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
 
-    def create(self, name: str = "") -> None:
-        self._fs.mkdirs(self._locate(name))
-
     def entries(self) -> list[Entry]:
         """The direct children, in code-point order of name."""
         if not self.exists():

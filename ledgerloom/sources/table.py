@@ -53,10 +53,10 @@ class Batch:
 class Table:
     """A table as it was when opened, plus the changes made through this object."""
 
-    def __init__(self, spark: SparkSession, name: str, path: str):
+    def __init__(self, spark: SparkSession, name: str, folder: Folder):
         self.spark = spark
         self.name = name
-        self.folder = Folder(spark, path)
+        self.folder = folder
         self.version = 0
         self.schema = StructType()
         self.batches: list[Batch] = []
@@ -152,7 +152,7 @@ class Table:
             self._commit(_pending_folder(), _DECLARE, wider, self.batches)
 
     def obsolete_folders(self) -> list[str]:
-        """Replaced and abandoned folders, which an operator may delete while no job is running."""
+        """Replaced and abandoned folders, safe to delete once streams have caught up and no job runs."""
         in_use = {self._latest, *(batch.location for batch in self.batches)}
         return [self.folder.child(entry.name) for entry in self.folder.entries() if entry.name not in in_use]
 

@@ -20,7 +20,7 @@ class Warehouse(Tables):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._tables = Folder(spark, self.folder.child(_TABLES))
+        self._tables = self.folder.subfolder(_TABLES)
 
     @property
     def path(self) -> str:
@@ -32,7 +32,7 @@ class Warehouse(Tables):
 
     def table(self, name: str) -> Table:
         """Open a table, which need not exist yet. Names come from file names, so they are escaped."""
-        return Table(self.spark, name, self._tables.child(quote(name, safe="")))
+        return Table(self.spark, name, self._tables.subfolder(quote(name, safe="")))
 
     def tables(self) -> list[Table]:
         """Every stored table, in code-point order of name."""
