@@ -32,6 +32,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def as_schema(types: Mapping[str, str]) -> str:
+    """Column types by name as a DDL string."""
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())
+
+
 def cast_sql(name: str, source_type: str, target_type: str) -> str:
     """SQL for a column in `target_type`: null where text is malformed or a value is out of range."""
     column = quoted(name)

@@ -4,9 +4,8 @@ Only business columns take part in comparisons; system columns travel along. Cop
 are collapsed by partial aggregation, so a row or key that repeats endlessly costs no large task.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +16,6 @@ from ledgerloom.operators.joins import broadcast_if_small, is_small, lookup
 from ledgerloom.sources.scratch import Counted
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack DataFrames by column name; a column that one lacks reads null there."""
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
-
-
 def has_null_key(key: Sequence[str]) -> Column:
     return F.expr(" OR ".join([*(f"{quoted(name)} IS NULL" for name in key), "false"]))
 
@@ -81,10 +75,10 @@ def versions_day_by_day(incoming: DataFrame, known: DataFrame, key: Sequence[str
     """
     first_days = incoming.groupBy(*map(quoted, key)).agg(F.min("_day").alias("_day"))
     new_keys = lookup(first_days, known, key, "left_anti")
-    keyed = lookup(incoming, new_keys, [*key, "_day"], "left_semi")
+    versions = distinct_rows(incoming, per=["_day"])
     from_then_on = F.explode(F.filter(F.lit(list(days)), lambda day: day >= F.col("_day")))
-    relanding = incoming.where(has_null_key(key)).withColumn("_day", from_then_on)
-    return distinct_rows(keyed.unionByName(relanding), per=["_day"])
+    relanding = distinct_rows(versions.where(has_null_key(key)).withColumn("_day", from_then_on), per=["_day"])
+    return lookup(versions, new_keys, [*key, "_day"], "left_semi").unionByName(relanding)
 
 
 def first_of_new_keys(incoming: DataFrame, known: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

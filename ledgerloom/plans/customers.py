@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import rounded_mean, rounded_ratio, total
 from ledgerloom.operators.joins import join_children, lookup
-from ledgerloom.operators.merge import union_all
+from ledgerloom.operators.union import union_all
 
 RISK_ORDER = ("high", "medium", "low")
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from ledgerloom.entities import ATMS, CUSTOMERS, LOANS
 from ledgerloom.functions.money import mean
 from ledgerloom.functions.text import contains_pattern, display_value
-from ledgerloom.operators.merge import union_all
 from ledgerloom.operators.ranking import top_rows
+from ledgerloom.operators.union import union_all
 from ledgerloom.plans.reports import CUSTOMER_REPORT, KPI_REPORT
 from ledgerloom.session import local_frame
 from ledgerloom.sources.tables import Tables

@@ -9,8 +9,8 @@ from ledgerloom.entities import Entity
 from ledgerloom.functions import text
 from ledgerloom.functions.ids import format_id, high_water_mark
 from ledgerloom.operators.joins import broadcast_if_small
-from ledgerloom.operators.merge import union_all
 from ledgerloom.operators.ranking import number_rows
+from ledgerloom.operators.union import union_all
 
 ACCOUNT_MASK = "****"
 CARD_MASK = "****-****-****-"

@@ -9,7 +9,8 @@ from ledgerloom.entities import (
     ACCOUNTS, ARCHIVE_PREFIX, CORE_ENTITIES, RAW_LINEAGE, RAW_PREFIX, REPORT_PREFIX, STAGING_PREFIX, SYSTEM_PREFIX,
     Entity,
 )
-from ledgerloom.operators.merge import has_null_key, union_all
+from ledgerloom.operators.merge import has_null_key
+from ledgerloom.operators.union import union_all, union_as
 from ledgerloom.plans.reports import REPORTS
 from ledgerloom.session import local_frame
 from ledgerloom.sources.tables import Tables
@@ -42,7 +43,7 @@ def report_status(tables: Tables) -> DataFrame:
     measures = ("count(*) AS row_count", "max(updated_at) AS updated_at")
     stored = [report.name for report in REPORTS if tables.has(report.name)]
     status = [tables.read(name).selectExpr(f"'{name}' AS report", *measures) for name in stored]
-    return _stack(tables, status, "report string, row_count bigint, updated_at timestamp_ntz")
+    return union_as(tables.spark, status, "report string, row_count bigint, updated_at timestamp_ntz")
 
 
 def staging_measures(warehouse: Warehouse) -> DataFrame:
@@ -74,7 +75,7 @@ def archive_status(tables: Tables) -> DataFrame:
                 times = tables.read(table).selectExpr(f"_imported_at AS {column}")
                 sides.append(times.withColumn("table_name", F.lit(name)))
     return (
-        _stack(tables, sides, "table_name string, archived_at timestamp_ntz, kept_at timestamp_ntz")
+        union_as(tables.spark, sides, "table_name string, archived_at timestamp_ntz, kept_at timestamp_ntz")
         .groupBy("table_name")
         .agg(
             F.count("archived_at").alias("archived_rows"),
@@ -110,10 +111,6 @@ def staged_key_history(tables: Tables, keys: Mapping[str, Sequence[str]]) -> Dat
         for entity, key in keys.items()
         if tables.has(STAGING_PREFIX + entity)
     ]
-    rows = _stack(tables, staged, f"entity string, {', '.join(f'{part} string' for part in parts)}, loaded_on date")
+    schema = ", ".join(["entity string", *(f"{part} string" for part in parts), "loaded_on date"])
+    rows = union_as(tables.spark, staged, schema)
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("staged_rows"))
-
-
-def _stack(tables: Tables, frames: Sequence[DataFrame], schema: str) -> DataFrame:
-    """The union of any number of frames, none included, with the columns of `schema`."""
-    return union_all([local_frame(tables.spark, [], schema), *frames])

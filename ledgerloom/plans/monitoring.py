@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.entities import RAW_PREFIX, Entity, staging_table
 from ledgerloom.functions.casts import time_literal
-from ledgerloom.operators.merge import has_null_key, union_all
+from ledgerloom.operators.merge import has_null_key
+from ledgerloom.operators.union import union_all
 from ledgerloom.sources.tables import Tables
 
 IMPORT_OPERATION = "csv_import"

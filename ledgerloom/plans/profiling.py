@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.entities import RAW_PREFIX, TEXT, business_columns, declared_types
 from ledgerloom.functions.casts import PLAIN_NUMBER, WHOLE_NUMBER, cast_sql, quoted
-from ledgerloom.operators.merge import union_all
+from ledgerloom.operators.union import union_as
 from ledgerloom.session import local_frame
 from ledgerloom.sources.tables import Tables
 
@@ -28,7 +28,7 @@ def infer_types(tables: Tables) -> DataFrame:
     All values count, not a sample, so one stray value makes a column text; non_numeric_count tells
     how many there are. Dates are text, and so is a column without values.
     """
-    columns, values = [], [local_frame(tables.spark, [], "table_name string, position int, value string")]
+    columns, values = [], []
     for name in tables.raw_names():
         rows = tables.read(name)
         business = business_columns(rows.columns)
@@ -37,7 +37,7 @@ def infer_types(tables: Tables) -> DataFrame:
         cells = rows.selectExpr(f"posexplode(array({as_text})) AS (position, value)")
         values.append(cells.withColumn("table_name", F.lit(name)))
     profiles = (
-        union_all(values)
+        union_as(tables.spark, values, "table_name string, position int, value string")
         .where("value IS NOT NULL")
         .groupBy("table_name", "position", F.expr(_KIND_OF_VALUE).alias("kind"))
         .count()
@@ -59,7 +59,7 @@ def infer_types(tables: Tables) -> DataFrame:
 def malformed_values(tables: Tables) -> DataFrame:
     """Per file and column, the delivered values that staging turns to null, with the least as an example."""
     schema = "table_name string, source_file string, column_name string, declared_type string, value string"
-    cells = [local_frame(tables.spark, [], schema)]
+    cells = []
     for name in tables.raw_names():
         rows, declared = tables.read(name), declared_types(name.removeprefix(RAW_PREFIX))
         text_columns = {column.lower() for column, data_type in rows.dtypes if data_type == TEXT}
@@ -72,7 +72,7 @@ def malformed_values(tables: Tables) -> DataFrame:
             stacked = f"stack({len(checks)}, {', '.join(checks)}) AS (column_name, declared_type, value)"
             cells.append(rows.selectExpr(f"'{name}' AS table_name", "_source_file AS source_file", stacked))
     return (
-        union_all(cells)
+        union_as(tables.spark, cells, schema)
         .where("value IS NOT NULL")
         .groupBy("table_name", "source_file", "column_name", "declared_type")
         .agg(F.count("*").alias("malformed_count"), F.min("value").alias("example"))

@@ -9,7 +9,8 @@ from ledgerloom.entities import FOREIGN_KEYS, TEXT, Entity, business_columns
 from ledgerloom.functions.text import ascii_lower, digits_only
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.merge import has_null_key, union_all
+from ledgerloom.operators.merge import has_null_key
+from ledgerloom.operators.union import union_all
 from ledgerloom.session import local_frame
 from ledgerloom.sources.tables import Tables
 

@@ -17,8 +17,7 @@ from ledgerloom.entities import (
 from ledgerloom.functions.casts import time_literal
 from ledgerloom.functions.money import mean, total
 from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.merge import union_all
-from ledgerloom.session import local_frame
+from ledgerloom.operators.union import union_all, union_as
 from ledgerloom.sources.tables import Tables
 
 UNKNOWN = "Unknown"
@@ -65,7 +64,7 @@ def dashboard_kpis(tables: Tables) -> DataFrame:
     """The headline figures, from one pass per table. A missing table has none; an empty one gives 0."""
     staged = [entity for entity in dict.fromkeys(kpi.entity for kpi in KPIS) if tables.has(entity.staging_table)]
     parts = [_kpi_rows(tables.staged(entity), [kpi for kpi in KPIS if kpi.entity == entity]) for entity in staged]
-    return union_all(parts) if parts else local_frame(tables.spark, [], KPI_SCHEMA)
+    return union_as(tables.spark, parts, KPI_SCHEMA)
 
 
 def customer_summary(tables: Tables) -> DataFrame:

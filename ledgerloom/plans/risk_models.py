@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.merge import latest_per_key, union_all
+from ledgerloom.operators.merge import latest_per_key
+from ledgerloom.operators.union import union_all
 from ledgerloom.sources.scratch import materialize
 
 _RIDGE = 0.003

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import total
-from ledgerloom.operators.merge import union_all
 from ledgerloom.operators.running_total import running_totals
+from ledgerloom.operators.union import union_all
 
 # The standard wording of each decline code.
 ERROR_MESSAGES = {

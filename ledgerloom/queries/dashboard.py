@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.entities import ACCOUNTS, BRANCHES, CUSTOMERS, EMPLOYEES, FAILED, LOANS, PENDING
 from ledgerloom.functions.casts import decimals_as_doubles
-from ledgerloom.operators.merge import union_all
+from ledgerloom.operators.union import union_all
 from ledgerloom.plans import dashboard
 from ledgerloom.plans.console import PRESETS, run_sql
 from ledgerloom.plans.reports import ACCOUNT_REPORT, CUSTOMER_REPORT, LOAN_REPORT

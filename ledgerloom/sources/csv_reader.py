@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.casts import quoted
 from ledgerloom.operators.joins import broadcast_if_small
-from ledgerloom.operators.merge import union_all
+from ledgerloom.operators.union import union_all
 from ledgerloom.session import local_frame
 from ledgerloom.sources import csv_splits
 from ledgerloom.sources.scratch import materialize

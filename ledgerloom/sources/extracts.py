@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerloom.entities import ENTITIES, LOG_SCHEMA, LOG_TABLE, RAW_LINEAGE, Entity, file_stem
+from ledgerloom.functions.casts import as_schema
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.filesystem import Folder, literal_path
 from ledgerloom.sources.table import MissingTable
@@ -32,7 +33,7 @@ class Extracts(Tables):
         for entity in ENTITIES.values():
             file = f"raw_{file_stem(entity.name)}.parquet"
             if file in present:
-                schema = ", ".join(f"{name} {kind}" for name, kind in {**entity.columns, **RAW_LINEAGE}.items())
+                schema = as_schema({**entity.columns, **RAW_LINEAGE})
                 self._stored[entity.raw_table] = (self._folder.child(file), schema)
                 self.add_view(entity.staging_table, partial(self._distinct_rows, entity))
         if not self._stored:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.entities import RAW_LINEAGE, RAW_PREFIX, TEXT, Entity
-from ledgerloom.functions.casts import conform
-from ledgerloom.operators.merge import union_all
+from ledgerloom.functions.casts import as_schema, conform
+from ledgerloom.operators.union import union_as
+from ledgerloom.session import local_frame
 
 
 class Tables(ABC):
@@ -29,7 +30,7 @@ class Tables(ABC):
 
     def read_or_empty(self, name: str, types: Mapping[str, str]) -> DataFrame:
         """The columns `types` of a table. A missing table has no rows, and a missing column reads null."""
-        return conform(self.read(name) if self.has(name) else self.spark.range(0).limit(0), types)
+        return conform(self.read(name), types) if self.has(name) else local_frame(self.spark, [], as_schema(types))
 
     def raw_names(self) -> list[str]:
         return [name for name in self.names() if name.startswith(RAW_PREFIX)]
@@ -41,7 +42,7 @@ class Tables(ABC):
     def lineage(self) -> DataFrame:
         """The lineage columns of every raw row, with the name of its table as `_table`."""
         tagged = [conform(self.read(name), RAW_LINEAGE).withColumn("_table", F.lit(name)) for name in self.raw_names()]
-        return union_all(tagged) if tagged else conform(self.spark.range(0), {**RAW_LINEAGE, "_table": TEXT})
+        return union_as(self.spark, tagged, as_schema({**RAW_LINEAGE, "_table": TEXT}))
 
     def staged(self, entity: Entity) -> DataFrame:
         """The staged rows under the entity's declared names. A column never delivered reads null."""

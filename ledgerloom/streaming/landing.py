@@ -12,7 +12,8 @@ from ledgerloom.functions.casts import quoted
 from ledgerloom.jobs.importing import IMPORTED, RESULT_SCHEMA, import_drops, import_report
 from ledgerloom.jobs.loading import LoadSettings
 from ledgerloom.jobs.staging import StagingRun, stage_tables
-from ledgerloom.operators.merge import union_all
+from ledgerloom.operators.merge import has_null_key
+from ledgerloom.operators.union import union_as
 from ledgerloom.session import local_frame
 from ledgerloom.sources.filesystem import Folder, literal_path
 from ledgerloom.sources.landing import SUFFIX, Drop, archive_drops, list_drops
@@ -76,18 +77,22 @@ def ingest_totals(warehouse: Warehouse, keys: Keys = DEFAULT_KEYS) -> DataFrame:
             F.sum("rows_imported").alias("raw_rows"),
         )
     )
-    staged = [local_frame(warehouse.spark, [], "entity string, key array<string>")]
-    for table in warehouse.tables():
-        if table.name.startswith(STAGING_PREFIX):
-            entity = table.name.removeprefix(STAGING_PREFIX)
-            key = [quoted(name) for name in keys.get(entity, ())]
-            rows = table.read().dropna(subset=key) if key else table.read()
-            as_text = ", ".join(f"string({name})" for name in key or map(quoted, business_columns(rows.columns)))
-            staged.append(rows.selectExpr(f"array({as_text}) AS key").withColumn("entity", F.lit(entity)))
-    staged_keys = union_all(staged).groupBy("entity").agg(F.countDistinct("key").alias("staged_keys"))
+    staged = [_keys_as_text(warehouse, name, keys) for name in warehouse.names() if name.startswith(STAGING_PREFIX)]
+    staged_keys = (
+        union_as(warehouse.spark, staged, "entity string, key array<string>")
+        .groupBy("entity")
+        .agg(F.countDistinct("key").alias("staged_keys"))
+    )
     return files.join(staged_keys, "entity", "left").fillna({"staged_keys": 0})
 
 
+def _keys_as_text(warehouse: Warehouse, table: str, keys: Keys) -> DataFrame:
+    entity, rows = table.removeprefix(STAGING_PREFIX), warehouse.read(table)
+    key = keys.get(entity, ())
+    values = ", ".join(f"string({quoted(name)})" for name in key or business_columns(rows.columns))
+    return rows.where(~has_null_key(key)).select(F.lit(entity).alias("entity"), F.expr(f"array({values}) AS key"))
+
+
 def _loaded_files(warehouse: Warehouse) -> DataFrame:
     table = warehouse.table(FILES_TABLE)
     return table.read() if table.exists else local_frame(warehouse.spark, [], RESULT_SCHEMA)
