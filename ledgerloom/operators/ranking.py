@@ -4,7 +4,7 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
@@ -38,3 +38,14 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str] = ()) -> DataFr
     starts = list(accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1))
     start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), "_part")
     return stored.withColumn(name, start + F.col("_position")).drop("_part", "_position")
+
+
+def count_below(rows: DataFrame, name: str, cuts: Column, value: Column, most: int) -> DataFrame:
+    """Add `name`: how many of the sorted `cuts`, `most` at most, lie below `value`.
+
+    The binary search is unrolled, so that it is compiled.
+    """
+    rows, below = rows.withColumn(name, F.lit(0)), F.col(name)
+    for step in (2**bit for bit in reversed(range(most.bit_length()))):
+        rows = rows.withColumn(name, below + F.when(F.get(cuts, below + (step - 1)) < value, step).otherwise(0))
+    return rows

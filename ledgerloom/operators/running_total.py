@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.ranking import count_below
+from ledgerloom.session import shuffle_partitions
 from ledgerloom.sources.scratch import Counted, materialize
 
 CUTS_PER_PARTITION = 16
@@ -24,8 +26,7 @@ def running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str],
     Nulls come first. Tied rows share one total, which is null until the group has a non-null value.
     Both broadcast tables are sized by the sample, which doesn't grow past MAX_CUTS with the input.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample_size = min(MAX_CUTS, CUTS_PER_PARTITION * partitions)
+    sample_size = min(MAX_CUTS, CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     # The random draws are stored, so that every pass and every retried task takes the same sample.
     stored = materialize(rows.withColumn("_draw", F.rand(seed=0)), "running-total")
     sliced = _slice(stored, group, order, sample_size)
@@ -48,12 +49,11 @@ def _slice(stored: Counted, group: Sequence[str], order: Sequence[str], sample_s
         .groupBy(*group)
         .agg(F.sort_array(F.collect_set("_place")).alias("_cuts"))
     )
-    searched = lookup(placed, F.broadcast(cuts), group, match_nulls=True).withColumn("_below", F.lit(0))
-    # A binary search for the number of cuts below the row, unrolled so that it is compiled.
-    for bit in reversed(range(sample_size.bit_length())):
-        step = 2**bit
-        advance = f"_below + if(get(_cuts, _below + {step - 1}) < _place, {step}, 0)"
-        searched = searched.withColumn("_below", F.expr(advance))
+    # A sample can come out larger than planned. Evenly spaced cuts are then kept, as many as the search can count.
+    spaced = f"transform(sequence(0L, {sample_size - 1}), n -> _cuts[int(n * size(_cuts) div {sample_size})])"
+    cuts = cuts.withColumn("_cuts", F.expr(f"if(size(_cuts) > {sample_size}, {spaced}, _cuts)"))
+    with_cuts = lookup(placed, F.broadcast(cuts), group, match_nulls=True)
+    searched = count_below(with_cuts, "_below", F.col("_cuts"), F.col("_place"), sample_size)
     return searched.select(
         *stored.rows.columns,
         F.expr("_cuts IS NOT NULL AS _is_cut_up"),
