@@ -9,7 +9,7 @@ planes, the lowest bytes of its 32-bit values first, compressed with Zstandard.
 
 import json
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 from pathlib import Path
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from ledgerloom.llm.arrays import as_binaries, as_lists, offsets_of, values_of
+from ledgerloom.llm.arrays import as_binaries, as_lists, bytes_of, offsets_of, values_of
 from ledgerloom.llm.frames import column, prepare_workers, text_of
 from ledgerloom.llm.grammar import Grammar, compress
 from ledgerloom.llm.piece_cache import PieceCache
@@ -30,6 +30,7 @@ from ledgerloom.sources.filesystem import Folder, literal_path
 
 SHARD_TOKENS = 2**19
 
+_BYTES_AT_ONCE = 2**23
 _WORDS_PER_CALL, _DIVIDER = 256, "^"
 _ARRAYS = Grammar._fields[1:]
 _SHARD = pa.schema(
@@ -57,7 +58,8 @@ def write_token_shards(
     """Encode every text with the tokenizers library, append `end_id`, and store all ids in ascending id order.
 
     `path` must be new. A shard ends with the document that brings it to `shard_tokens` ids. Set `by_word` for a
-    tokenizer that drops white space and never looks across it: each distinct word is then encoded only once.
+    tokenizer that drops white space, and looks neither across it nor from a letter to a comma or full stop after
+    it: each distinct word is then encoded only once.
 
     A null or empty text is just the end id, and a long one is stored whole. Every row is stored, repeated ones too:
     null ids first, and equal ids in an order fixed by their texts. An empty table gives an empty store. Other
@@ -70,11 +72,11 @@ def write_token_shards(
     def compress_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = (
             document
-            for batch in batches
+            for batch in map(pa.concat_batches, _in_groups(batches, _BYTES_AT_ONCE, lambda batch: batch.nbytes))
             for document in zip(batch["doc_id"].to_pylist(), encoder.value.encode(batch["text"]))
         )
         offset = 0
-        for members in _fill_shards(documents, shard_tokens):
+        for members in _in_groups(documents, shard_tokens, lambda document: len(document[1])):
             shard = _compress_shard(members)
             yield pa.RecordBatch.from_pylist([{**shard, "offset": offset}], _SHARD)
             offset += shard["n_tokens"]
@@ -140,13 +142,13 @@ class _DocumentEncoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._words = PieceCache() if by_word else None
-        spaced, first, second = self._encode_each([" one \t\r\n two ", "one", "two"])
-        if by_word and spaced != first + second:
-            raise ValueError(f"{tokenizer_file} encodes white space, so it can't be applied by word")
+        whole, *words = self._encode_each([" one, \t\r\n two. ", "one", ",", "two", "."])
+        if by_word and whole != sum(words, []):
+            raise ValueError(f"{tokenizer_file} looks across the ends of words, so it can't be applied by word")
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         if self._words:
-            words = pc.ascii_split_whitespace(texts)
+            words = pc.ascii_split_whitespace(_detach_stops(texts))
             ids, offsets = self._words.encode(words.flatten(), self._encode_words)
             offsets = offsets[words.offsets.to_numpy()]
         else:
@@ -171,12 +173,21 @@ class _DocumentEncoder:
         return [encoded.ids for encoded in self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
 
 
-def _fill_shards(documents: Iterable[tuple], shard_tokens: int) -> Iterator[list[tuple]]:
+def _detach_stops(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and a comma or full stop, which leaves far fewer distinct words."""
+    data, offsets = bytes_of(texts)
+    stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    stops = 1 + stops[(data[stops] >= ord("a")) & (data[stops] <= ord("z"))]
+    return as_binaries(np.insert(data, stops, ord(" ")), offsets + np.searchsorted(stops, offsets)).view(pa.string())
+
+
+def _in_groups(items: Iterable, limit: int, size_of: Callable) -> Iterator[list]:
+    """Consecutive items, each group ending with the one that brings its size to `limit`."""
     members, size = [], 0
-    for doc_id, ids in documents:
-        members.append((doc_id, ids))
-        size += len(ids)
-        if size >= shard_tokens:
+    for item in items:
+        members.append(item)
+        size += size_of(item)
+        if size >= limit:
             yield members
             members, size = [], 0
     if members:

@@ -27,6 +27,7 @@ ODD_TEXTS = (
     " ",
     " \t\r\n\x0b\x0c ",
     "a",
+    ", one.'s two,,. e.g. end.",
     "  two  spaces ,\ttabs\r\nand lines \n\n",
     "It's they're we've I'm we'll he'd 'S ''s x'r 'l",
     "Größe ΟΔΟΣ İstanbul é ́ 日本語 🙂🙂   　\x85\x1c ▁marked▁▁ ﻿\x00",

@@ -63,7 +63,7 @@ def test_every_link_is_found_wherever_the_boundary_lies(spark, width, threshold,
 
 def test_odd_texts_and_the_exact_threshold(spark):
     on_the_threshold, just_below = ["a b c d e f g", "A b c d e f g h"], ["k l m n o p", "k l m n o p q"]
-    texts = [*ODD_TEXTS, f"{ODD_TEXTS[12]} tail", "É", "é", "a b", "a\x0bb", "a b", *on_the_threshold, *just_below]
+    texts = [*ODD_TEXTS, f"{ODD_TEXTS[-3]} tail", "É", "é", "a b", "a\x0bb", "a b", *on_the_threshold, *just_below]
     found = jaccard_components(with_clashes(documents(spark, texts), "set_id", "size", "component_id"))
     assert sorted(found.collect()) == brute_force(texts)
 

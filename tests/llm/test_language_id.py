@@ -78,7 +78,7 @@ def test_odd_texts(spark, identifier):
             assert row["lang_pred"] in ("aa", "bb") and 0 < row["score"] <= 1
         else:
             assert (row["lang_pred"], row["score"], row["rejected"]) == ("und", 0, True)
-    assert (rows[12]["n_symbols"], rows[12]["rejected"]) == (len(texts[12]) + 1, False)
+    assert (rows[-3]["n_symbols"], rows[-3]["rejected"]) == (len(texts[-3]) + 1, False)
 
 
 def test_an_empty_table_teaches_nothing(spark):
