@@ -35,6 +35,8 @@ WIDTH = 5
 THRESHOLD = 0.75
 CELL_SETS = 1024
 CELL_SHINGLES = 2**19
+# The steps in between are stored in one file for so many memory loads of shingles, not one per shuffle partition.
+LOADS_PER_FILE = 8
 # Shuffling and joining one key takes about as long as scanning this many entries of a list inside a task.
 KEY_COST = 100
 
@@ -64,19 +66,24 @@ def jaccard_components(
     prepare_workers(spark)
     texts = docs.select(column(doc_id).alias("doc_id"), text_of(text).alias("text"))
     with freeing_shuffles(spark):
-        members = _store(texts.select("doc_id", profile(F.col("text"), width).alias("set")).select("doc_id", "set.*"))
-        by_set = members.where("size > 0").groupBy("set_id", "size")
-        sets = _store(by_set.agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id")))
-        n_postings = members.agg(F.sum("size")).first()[0] or 0
-        buckets = max(shuffle_partitions(spark), math.ceil(n_postings / POSTINGS_IN_MEMORY))
-        shared = shared_shingles(texts.select("text"), width, buckets).join(sets.drop("first_id"), "set_id")
+        profiled = texts.select("doc_id", profile(F.col("text"), width).alias("set")).select("doc_id", "set.*")
+        members = materialize(profiled, "shingle-sets").rows
+        loads = math.ceil((members.agg(F.sum("size")).first()[0] or 0) / POSTINGS_IN_MEMORY)
+
+        def store(rows: DataFrame) -> DataFrame:
+            files = max(spark.sparkContext.defaultParallelism, loads // LOADS_PER_FILE)
+            return materialize(rows.coalesce(files), "jaccard-join").rows
 
+        by_set = members.where("size > 0").groupBy("set_id", "size")
+        sets = store(by_set.agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id")))
+        shared = shared_shingles(texts.select("text"), width, max(shuffle_partitions(spark), loads))
         least_overlap = F.expr(f"(size * {ratio.numerator} + {ratio.denominator - 1}) div {ratio.denominator}")
-        contenders = _store(shared.withColumn("least_overlap", least_overlap).where("size(shingles) >= least_overlap"))
-        ordered = _store(_rarest_first(contenders, cell_sets))
-        placed = _store(_place_in_cells(ordered, boundary))
-        links = _store(_link(placed, _store(_plan_visits(placed)), ratio))
-        components = _store(_name_components(sets, links))
+        sized = shared.join(sets.drop("first_id"), "set_id").withColumn("least_overlap", least_overlap)
+        contenders = store(sized.where("size(shingles) >= least_overlap"))
+
+        placed = store(_place_in_cells(store(_rarest_first(contenders, cell_sets)), boundary))
+        links = store(_link(placed, store(_plan_visits(placed)), ratio))
+        components = store(_name_components(store(_group_sets(sets, links))))
     return lookup(members, components, "set_id").selectExpr(
         "doc_id",
         "size AS n_shingles",
@@ -118,10 +125,6 @@ def choose_boundary(sets: DataFrame) -> int:
     return sizes[totals.index(max(totals))]
 
 
-def _store(rows: DataFrame) -> DataFrame:
-    return materialize(rows, "jaccard-join").rows
-
-
 def _rarest_first(contenders: DataFrame, cell_sets: int) -> DataFrame:
     """Order the shingles by the number of contenders that have them, and measure each set's prefix.
 
@@ -217,8 +220,9 @@ def _link(placed: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFram
     def meet(hosts: pa.Table, visitors: pa.Table) -> pa.Table:
         return link_cell(hosts, visitors, threshold)
 
-    lanes = visits.groupBy("host").agg(_parts_needed().alias("lanes"), F.count("*").alias("visitors"))
-    lanes = _store(lanes.where("visitors > 1"))
+    loads = visits.groupBy("host").agg(_parts_needed().alias("lanes"), F.count("*").alias("visitors"))
+    # Every set visits its own cell, so a single visitor would only meet itself.
+    lanes = loads.where("visitors > 1")
     content = ("host", "lane", "set_id", "size", "copies", "shingles")
     hosts = (
         placed.withColumnRenamed("cell", "host")
@@ -236,15 +240,17 @@ def _link(placed: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFram
     return meetings.applyInArrow(meet, from_arrow_schema(LINKS))
 
 
-def _name_components(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """(set_id, component_id, n_links) for each set that has copies or links."""
+def _group_sets(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Each set that has copies or links, with its `component` and the `n_links` of any one of its documents."""
     found = connected_components(links.selectExpr("set_id AS node", "leader AS neighbour"))
-    grouped = (
+    return (
         sets.join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
         .where("copies > 1 OR links > 0")
         .join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumns({"component": F.coalesce("component", "set_id"), "n_links": F.expr("copies - 1 + nvl(links, 0)")})
     )
-    grouped = _store(grouped)
+
+
+def _name_components(grouped: DataFrame) -> DataFrame:
     names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return lookup(grouped, names, "component", "inner").select("set_id", "component_id", "n_links")
