@@ -36,7 +36,7 @@ THRESHOLD = 0.75
 CELL_SETS = 1024
 CELL_SHINGLES = 2**19
 # The steps in between are stored in one file for so many memory loads of shingles, not one per shuffle partition.
-LOADS_PER_FILE = 8
+LOADS_PER_FILE = 2
 # Shuffling and joining one key takes about as long as scanning this many entries of a list inside a task.
 KEY_COST = 100
 

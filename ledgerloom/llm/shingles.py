@@ -6,6 +6,7 @@ one row per bucket for millions of them, and only the shared ones ever become va
 """
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from ledgerloom.llm.arrays import GOLDEN, as_binaries, as_lists, bytes_of, run_o
 POSTINGS_IN_MEMORY = 2_000_000
 # The owner of a stand-in posting, which tells a bucket that some other set has the shingle too.
 _ELSEWHERE = b""
+_PACKED = "bucket int, shingles binary, set_ids array<binary>, runs binary"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[bytes, np.ndarray]]:
@@ -58,72 +60,101 @@ def shared_shingles(texts: DataFrame, width: int, buckets: int) -> DataFrame:
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = (found for batch in batches for found in shingle_sets(batch["text"], width))
-        return (_pack(buffered, buckets) for buffered in _buffer(sets))
-
-    packed = texts.mapInArrow(post, "bucket int, shingles binary, owners array<binary>, runs binary")
-    shared = packed.repartitionById(buckets, "bucket").mapInArrow(_keep_shared, "set_id binary, shingles array<bigint>")
-    gathered = F.array_distinct(F.flatten(F.collect_list("shingles")))
-    return shared.repartition("set_id").groupBy("set_id").agg(gathered.alias("shingles"))
+        return (_deal_by_shingle(buffered, buckets) for buffered in _buffer(sets))
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := _Postings.unpack(batches):
+            shared = _keep_shared(received)
+            homes = np.fromiter(map(xxhash.xxh32_intdigest, shared.set_ids.to_pylist()), np.int64) % buckets
+            yield shared.pack(homes[shared.owners])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := _Postings.unpack(batches):
+            vocabulary = _distinct(received.shingles)
+            owners, numbers = received.distinct_among(vocabulary)
+            offsets = run_offsets(owners)
+            set_ids = received.set_ids.take(owners[offsets[:-1]])
+            yield pa.record_batch({"set_id": set_ids, "shingles": as_lists(vocabulary[numbers], offsets)})
+
+    by_shingle = texts.mapInArrow(post, _PACKED).repartitionById(buckets, "bucket")
+    by_owner = by_shingle.mapInArrow(sift, _PACKED).repartitionById(buckets, "bucket")
+    return by_owner.mapInArrow(gather, "set_id binary, shingles array<bigint>")
+
+
+class _Postings(NamedTuple):
+    """Shingles, each with the place of its owner among `set_ids`."""
+
+    shingles: np.ndarray
+    owners: np.ndarray
+    set_ids: pa.Array
+
+    def pack(self, buckets: np.ndarray) -> pa.RecordBatch:
+        """One row per bucket: its shingles, owner after owner, with each owner's set id and number of shingles."""
+        buckets, order = sort_with_order(buckets)
+        owners = self.owners.take(order)
+        by_bucket, by_owner = run_offsets(buckets), run_offsets(buckets * len(self.set_ids) + owners)
+        runs_by_bucket = np.searchsorted(by_owner, by_bucket)
+        return pa.record_batch(
+            {
+                "bucket": buckets[by_bucket[:-1]].astype(np.int32),
+                "shingles": as_binaries(self.shingles.take(order), by_bucket),
+                "set_ids": as_lists(self.set_ids.take(owners[by_owner[:-1]]), runs_by_bucket),
+                "runs": as_binaries(np.diff(by_owner).astype(np.int32), runs_by_bucket),
+            }
+        )
+
+    @classmethod
+    def unpack(cls, batches: Iterable[pa.RecordBatch]) -> "_Postings | None":
+        received = list(batches)
+        if not received:
+            return None
+        rows = pa.concat_batches(received)
+        named = rows["set_ids"].flatten().dictionary_encode()
+        owners = np.repeat(named.indices.to_numpy(), bytes_of(rows["runs"])[0].view(np.int32))
+        return cls(bytes_of(rows["shingles"])[0].view(np.int64), owners, named.dictionary)
+
+    def distinct_among(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct postings of some shingles, by owner: the owners, and the places in `vocabulary`."""
+        numbers = pc.index_in(self.shingles, pa.array(vocabulary)).fill_null(-1).to_numpy()
+        size, wanted = np.int64(max(len(vocabulary), 1)), numbers >= 0
+        return np.divmod(_distinct(self.owners[wanted] * size + numbers[wanted]), size)
 
 
 def _buffer(sets: Iterable[tuple[bytes, np.ndarray]]) -> Iterator[dict[bytes, np.ndarray]]:
+    """Dealing postings out takes twice the memory of sifting them, so a buffer holds half a load."""
     buffered, size = {}, 0
     for set_id, shingles in sets:
         if set_id not in buffered:
             buffered[set_id] = shingles
             size += len(shingles)
-        if size >= POSTINGS_IN_MEMORY:
+        if 2 * size >= POSTINGS_IN_MEMORY:
             yield buffered
             buffered, size = {}, 0
     if size:
         yield buffered
 
 
-def _pack(sets: dict[bytes, np.ndarray], buckets: int) -> pa.RecordBatch:
-    """Per bucket: its shingles, owner after owner, with each owner's set id and number of shingles."""
+def _deal_by_shingle(sets: dict[bytes, np.ndarray], buckets: int) -> pa.RecordBatch:
     shingles = np.concatenate(list(sets.values()))
     owners = np.repeat(np.arange(len(sets), dtype=np.int32), [len(own) for own in sets.values()])
     targets, repeated = shingles % buckets, _repeated(shingles)
-    spread = np.flatnonzero(_is_in(shingles, repeated))
+    spread = np.flatnonzero(pc.is_in(shingles, pa.array(repeated)))
     targets[spread] = (owners[spread] + shingles[-1] % buckets) % buckets
     stand_ins = pa.table(
         {"shingle": np.append(repeated, shingles[spread]), "target": np.append(repeated % buckets, targets[spread])}
     )
     stand_ins = stand_ins.group_by(stand_ins.column_names, use_threads=False).aggregate([])
-
-    targets, order = sort_with_order(np.append(targets, stand_ins["target"]))
-    shingles = np.append(shingles, stand_ins["shingle"]).take(order)
-    owners = np.append(owners, np.full(len(stand_ins), len(sets), np.int32)).take(order)
-    by_bucket, by_owner = run_offsets(targets), run_offsets(targets * (len(sets) + 1) + owners)
-    runs_by_bucket = np.searchsorted(by_owner, by_bucket)
-    return pa.record_batch(
-        {
-            "bucket": targets[by_bucket[:-1]].astype(np.int32),
-            "shingles": as_binaries(shingles, by_bucket),
-            "owners": as_lists(pa.array([*sets, _ELSEWHERE]).take(owners[by_owner[:-1]]), runs_by_bucket),
-            "runs": as_binaries(np.diff(by_owner).astype(np.int32), runs_by_bucket),
-        }
-    )
+    shingles, targets = np.append(shingles, stand_ins["shingle"]), np.append(targets, stand_ins["target"])
+    owners = np.append(owners, np.full(len(stand_ins), len(sets), np.int32))
+    return _Postings(shingles, owners, pa.array([*sets, _ELSEWHERE])).pack(targets)
 
 
-def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of one bucket, the postings whose shingle has two different owners, by owner."""
-    received = list(batches)
-    if not received:
-        return
-    bucket = pa.concat_batches(received)
-    named = bucket["owners"].flatten().dictionary_encode()
-    shingles = bytes_of(bucket["shingles"])[0].view(np.int64)
-    owners = np.repeat(named.indices.to_numpy(), bytes_of(bucket["runs"])[0].view(np.int32))
-
-    repeated = _repeated(shingles)
-    numbers = pc.index_in(shingles, pa.array(repeated)).fill_null(-1).to_numpy()
-    postings = _distinct((owners * np.int64(len(repeated)) + numbers)[numbers >= 0])
-    owners, numbers = np.divmod(postings, max(len(repeated), 1))
-    shared = np.bincount(numbers)[numbers] > 1
-    owners, offsets = owners[shared], run_offsets(owners[shared])
-    set_ids, lists = named.dictionary.take(owners[offsets[:-1]]), as_lists(repeated[numbers[shared]], offsets)
-    yield pa.record_batch({"set_id": set_ids, "shingles": lists}).filter(pc.not_equal(set_ids, _ELSEWHERE))
+def _keep_shared(bucket: _Postings) -> _Postings:
+    """The real postings whose shingle has two different owners."""
+    repeated = _repeated(bucket.shingles)
+    owners, numbers = bucket.distinct_among(repeated)
+    shared = (np.bincount(numbers)[numbers] > 1) & (owners != bucket.set_ids.index(_ELSEWHERE).as_py())
+    return _Postings(repeated[numbers[shared]], owners[shared], bucket.set_ids)
 
 
 def _fold(words: np.ndarray, width: int) -> np.ndarray:
@@ -144,7 +175,3 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 def _repeated(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return _distinct(ordered[1:][ordered[1:] == ordered[:-1]])
-
-
-def _is_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return pc.is_in(values, pa.array(wanted)).to_numpy(zero_copy_only=False)

@@ -106,7 +106,7 @@ def test_overlaps_are_exact_for_long_and_short_lists():
 
 def test_a_shingle_in_every_text_floods_no_bucket():
     sets = dict(shingles.shingle_sets(pa.array([f"one two three four five {number}" for number in range(2000)]), 5))
-    sizes = [len(packed) for packed in shingles._pack(sets, 20)["shingles"].to_pylist()]
+    sizes = [len(packed) for packed in shingles._deal_by_shingle(sets, 20)["shingles"].to_pylist()]
     assert max(sizes) < 1.5 * min(sizes)
 
 
