@@ -11,8 +11,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.byte_bpe import decode_ids, encode_texts
-from ledgerloom.llm.frames import text_of, tokenizer_file
+from ledgerloom.llm.byte_bpe import encode_texts
+from ledgerloom.llm.frames import tokenizer_file
 from ledgerloom.llm.jaccard_join import drop_near_duplicates
 from ledgerloom.llm.language_id import identify_language, train_identifier
 from ledgerloom.llm.mixing import mix_sources, with_stored_position
@@ -49,16 +49,9 @@ def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each document at its `position` in the stream. `round_trip` tells that its ids decode to its text."""
-    vocabulary = tokenizer_file(BYTE_VOCABULARY)
-    return decode_ids(encode_texts(with_stored_position(docs), vocabulary), vocabulary).select(
-        "position",
-        "doc_id",
-        "lang",
-        "source",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (F.col("decoded") == text_of("text").cast("binary")).alias("round_trip"),
-    )
+    encoded = encode_texts(with_stored_position(docs), tokenizer_file(BYTE_VOCABULARY), verify=True)
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("position", "doc_id", "lang", "source", n_tokens, "token_ids", "round_trip")
 
 
 STAGES = [

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,19 +16,21 @@ from ledgerloom.llm.piece_cache import PieceCache
 from ledgerloom.llm.pretokenizer import Pretokenizer
 
 
-def encode_texts(docs: DataFrame, rank_file: str | Path, text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, rank_file: str | Path, text: str = "text", verify: bool = False) -> DataFrame:
     """Add `token_ids`, and `token_offsets`: the byte of the UTF-8 text at which each token starts.
 
-    `rank_file` is in tiktoken's format, and the ids are those that tiktoken gives without special tokens.
+    `rank_file` is in tiktoken's format, and the ids are those that tiktoken gives without special tokens. With
+    `verify`, each task also decodes its ids again, and adds `round_trip`: whether that gives back the text.
+
     A null or empty text has no tokens, and a long one is encoded whole. Every row stays, repeated ones too,
-    so an empty table stays empty. Other columns pass through, unless they have one of the two new names.
+    so an empty table stays empty. Other columns pass through, unless they have one of the new names.
     """
     prepare_workers(docs.sparkSession)
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(read_ranks(rank_file)))
 
-    @F.arrow_udf("token_ids array<int>, token_offsets array<int>")
+    @F.arrow_udf("token_ids array<int>, token_offsets array<int>" + (", round_trip boolean" if verify else ""))
     def encode(texts: pa.Array) -> pa.Array:
-        return encoder.value.encode(texts)
+        return encoder.value.encode(texts, verify)
 
     return with_fields(docs, encode.asNondeterministic()(text_of(text)))
 
@@ -43,12 +46,7 @@ def decode_ids(rows: DataFrame, rank_file: str | Path, ids: str = "token_ids") -
 
     @F.arrow_udf("binary")
     def decode(id_lists: pa.Array) -> pa.Array:
-        flat, offsets = values_of(id_lists)
-        tokens = vocabulary.value.take(flat)
-        if tokens.null_count:
-            raise IndexError("An id is not in the vocabulary")
-        data, token_offsets = bytes_of(tokens)
-        return as_binaries(data, token_offsets[offsets])
+        return _decode(id_lists, vocabulary.value)
 
     return rows.withColumn("decoded", decode(column(ids)))
 
@@ -84,18 +82,22 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
-        self._token_sizes = np.diff(bytes_of(_tokens_by_id(ranks).fill_null(b""))[1])
+        self._tokens = _tokens_by_id(ranks)
+        self._token_sizes = np.diff(bytes_of(self._tokens.fill_null(b""))[1])
         self._pretokenizer = Pretokenizer()
         self._cache = PieceCache()
 
-    def encode(self, texts: pa.Array) -> pa.StructArray:
+    def encode(self, texts: pa.Array, verify: bool = False) -> pa.StructArray:
         slices, slice_offsets = self._pretokenizer.split(texts)
         ids, id_offsets = self._cache.encode(slices, lambda new: [merge_pairs(piece, self._ranks) for piece in new])
         offsets = id_offsets[slice_offsets]
         in_batch = offsets_of(self._token_sizes.take(ids))
         in_text = in_batch[:-1] - np.repeat(in_batch[offsets[:-1]], np.diff(offsets))
-        fields = [as_lists(values.astype(np.int32), offsets) for values in (ids, in_text)]
-        return pa.StructArray.from_arrays(fields, ["token_ids", "token_offsets"])
+        id_lists, offset_lists = (as_lists(values.astype(np.int32), offsets) for values in (ids, in_text))
+        fields = {"token_ids": id_lists, "token_offsets": offset_lists}
+        if verify:
+            fields["round_trip"] = pc.equal(_decode(id_lists, self._tokens), texts.cast(pa.binary()))
+        return pa.record_batch(fields).to_struct_array()
 
 
 def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -119,6 +121,15 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[piece[start:end]] for start, end in enumerate(ends) if end > 0]
 
 
+def _decode(id_lists: pa.Array, vocabulary: pa.Array) -> pa.Array:
+    ids, offsets = values_of(id_lists)
+    tokens = vocabulary.take(ids)
+    if tokens.null_count:
+        raise IndexError("An id is not in the vocabulary")
+    data, token_offsets = bytes_of(tokens)
+    return as_binaries(data, token_offsets[offsets])
+
+
 def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
     tokens = {rank: token for token, rank in ranks.items()}
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.large_binary())

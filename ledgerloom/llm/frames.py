@@ -11,15 +11,17 @@ from ledgerloom.functions.casts import quoted
 from ledgerloom.shipping import ship_package
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_SIZE = "2m"
+BATCH_SIZE = "1m"
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Ship the code and, unless the session has chosen a size, keep Arrow batches small.
+    """Ship the code and, where the session has made no choice of its own, keep the workers' memory small.
 
-    The operators hold several words of memory for each character of a batch.
+    The operators hold several words for each character of a batch, so batches are short. And Arrow shares the
+    system's allocator with numpy, so that what one frees is there for the other.
     """
     ship_package(spark)
+    spark.sparkContext.environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_SIZE)
 

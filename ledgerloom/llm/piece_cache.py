@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from ledgerloom.llm.arrays import as_binaries, bytes_of, values_of
 
-MAX_PIECES = 1_000_000
+MAX_PIECES = 300_000
 MAX_PIECE_BYTES = 32
 
 

@@ -27,6 +27,7 @@ MAX_PASSAGES = 1500
 PASSAGE_CHARS = 1500
 MADE_UP_FILES = 400
 CONTEXT_CHARS = 40
+_EXAMPLES_AT_ONCE = 200
 
 
 def train_tagger(docs: DataFrame, max_passages: int = MAX_PASSAGES, seed: int = 0, text: str = "text") -> crf.Crf:
@@ -42,7 +43,8 @@ def train_tagger(docs: DataFrame, max_passages: int = MAX_PASSAGES, seed: int =
     ]
     for _ in range(MADE_UP_FILES):
         examples += [settings_file(draw), planted_passage("", draw)]
-    return _fit(examples)
+    groups = (examples[first : first + _EXAMPLES_AT_ONCE] for first in range(0, len(examples), _EXAMPLES_AT_ONCE))
+    return crf.fit(*(np.concatenate(parts, axis=-1) for parts in zip(*map(_labelled_tokens, groups))))
 
 
 def find_secrets(docs: DataFrame, tagger: crf.Crf, text: str = "text", name: str = "secrets") -> DataFrame:
@@ -121,8 +123,8 @@ def _sample_passages(texts: DataFrame, most: int, seed: int) -> list:
     return sorted(passages.select("passage", F.concat(*map(secrets, PATTERNS))).collect())
 
 
-def _fit(examples: Sequence[Example]) -> crf.Crf:
-    """Learn from the tokens near the notable spans, with features taken from the whole examples."""
+def _labelled_tokens(examples: Sequence[Example]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, tags and chain starts of the tokens near the notable spans. Features see the whole examples."""
     tokens = tokenize(pa.array([example.text for example in examples]))
     tags, chosen = np.full(len(tokens.texts), crf.OUTSIDE), np.zeros(len(tokens.texts), bool)
     offsets = np.searchsorted(tokens.texts, np.arange(len(examples) + 1))
@@ -135,4 +137,4 @@ def _fit(examples: Sequence[Example]) -> crf.Crf:
             tags[own][covered] = crf.INSIDE
             tags[own][covered[:1]] = crf.BEGIN
     chain_starts = tokens.line_starts | ~np.roll(chosen, 1)
-    return crf.fit(tokens.features[:, chosen], tags[chosen], chain_starts[chosen])
+    return tokens.features[:, chosen], tags[chosen], chain_starts[chosen]

@@ -29,6 +29,7 @@ from ledgerloom.llm.piece_cache import PieceCache
 from ledgerloom.sources.filesystem import Folder, literal_path
 
 SHARD_TOKENS = 2**19
+CACHED_WORDS = 1_000_000
 
 _BYTES_AT_ONCE = 2**23
 _WORDS_PER_CALL, _DIVIDER = 256, "^"
@@ -141,7 +142,7 @@ class _DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._words = PieceCache() if by_word else None
+        self._words = PieceCache(CACHED_WORDS) if by_word else None
         whole, *words = self._encode_each([" one, \t\r\n two. ", "one", ",", "two", "."])
         if by_word and whole != sum(words, []):
             raise ValueError(f"{tokenizer_file} looks across the ends of words, so it can't be applied by word")
