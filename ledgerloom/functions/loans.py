@@ -1,7 +1,11 @@
 """Loan formulas. Rates are percent a year; amounts are whole cents, rounded half away from zero."""
 
+from decimal import Decimal
+from fractions import Fraction
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,8 +13,10 @@ MAX_TERM_MONTHS = 1200
 DAYS_PER_PERIOD = 30
 # A yearly rate in hundredths of a percent, divided by this, is the monthly rate.
 _RATE_UNITS_PER_MONTH = 120_000
-# Slightly more than the relative error of the payment formula in doubles.
-_FORMULA_ERROR = 2e-15
+# Far more than the relative error of the payment formula in doubles.
+_FORMULA_ERROR = 1e-13
+# Holds the payment on any principal at any rate.
+_CENTS = "decimal(33,0)"
 
 
 def hundredths(value: Column) -> Column:
@@ -19,19 +25,36 @@ def hundredths(value: Column) -> Column:
 
 
 def from_cents(cents: Column) -> Column:
-    return (cents.cast("decimal(19,0)") / 100).cast("decimal(19,2)")
+    return cents.cast(_CENTS) * F.lit(Decimal("0.01"))
 
 
 def level_payment_cents(principal: Column, rate: Column, months: Column) -> Column:
-    """P*r / (1 - (1+r)^-n), or P/n without interest; null for a negative rate.
+    """The exact P*r / (1 - (1+r)^-n), or P/n without interest, rounded; null for a negative rate or a null input.
 
-    A result within the formula's own error of half a cent is taken to be that half, so that exact
-    ties such as 100.005 round up as they should.
+    Doubles settle nearly every loan. Those too close to half a cent for that are worked out in fractions.
     """
-    cents = hundredths(principal)
-    monthly = hundredths(rate) / _RATE_UNITS_PER_MONTH
-    payment = F.when(rate == 0, cents / months).when(rate > 0, cents * monthly / -F.expm1(-months * F.log1p(monthly)))
-    return F.round(payment * (1 + _FORMULA_ERROR)).try_cast("bigint")
+
+    # Nested functions are sent by value, so that executors need not have this package installed.
+    def exact(cents: int, rate_hundredths: int, term: int) -> int:
+        monthly = Fraction(rate_hundredths, _RATE_UNITS_PER_MONTH)
+        payment = abs(cents) * (monthly / (1 - (1 + monthly) ** -term) if monthly else Fraction(1, term))
+        return int(payment + Fraction(1, 2)) * (-1 if cents < 0 else 1)
+
+    @F.arrow_udf(_CENTS)
+    def pay(principals: pa.Array, rates: pa.Array, terms: pa.Array) -> pa.Array:
+        cents, rate_hundredths, term = (np.asarray(values) for values in (principals, rates, terms))
+        monthly = rate_hundredths / _RATE_UNITS_PER_MONTH
+        share = np.divide(monthly, -np.expm1(-term * np.log1p(monthly)), out=1 / term, where=monthly > 0)
+        estimate = np.abs(cents) * share
+        unsure = np.abs(estimate % 1 - 0.5) <= estimate * _FORMULA_ERROR
+        rounded = pa.array(np.where(unsure, 0, np.rint(estimate)).astype(np.int64) * np.sign(cents))
+        settled = map(exact, cents[unsure].tolist(), rate_hundredths[unsure].tolist(), term[unsure].tolist())
+        wide = pa.decimal128(33, 0)
+        return pc.replace_with_mask(rounded.cast(wide), unsure, pa.array(settled, wide))
+
+    usable = principal.isNotNull() & (rate >= 0) & months.isNotNull()
+    inputs = (F.when(usable, value).otherwise(1) for value in (hundredths(principal), hundredths(rate), months))
+    return F.when(usable, pay(*inputs))
 
 
 def repayment(principal_cents: Column, rate_hundredths: Column, months: Column, payment_cents: Column) -> Column:
@@ -48,6 +71,7 @@ def repayment(principal_cents: Column, rate_hundredths: Column, months: Column,
     def run(principal: pa.Array, rates: pa.Array, terms: pa.Array, payments: pa.Array) -> pa.Array:
         may_overflow = np.any(np.asarray(principal, float) * np.asarray(rates, float) >= 2.0**62)
         integers = object if may_overflow else np.int64
+        payments = list(map(int, payments.to_pylist())) if may_overflow else payments.cast(pa.int64())
         balance, rate, payment = (np.array(values, integers) for values in (principal, rates, payments))
         term, months_paid = np.asarray(terms), np.zeros(len(terms), np.int32)
         last_payment, total_interest = np.zeros_like(balance), np.zeros_like(balance)

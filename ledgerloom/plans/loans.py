@@ -57,17 +57,10 @@ def terms(loans: DataFrame, as_of: date) -> DataFrame:
 def amortization(loans: DataFrame) -> DataFrame:
     """Each repayable loan's level payment, months to pay off, final payment and total interest."""
     repayable = loans.where(f"principal > 0 AND interest_rate >= 0 AND term_months BETWEEN 1 AND {MAX_TERM_MONTHS}")
-    # A payment beyond 64 bits is null. Its loan keeps its row, with no figures.
-    has_payment = F.isnotnull("payment")
-    outcome = repayment(
-        F.when(has_payment, hundredths(F.col("principal"))).otherwise(0),
-        hundredths(F.col("interest_rate")),
-        F.col("months"),
-        F.zeroifnull("payment"),
-    )
+    principal, rate = hundredths(F.col("principal")), hundredths(F.col("interest_rate"))
     return (
         _with_level_payment(repayable)
-        .withColumn("outcome", F.when(has_payment, outcome))
+        .withColumn("outcome", repayment(principal, rate, F.col("months"), F.col("payment")))
         .select("loan_id", from_cents(F.col("payment")).alias("level_payment"), "outcome.*")
     )
 

@@ -3,13 +3,16 @@
 import itertools
 import math
 from datetime import date, timedelta
+from decimal import Decimal
 from fractions import Fraction
 
 import pytest
 
 from ledgerloom.entities import LOANS
+from ledgerloom.functions.loans import from_cents, level_payment_cents
 from ledgerloom.queries.common import staged
 from ledgerloom.queries.derivations import loan_amortization, loan_terms
+from ledgerloom.session import local_frame
 from tests.helpers import assert_same_rows
 from tests.sample_data import write_extracts
 
@@ -30,6 +33,7 @@ def level_payment(loan) -> Fraction | None:
 def folder(request, extracts, tmp_path):
     """The last set is rich in payments and interest that fall exactly on, or just beside, half a cent."""
     principals = ["0.01", "0.05", "0.5", "1", "100", "100.5", "401", "1201", "60300.5", "99999999999.99"]
+    principals += ["5000000000000", "9999999999999999.99", "240000000005.99", "1000000009.99"]
     rates = ["0", "0.06", "6", "12", "18", "99.99", "600"]
     loans = [
         {"loan_id": f"{amount}/{rate}/{months}", "principal": amount, "interest_rate": rate, "term_months": months}
@@ -51,6 +55,15 @@ def test_terms(spark, folder):
     assert_same_rows(loan_terms(spark, folder).collect(), expected)
 
 
+def test_payments_are_exact_to_the_cent_however_large(spark):
+    principals = ["5000000000000", "-0.05", "9999999999999999.99", "2400000000005.99", "1200000000599.99"]
+    rates = ["0", "0.01", "7.25", "9999999999999999.99"]
+    cases = [(Decimal(amount), Decimal(rate), n) for amount, rate, n in itertools.product(principals, rates, [1, 1200])]
+    loans = local_frame(spark, cases, "principal decimal(18,2), interest_rate decimal(18,2), term_months int")
+    paid = loans.withColumn("payment", from_cents(level_payment_cents(*map(loans.__getitem__, loans.columns))))
+    assert all(loan.payment == level_payment(loan) for loan in paid.collect())
+
+
 def test_amortization(spark, folder):
     expected = []
     for loan in staged(spark, folder, LOANS)[0].dropna(subset=["principal", "interest_rate", "term_months"]).collect():
