@@ -43,12 +43,15 @@ def lookup(
     return rows.join(other.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+def join_children(parents: DataFrame, children: DataFrame, key: str, parent_keys: DataFrame | None = None) -> DataFrame:
     """A left join in which one parent may have a large share of all children.
 
     Spark can't split the right side of a left join, but it can split either side of an inner one.
     So every key without children, null included, gets one all-null child, and the join is inner.
+    `parent_keys`, any table that has all the parents' keys, saves computing costly parents twice.
     """
-    childless = lookup(parents.select(key).distinct(), children.select(key).distinct(), key, "left_anti")
-    padded = children.dropna(subset=[key]).unionByName(childless, allowMissingColumns=True)
-    return lookup(parents, padded, key, "inner", match_nulls=True)
+    keyed = children.dropna(subset=[key])
+    keys = (parents if parent_keys is None else parent_keys).select(key, F.lit(False).alias("_has_child"))
+    marks = keys.union(keyed.select(key, F.lit(True))).union(parents.sparkSession.sql("VALUES (NULL, false)"))
+    childless = marks.groupBy(key).agg(F.bool_or("_has_child").alias("_has_child")).where("NOT _has_child")
+    return lookup(parents, keyed.unionByName(childless.select(key), True), key, "inner", match_nulls=True)

@@ -86,7 +86,7 @@ def segment_holdings(customers: DataFrame, accounts: DataFrame, loans: DataFrame
     chosen = customers.where(F.col("segment") == segment).select("customer_id", "name", "segment")
     held = join_children(chosen, accounts.select("customer_id", "account_id", "account_type", "balance"), "customer_id")
     lent = loans.select("account_id", "loan_type", "principal", "outstanding")
-    return join_children(held, lent, "account_id").drop("account_id")
+    return join_children(held, lent, "account_id", accounts).drop("account_id")
 
 
 def lifetime_value(customers: DataFrame, accounts: DataFrame, loans: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def lifetime_value(customers: DataFrame, accounts: DataFrame, loans: DataFrame)
         .agg(F.count("*").alias("account_rows"), F.sum("balance").alias("balance"))
     )
     value = (
-        lookup(in_credit, lent, "account_id")
+        in_credit.join(lent, "account_id", "left")
         .groupBy("customer_id")
         .agg(
             F.expr("sum(balance * coalesce(loan_rows, 1)) AS deposits"),
@@ -111,7 +111,8 @@ def lifetime_value(customers: DataFrame, accounts: DataFrame, loans: DataFrame)
         )
     )
     return (
-        lookup(_versions(customers, ["name", "segment", "created_date"]), value, "customer_id")
+        _versions(customers, ["name", "segment", "created_date"])
+        .join(value, "customer_id", "left")
         .groupBy("segment")
         .agg(
             F.count("*").alias("customers"),
@@ -125,29 +126,26 @@ def lifetime_value(customers: DataFrame, accounts: DataFrame, loans: DataFrame)
 
 def risk_exposure(customers: DataFrame, accounts: DataFrame, loans: DataFrame) -> DataFrame:
     """Customers, loans, principal and unweighted mean rate per risk rating, riskiest first."""
+    # Nothing filters or prunes `rated`, so that Spark computes it once for both of its uses.
     rated = _versions(customers, ["risk_rating"])
-    owned = accounts.groupBy("customer_id", "account_id").agg(F.count("*").alias("account_rows"))
+    heads = rated.selectExpr("risk_rating", "versions > 0 AND customer_id IS NOT NULL AS is_customer")
     weights = (
-        lookup(owned, rated, "customer_id", "inner")
+        lookup(accounts, rated, "customer_id", "inner", match_nulls=True)
         .groupBy("account_id", "risk_rating")
-        .agg(F.expr("sum(versions * account_rows) AS weight"))
+        .agg(F.expr("sum(if(customer_id IS NULL, 0, versions)) AS weight"))
+        .where("weight > 0")
     )
-    exposure = (
-        lookup(loans, weights, "account_id", "inner")
+    mean_rate = rounded_ratio(F.expr("sum(interest_rate * weight)"), F.expr("sum(nvl2(interest_rate, weight, 0))"))
+    severity = F.nullifzero(F.array_position(F.lit(list(RISK_ORDER)), F.col("risk_rating")))
+    return (
+        union_all([heads, lookup(loans, weights, "account_id", "inner")])
         .groupBy("risk_rating")
         .agg(
+            F.count_if("is_customer").alias("customer_count"),
             F.countDistinct("loan_id").alias("loan_count"),
             F.expr("sum(principal * weight) AS total_exposure"),
-            rounded_ratio(
-                F.expr("sum(interest_rate * weight)"), F.expr("sum(if(interest_rate IS NULL, 0, weight))")
-            ).alias("avg_rate"),
+            mean_rate.alias("avg_rate"),
         )
-    )
-    heads = rated.groupBy("risk_rating").agg(F.count("customer_id").alias("customer_count"))
-    severity = F.nullifzero(F.array_position(F.lit(list(RISK_ORDER)), F.col("risk_rating")))
-    return (
-        lookup(heads, exposure, "risk_rating", match_nulls=True)
-        .fillna({"loan_count": 0})
         .orderBy(severity.asc_nulls_last(), "risk_rating")
     )
 
@@ -196,6 +194,6 @@ def _with_balances(customers: DataFrame, accounts: DataFrame, attributes: list[s
     owners = accounts.groupBy("customer_id").agg(
         F.count("account_id").alias("accounts"), F.sum("balance").alias("balance")
     )
-    return lookup(_versions(customers, attributes), owners, "customer_id", how).selectExpr(
+    return _versions(customers, attributes).join(owners, "customer_id", how).selectExpr(
         "customer_id", *attributes, "accounts * versions AS account_count", "balance * versions AS total_balance"
     )

@@ -5,7 +5,7 @@ Charts roll up a report table, so they show its 'Unknown' labels. Lists read sta
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.entities import ATMS, CUSTOMERS, LOANS
@@ -13,7 +13,7 @@ from ledgerloom.functions.money import mean
 from ledgerloom.functions.text import contains_pattern, display_value
 from ledgerloom.operators.ranking import top_rows
 from ledgerloom.operators.union import union_all
-from ledgerloom.plans.reports import CUSTOMER_REPORT, KPI_REPORT
+from ledgerloom.plans.reports import CUSTOMER_REPORT, KPI_REPORT, KPIS, Kpi, dashboard_kpis
 from ledgerloom.session import local_frame
 from ledgerloom.sources.tables import Tables
 
@@ -37,22 +37,29 @@ CARD_FORMATS = {
     "total_atms": "number",
     "atms_online": "number",
 }
+_PAGE_FIGURES = (
+    Kpi("segments", CUSTOMERS, F.countDistinct, "segment", "number", "customer"),
+    Kpi("avg_interest_rate", LOANS, mean, "interest_rate", "percent", "loan"),
+    Kpi("atms_online", ATMS, F.count_if, "status = 'operational'", "number", "operations"),
+)
+_HIGH_RISK = Kpi("high_risk_customers", CUSTOMERS, F.count_if, "risk_rating = 'high'", "number", "customer")
 
 
 def kpi_cards(tables: Tables, formats: Mapping[str, str] = CARD_FORMATS, default: float = 0.0) -> DataFrame:
-    """Look up each card among the KPIs and page figures, and format it. What is missing gets `default`."""
-    figures = [
-        _figure(tables.staged_or_empty(CUSTOMERS), "segments", F.countDistinct("segment")),
-        _figure(tables.staged_or_empty(LOANS), "avg_interest_rate", mean("interest_rate")),
-        _figure(tables.staged_or_empty(ATMS), "atms_online", F.expr("count_if(status = 'operational')")),
-    ]
-    if tables.has(CUSTOMER_REPORT.name):
+    """Look up each card among the KPIs and page figures, and format it. What is missing gets `default`.
+
+    Stored reports are read. All other figures that a card shows are computed in one pass per table.
+    """
+    computed = _PAGE_FIGURES if tables.stores_reports else (*_PAGE_FIGURES, _HIGH_RISK, *KPIS)
+    figures = [dashboard_kpis(tables, [kpi for kpi in computed if kpi.name in formats])]
+    if tables.stores_reports and tables.has(CUSTOMER_REPORT.name):
         high_risk = tables.read(CUSTOMER_REPORT.name).where("risk_rating = 'high'")
-        figures.append(_figure(high_risk, "high_risk_customers", F.sum("customer_count")))
-    if tables.has(KPI_REPORT.name):
-        figures.append(tables.read(KPI_REPORT.name).selectExpr("kpi_name AS card", "kpi_value"))
+        figures.append(high_risk.selectExpr(f"'{_HIGH_RISK.name}' AS kpi_name", "sum(customer_count) AS kpi_value"))
+    if tables.stores_reports and tables.has(KPI_REPORT.name):
+        figures.append(tables.read(KPI_REPORT.name))
+    known = union_all(figures).selectExpr("kpi_name AS card", "kpi_value")
     cards = local_frame(tables.spark, formats.items(), "card string, kpi_format string")
-    values = cards.join(union_all(figures), "card", "left").fillna({"kpi_value": default})
+    values = cards.join(known, "card", "left").fillna({"kpi_value": default})
     return with_display(values.select("card", "kpi_value", "kpi_format"))
 
 
@@ -143,7 +150,3 @@ def _restrict(rows: DataFrame, **allowed: Sequence[str]) -> DataFrame:
         if values:
             rows = rows.where(F.col(column).isin(list(values)))
     return rows
-
-
-def _figure(rows: DataFrame, card: str, value: Column) -> DataFrame:
-    return rows.agg(value.alias("value")).selectExpr(f"'{card}' AS card", "double(zeroifnull(value)) AS kpi_value")

@@ -4,7 +4,7 @@ Reports label nulls after grouping, so a null status and an explicit 'active' gi
 same label. Totals add up all currencies as they are and net off negative amounts.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -60,10 +60,10 @@ KPIS = (
 )
 
 
-def dashboard_kpis(tables: Tables) -> DataFrame:
+def dashboard_kpis(tables: Tables, kpis: Sequence[Kpi] = KPIS) -> DataFrame:
     """The headline figures, from one pass per table. A missing table has none; an empty one gives 0."""
-    staged = [entity for entity in dict.fromkeys(kpi.entity for kpi in KPIS) if tables.has(entity.staging_table)]
-    parts = [_kpi_rows(tables.staged(entity), [kpi for kpi in KPIS if kpi.entity == entity]) for entity in staged]
+    staged = [entity for entity in dict.fromkeys(kpi.entity for kpi in kpis) if tables.has(entity.staging_table)]
+    parts = [_kpi_rows(tables.staged(entity), [kpi for kpi in kpis if kpi.entity == entity]) for entity in staged]
     return union_as(tables.spark, parts, KPI_SCHEMA)
 
 

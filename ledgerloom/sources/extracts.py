@@ -21,6 +21,8 @@ class Extracts(Tables):
     A staging table is a view: the distinct business rows, as a first staging run leaves them.
     """
 
+    stores_reports = False
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)

@@ -16,6 +16,8 @@ class Tables(ABC):
     """Read access to tables by their warehouse names, such as rawLoans, stgLoans and _etl_log."""
 
     spark: SparkSession
+    # False where reports are views, so that reading one means computing it.
+    stores_reports = True
 
     @abstractmethod
     def names(self) -> list[str]:

@@ -92,3 +92,18 @@ def test_filters_and_column_choices_reach_the_scan(spark, extracts, query, scan)
 def test_lower_ranks_are_dropped_before_the_shuffle_by_segment(spark, extracts):
     plan = final_plan(analytics.top_customers_per_segment(spark, extracts["awkward"]))
     assert re.search("WindowGroupLimit.*Partial", plan)
+
+
+@pytest.mark.parametrize(
+    ("name", "most_scans", "most_shuffles"),
+    [
+        ("premium_customer_holdings", 7, 10),
+        ("risk_exposure", 3, 13),
+        ("customer_lifetime_value", 3, 11),
+        ("dashboard_kpi_cards", 8, 19),
+    ],
+)
+def test_scans_and_shuffles_stay_few_without_broadcasts(cluster, extracts, name, most_scans, most_shuffles):
+    plan = final_plan(QUERIES[name](cluster, extracts["realistic"])).partition("Initial Plan")[0]
+    assert plan.count("FileScan") <= most_scans
+    assert plan.count("- Exchange ") <= most_shuffles
