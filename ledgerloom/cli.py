@@ -12,12 +12,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.entities import DEFAULT_KEYS, ENTITIES, Keys, parse_keys, staging_table
-from ledgerloom.jobs import audit, enrichment, importing, loading, maintenance, reporting, staging
+from ledgerloom.entities import DEFAULT_KEYS, ENTITIES, RAW_PREFIX, Keys, parse_keys, staging_table
+from ledgerloom.jobs import audit, derived, enrichment, importing, loading, maintenance, reporting, staging
+from ledgerloom.jobs.dry_run import WOULD_LOAD, dry_run
 from ledgerloom.plans import console, inventory, profiling
-from ledgerloom.queries.catalog import QUERIES
+from ledgerloom.queries.catalog import QUERIES, BadParameter, read_arguments
 from ledgerloom.queries.common import open_tables
-from ledgerloom.session import build_session, side_session
+from ledgerloom.session import build_session, local_frame, side_session
 from ledgerloom.sources import landing
 from ledgerloom.sources.csv_export import export_csv
 from ledgerloom.sources.csv_reader import CsvOptions
@@ -41,7 +42,16 @@ class Commands:
     def check(self) -> None:
         """List a landing folder and check its headers, without loading anything."""
         self._show(landing.file_manifest(self.spark, self.args.path))
-        self._show(landing.check_headers(self.spark, self.args.path))
+        stored = Warehouse(self.spark, self.args.warehouse).tables() if self.args.warehouse else None
+        columns = stored and {t.name.removeprefix(RAW_PREFIX): t.types for t in stored if t.name.startswith(RAW_PREFIX)}
+        self._show(landing.check_headers(self.spark, self.args.path, columns))
+
+    def dry_run(self) -> bool:
+        """Tell which drops would load and which of their keys are staged already, changing nothing."""
+        forecast = dry_run(self.warehouse, self.args.landing, self.args.keys, self._csv_options())
+        files = forecast.collect()
+        self._show(local_frame(self.spark, files, forecast.schema))
+        return any(file.outcome != WOULD_LOAD for file in files)
 
     def load(self) -> bool:
         """Import a landing folder, stage it and refresh the reports."""
@@ -75,6 +85,10 @@ class Commands:
         supplied = {ENTITIES[self.args.entity]: self.spark.read.parquet(self.args.source)}
         self._show(enrichment.enrich_staging(self.warehouse, supplied, self.args.run_time))
 
+    def history(self) -> None:
+        """Bring an entity's table of dated versions up to date."""
+        print(f"{derived.update_history(self.warehouse, ENTITIES[self.args.entity]).count():,} versions")
+
     def export(self) -> None:
         """Write a staging table as a dated CSV drop."""
         rows = open_tables(self.spark, self.args.path).read(staging_table(self.args.entity))
@@ -123,10 +137,16 @@ class Commands:
 
     def query(self) -> None:
         """Run a ready-made query."""
-        self._deliver(QUERIES[self.args.name](self.spark, self.args.path))
+        query, given = QUERIES[self.args.name], dict(text.partition("=")[::2] for text in self.args.parameters)
+        self._deliver(query(self.spark, self.args.path, **read_arguments(query, given, self.args.run_time)))
 
     def _csv_options(self) -> CsvOptions:
-        return CsvOptions(trim_headers=not self.args.keep_header_spaces, skip_empty_rows=not self.args.keep_empty_rows)
+        return CsvOptions(
+            trim_headers=not self.args.keep_header_spaces,
+            skip_empty_rows=not self.args.keep_empty_rows,
+            encodings=self.args.encodings.split(","),
+            mixed_line_ends=self.args.mixed_line_ends,
+        )
 
     def _load_settings(self) -> loading.LoadSettings:
         args = self.args
@@ -146,10 +166,11 @@ class Commands:
         if self.args.output:
             rows.write.parquet(self.args.output)
         else:
-            self._show(rows)
+            rows.show(self.args.rows, truncate=100)
 
-    def _show(self, rows: DataFrame) -> None:
-        rows.show(self.args.rows, truncate=100)
+    def _show(self, report: DataFrame) -> None:
+        """Print a report whole. It has a row per file, table or column, never per record."""
+        report.show(2**31 - 1, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -166,11 +187,14 @@ def build_parser() -> argparse.ArgumentParser:
             default=datetime.now().replace(microsecond=0),
             help="stamps what is stored; repeat it to resume a stopped run (default: now)",
         )
-        added.add_argument("--rows", type=int, default=100, help="how many rows to print (default: 100)")
         return added
 
     command("init", Commands.init)
-    command("check", Commands.check, "landing")
+    check = command("check", Commands.check, "landing")
+    check.add_argument("--warehouse", help="check against its tables' columns (default: the declared ones)")
+    trial = command("dry-run", Commands.dry_run)
+    trial.add_argument("landing")
+    command("history", Commands.history).add_argument("entity", choices=ENTITIES, metavar="entity")
     load = command("load", Commands.load)
     import_files = command("import", Commands.import_files)
     stage = command("stage", Commands.stage)
@@ -198,19 +222,24 @@ def build_parser() -> argparse.ArgumentParser:
     sql.add_argument("statement", help=f"SQL text, or one of {', '.join(console.PRESETS)}")
     query = command("query", Commands.query, "warehouse-or-extracts")
     query.add_argument("name", choices=QUERIES, metavar="name", help=f"one of {', '.join(QUERIES)}")
+    query.add_argument("parameters", nargs="*", metavar="name=value", help="such as limit=5 or segments=retail,private")
 
     for reads_landing in (load, import_files, watch):
         reads_landing.add_argument("landing")
         reads_landing.add_argument("--archive", help="move the drops here afterwards (default: leave them)")
-    for reads_csv in (load, import_files, watch, reimport):
+    for reads_csv in (load, import_files, watch, reimport, trial):
+        reads_csv.add_argument("--encodings", default="utf-8,latin-1", help="to try in turn (default: %(default)s)")
+        reads_csv.add_argument("--mixed-line-ends", action="store_true", help="a lone CR ends a record in any file")
         reads_csv.add_argument("--keep-empty-rows", action="store_true", help="store records that are all null")
         reads_csv.add_argument("--keep-header-spaces", action="store_true", help="don't trim column names")
+    for keyed in (load, stage, watch, trial):
+        keyed.add_argument("--keys", type=_read_keys, default=DEFAULT_KEYS, help="JSON file of key columns by entity")
     for stages in (load, stage, watch):
-        stages.add_argument("--keys", type=_read_keys, default=DEFAULT_KEYS, help="JSON file of key columns by entity")
         stages.add_argument(
             "--policy", type=staging.MergePolicy, default="all-versions", help="all-versions (default) or first-per-key"
         )
     for answers in (sql, query):
+        answers.add_argument("--rows", type=int, default=100, help="how many rows to print (default: 100)")
         answers.add_argument("--output", help="write the whole result to this new Parquet folder instead of printing")
     return parser
 
@@ -221,7 +250,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         return 1 if args.method(Commands(spark, args)) else 0
-    except (console.SqlError, staging.StageFailed, MissingTable, FileNotFoundError) as error:
+    except (console.SqlError, staging.StageFailed, MissingTable, FileNotFoundError, BadParameter) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
 

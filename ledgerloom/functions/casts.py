@@ -32,6 +32,10 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def as_schema(types: Mapping[str, str]) -> str:
     """Column types by name as a DDL string."""
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())

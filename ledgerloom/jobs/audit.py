@@ -1,6 +1,7 @@
 """The system tables: the append-only load log and the key-value metadata."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 from datetime import datetime
 from typing import NamedTuple
 
@@ -12,7 +13,7 @@ from ledgerloom.entities import LOG_SCHEMA, LOG_TABLE, METADATA_TABLE
 from ledgerloom.operators.merge import first_per_key
 from ledgerloom.operators.ranking import number_rows
 from ledgerloom.session import local_frame
-from ledgerloom.sources.table import Table
+from ledgerloom.sources.table import ConcurrentWrite, Table
 from ledgerloom.sources.warehouse import Warehouse
 
 WAREHOUSE_VERSION = "1.0"
@@ -21,6 +22,9 @@ VERSION_KEY = "database_version"
 REFRESH_KEY = "last_report_refresh"
 TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 
+# The clock as a step began and as it ended.
+Period = tuple[datetime, datetime]
+
 
 class LogEntry(NamedTuple):
     """One load step, before it has an id."""
@@ -30,34 +34,42 @@ class LogEntry(NamedTuple):
     rows_affected: int
     status: str
     message: str
-    time: datetime
+    started_at: datetime
+    completed_at: datetime
 
     @classmethod
-    def success(cls, operation: str, table_name: str, rows: int, message: str, time: datetime) -> "LogEntry":
-        return cls(operation, table_name, rows, "success", message, time)
+    def success(cls, operation: str, table_name: str, rows: int, message: str, period: Period) -> "LogEntry":
+        return cls(operation, table_name, rows, "success", message, period[0], max(period))
 
     @classmethod
-    def failure(cls, operation: str, table_name: str, message: str, time: datetime) -> "LogEntry":
+    def failure(cls, operation: str, table_name: str, message: str, period: Period) -> "LogEntry":
         """Failures get an operation of their own, so that totals of successful loads ignore them."""
-        return cls(f"{operation}_failed", table_name, 0, "failed", message, time)
+        return cls(f"{operation}_failed", table_name, 0, "failed", message, period[0], max(period))
 
 
 def set_up(warehouse: Warehouse, run_time: datetime) -> None:
     """Create the load log and the metadata table, unless they exist."""
-    warehouse.table(LOG_TABLE).create(StructType.fromDDL(LOG_SCHEMA))
+    with suppress(ConcurrentWrite):
+        warehouse.table(LOG_TABLE).create(StructType.fromDDL(LOG_SCHEMA))
     if not warehouse.has(METADATA_TABLE):
         set_metadata(warehouse, {CREATED_KEY: run_time.strftime(TIME_FORMAT), VERSION_KEY: WAREHOUSE_VERSION}, run_time)
 
 
 def log_steps(warehouse: Warehouse, entries: Iterable[LogEntry], run: str) -> None:
-    """Log a run's files or tables under the next ids. A resumed run adds only what it hadn't logged."""
+    """Log a run's files or tables under the next ids. A resumed run adds only what it hadn't logged.
+
+    Every job and stream writes here. One that loses the commit to another numbers its entries again.
+    """
     log = warehouse.table(LOG_TABLE)
     earlier = log.batches_of(run)
-    logged = set(log.read(earlier).select(*LogEntry._fields[:-1]).collect()) if earlier else set()
-    fresh = [entry for entry in entries if entry[:-1] not in logged]
-    if fresh:
-        rows = [(number, *entry, entry.time) for number, entry in enumerate(fresh, _last_id(log) + 1)]
-        log.append(local_frame(warehouse.spark, rows, LOG_SCHEMA).coalesce(1), run, {"last_id": rows[-1][0]})
+    logged = set(log.read(earlier).select(*LogEntry._fields[:-2]).collect()) if earlier else set()
+    fresh = [entry for entry in entries if entry[:-2] not in logged]
+    while fresh:
+        rows = [(number, *entry) for number, entry in enumerate(fresh, _last_id(log) + 1)]
+        with suppress(ConcurrentWrite):
+            log.append(local_frame(warehouse.spark, rows, LOG_SCHEMA).coalesce(1), run, {"last_id": rows[-1][0]})
+            return
+        log = warehouse.table(LOG_TABLE)
 
 
 def append_log(warehouse: Warehouse, entries: DataFrame, order: Sequence[str]) -> DataFrame:

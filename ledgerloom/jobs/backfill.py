@@ -1,17 +1,12 @@
-"""Catching staging up with many days of imports at once."""
+"""Catching staging up with many days of imports."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import functions as F
 
-from ledgerloom.entities import DATE, TIME, Entity
-from ledgerloom.functions.casts import conform
-from ledgerloom.jobs.audit import LogEntry, log_steps
-from ledgerloom.jobs.staging import FAILED_CASTS, staging_types, with_staging_lineage
-from ledgerloom.operators.merge import has_null_key, known_keys, versions_day_by_day
-from ledgerloom.plans.monitoring import MERGE_OPERATION
-from ledgerloom.sources.scratch import Counted
+from ledgerloom.entities import Entity
+from ledgerloom.jobs.staging import StagingRun, require_merged, stage_tables
 from ledgerloom.sources.warehouse import Warehouse
 
 
@@ -21,25 +16,12 @@ def import_days(warehouse: Warehouse, entity: Entity) -> list[date]:
     return sorted(day for (day,) in days)
 
 
-def stage_days(warehouse: Warehouse, entity: Entity, days: Sequence[date], run_time: datetime) -> None:
-    """Append what one merge at the end of each of `days` would have, each row loaded as of its day.
+def stage_days(warehouse: Warehouse, entity: Entity, days: Sequence[date]) -> None:
+    """Store and log one merge for each of `days`, which sees the rows imported by that day's end.
 
-    One ordinary merge would differ: it takes every version of a key, not just its first day's.
-    Merging day by day would rescan staging each time. `days` must be the next import days after
-    those already staged. Running it again for the same days adds nothing.
+    A single merge would differ: it takes every version of a key, not just its first day's. Running
+    it again for the same days adds nothing.
     """
-    if not days:
-        return
-    raw, staging = warehouse.table(entity.raw_table), warehouse.table(entity.staging_table)
-    run = f"backfill/{min(days)}/{max(days)}"
-    if not staging.batches_of(run):
-        imports = raw.read().withColumn("_day", F.to_date("_imported_at"))
-        typed = conform(imports, {**staging_types(raw.types, entity.name), "_day": DATE}, FAILED_CASTS)
-        # Earlier days' keys are staged already, but their null-key rows land again.
-        incoming = typed.where((F.col("_day") <= max(days)) & ((F.col("_day") >= min(days)) | has_null_key(entity.key)))
-        known = known_keys(staging.counted(), Counted(typed, raw.row_count), entity.key)
-        rows = with_staging_lineage(versions_day_by_day(incoming, known, entity.key, days), raw.name, run_time)
-        staging.append(rows.withColumn("_stg_loaded_at", F.col("_day").cast(TIME)).drop("_day"), run)
-    message = f"From {raw.name}, days {min(days)} to {max(days)}"
-    (stored,) = staging.batches_of(run)
-    log_steps(warehouse, [LogEntry.success(MERGE_OPERATION, staging.name, stored.rows, message, run_time)], run)
+    midnights = [datetime.combine(day, time()) for day in days]
+    if runs := [StagingRun(midnight, midnight + timedelta(days=1)) for midnight in midnights]:
+        require_merged(stage_tables(warehouse, runs, {entity.name: entity.key}, entities=[entity.name]))

@@ -1,26 +1,27 @@
 """Importing CSV drops into the append-only raw tables.
 
-Raw keeps every accepted row as delivered text, repeats included, with its lineage. A drop is checked
-in full before any of its rows is stored, and one that is rejected stops no other.
+Raw keeps every accepted row as delivered text, repeats included, with its lineage, in one partition
+per import and drop. A drop is checked in full before any of its rows is stored, and one that is
+rejected stops no other.
 """
 
 import logging
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.entities import RAW_LINEAGE, TEXT, business_columns
 from ledgerloom.functions.casts import conform, time_literal
-from ledgerloom.jobs.audit import LogEntry, log_steps
+from ledgerloom.jobs.audit import LogEntry, Period, log_steps
 from ledgerloom.plans.monitoring import IMPORT_OPERATION
 from ledgerloom.session import in_parallel, local_frame
 from ledgerloom.sources.csv_reader import CsvFile, CsvOptions
-from ledgerloom.sources.filesystem import literal_path
 from ledgerloom.sources.landing import Delivery, Drop, archive_drops, compare_columns, list_drops
-from ledgerloom.sources.table import Table
+from ledgerloom.sources.table import Batch, Table
 from ledgerloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -29,9 +30,11 @@ IMPORTED = "imported"
 NO_HEADER = "no_header"
 COLUMN_MISMATCH = "column_mismatch"
 MALFORMED = "malformed"
-UNREADABLE_NAME = "unreadable_name"
+UNDECODABLE = "undecodable"
 
-RESULT_SCHEMA = "file_name string, table_name string, outcome string, rows_imported bigint, message string"
+RESULT_SCHEMA = (
+    "file_name string, table_name string, outcome string, rows_imported bigint, message string, encoding string"
+)
 
 
 class FileResult(NamedTuple):
@@ -42,6 +45,7 @@ class FileResult(NamedTuple):
     outcome: str
     rows_imported: int
     message: str
+    encoding: str | None
 
 
 class ImportTotals(NamedTuple):
@@ -56,19 +60,29 @@ class ImportTotals(NamedTuple):
         return cls(len(results), successes, len(results) - successes, sum(result.rows_imported for result in results))
 
 
+class Screening(NamedTuple):
+    """What an import would do: its rejections by drop, and by table the drops accepted and the columns."""
+
+    delivery: Delivery
+    rejections: dict[Drop, FileResult]
+    accepted: dict[str, list[Drop]]
+    columns: dict[str, list[str]]
+
+
 def import_folder(
     warehouse: Warehouse,
     landing: str,
     run_time: datetime,
     archive: str | None = None,
     options: CsvOptions = CsvOptions(),
+    only: Collection[str] | None = None,
 ) -> list[FileResult]:
-    """Import a landing folder in name order. An empty folder is no error.
+    """Import a landing folder in name order, or `only` the drops of some identities. No drops are no error.
 
     If any drop was imported, all are then moved to `archive` under the run date. Without `archive`
     they stay, and a later run would append them again.
     """
-    drops = list_drops(warehouse.spark, landing)
+    drops = [drop for drop in list_drops(warehouse.spark, landing) if only is None or drop.identity in only]
     results = import_drops(warehouse, drops, run_time, options)
     imported = {result.file_name for result in results if result.outcome == IMPORTED}
     if archive and imported:
@@ -88,54 +102,64 @@ def import_drops(
 
     The run is known by `run_id`, or else by its time. Running it again stores no drop twice.
     """
-    run = f"import/{run_id or run_time.isoformat()}"
+    run, started_at = f"import/{run_id or run_time.isoformat()}", warehouse.clock()
     tables = {name: warehouse.table(name) for name in {drop.table_name for drop in drops}}
-    columns = {name: business_columns(table.schema.names) for name, table in tables.items() if table.exists}
-    stored = _rows_by_file(warehouse.spark, tables, run)
-    waiting = [drop for drop in drops if drop.name not in stored]
-    delivery = Delivery(warehouse.spark, waiting, options)
-
-    rejections, accepted = {}, defaultdict(list)
-    for drop in waiting:
-        files = delivery.files(drop)
-        if rejection := _reject(drop, files, columns.get(drop.table_name)):
-            rejections[drop] = rejection
-        else:
-            columns.setdefault(drop.table_name, _column_names(files[0]))
-            accepted[drop.table_name].append(drop)
+    stored = _stored_drops(tables.values(), run)
+    waiting = [drop for drop in drops if drop.identity not in stored]
+    delivery, rejections, accepted, columns = screen_drops(warehouse, waiting, options)
+    completed_at = dict.fromkeys(drops, warehouse.clock())
 
     def append(name: str) -> None:
         rows = delivery.rows(accepted[name], columns[name]).withColumn("_imported_at", time_literal(run_time))
         types = tables[name].types or {**dict.fromkeys(columns[name], TEXT), **RAW_LINEAGE}
-        tables[name].append(conform(rows, types), run)
+        place = F.array_position(F.lit([drop.name for drop in accepted[name]]), F.col("_source_file")) - 1
+        notes = [{"drop": drop.identity, "encoding": delivery.files(drop)[0].encoding} for drop in accepted[name]]
+        tables[name].append_parts(conform(rows, types), run, place, notes)
+        completed_at.update(dict.fromkeys(accepted[name], warehouse.clock()))
 
     in_parallel(warehouse.spark, append, accepted)
-    stored = _rows_by_file(warehouse.spark, tables, run)
-    results = [
-        rejections.get(drop)
-        or FileResult(drop.name, drop.table_name, IMPORTED, stored.get(drop.name, 0), f"Imported from {drop.name}")
-        for drop in drops
-    ]
-    log_steps(warehouse, [_log_entry(result, run_time) for result in results], run)
+    stored = _stored_drops(tables.values(), run)
+    results = [rejections.get(drop) or _imported(drop, stored[drop.identity]) for drop in drops]
+    log_steps(warehouse, map(_log_entry, results, [(started_at, completed_at[drop]) for drop in drops]), run)
     logger.info("Import finished: %d files, %d imported, %d rejected, %d rows", *ImportTotals.of(results))
     return results
 
 
+def screen_drops(warehouse: Warehouse, drops: Sequence[Drop], options: CsvOptions = CsvOptions()) -> Screening:
+    """Check drops, in the given order, against their tables' current columns. The warehouse is only read."""
+    tables = map(warehouse.table, {drop.table_name for drop in drops})
+    columns = {table.name: business_columns(table.schema.names) for table in tables if table.exists}
+    screening = Screening(Delivery(warehouse.spark, drops, options), {}, defaultdict(list), columns)
+    for drop in drops:
+        files = screening.delivery.files(drop)
+        if rejection := _reject(drop, files, columns.get(drop.table_name), options):
+            screening.rejections[drop] = rejection
+        else:
+            columns.setdefault(drop.table_name, _column_names(files[0]))
+            screening.accepted[drop.table_name].append(drop)
+    return screening
+
+
 def import_report(spark: SparkSession, results: Sequence[FileResult]) -> DataFrame:
     return local_frame(spark, results, RESULT_SCHEMA)
 
 
-def _reject(drop: Drop, files: Sequence[CsvFile], columns: Sequence[str] | None) -> FileResult | None:
+def _reject(
+    drop: Drop, files: Sequence[CsvFile], columns: Sequence[str] | None, options: CsvOptions
+) -> FileResult | None:
     """The drop's rejection, if it earns one. `columns` is None while its table doesn't exist."""
 
     def rejected(outcome: str, reason: str) -> FileResult:
-        return FileResult(drop.name, drop.table_name, outcome, 0, f"Rejected {drop.name}: {reason}")
+        encoding = files[0].encoding if files else options.encodings[0]
+        return FileResult(drop.name, drop.table_name, outcome, 0, f"Rejected {drop.name}: {reason}", encoding)
 
-    if not drop.is_readable:
-        return rejected(UNREADABLE_NAME, "a name can't start with _ or a dot, or hold a colon")
+    if any(file.encoding is None for file in files):
+        return rejected(UNDECODABLE, f"it is valid in none of the encodings {', '.join(options.encodings)}")
     if not files:
         return rejected(NO_HEADER, "it has no header")
     for file in files:
+        if file.oversized:
+            return rejected(MALFORMED, file.defect)
         missing, extra = compare_columns(files[0].header if columns is None else columns, file.header)
         if missing or extra:
             return rejected(COLUMN_MISMATCH, f"missing columns [{', '.join(missing)}], extra [{', '.join(extra)}]")
@@ -148,15 +172,17 @@ def _column_names(file: CsvFile) -> list[str]:
     return business_columns([name for index, name in enumerate(file.header) if file.position_of(name) == index])
 
 
-def _rows_by_file(spark: SparkSession, tables: Mapping[str, Table], run: str) -> dict[str, int]:
-    """How many rows the run has stored from each drop, from one scan of a single column."""
-    paths = [literal_path(table.path_of(batch)) for table in tables.values() for batch in table.batches_of(run)]
-    if not paths:
-        return {}
-    return dict(spark.read.schema("_source_file string").parquet(*paths).groupBy("_source_file").count().collect())
+def _stored_drops(tables: Iterable[Table], run: str) -> dict[str, Batch]:
+    """What the run has stored from each drop, by the drop's identity."""
+    return {batch.notes["drop"]: batch for table in tables for batch in table.batches_of(run)}
+
+
+def _imported(drop: Drop, stored: Batch) -> FileResult:
+    message = f"Imported from {drop.name}"
+    return FileResult(drop.name, drop.table_name, IMPORTED, stored.rows, message, stored.notes["encoding"])
 
 
-def _log_entry(result: FileResult, run_time: datetime) -> LogEntry:
+def _log_entry(result: FileResult, period: Period) -> LogEntry:
     if result.outcome == IMPORTED:
-        return LogEntry.success(IMPORT_OPERATION, result.table_name, result.rows_imported, result.message, run_time)
-    return LogEntry.failure(IMPORT_OPERATION, result.table_name, result.message, run_time)
+        return LogEntry.success(IMPORT_OPERATION, result.table_name, result.rows_imported, result.message, period)
+    return LogEntry.failure(IMPORT_OPERATION, result.table_name, result.message, period)

@@ -1,5 +1,7 @@
 """The daily load: landing folder to raw, staging and reports in one job."""
 
+import json
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import NamedTuple
@@ -11,6 +13,8 @@ from ledgerloom.jobs.reporting import refresh_reports
 from ledgerloom.jobs.staging import SUCCESS, MergePolicy, MergeResult, StagingRun, require_merged, stage_tables
 from ledgerloom.sources.csv_reader import CsvOptions
 from ledgerloom.sources.filesystem import Folder
+from ledgerloom.sources.landing import list_drops
+from ledgerloom.sources.table import pending_name
 from ledgerloom.sources.warehouse import Warehouse
 
 _RUN_NAME = "%Y%m%dT%H%M%S%f"
@@ -37,23 +41,27 @@ def run_load(warehouse: Warehouse, settings: LoadSettings, run_time: datetime) -
 
     Rejected files and tables are logged and passed over, but a stage that fails as a whole raises.
     A stopped load is resumed by running it again with the same `run_time`; a load with another time
-    finishes the stopped one first. Either way nothing is stored twice.
+    finishes the stopped one first. Either way nothing is stored twice, and the stopped load takes only
+    the drops that it found when it began. Later ones are left to the next.
     """
     journal = warehouse.folder.subfolder("runs")
     result = LoadResult([], [])
     for time in dict.fromkeys([*_unfinished_runs(journal), run_time]):
-        _mark(journal, time, "started")
+        present = [drop.identity for drop in list_drops(warehouse.spark, settings.landing)]
+        own_drops = set(json.loads(_mark(journal, time, "started", json.dumps(present))))
         set_up(warehouse, time)
-        files, merges = import_and_stage(warehouse, settings, time)
+        files, merges = import_and_stage(warehouse, settings, time, own_drops)
         refresh_reports(warehouse, time)
         _mark(journal, time, "finished")
         result = LoadResult(result.files + files, result.merges + merges)
     return result
 
 
-def import_and_stage(warehouse: Warehouse, settings: LoadSettings, run_time: datetime) -> LoadResult:
+def import_and_stage(
+    warehouse: Warehouse, settings: LoadSettings, run_time: datetime, only: Collection[str] | None = None
+) -> LoadResult:
     """The first two stages of a load, for when the reports are refreshed on a schedule of their own."""
-    files = import_folder(warehouse, settings.landing, run_time, settings.archive, settings.csv)
+    files = import_folder(warehouse, settings.landing, run_time, settings.archive, settings.csv, only)
     merges = stage_tables(warehouse, [StagingRun(run_time)], settings.keys, settings.policy)
     if not any(merge.status == SUCCESS for merge in merges):
         require_merged(merges)
@@ -66,7 +74,10 @@ def _unfinished_runs(journal: Folder) -> list[datetime]:
     return [datetime.strptime(name, _RUN_NAME) for name in started if f"{name}.finished" not in marks]
 
 
-def _mark(journal: Folder, run_time: datetime, state: str) -> None:
-    name = f"{run_time.strftime(_RUN_NAME)}.{state}"
+def _mark(journal: Folder, run_time: datetime, state: str, content: str = "") -> str:
+    """Record that a run has reached `state`, unless it had already. Returns the content first recorded."""
+    name, pending = f"{run_time.strftime(_RUN_NAME)}.{state}", pending_name()
     if not journal.exists(name):
-        journal.write_text(name, "")
+        journal.write_text(pending, content)
+        journal.move(pending, journal.child(name))
+    return journal.read_text(name)

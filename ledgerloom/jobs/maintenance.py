@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
-from ledgerloom.entities import ARCHIVE_PREFIX, RAW_PREFIX, TEXT, declared_types, raw_table, staging_table
+from ledgerloom.entities import (
+    ARCHIVE_PREFIX, RAW_PREFIX, REPORT_PREFIX, TEXT, declared_types, raw_table, staging_table,
+)
 from ledgerloom.functions.casts import time_literal
 from ledgerloom.jobs.importing import IMPORTED, FileResult, import_drops
 from ledgerloom.plans.inventory import archive_status
@@ -46,7 +48,7 @@ def reimport_file(
         _remove_archived_rows(raw, _archive_of(warehouse, raw))
         superseded = (F.col("_source_file") == drop.name) & (F.col("_imported_at") != time_literal(run_time))
         if affected := raw.batches_where(superseded):
-            raw.replace(raw.read(affected).where(~superseded), affected)
+            raw.replace(raw.read(affected).where(~superseded), affected, _import_day())
     return result
 
 
@@ -62,7 +64,7 @@ def archive_old_rows(warehouse: Warehouse, imported_before: datetime) -> DataFra
         archive = _archive_of(warehouse, raw)
         _remove_archived_rows(raw, archive)
         if sources := raw.batches_where(_is_old(imported_before)):
-            notes = {"sources": [batch.version for batch in sources], "imported_before": imported_before.isoformat()}
+            notes = {"sources": [batch.location for batch in sources], "imported_before": imported_before.isoformat()}
             archive.append(raw.read(sources).where(_is_old(imported_before)), notes=notes)
             _remove_archived_rows(raw, archive)
 
@@ -74,19 +76,21 @@ def compact_tables(warehouse: Warehouse, small_rows: int = 1_000_000) -> list[st
     """Rewrite each table's small batches as one, and return the tables changed. No row changes.
 
     Frequent small loads, as from a stream, otherwise leave ever more folders to list. Run it between
-    loads. The last batch stays apart, because a stopped job resumes from its notes.
+    loads. The last load stays apart, because a stopped job resumes from its notes. Raw keeps one batch per
+    import day, and reports keep the batches that they are replaced by.
     """
 
     def compact(name: str) -> bool:
         table = warehouse.table(name)
-        if name.startswith(RAW_PREFIX):
+        if is_raw := name.startswith(RAW_PREFIX):
             _remove_archived_rows(table, _archive_of(warehouse, table))
-        small = [batch for batch in table.batches[:-1] if batch.rows < small_rows]
+        older = [batch for batch in table.batches if batch.version != table.batches[-1].version]
+        small = [batch for batch in older if batch.rows < small_rows]
         if len(small) > 1:
-            table.replace(table.read(small).hint("rebalance"), small)
+            table.replace(table.read(small).hint("rebalance"), small, _import_day() if is_raw else None)
         return len(small) > 1
 
-    names = warehouse.names()
+    names = [name for name in warehouse.names() if not name.startswith(REPORT_PREFIX)]
     return list(compress(names, in_parallel(warehouse.spark, compact, names)))
 
 
@@ -94,14 +98,19 @@ def _remove_archived_rows(raw: Table, archive: Table) -> None:
     """Take the rows of the archive's last batch out of raw, unless that is already done."""
     if archive.batches:
         notes = archive.batches[-1].notes
-        if sources := [batch for batch in raw.batches if batch.version in notes["sources"]]:
+        if sources := [batch for batch in raw.batches if batch.location in notes["sources"]]:
             is_old = _is_old(datetime.fromisoformat(notes["imported_before"]))
-            raw.replace(raw.read(sources).where(~is_old), sources)
+            raw.replace(raw.read(sources).where(~is_old), sources, _import_day())
 
 
 def _archive_of(warehouse: Warehouse, raw: Table) -> Table:
     return warehouse.table(ARCHIVE_PREFIX + raw.name.removeprefix(RAW_PREFIX))
 
 
+def _import_day() -> Column:
+    """Rewritten raw rows are partitioned by this, so that later maintenance touches only the days concerned."""
+    return F.to_date("_imported_at")
+
+
 def _is_old(imported_before: datetime) -> Column:
     return F.col("_imported_at") < time_literal(imported_before)

@@ -19,7 +19,7 @@ from ledgerloom.entities import (
     DEFAULT_KEYS, RAW_PREFIX, STAGING_PREFIX, TEXT, Keys, business_columns, declared_types, raw_table, staging_table,
 )
 from ledgerloom.functions.casts import conform, time_literal
-from ledgerloom.jobs.audit import LogEntry, log_steps
+from ledgerloom.jobs.audit import LogEntry, Period, log_steps
 from ledgerloom.operators import merge
 from ledgerloom.plans.monitoring import MERGE_OPERATION
 from ledgerloom.session import in_parallel, local_frame
@@ -93,9 +93,9 @@ def stage_tables(
 
     A daily load has a single run. Several replay the history of raw, oldest first.
     """
-    results = merge_tables(warehouse, runs, keys, policy, entities)
-    log_steps(warehouse, [_log_entry(result) for result in results if result.status != EMPTY], runs[-1].label)
-    return results
+    periods = _timed_merges(warehouse, runs, keys, policy, entities)
+    log_steps(warehouse, [_log_entry(*step) for step in periods.items() if step[0].status != EMPTY], runs[-1].label)
+    return list(periods)
 
 
 def merge_tables(
@@ -106,14 +106,23 @@ def merge_tables(
     entities: Iterable[str] | None = None,
 ) -> list[MergeResult]:
     """`stage_tables` without the log entries."""
+    return list(_timed_merges(warehouse, runs, keys, policy, entities))
+
+
+def _timed_merges(
+    warehouse: Warehouse, runs: Sequence[StagingRun], keys: Keys, policy: MergePolicy, entities: Iterable[str] | None
+) -> dict[MergeResult, Period]:
     if entities is None:
         entities = [name.removeprefix(RAW_PREFIX) for name in warehouse.raw_names()]
 
-    def merge_entity(entity: str) -> list[MergeResult]:
-        table_merge = TableMerge(warehouse, entity, keys.get(entity, ()), policy)
-        return [table_merge.attempt(run) for run in runs]
+    def merge_entity(entity: str) -> list[tuple[MergeResult, Period]]:
+        table_merge, steps = TableMerge(warehouse, entity, keys.get(entity, ()), policy), []
+        for run in runs:
+            started_at = warehouse.clock()
+            steps.append((table_merge.attempt(run), (started_at, warehouse.clock())))
+        return steps
 
-    return sorted(result for results in in_parallel(warehouse.spark, merge_entity, entities) for result in results)
+    return dict(sorted(step for steps in in_parallel(warehouse.spark, merge_entity, entities) for step in steps))
 
 
 def require_merged(results: Sequence[MergeResult]) -> None:
@@ -185,17 +194,18 @@ class TableMerge:
             logger.warning("No key is configured for %s, so whole rows are compared", self.entity)
 
         seen = {"raw_version": self.raw.version, "imported_before": run.imported_before.isoformat()}
+        seen["rule"] = self._rule
         previous = self._previous_merge(run)
         nothing_new = previous is not None and seen.items() <= previous.notes.items()
-        if nothing_new and previous.run == run.label:
-            batch = previous
+        if done := [batch for batch in self.staging.batches_of(run.label) if seen.items() <= batch.notes.items()]:
+            batch = done[-1]
         elif nothing_new and not self._relands_null_keys(previous):
             return result
         else:
             batch = self.staging.append(
                 with_staging_lineage(self._new_rows(run, previous, raw_rows), self.raw.name, run.time),
                 run.label,
-                {**seen, "rule": self._rule, "raw_rows": raw_rows, "rows_before": result.rows_before},
+                {**seen, "raw_rows": raw_rows, "rows_before": result.rows_before},
                 [
                     F.count_if(merge.has_null_key(self.key)).alias("null_key_rows"),
                     F.expr(f"zeroifnull(sum({FAILED_CASTS})) AS failed_casts"),
@@ -219,10 +229,10 @@ class TableMerge:
         by_delivery = bool(self.key) and self.policy is MergePolicy.FIRST_PER_KEY
         types = {**self._types, **dict.fromkeys(_DELIVERY_ORDER if by_delivery else (), TEXT)}
         incoming = conform(self._unseen_imports(run, previous), types, count_failures_as=FAILED_CASTS)
-        if not self.key:
-            return merge.unseen_rows(incoming, self.staging.read() if self.staging.exists else incoming.limit(0))
         incoming_rows = raw_rows - (previous.notes["raw_rows"] if previous else 0)
-        known = merge.known_keys(self.staging.counted(), Counted(incoming, incoming_rows), self.key)
+        known = merge.known_keys(self.staging, Counted(incoming, incoming_rows), self.key or list(self._types))
+        if not self.key:
+            return merge.unseen_rows(incoming, known)
         if by_delivery:
             return merge.first_of_new_keys(incoming, known, self.key, _DELIVERY_ORDER).drop(*_DELIVERY_ORDER)
         if previous and self._relands_null_keys(previous):
@@ -250,9 +260,8 @@ def _cutoff(merged: Batch) -> datetime:
     return datetime.fromisoformat(merged.notes["imported_before"])
 
 
-def _log_entry(result: MergeResult) -> LogEntry:
-    table = staging_table(result.entity)
+def _log_entry(result: MergeResult, period: Period) -> LogEntry:
+    table, source = staging_table(result.entity), f"From {raw_table(result.entity)}"
     if result.status == SUCCESS:
-        message = f"From {raw_table(result.entity)}"
-        return LogEntry.success(MERGE_OPERATION, table, result.rows_inserted, message, result.run_time)
-    return LogEntry.failure(MERGE_OPERATION, table, result.message, result.run_time)
+        return LogEntry.success(MERGE_OPERATION, table, result.rows_inserted, source, period)
+    return LogEntry.failure(MERGE_OPERATION, table, f"{source}: {result.message}", period)

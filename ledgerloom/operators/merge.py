@@ -5,24 +5,25 @@ are collapsed by partial aggregation, so a row or key that repeats endlessly cos
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.entities import business_columns
 from ledgerloom.functions.casts import quoted
-from ledgerloom.operators.joins import broadcast_if_small, is_small, lookup
+from ledgerloom.operators.joins import is_small, lookup
+from ledgerloom.sources.key_index import stored_among
 from ledgerloom.sources.scratch import Counted
+from ledgerloom.sources.table import Table
 
 
 def has_null_key(key: Sequence[str]) -> Column:
     return F.expr(" OR ".join([*(f"{quoted(name)} IS NULL" for name in key), "false"]))
 
 
-def distinct_rows(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct business row and value of `per`, with the greatest of each other system column."""
-    identity = [*business_columns(rows.columns), *per]
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """One row per distinct business row, with the greatest of each other system column."""
+    identity = business_columns(rows.columns)
     carried = [F.max(quoted(name)).alias(name) for name in rows.columns if name not in identity]
     return rows.groupBy(*map(quoted, identity)).agg(*carried) if carried else rows.distinct()
 
@@ -45,22 +46,22 @@ def latest_per_key(raw: DataFrame, key: str) -> DataFrame:
     return first_per_key(keyed, [key], ["_age"]).drop("_age")
 
 
-def known_keys(staged: Counted, incoming: Counted, key: Sequence[str]) -> DataFrame:
-    """The staged keys that incoming rows must be checked against, prepared for the join by their sizes.
+def known_keys(staging: Table, incoming: Counted, key: Sequence[str]) -> DataFrame:
+    """The staged keys that incoming rows must be checked against. A large table's keys are never all shuffled.
 
-    Few keys are broadcast. Many are first narrowed to those of a much smaller load, which usually
-    scans them without a shuffle, and are then made distinct, since a hot one would fill a task.
+    A small load picks its keys out during the scan, by a broadcast of their 8-byte hashes. A large one
+    is joined to the table's bucketed index.
     """
     columns = list(map(quoted, key))
-    if not staged.size:
+    if not staging.row_count:
         return incoming.rows.selectExpr(*columns).limit(0)
-    keys = staged.rows.selectExpr(*columns)
-    if is_small(staged.size):
-        return F.broadcast(keys)
-    if staged.size > 4 * incoming.size:
-        wanted = broadcast_if_small(incoming.rows.selectExpr(*columns).distinct(), incoming.size)
-        keys = lookup(keys, wanted, key, "left_semi", match_nulls=True)
-    return keys.distinct()
+    keys = staging.read().selectExpr(*columns)
+    if is_small(staging.row_count):
+        return keys
+    if is_small(incoming.size):
+        wanted = F.broadcast(incoming.rows.select(F.xxhash64(*columns).alias("_hash")))
+        return keys.join(wanted, F.xxhash64(*columns) == F.col("_hash"), "left_semi").distinct()
+    return stored_among(staging, incoming.rows, key)
 
 
 def versions_of_new_keys(incoming: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -68,29 +69,14 @@ def versions_of_new_keys(incoming: DataFrame, known: DataFrame, key: Sequence[st
     return lookup(distinct_rows(incoming), known, key, "left_anti")
 
 
-def versions_day_by_day(incoming: DataFrame, known: DataFrame, key: Sequence[str], days: Sequence[date]) -> DataFrame:
-    """What `versions_of_new_keys` would add over a run on each of `days`, in a single pass.
-
-    `_day` is the day on which a row came in, and in the result the day on which it is added.
-    """
-    first_days = incoming.groupBy(*map(quoted, key)).agg(F.min("_day").alias("_day"))
-    new_keys = lookup(first_days, known, key, "left_anti")
-    versions = distinct_rows(incoming, per=["_day"])
-    from_then_on = F.explode(F.filter(F.lit(list(days)), lambda day: day >= F.col("_day")))
-    relanding = distinct_rows(versions.where(has_null_key(key)).withColumn("_day", from_then_on), per=["_day"])
-    return lookup(versions, new_keys, [*key, "_day"], "left_semi").unionByName(relanding)
-
-
 def first_of_new_keys(incoming: DataFrame, known: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row by `order` of every key that is not among the `known_keys`, null matching null."""
     return lookup(first_per_key(incoming, key, order), known, key, "left_anti", match_nulls=True)
 
 
-def unseen_rows(incoming: DataFrame, staged: DataFrame) -> DataFrame:
-    """The distinct rows that equal no staged row, null matching null."""
-    columns = business_columns(incoming.columns)
-    known = staged.selectExpr(*map(quoted, columns))
-    return lookup(distinct_rows(incoming), known, columns, "left_anti", match_nulls=True)
+def unseen_rows(incoming: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows that are not among the `known_keys` over all business columns, null matching null."""
+    return lookup(distinct_rows(incoming), known, known.columns, "left_anti", match_nulls=True)
 
 
 def upsert(current: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.entities import RAW_PREFIX, Entity, staging_table
+from ledgerloom.entities import RAW_PREFIX, STAGING_PREFIX, Entity, staging_table
 from ledgerloom.functions.casts import time_literal
 from ledgerloom.operators.merge import has_null_key
 from ledgerloom.operators.union import union_all
@@ -54,6 +54,15 @@ def load_health(log: DataFrame) -> DataFrame:
     )
 
 
+def audit_trail(log: DataFrame) -> DataFrame:
+    """Every logged step with its `source`: the file that its message names, or the raw table that was merged."""
+    file = F.regexp_extract("message", r"(?s)\A(?:Imported from|Rejected) (.*?\.csv)(?:: |\z)", 1)
+    raw_table = F.concat(F.lit(RAW_PREFIX), F.substr("table_name", F.lit(len(STAGING_PREFIX) + 1)))
+    source = F.when(F.col("operation").startswith(IMPORT_OPERATION), file).otherwise(raw_table).alias("source")
+    steps = log.select("id", "operation", "table_name", source, "rows_affected", "status", "started_at", "completed_at")
+    return steps.orderBy("id")
+
+
 def log_tail(log: DataFrame, limit: int) -> DataFrame:
     return log.orderBy(F.desc("id")).limit(limit)
 

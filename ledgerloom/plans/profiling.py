@@ -77,3 +77,16 @@ def malformed_values(tables: Tables) -> DataFrame:
         .groupBy("table_name", "source_file", "column_name", "declared_type")
         .agg(F.count("*").alias("malformed_count"), F.min("value").alias("example"))
     )
+
+
+def non_ascii_characters(tables: Tables) -> DataFrame:
+    """Per imported file that has any: its values' distinct non-ASCII characters, which show a wrong encoding."""
+
+    def characters(rows: DataFrame) -> DataFrame:
+        values = F.concat_ws("", *map(quoted, business_columns(rows.columns)))
+        found = F.explode(F.regexp_extract_all(values, F.lit(r"[^\x00-\x7F]"), 0))
+        return rows.select(F.col("_source_file").alias("file_name"), found.alias("found"))
+
+    stacked = (characters(tables.read(name)) for name in tables.raw_names())
+    by_file = union_as(tables.spark, stacked, "file_name string, found string").groupBy("file_name")
+    return by_file.agg(F.array_join(F.sort_array(F.collect_set("found")), "").alias("non_ascii"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import total
 from ledgerloom.operators.running_total import running_totals
 from ledgerloom.operators.union import union_all
+from ledgerloom.plans.balances import last_balances
 
 # The standard wording of each decline code.
 ERROR_MESSAGES = {
@@ -33,13 +34,8 @@ def running_balance(pending: DataFrame, raw_accounts: DataFrame) -> DataFrame:
     movements = pending.select("transaction_id", "account_id", "created_date", "amount").dropna(
         subset=["account_id", "created_date"]
     )
-    balances = (
-        raw_accounts.where("balance IS NOT NULL")
-        .groupBy("account_id")
-        .agg(F.expr("max(struct(_imported_at, balance)).balance AS balance"))
-    )
     # A balance enters as an undated row, which sorts first. So no join has to carry a hot account.
-    entries = union_all([movements, balances])
+    entries = union_all([movements, last_balances(raw_accounts)])
     totals = running_totals(entries, ["account_id"], ["created_date"], {"moved": "amount", "opening": "balance"})
     return totals.where("created_date IS NOT NULL").selectExpr(
         *movements.columns, "zeroifnull(moved) AS running_amount", "opening + zeroifnull(moved) AS projected_balance"

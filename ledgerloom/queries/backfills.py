@@ -6,7 +6,6 @@ shared scratch folder, which makes the call a trial run.
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from ledgerloom.entities import (
 from ledgerloom.functions.casts import decimals_as_doubles, time_literal
 from ledgerloom.jobs.audit import append_log
 from ledgerloom.jobs.backfill import import_days, stage_days
+from ledgerloom.jobs.derived import update_history
 from ledgerloom.jobs.enrichment import enrich_staging
 from ledgerloom.jobs.maintenance import archive_old_rows
 from ledgerloom.jobs.reporting import refresh_reports, store_report
@@ -24,8 +24,9 @@ from ledgerloom.jobs.staging import (
     EMPTY, MergePolicy, StagingRun, create_staging_table, merge_report, merge_tables, require_merged, stage_tables,
 )
 from ledgerloom.plans import inventory, monitoring
-from ledgerloom.plans.reports import CUSTOMER_REPORT
+from ledgerloom.plans.reports import CUSTOMER_REPORT, REPORTS
 from ledgerloom.queries.common import CUTOVER, REPORT_TIME, STAGING_TIME, new_warehouse
+from ledgerloom.session import local_frame
 from ledgerloom.sources.extracts import Extracts
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -37,14 +38,10 @@ def staging_run(spark: SparkSession, path: str, target: str | None = None, cutov
     return merge_report(spark, results).select(_run_number("run_time", cutover), "stg_table", "status", *counts)
 
 
-def stg_merge_key(spark: SparkSession, path: str, target: str | None = None, cutover: datetime = CUTOVER) -> DataFrame:
-    """Stage pending transactions as one run per import day does; each staged row with the day it was loaded.
-
-    The history's days are stored first, and the later days are merged against them.
-    """
+def stg_merge_key(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Stage pending transactions with one run per import day; each staged row with the day it was loaded."""
     warehouse = _adopt(spark, path, target, [PENDING.raw_table])
-    for _, days in groupby(import_days(warehouse, PENDING), key=lambda day: day < cutover.date()):
-        stage_days(warehouse, PENDING, list(days), STAGING_TIME)
+    stage_days(warehouse, PENDING, import_days(warehouse, PENDING))
     rows = _staged_with_load_time(warehouse, PENDING)
     return decimals_as_doubles(rows.select(*PENDING.columns, F.to_date("_stg_loaded_at").alias("loaded_on")))
 
@@ -82,11 +79,22 @@ def staging_enrichment_load(
 def report_refresh(
     spark: SparkSession, path: str, target: str | None = None, run_time: datetime = REPORT_TIME
 ) -> DataFrame:
-    """Stage everything and build all seven reports; each report with its rows and refresh time."""
+    """Stage everything and build the seven reports; each with its rows and refresh time, even if skipped."""
     warehouse = _adopt(spark, path, target)
-    _stage_everything(warehouse, run_time)
-    refresh_reports(warehouse, run_time)
-    return inventory.report_status(warehouse)
+    require_merged(merge_tables(warehouse, [StagingRun(run_time)]))
+    rebuilt = refresh_reports(warehouse, run_time)
+    status = inventory.report_status(warehouse)
+    skipped = [(report.name, 0, None) for report in REPORTS if report.name not in rebuilt]
+    return status.union(local_frame(spark, skipped, status.schema))
+
+
+def customer_change_history(
+    spark: SparkSession, path: str, target: str | None = None, cutover: datetime = CUTOVER
+) -> DataFrame:
+    """Build the customers' dated versions from the history, then bring them up to date with the rest."""
+    warehouse = _adopt(spark, path, target, [CUSTOMERS.raw_table])
+    update_history(warehouse, CUSTOMERS, cutover)
+    return update_history(warehouse, CUSTOMERS)
 
 
 def table_row_counts(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:

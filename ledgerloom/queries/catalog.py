@@ -1,13 +1,46 @@
 """The ready-made queries by name, for the command line."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
 from types import ModuleType
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
 from ledgerloom.queries import analytics, backfills, catch_up, dashboard, derivations, exports, quality, reports
 
+_READERS = {
+    Sequence[str]: lambda text: text.split(",") if text else [],
+    Sequence[datetime]: lambda text: list(map(datetime.fromisoformat, text.split(","))),
+    datetime: datetime.fromisoformat,
+    date: date.fromisoformat,
+    str: str,
+    int: int,
+    float: float,
+}
+
+
+class BadParameter(ValueError):
+    """A query was given a parameter that it doesn't have, or a value that doesn't fit."""
+
+
+def read_arguments(query: Callable[..., DataFrame], texts: Mapping[str, str], run_time: datetime) -> dict[str, object]:
+    """A query's keyword arguments from text, lists being comma-separated. `run_time` sets its clock and date."""
+    parameters = dict(list(inspect.signature(query).parameters.items())[2:])
+    clock = {"run_time": run_time, "staged_at": run_time, "as_of": run_time.date()}
+    arguments = {name: value for name, value in clock.items() if name in parameters}
+    for name, text in texts.items():
+        declared = parameters[name].annotation if name in parameters else None
+        read = next((_READERS[kind] for kind in (declared, *get_args(declared)) if kind in _READERS), None)
+        if read is None:
+            raise BadParameter(f"{query.__name__} can't be given {name}; it takes {', '.join(parameters) or 'nothing'}")
+        try:
+            arguments[name] = read(text)
+        except ValueError as error:
+            raise BadParameter(f"{name}: {error}") from error
+    return arguments
+
 
 def queries_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that the modules define."""

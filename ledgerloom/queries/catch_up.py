@@ -1,27 +1,24 @@
 """Bringing a stream up to date with a folder of raw extracts, so that it can go on with live loads.
 
-The extracts at `path` are appended to a new warehouse's raw tables in instalments, cut at the import
-times in `cuts`. After each one the stream is restarted from its checkpoint and takes what is new. The
-warehouse goes to `target`, or without one to the shared scratch folder, which makes the call a trial run.
+The extracts at `path` join a new warehouse's raw tables in instalments. After each one the stream is
+restarted from its checkpoint and takes what is new. The warehouse goes to `target`, or without one to
+the shared scratch folder.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta
-from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.entities import FAILED, PENDING
 from ledgerloom.functions.casts import decimals_as_doubles, time_literal
 from ledgerloom.plans.reports import DAILY_METRICS_REPORT
 from ledgerloom.queries.common import CUTOVER, new_warehouse
-from ledgerloom.session import in_parallel
+from ledgerloom.session import shuffle_partitions
 from ledgerloom.sources.extracts import Extracts
-from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming import metrics, transactions
 
 logger = logging.getLogger(__name__)
@@ -29,59 +26,47 @@ logger = logging.getLogger(__name__)
 WEEKLY_CUTS = (CUTOVER - timedelta(weeks=1), CUTOVER)
 # Every partition opens and commits a state store in every batch, which only pays with enough rows.
 _MIN_ROWS_PER_STATE_STORE = 250_000
+_FILES_PER_BATCH = 1000
+_TABLES_PER_BATCH = 4
 
 
 def stream_stage_transactions(
     spark: SparkSession, path: str, target: str | None = None, cuts: Sequence[datetime] = WEEKLY_CUTS
 ) -> DataFrame:
-    """Stream pending transactions into staging, each id once; the staged rows with their import times."""
-    warehouse = new_warehouse(spark, target)
-    _catch_up(warehouse, _history(spark, path, PENDING.raw_table), cuts, transactions.stage_first_arrivals)
+    """Stream pending transactions into staging, each id once; the staged rows with their import times.
+
+    Order matters here, so the history is loaded period by period, cut at the import times in `cuts`.
+    """
+    warehouse, history = new_warehouse(spark, target), Extracts(spark, path).read(PENDING.raw_table)
+    for since, until in pairwise(map(time_literal, [datetime.min, *sorted(cuts), datetime.max])):
+        due = (F.col("_imported_at") >= since) & (F.col("_imported_at") < until)
+        warehouse.table(PENDING.raw_table).append(history.where(due))
+        transactions.stage_first_arrivals(warehouse).awaitTermination()
     if left_out := transactions.rows_without_key(warehouse):
         logger.warning("%d pending rows had no id and were not staged", left_out)
     return decimals_as_doubles(warehouse.read(PENDING.staging_table).select(*PENDING.columns, "_imported_at"))
 
 
-def stream_transaction_summary(
-    spark: SparkSession, path: str, target: str | None = None, cuts: Sequence[datetime] = WEEKLY_CUTS
-) -> DataFrame:
-    """Stream pending and failed transactions into their daily summary, ignoring re-sent copies."""
-    warehouse = new_warehouse(spark, target)
-    history = _history(spark, path, PENDING.raw_table, FAILED.raw_table)
+def stream_transaction_summary(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Stream pending and then failed transactions, where they lie, into their daily summary. Copies count once."""
+    warehouse, extracts = new_warehouse(spark, target), Extracts(spark, path)
+    history = {name: extracts.read(name) for name in (PENDING.raw_table, FAILED.raw_table)}
+    for name, rows in history.items():
+        warehouse.table(name).create(rows.schema)
     size = sum(rows.count() for rows in history.values())
     useful = max(spark.sparkContext.defaultParallelism, size // _MIN_ROWS_PER_STATE_STORE)
-    partitions = min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    _catch_up(warehouse, history, cuts, partial(transactions.summarise_transactions, state_partitions=partitions))
+    settings = {"state_partitions": min(useful, shuffle_partitions(spark)), "files_per_batch": _FILES_PER_BATCH}
+    for name in history:
+        extracts.attach_to(warehouse, [name])
+        transactions.summarise_transactions(warehouse, **settings).awaitTermination()
     return decimals_as_doubles(warehouse.read(transactions.SUMMARY_TABLE))
 
 
-def stream_daily_metrics(
-    spark: SparkSession, path: str, target: str | None = None, cuts: Sequence[datetime] = WEEKLY_CUTS
-) -> DataFrame:
-    """Stream every raw table into the daily import metrics. A trial run copies only the import times."""
-    warehouse = new_warehouse(spark, target)
-    history = {name: rows if target else rows.select("_imported_at") for name, rows in _history(spark, path).items()}
-    _catch_up(warehouse, history, cuts, metrics.track_daily_metrics)
+def stream_daily_metrics(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Stream every raw table, where it lies and a few at a time, into the daily import metrics."""
+    warehouse, extracts = new_warehouse(spark, target), Extracts(spark, path)
+    names = extracts.raw_names()
+    for first in range(0, len(names), _TABLES_PER_BATCH):
+        extracts.attach_to(warehouse, names[first : first + _TABLES_PER_BATCH])
+        metrics.track_daily_metrics(warehouse).awaitTermination()
     return warehouse.read(DAILY_METRICS_REPORT.name).drop("updated_at")
-
-
-def _history(spark: SparkSession, path: str, *names: str) -> dict[str, DataFrame]:
-    """The named raw extracts, or all of them."""
-    extracts = Extracts(spark, path)
-    return {name: extracts.read(name) for name in names or extracts.raw_names()}
-
-
-def _catch_up(
-    warehouse: Warehouse,
-    history: Mapping[str, DataFrame],
-    cuts: Sequence[datetime],
-    start: Callable[[Warehouse], StreamingQuery],
-) -> None:
-    for since, until in pairwise([datetime.min, *sorted(cuts), datetime.max]):
-        _append_period(warehouse, history, since, until)
-        start(warehouse).awaitTermination()
-
-
-def _append_period(warehouse: Warehouse, history: Mapping[str, DataFrame], since: datetime, until: datetime) -> None:
-    due = (F.col("_imported_at") >= time_literal(since)) & (F.col("_imported_at") < time_literal(until))
-    in_parallel(warehouse.spark, lambda name: warehouse.table(name).append(history[name].where(due)), history)

@@ -61,23 +61,29 @@ def filter_options(spark: SparkSession, path: str) -> DataFrame:
 def customer_search(
     spark: SparkSession,
     path: str,
-    segments: Sequence[str] = ("premium", "private"),
-    risk_ratings: Sequence[str] = ("medium", "high"),
-    name_text: str = "rAn",
+    segments: Sequence[str] | None = None,
+    risk_ratings: Sequence[str] | None = None,
+    name_text: str | None = None,
 ) -> DataFrame:
-    """Search customers. The defaults are an example search; an empty filter filters nothing."""
-    return dashboard.search_customers(*staged(spark, path, CUSTOMERS), segments, risk_ratings, name_text)
+    """Search customers by the filters given; an empty one filters nothing. With none at all, an example search."""
+    if (segments, risk_ratings, name_text) == (None, None, None):
+        segments, risk_ratings, name_text = ("premium", "private"), ("medium", "high"), "rAn"
+    (customers,) = staged(spark, path, CUSTOMERS)
+    return dashboard.search_customers(customers, segments or (), risk_ratings or (), name_text or "")
 
 
 def account_list(
     spark: SparkSession,
     path: str,
-    types: Sequence[str] = ("checking", "savings"),
-    statuses: Sequence[str] = ("active", "dormant"),
+    types: Sequence[str] | None = None,
+    statuses: Sequence[str] | None = None,
     limit: int = 100,
 ) -> DataFrame:
-    """The accounts with the highest balance, by default open deposit accounts. An empty filter filters nothing."""
-    return decimals_as_doubles(dashboard.richest_accounts(*staged(spark, path, ACCOUNTS), limit, types, statuses))
+    """The accounts with the highest balance under the filters given. With none at all, open deposit accounts."""
+    if (types, statuses) == (None, None):
+        types, statuses = ("checking", "savings"), ("active", "dormant")
+    (accounts,) = staged(spark, path, ACCOUNTS)
+    return decimals_as_doubles(dashboard.richest_accounts(accounts, limit, types or (), statuses or ()))
 
 
 def largest_loans(spark: SparkSession, path: str, limit: int = 100) -> DataFrame:

@@ -8,9 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.casts import decimals_as_doubles
+from ledgerloom.jobs.derived import store_monthly_balances
 from ledgerloom.jobs.reporting import store_report
 from ledgerloom.plans import reports
 from ledgerloom.queries.common import REPORT_TIME, new_warehouse, open_tables
+from ledgerloom.sources.tables import Tables
 from ledgerloom.sources.warehouse import Warehouse
 
 
@@ -49,7 +51,17 @@ def rpt_daily_metrics(spark: SparkSession, path: str, run_time: datetime = REPOR
     return _rebuild(spark, path, reports.DAILY_METRICS_REPORT, run_time)
 
 
+def monthly_balances_build(
+    spark: SparkSession, path: str, first_month: str = "2026-01", last_month: str = "2026-03"
+) -> DataFrame:
+    """rptMonthlyBalances: each account's mean, lowest, highest and closing balance. Other months are kept."""
+    return decimals_as_doubles(store_monthly_balances(*_source_and_target(spark, path), first_month, last_month))
+
+
 def _rebuild(spark: SparkSession, path: str, report: reports.Report, run_time: datetime) -> DataFrame:
+    return decimals_as_doubles(store_report(report, *_source_and_target(spark, path), run_time))
+
+
+def _source_and_target(spark: SparkSession, path: str) -> tuple[Tables, Warehouse]:
     source = open_tables(spark, path)
-    target = source if isinstance(source, Warehouse) else new_warehouse(spark, None)
-    return decimals_as_doubles(store_report(report, source, target, run_time))
+    return source, source if isinstance(source, Warehouse) else new_warehouse(spark, None)

@@ -1,5 +1,9 @@
 WITH sizes(report, row_count) AS (
-    SELECT 'rptDashboardKPIs', 18
+    SELECT 'rptDashboardKPIs', coalesce(sum(CASE
+               WHEN entity IN ('AccountProducts', 'Loans') THEN 3
+               WHEN entity IN ('CustomerProfiles', 'PendingTransactions', 'CreditCards', 'Investments') THEN 2
+               ELSE 1 END), 0)::BIGINT
+    FROM (SELECT DISTINCT entity FROM raw_rows)
     UNION ALL SELECT 'rptCustomerSummary', count(DISTINCT (segment, risk_rating, status)) FROM raw_customer_profiles
     UNION ALL SELECT 'rptAccountSummary', count(DISTINCT (account_type, currency, status)) FROM raw_account_products
     UNION ALL SELECT 'rptTransactionSummary', count(DISTINCT (transaction_type, status))

@@ -2,17 +2,22 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.casts import quoted
+from ledgerloom.functions.casts import quoted, text_literal
 from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.operators.union import union_all
 from ledgerloom.session import local_frame
 from ledgerloom.sources import csv_splits
+from ledgerloom.sources.csv_splits import CR, LF
+from ledgerloom.sources.encodings import LATIN1, UTF8, decoded
+from ledgerloom.sources.filesystem import Folder, readable_path
 from ledgerloom.sources.scratch import materialize
 
 # Whole fields that mean null: the default missing-value marks of pandas.
@@ -20,49 +25,56 @@ NULL_MARKS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
-UTF8 = "utf-8"
-LATIN1 = "latin-1"
 
 MIN_SPLIT_BYTES = 4 * 2**20
 MAX_SPLIT_BYTES = 128 * 2**20
-# A quote that stays open for longer counts as unclosed: no Spark value could hold such a record.
-MAX_QUOTED_BYTES = 2**30
 
 _HEADER_FIELD = re.compile(r',(?:"((?:[^"]|"")*)"?)?([^,]*)')
 _DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _LAYOUT = (
-    "file bigint, is_utf8 boolean, header_split bigint, header_line bigint, positions array<int>, "
+    "file bigint, encoding string, header_split bigint, header_line bigint, positions array<int>, "
     "_source_file string, _file_date string"
 )
 
 
 @dataclass(frozen=True)
 class CsvOptions:
-    """How files are read. Without `split_bytes`, splits are sized to keep the cluster busy."""
+    """How files are read. Without `split_bytes`, splits are sized to keep the cluster busy.
+
+    A file is read in the first of `encodings` that decodes all of it. Records end in LF or CRLF. A lone
+    CR ends one too in a file whose first line ends so, and with `mixed_line_ends` in every file.
+    """
 
     trim_headers: bool = True
     skip_empty_rows: bool = True
     null_marks: Sequence[str] = NULL_MARKS
     split_bytes: int | None = None
+    encodings: Sequence[str] = (UTF8, LATIN1)
+    mixed_line_ends: bool = False
 
 
 @dataclass(frozen=True, eq=False)
 class CsvFile:
-    """What a scan found out about one file that has a header."""
+    """What a scan found out about one file that has a header. `source` is the path that it was found under."""
 
     id: int
+    source: str
     path: str
-    encoding: str
+    line_end: str
+    encoding: str | None
     header: tuple[str, ...]
     header_at: tuple[int, int]
     widest: int
     multiline: bool
     unclosed: bool
+    oversized: bool
     continued: Mapping[int, int]
 
     @property
     def defect(self) -> str | None:
         """Why the file is malformed, if it is."""
+        if self.oversized:
+            return f"a record is longer than {csv_splits.MAX_RECORD_BYTES} bytes, too long for one Spark value"
         if self.unclosed:
             return "a quote is never closed"
         if self.widest > len(self.header):
@@ -87,14 +99,17 @@ class CsvReader:
         headers_only: bool = False,
     ):
         busy = sum(sizes.values()) // (2 * spark.sparkContext.defaultParallelism)
-        split_bytes = options.split_bytes or min(MAX_SPLIT_BYTES, max(MIN_SPLIT_BYTES, busy))
-        self._spark = csv_splits.split_session(spark, split_bytes)
+        self._split_bytes = options.split_bytes or min(MAX_SPLIT_BYTES, max(MIN_SPLIT_BYTES, busy))
+        readable = {source: readable_path(source) for source, size in sizes.items() if size}
+        mounts = {key: value for _, settings in readable.values() for key, value in settings.items()}
+        self._spark = csv_splits.split_session(spark, self._split_bytes, mounts)
         self._options = options
         self._seams: DataFrame | None = None
 
-        paths = [path for path, size in sizes.items() if size]
-        profiles = csv_splits.profile_files(csv_splits.read_lines(self._spark, paths)).collect() if paths else []
-        profiles = [profile for profile in sorted(profiles) if profile.first and profile.first.content]
+        line_ends = {path: self._first_line_end(path) for path, _ in readable.values()}
+        self._sources = {PurePosixPath(path): (source, line_ends[path]) for source, (path, _) in readable.items()}
+        profiles = csv_splits.profile_files(self._lines(line_ends), options.encodings).collect() if readable else []
+        profiles = [profile for profile in sorted(profiles) if profile.first]
         unsure = [
             self._describe(profile, profile)
             for profile in profiles
@@ -102,22 +117,29 @@ class CsvReader:
         ]
         checked = self._check_records(unsure) if unsure else {}
         best_known = [(profile, checked.get(profile.file, profile)) for profile in profiles]
-        self.files = [self._describe(profile, facts) for profile, facts in best_known if facts.first.content]
+        self.files = [self._describe(profile, facts) for profile, facts in best_known]
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session in which `rows` must be computed, since it cuts files where the scan did."""
+        return self._spark
 
     def rows(self, origins: Mapping[CsvFile, tuple[str, str | None]], columns: Sequence[str]) -> DataFrame:
         """`columns` of well-formed files as text, then each file's (_source_file, _file_date) origin."""
         layouts = [
-            (file.id, file.encoding == UTF8, *file.header_at, list(map(file.position_of, columns)), *origin)
+            (file.id, file.encoding, *file.header_at, list(map(file.position_of, columns)), *origin)
             for file, origin in origins.items()
         ]
+        encodings = {file.encoding for file in origins}
+        text = F.coalesce(*(F.when(F.col("encoding") == name, decoded(F.col("text"), name)) for name in encodings))
         records = (
             self._records(list(origins))
             .join(broadcast_if_small(local_frame(self._spark, layouts, _LAYOUT), len(layouts)), "file")
             .where(f"NOT (split = header_split AND line = header_line) AND NOT {csv_splits.IS_BLANK}")
-            .withColumn("text", F.expr("if(is_utf8, text, decode(binary(text), 'ISO-8859-1'))"))
-            .withColumn("text", F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"))
+            .withColumn("text", text)
+            .withColumn("text", F.expr(r"left(text, length(text) - if(endswith(text, '\r\n'), 2, 1))"))
         )
-        marks = ", ".join(map(_text_literal, self._options.null_marks))
+        marks = ", ".join(map(text_literal, self._options.null_marks))
         fields = [f"get(fields, get(positions, {index}))" for index in range(len(columns))]
         values = [f"if({field} IN ({marks}), NULL, {field}) AS {quoted(name)}" for field, name in zip(fields, columns)]
         width = max(len(file.header) for file in origins)
@@ -127,23 +149,38 @@ class CsvReader:
         return rows.where(f"coalesce({', '.join([*map(quoted, columns), 'NULL'])}) IS NOT NULL")
 
     def _records(self, files: Sequence[CsvFile]) -> DataFrame:
-        plain = [file.path for file in files if not file.multiline]
+        plain = {file.path: file.line_end for file in files if not file.multiline}
         multiline = [file for file in files if file.multiline]
-        parts = [csv_splits.read_lines(self._spark, plain)] if plain else []
+        parts = [self._lines(plain)] if plain else []
         if multiline:
             parts.append(self._joined_lines(multiline).where("seam IS NULL"))
         if any(file.continued for file in multiline):
             parts.append(self._seams)
         return union_all(parts)
 
+    def _lines(self, line_ends: Mapping[str, str]) -> DataFrame:
+        """The lines of some files, given with their usual line ends."""
+        paths = {end: [path for path in line_ends if line_ends[path] == end] for end in sorted({*line_ends.values()})}
+        mixed = self._options.mixed_line_ends
+        return union_all(csv_splits.read_lines(self._spark, paths[end], end, mixed or end == CR) for end in paths)
+
+    def _first_line_end(self, path: str) -> str:
+        """CR if the file's first line, or that of a folder's last part, ends in a lone CR. Otherwise LF."""
+        place = Folder(self._spark, path)
+        with closing(place.blocks(place.last_match("[^_.]*") or "")) as blocks:
+            for block in blocks:
+                if found := re.search(rb"[\r\n]", block):
+                    return CR if re.match(rb"\r(?!\n)", block[found.start() :] + next(blocks, b"")) else LF
+        return LF
+
     def _joined_lines(self, files: Sequence[CsvFile]) -> DataFrame:
-        lines = csv_splits.read_lines(self._spark, [file.path for file in files])
+        lines = self._lines({file.path: file.line_end for file in files})
         return csv_splits.join_lines(lines, {file.id: file.continued for file in files})
 
     def _check_records(self, files: Sequence[CsvFile]) -> dict[int, Row]:
         """Find the header and the widest record of multi-line files, and keep their seams for `rows`."""
         # An unclosed quote may swallow most of a file, so its pieces are never put together.
-        endless = F.col("file").isin([file.id for file in files if file.unclosed])
+        endless = F.col("file").isin([file.id for file in files if file.unclosed or file.oversized])
         digest = csv_splits.digest_records(self._joined_lines(files).where(F.isnull("seam") | ~endless))
         if any(file.continued for file in files):
             digest = materialize(digest, "csv-seams").rows
@@ -151,21 +188,29 @@ class CsvReader:
         return {facts.file: facts for facts in csv_splits.file_facts(digest).collect() if facts.first}
 
     def _describe(self, profile: Row, facts: Row) -> CsvFile:
-        encoding = UTF8 if profile.is_utf8 else LATIN1
-        text = facts.first.content.decode(encoding).removesuffix("\r")
+        path = PurePosixPath(unquote(profile.uri))
+        source, line_end = next(self._sources[place] for place in (path, *path.parents) if place in self._sources)
+        fitting = (name for bit, name in enumerate(self._options.encodings) if profile.decodable >> bit & 1)
+        encoding = next(fitting, None)
+        text = facts.first.content.decode(encoding or LATIN1).removesuffix(LF).removesuffix(CR)
         header = [inner.replace('""', '"') + rest for inner, rest in _HEADER_FIELD.findall("," + text)]
         if self._options.trim_headers:
             header = [" ".join(name.split()) for name in header]
-        longest_seam = max((split - began for split, began in profile.continued.items()), default=0)
+        # A record is at least as long as the splits that it covers, which is known without putting it together.
+        covered = max((split - began for split, began in profile.continued.items()), default=0) - self._split_bytes
+        longest = max(facts.longest, 0 if profile.ends_open else covered)
         return CsvFile(
             id=profile.file,
+            source=source,
             path=unquote(profile.uri),
+            line_end=line_end,
             encoding=encoding,
             header=tuple(header),
             header_at=(facts.first.split, facts.first.line),
             widest=facts.widest,
             multiline=profile.multiline,
-            unclosed=profile.ends_open or longest_seam > MAX_QUOTED_BYTES,
+            unclosed=profile.ends_open,
+            oversized=longest > csv_splits.MAX_RECORD_BYTES,
             continued=profile.continued,
         )
 
@@ -177,7 +222,3 @@ def _split_fields(records: DataFrame, width: int) -> DataFrame:
     # Exploding a single element stops Spark from copying the parse into every filter on a field.
     fields = f"explode(array(array({', '.join(f'parsed.{name}' for name in names)}))) AS fields"
     return records.withColumn("parsed", parsed).selectExpr("*", fields)
-
-
-def _text_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

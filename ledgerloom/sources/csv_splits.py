@@ -24,21 +24,24 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.ranking import POSITION_IN_PARTITION
 from ledgerloom.session import side_session
+from ledgerloom.sources.encodings import as_latin1, decodes
 from ledgerloom.sources.filesystem import literal_path
 
-# Headers are collected. A longer first record, such as a whole file without line ends, is no header.
-MAX_HEADER_BYTES = 2**20
-IS_BLANK = r"(text < '!' AND text RLIKE r'\A[ \t\r]*\z')"
+# A Spark value holds less than 2 GiB, and decoding can enlarge it. A file with a longer record is rejected.
+MAX_RECORD_BYTES = 2**29
+LF, CR = "\n", "\r"
+IS_BLANK = r"(text < '!' AND text RLIKE r'\A[ \t\r\n]*\z')"
 
 # A closed pair of quotes at the start of a field. A quote anywhere else is an ordinary character.
 _QUOTED_FIELD = r'"(?<![^,]")(?:[^"]++|"")*+"'
 
 
-def split_session(spark: SparkSession, split_bytes: int) -> SparkSession:
+def split_session(spark: SparkSession, split_bytes: int, settings: Mapping[str, str]) -> SparkSession:
     """A session in which every scan cuts a file at the same offsets, and gives each task one split."""
     return side_session(
         spark,
         {
+            **settings,
             "spark.sql.files.maxPartitionBytes": split_bytes,
             "spark.sql.files.openCostInBytes": split_bytes,
             "spark.sql.files.maxPartitionNum": 2**31 - 1,
@@ -46,33 +49,41 @@ def split_session(spark: SparkSession, split_bytes: int) -> SparkSession:
     )
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The undecoded `text` of each line, with its `split` and its `line` within the split.
+def read_lines(spark: SparkSession, paths: Sequence[str], line_end: str, mixed_ends: bool) -> DataFrame:
+    """The undecoded `text` of each line, its end included, with its `split` and its `line` within the split.
 
-    `file` is a hash of the file's `uri`, which is often longer than the line and too costly to carry.
+    Files are cut at `line_end`, and with `mixed_ends` at every other CR and LF too. `file` is a hash of
+    the file's `uri`, which is often longer than the line and too costly to carry.
     """
-    lines = spark.read.text([literal_path(path) for path in paths], lineSep="\n", recursiveFileLookup=True)
-    return lines.selectExpr(
+    lines = spark.read.text([literal_path(path) for path in paths], lineSep=line_end, recursiveFileLookup=True)
+    lines = lines.selectExpr(
         "_metadata.file_path AS uri",
         "xxhash64(_metadata.file_path) AS file",
         "_metadata.file_block_start AS split",
-        f"{POSITION_IN_PARTITION} AS line",
-        "value AS text",
+        f"value || '{line_end}' AS text",
     )
+    if mixed_ends:
+        pieces = F.split(as_latin1(F.col("text")), r"(?<=[\r\n])(?!\z)")
+        undecoded = F.transform(pieces, lambda piece: F.encode(piece, "ISO-8859-1").cast("string"))
+        has_other_end = F.col("text").contains(CR if line_end == LF else LF)
+        lines = lines.withColumn("text", F.explode(F.when(has_other_end, undecoded).otherwise(F.array("text"))))
+    return lines.withColumn("line", F.expr(POSITION_IN_PARTITION))
 
 
-def profile_files(lines: DataFrame) -> DataFrame:
-    """One row per file. `first` and `widest` take lines for records, which holds unless `multiline`.
+def profile_files(lines: DataFrame, encodings: Sequence[str]) -> DataFrame:
+    """One row per file. Its record facts take lines for records, which holds unless `multiline`.
 
     `continued` maps each split that starts inside quotes to the split in which that record began.
+    Bit i of `decodable` tells that all of the file is valid in the i-th of `encodings`.
     """
+    valid_in = sum(decodes(F.col("text"), name).cast("long") * 2**bit for bit, name in enumerate(encodings))
     splits = (
         _with_quote_effects(lines)
         .groupBy("file", "split")
         .agg(
             *_record_facts(),
             F.expr("collect_list(if(line = 0, uri, NULL))[0] AS uri"),
-            F.expr("bool_and(is_valid_utf8(text)) AS is_utf8"),
+            F.bit_and(valid_in).alias("decodable"),
             F.expr("max(if(opens = stays, line, NULL)) AS last_settled"),
             F.expr("collect_list(if(opens, line, NULL)) AS opening_lines"),
             F.expr("bool_or(NOT stays) AS closes"),
@@ -95,7 +106,8 @@ def profile_files(lines: DataFrame) -> DataFrame:
         .agg(
             F.expr("min(first) AS first"),
             F.expr("max(widest) AS widest"),
-            F.expr("bool_and(is_utf8) AS is_utf8"),
+            F.expr("max(longest) AS longest"),
+            F.expr("bit_and(decodable) AS decodable"),
             F.expr("bool_or(multiline) AS multiline"),
             F.expr("max_by(ends_open, split) AS ends_open"),
             F.expr("map_from_entries(collect_list(if(starts_open, struct(split, began_in), NULL))) AS continued"),
@@ -114,8 +126,7 @@ def join_lines(lines: DataFrame, continued: Mapping[int, Mapping[int, int]]) ->
     def glue(held: list[pa.RecordBatch], ends: np.ndarray, first_seam: int | None) -> pa.RecordBatch:
         batch = pa.concat_batches(held)
         bounds = np.r_[0, ends].astype(np.int32)
-        line_end = pa.scalar(b"\n", batch["text"].type)
-        text = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["text"]), line_end)
+        text = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["text"]), pa.scalar(b"", batch["text"].type))
         seams = pa.concat_arrays([pa.array([first_seam], pa.int64()), pa.nulls(len(ends) - 1, pa.int64())])
         starts = batch.select(["file", "split", "line"]).take(bounds[:-1])
         return starts.append_column("text", text).append_column("seam", seams)
@@ -150,31 +161,37 @@ def join_lines(lines: DataFrame, continued: Mapping[int, Mapping[int, int]]) ->
 def digest_records(joined: DataFrame) -> DataFrame:
     """Shrink the result of `join_lines` to a row of facts per file, and a row per seam with its whole record."""
     pieces = F.expr("sort_array(collect_list(if(seam IS NOT NULL, struct(split, line, text), NULL))) AS pieces")
-    record = ("seam AS split", "get(pieces, 0).line AS line", r"array_join(pieces.text, '\n') AS text")
+    record = ("seam AS split", "get(pieces, 0).line AS line", "array_join(pieces.text, '') AS text")
     return (
         _with_bare_text(joined)
         .groupBy("file", "seam")
         .agg(*_record_facts("seam IS NULL"), pieces)
-        .selectExpr("file", "seam", "first", "widest", *record)
+        .selectExpr("file", "seam", "first", "widest", "longest", *record)
     )
 
 
 def file_facts(digest: DataFrame) -> DataFrame:
-    """Each file's `first` and `widest` over all its records, seams included."""
+    """Each file's record facts over all its records, seams included."""
+    of_whole_records = ("min(first) AS first_whole", "max(widest) AS widest_whole", "max(longest) AS longest_whole")
     return (
         _with_bare_text(digest)
         .groupBy("file")
-        .agg(*_record_facts(), F.min("first").alias("first_whole"), F.max("widest").alias("widest_whole"))
-        .selectExpr("file", "least(first, first_whole) AS first", "greatest(widest, widest_whole) AS widest")
+        .agg(*_record_facts(), *map(F.expr, of_whole_records))
+        .selectExpr(
+            "file",
+            "least(first, first_whole) AS first",
+            "greatest(widest, widest_whole) AS widest",
+            "greatest(longest, longest_whole) AS longest",
+        )
     )
 
 
 def _record_facts(counted: str = "true") -> list[Column]:
-    """Aggregates over the `counted` records: the `first` that isn't blank, and the `widest` field count."""
-    content = f"if(octet_length(text) <= {MAX_HEADER_BYTES}, binary(text), NULL) AS content"
+    """Of the `counted` records: the `first` that isn't blank, the `widest` in fields and the `longest` in bytes."""
+    content = f"binary(if(octet_length(text) <= {MAX_RECORD_BYTES}, text, '')) AS content"
     first = f"min(if({counted} AND NOT {IS_BLANK}, struct(split, line, {content}), NULL))"
     widest = f"max(if({counted}, octet_length(bare) - octet_length(replace(bare, ',')) + 1, 0))"
-    return [F.expr(f"{first} AS first"), F.expr(f"{widest} AS widest")]
+    return [F.expr(f"{first} AS first"), F.expr(f"{widest} AS widest"), F.expr("max(octet_length(text)) AS longest")]
 
 
 def _with_bare_text(records: DataFrame) -> DataFrame:

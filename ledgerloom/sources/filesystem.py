@@ -1,11 +1,18 @@
 """Listings, renames and small text files, on whatever file system Spark is configured for."""
 
 import copy
+import hashlib
 import re
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class Entry(NamedTuple):
@@ -22,6 +29,36 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def any_of(paths: Sequence[str]) -> str:
+    """A glob pattern that matches just these full paths, all on one file system."""
+    roots, rests = zip(*(re.fullmatch(r"([^/]+(?://[^/]*)?)/(.*)", path).groups() for path in paths))
+    if len(set(roots)) > 1:
+        raise ValueError(f"One pattern can't cover the file systems {', '.join(sorted(set(roots)))}")
+    return roots[0] + "/{" + ",".join(literal_path(rest).replace(",", "\\,") for rest in rests) + "}"
+
+
+def file_stream(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes files of any age. By default Spark overlooks those a week behind the newest."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def readable_path(path: str) -> tuple[str, dict[str, str]]:
+    """A path under which Spark will read a file or folder, and the session settings that this needs.
+
+    Spark hides names that start with _ or a dot, and Hadoop's checksum files can't have a colon in
+    theirs. Such a file is mounted under a plain name in a view file system; nothing is moved or copied.
+    """
+    name = path.rpartition("/")[2]
+    if not name.startswith(("_", ".")) and ":" not in name:
+        return path, {}
+    view = "view" + hashlib.sha256(path.encode()).hexdigest()[:32]
+    settings = {f"fs.viewfs.mounttable.{view}.link./mounted": quote(path, "/:")}
+    if ":" in name:
+        settings["fs.file.impl"] = "org.apache.hadoop.fs.RawLocalFileSystem"
+    return f"viewfs://{view}/mounted", settings
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Method arguments are paths relative to it."""
 
@@ -29,7 +66,7 @@ class Folder:
         context = spark.sparkContext
         self._hadoop_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         location = self._hadoop_path(str(path))
-        self._fs = location.getFileSystem(context._jsc.hadoopConfiguration())
+        self._fs = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._fs.makeQualified(location).toString().rstrip("/")
 
     def child(self, name: str) -> str:
@@ -72,6 +109,15 @@ class Folder:
         finally:
             stream.close()
 
+    def blocks(self, name: str, size: int = 4096) -> Iterator[bytes]:
+        """A file's bytes from its start, for as long as the caller goes on reading."""
+        stream = self._fs.open(self._locate(name))
+        try:
+            while block := bytes(stream.readNBytes(size)):
+                yield block
+        finally:
+            stream.close()
+
     def write_text(self, name: str, text: str) -> None:
         self.write_bytes(name, text.encode())
 
@@ -89,7 +135,9 @@ class Folder:
         if self._fs.exists(destination):
             raise FileExistsError(target)
         self._fs.mkdirs(destination.getParent())
-        if not self._fs.rename(self._locate(name), destination):
+        # A local file with a colon in its name has no checksum file to take along.
+        mover = self._fs.getRawFileSystem() if ":" in name and self._fs.getScheme() == "file" else self._fs
+        if not mover.rename(self._locate(name), destination):
             raise OSError(f"Could not move {self.child(name)} to {target}")
 
     def _locate(self, name: str):

@@ -8,7 +8,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from itertools import count
-from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,9 +52,9 @@ class Drop:
         return raw_table(self.entity)
 
     @property
-    def is_readable(self) -> bool:
-        """Spark hides names that start with _ or a dot, and Hadoop paths can't hold a colon."""
-        return not self.name.startswith(("_", ".")) and ":" not in self.name
+    def identity(self) -> str:
+        """What tells this delivery from a later one under the same name."""
+        return f"{self.name}/{self.size}/{self.arrived_at.isoformat()}"
 
     def _stem_parts(self) -> tuple[str, str | None]:
         stem = self.name.removesuffix(SUFFIX)
@@ -73,20 +72,18 @@ class Delivery:
         options: CsvOptions = CsvOptions(),
         headers_only: bool = False,
     ):
-        sizes = {drop.path: drop.size for drop in drops if drop.is_readable}
-        self._reader = CsvReader(spark, sizes, options, headers_only)
-        self._files = {PurePosixPath(drop.path): [] for drop in drops}
+        self._reader = CsvReader(spark, {drop.path: drop.size for drop in drops}, options, headers_only)
+        self.spark = self._reader.spark
+        self._files = {drop.path: [] for drop in drops}
         for file in self._reader.files:
-            path = PurePosixPath(file.path)
-            (owner,) = self._files.keys() & {path, *path.parents}
-            self._files[owner].append(file)
+            self._files[file.source].append(file)
 
     def files(self, drop: Drop) -> list[CsvFile]:
-        """The drop's files that have a header, in name order."""
-        return self._files[PurePosixPath(drop.path)]
+        """The drop's files that have a header, in name order. Any others are blank."""
+        return self._files[drop.path]
 
     def rows(self, drops: Iterable[Drop], columns: Sequence[str]) -> DataFrame:
-        """`columns` of well-formed drops as text, with _source_file and _file_date."""
+        """`columns` of well-formed drops as text, with _source_file and _file_date. Compute them in `spark`."""
         origins = {file: (drop.name, drop.file_date) for drop in drops for file in self.files(drop)}
         return self._reader.rows(origins, columns)
 

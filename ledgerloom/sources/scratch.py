@@ -30,10 +30,10 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_measured(rows: DataFrame, path: str, *measures: Column) -> dict:
+def write_measured(rows: DataFrame, path: str, *measures: Column, partition_by: str | None = None) -> dict:
     """Write a new Parquet folder. Returns `rows` and the named `measures`, taken during the write."""
     observation = Observation()
-    rows.observe(observation, F.count("*").alias("rows"), *measures).write.parquet(path)
+    rows.observe(observation, F.count("*").alias("rows"), *measures).write.parquet(path, partitionBy=partition_by)
     return observation.get
 
 

@@ -1,19 +1,23 @@
 """A warehouse table: Parquet folders, one per load.
 
-    stgLoans/00000001-append/part-*.parquet
-    stgLoans/00000002-append/part-*.parquet
-    stgLoans/00000002-append/_table.json      the schema and the folders that make up the table
+    stgLoans/00000001/rows/part-*.parquet
+    stgLoans/00000002/rows/part-*.parquet
+    stgLoans/00000002/table.json                     the schema and the folders that make up the table
+    rawLoans/00000007/rows/_part=0/part-*.parquet    a partitioned load: each part is a batch of its own
 
 A load is written to a hidden folder and renamed into place, so a job that stops half-way leaves
 the table as it was. Folders are never changed or deleted, which keeps running queries valid.
-A table takes one writer at a time.
+Of two writers of one version, the rename lets one win, and the other gets ConcurrentWrite.
 """
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field, replace
+from itertools import pairwise
 from pathlib import PurePosixPath
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,12 +26,15 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from ledgerloom.session import local_frame
 from ledgerloom.sources.filesystem import Folder, literal_path
-from ledgerloom.sources.scratch import Counted, write_measured
+from ledgerloom.sources.scratch import write_measured
 
 APPEND = "append"
 REWRITE = "rewrite"
-_DECLARE = "declare"
-_DESCRIPTION = "_table.json"
+ROWS = "rows"
+DESCRIPTION = "table.json"
+INDEX_PREFIX = "keys-"
+# A frequent-items count is exact while it tracks more values than there are.
+_MAX_PARTS = 1_000_000
 
 
 class MissingTable(LookupError):
@@ -50,6 +57,13 @@ class Batch:
     notes: Mapping = field(default_factory=dict)
 
 
+class Change(NamedTuple):
+    """The batches that some commits brought in as new rows, and those that they rewrote or removed."""
+
+    added: list[Batch]
+    removed: list[Batch]
+
+
 class Table:
     """A table as it was when opened, plus the changes made through this object."""
 
@@ -62,7 +76,7 @@ class Table:
         self.batches: list[Batch] = []
         self._latest = self._find_latest()
         if self._latest:
-            description = json.loads(self.folder.read_text(f"{self._latest}/{_DESCRIPTION}"))
+            description = self._describe(self._latest)
             self.version = description["version"]
             self.schema = StructType.fromJson(description["schema"])
             self.batches = [Batch(**batch) for batch in description["batches"]]
@@ -84,7 +98,7 @@ class Table:
         return [batch for batch in self.batches if batch.run == run]
 
     def path_of(self, batch: Batch) -> str:
-        attached = "/" in batch.location
+        attached = ":" in batch.location
         return batch.location if attached else self.folder.child(batch.location)
 
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
@@ -97,10 +111,6 @@ class Table:
             return local_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def counted(self) -> Counted:
-        """All rows and their number. A table that doesn't exist yet has neither rows nor columns."""
-        return Counted(self.read() if self.exists else self.spark.range(0).drop("id"), self.row_count)
-
     def batches_where(self, condition: Column) -> list[Batch]:
         """The batches that hold a matching row, from a scan of the condition's columns."""
         files = self.read().where(condition).select(F.input_file_name()).distinct().collect()
@@ -111,71 +121,126 @@ class Table:
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists:
-            self._commit(_pending_folder(), _DECLARE, schema, [])
+            self._commit(pending_name(), schema, [])
 
     def append(
         self, rows: DataFrame, run: str = "", notes: Mapping | None = None, measures: Sequence[Column] = ()
     ) -> Batch:
         """Add rows, creating the table if need be. The values of `measures` join the batch's notes."""
-        unknown = [name for name, data_type in rows.dtypes if self.types.get(name) != data_type]
-        if self.exists and unknown:
-            raise ValueError(f"{self.name} has no column of the name and type of {', '.join(unknown)}")
-        pending = _pending_folder()
-        measured = write_measured(rows, self.folder.child(pending), *measures)
-        size = measured.pop("rows")
-        batch = Batch(self.version + 1, APPEND, self._next_folder(APPEND), size, run, {**(notes or {}), **measured})
-        self._commit(pending, APPEND, self.schema if self.exists else rows.schema, [*self.batches, batch])
+        pending, batches = self._write(self._fitting(rows), APPEND, None, measures)
+        batch = replace(batches[None], run=run, notes={**(notes or {}), **batches[None].notes})
+        self._commit(pending, self.schema if self.exists else rows.schema, [*self.batches, batch])
         return batch
 
-    def replace(self, rows: DataFrame, batches: Sequence[Batch] | None = None) -> Batch:
-        """Put `rows` in place of the whole table, or of some batches. They may derive from the table."""
+    def append_parts(self, rows: DataFrame, run: str, part: Column, notes: Sequence[Mapping]) -> None:
+        """Add rows as one batch for each of `notes`, in a single commit. `part` is a row's index among them."""
+        pending, written = self._write(self._fitting(rows), APPEND, part)
+        empty = Batch(self.version + 1, APPEND, f"{self._next_folder()}/none", 0)
+        batches = [replace(written.get(str(index), empty), run=run, notes=own) for index, own in enumerate(notes)]
+        self._commit(pending, self.schema if self.exists else rows.schema, [*self.batches, *batches])
+
+    def replace(
+        self,
+        rows: DataFrame,
+        batches: Sequence[Batch] | None = None,
+        parts: Column | None = None,
+        notes: Mapping | None = None,
+    ) -> None:
+        """Put `rows` in place of the whole table, or of some batches. They may derive from the table.
+
+        With `parts`, such as a day, each value gets a batch that can later be replaced on its own.
+        """
         kept = [] if batches is None else [batch for batch in self.batches if batch not in batches]
-        pending = _pending_folder()
-        size = write_measured(rows, self.folder.child(pending))["rows"]
-        batch = Batch(self.version + 1, REWRITE, self._next_folder(REWRITE), size)
+        pending, written = self._write(rows, REWRITE, parts)
+        # Even without rows, a batch tells later merges that raw has changed.
+        new = written.values() or [Batch(self.version + 1, REWRITE, f"{self._next_folder()}/none", 0)]
         # Rewritten rows are old ones, so the latest load stays last.
-        self._commit(pending, REWRITE, self.schema if kept else rows.schema, [batch, *kept])
-        return batch
+        noted = [replace(batch, notes=notes or {}) for batch in new]
+        self._commit(pending, self.schema if kept else rows.schema, [*noted, *kept])
 
     def attach(self, path: str, schema: StructType) -> Batch:
         """Add existing Parquet data where it lies, without copying it. It is only ever read."""
         location = Folder(self.spark, path).path
         rows = self.spark.read.schema(schema).parquet(literal_path(location)).count()
         batch = Batch(self.version + 1, APPEND, location, rows)
-        self._commit(_pending_folder(), _DECLARE, self.schema if self.exists else schema, [*self.batches, batch])
+        self._commit(pending_name(), self.schema if self.exists else schema, [*self.batches, batch])
         return batch
 
     def add_column(self, name: str, data_type: DataType) -> None:
         """Widen the table without rewriting it. Does nothing if the column is there, in any case."""
         if name.lower() not in (column.lower() for column in self.schema.names):
             wider = StructType([*self.schema, StructField(name, data_type)])
-            self._commit(_pending_folder(), _DECLARE, wider, self.batches)
+            self._commit(pending_name(), wider, self.batches)
 
     def obsolete_folders(self) -> list[str]:
         """Replaced and abandoned folders, safe to delete once streams have caught up and no job runs."""
-        in_use = {self._latest, *(batch.location for batch in self.batches)}
-        return [self.folder.child(entry.name) for entry in self.folder.entries() if entry.name not in in_use]
+        in_use = {self._latest, *(batch.location.partition("/")[0] for batch in self.batches)}
+        names = [entry.name for entry in self.folder.entries() if not entry.name.startswith(INDEX_PREFIX)]
+        return [self.folder.child(name) for name in names if name not in in_use]
+
+    def change(self, commits: Collection[str]) -> Change:
+        """What some commits did, each compared with the commit before it that is still there."""
+        names = [entry.name for entry in self.folder.entries() if entry.name.isdigit()]
+        change = Change([], [])
+        for earlier, name in pairwise([None, *names]):
+            if name in commits:
+                before, after = (self._describe(commit)["batches"] if commit else [] for commit in (earlier, name))
+                fresh = [Batch(**batch) for batch in after if batch["version"] > int(earlier or 0)]
+                follows_directly = int(name) == int(earlier or 0) + 1 and earlier is not None
+                change.added.extend(batch for batch in fresh if batch.kind == APPEND or not follows_directly)
+                kept = {batch["location"] for batch in after}
+                change.removed.extend(Batch(**batch) for batch in before if batch["location"] not in kept)
+        return change
+
+    def _fitting(self, rows: DataFrame) -> DataFrame:
+        unknown = [name for name, data_type in rows.dtypes if self.types.get(name) != data_type]
+        if self.exists and unknown:
+            raise ValueError(f"{self.name} has no column of the name and type of {', '.join(unknown)}")
+        return rows
+
+    def _write(
+        self, rows: DataFrame, kind: str, parts: Column | None, measures: Sequence[Column] = ()
+    ) -> tuple[str, dict[str | None, Batch]]:
+        """Write rows to a hidden folder, counting them on the way. Returns it and its future batches by part."""
+        pending, location = pending_name(), f"{self._next_folder()}/{ROWS}"
+        path = self.folder.child(f"{pending}/{ROWS}")
+        if parts is None:
+            measured = write_measured(rows, path, *measures)
+            return pending, {None: Batch(self.version + 1, kind, location, measured.pop("rows"), notes=measured)}
+        sizes = F.expr(f"to_json(approx_top_k(_part, {_MAX_PARTS}, {_MAX_PARTS})) AS sizes")
+        parted = rows.withColumn("_part", F.coalesce(parts.cast("string"), F.lit("none")))
+        counted = json.loads(write_measured(parted, path, sizes, partition_by="_part")["sizes"] or "[]")
+        return pending, {
+            part: Batch(self.version + 1, kind, f"{location}/_part={part}", size)
+            for part, size in sorted((entry["item"], entry["count"]) for entry in counted)
+        }
 
-    def _commit(self, pending: str, kind: str, schema: StructType, batches: list[Batch]) -> None:
-        schema = schema.toNullable()
+    def _commit(self, pending: str, schema: StructType, batches: list[Batch]) -> None:
+        schema, target = schema.toNullable(), self._next_folder()
         description = {
             "version": self.version + 1,
+            "writer": pending,
             "schema": schema.jsonValue(),
             "batches": [asdict(batch) for batch in batches],
         }
-        self.folder.write_text(f"{pending}/{_DESCRIPTION}", json.dumps(description))
-        if self._find_latest() != self._latest:
+        self.folder.write_text(f"{pending}/{DESCRIPTION}", json.dumps(description))
+        if self._find_latest() == self._latest:
+            # If two writers both get here, the loser's folder ends up hidden inside the winner's.
+            with suppress(FileExistsError):
+                self.folder.move(pending, self.folder.child(target))
+        if not self.folder.exists(target) or self._describe(target)["writer"] != pending:
             raise ConcurrentWrite(f"{self.name} changed after version {self.version} was opened")
-        target = self._next_folder(kind)
-        self.folder.move(pending, self.folder.child(target))
         self._latest, self.version, self.schema, self.batches = target, self.version + 1, schema, batches
 
-    def _next_folder(self, kind: str) -> str:
-        return f"{self.version + 1:08d}-{kind}"
+    def _describe(self, commit: str) -> dict:
+        return json.loads(self.folder.read_text(f"{commit}/{DESCRIPTION}"))
+
+    def _next_folder(self) -> str:
+        return f"{self.version + 1:08d}"
 
     def _find_latest(self) -> str | None:
         return self.folder.last_match("[0-9]*")
 
 
-def _pending_folder() -> str:
+def pending_name() -> str:
     return f"_pending-{uuid.uuid4().hex}"

@@ -1,24 +1,28 @@
 """The warehouse: one folder that holds the raw, staging, report and system tables."""
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from datetime import datetime
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ledgerloom.sources.filesystem import Folder, literal_path
-from ledgerloom.sources.table import APPEND, MissingTable, Table
+from ledgerloom.sources.filesystem import BINARY_FILE, Folder, any_of, file_stream, literal_path
+from ledgerloom.sources.table import DESCRIPTION, ROWS, Change, MissingTable, Table
 from ledgerloom.sources.tables import Tables
 
 _TABLES = "tables"
 
 
 class Warehouse(Tables):
-    """Tables stored under `path`. Nothing is kept in memory, so any session can reopen it."""
+    """Tables stored under `path`. Nothing is kept in memory, so any session can reopen it.
 
-    def __init__(self, spark: SparkSession, path: str):
+    `clock` times the steps in the load log, and stamps what streams store.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, clock: Callable[[], datetime] = datetime.now):
         self.spark = spark
+        self.clock = clock
         self.folder = Folder(spark, path)
         self._tables = self.folder.subfolder(_TABLES)
 
@@ -52,28 +56,41 @@ class Warehouse(Tables):
     def snapshot(self) -> "Snapshot":
         return Snapshot(self.spark, self.tables())
 
-    def read_stream(self, name: str) -> DataFrame:
-        """The rows appended to a table, as a stream. Rewrites and attached data are not repeated in it."""
+    def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """Every row that a table has held, at least once: a rewrite repeats its rows.
+
+        Data that is attached while the stream runs is taken up at its next start.
+        """
         table = self.table(name)
         if not table.exists:
             raise MissingTable(f"There is no table {name}")
-        return self._appended_rows(quote(name, safe=""), table.schema)
-
-    def read_layer_stream(self, prefix: str, schema: str) -> DataFrame:
-        """Columns shared by all tables named `prefix`..., future ones included, with their `_table`."""
-        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
-        # An odd name is escaped once to make the folder, and once more in Spark's file URI.
-        name = F.when(folder.contains("%"), F.url_decode(F.url_decode(folder))).otherwise(folder)
-        return self._appended_rows(f"{prefix}*", schema).withColumn("_table", name)
+        reader = file_stream(self.spark, table.schema, files_per_batch).option("recursiveFileLookup", True)
+        own = reader.parquet(f"{literal_path(table.folder.path)}/[0-9]*/{ROWS}")
+        # Always two sources, because a checkpoint can't follow a change in their number.
+        attached = [batch.location for batch in table.batches if table.path_of(batch) == batch.location]
+        return own.union(reader.parquet(any_of(attached or [table.folder.child("none")])))
+
+    def read_commits(self, tables: str, loads_per_batch: int | None = None) -> DataFrame:
+        """A stream of the commits to the tables whose name matches, * standing for any text. See `changes`.
+
+        A load is one commit, so however a backlog is cut into batches, its rows stay together.
+        """
+        reader = file_stream(self.spark, BINARY_FILE, loads_per_batch).format("binaryFile")
+        folders = f"{literal_path(self._tables.path)}/{quote(tables, safe='*')}"
+        return reader.load(f"{folders}/[0-9]*/{DESCRIPTION}").select("path")
+
+    def changes(self, commits: DataFrame) -> dict[str, Change]:
+        """What one batch of `read_commits` did to each table."""
+        by_table = defaultdict(set)
+        for (path,) in commits.collect():
+            *_, folder, commit, _ = path.split("/")
+            by_table[unquote(folder)].add(commit)
+        return {name: self.table(name).change(own) for name, own in by_table.items()}
 
     def checkpoint_path(self, stream: str) -> str:
         """Where a stream keeps its progress: beside the tables that the progress describes."""
         return self.folder.child(f"checkpoints/{quote(stream, safe='')}")
 
-    def _appended_rows(self, pattern: str, schema: StructType | str) -> DataFrame:
-        folders = f"{literal_path(self._tables.path)}/{pattern}/[0-9]*-{APPEND}"
-        return self.spark.readStream.schema(schema).parquet(folders)
-
 
 class Snapshot(Tables):
     """A warehouse's tables as they were at one moment, so that everything read from it agrees."""

@@ -1,7 +1,6 @@
 """Watching the landing folder: each drop is validated, imported and staged exactly once."""
 
-from collections.abc import Callable, Sequence
-from datetime import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +14,12 @@ from ledgerloom.jobs.staging import StagingRun, stage_tables
 from ledgerloom.operators.merge import has_null_key
 from ledgerloom.operators.union import union_as
 from ledgerloom.session import local_frame
-from ledgerloom.sources.filesystem import Folder, literal_path
+from ledgerloom.sources.filesystem import BINARY_FILE, Folder, file_stream, literal_path
 from ledgerloom.sources.landing import SUFFIX, Drop, archive_drops, list_drops
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.micro_batches import start_stream
 
 FILES_TABLE = "_etl_files"
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def watch_landing(
@@ -29,7 +27,6 @@ def watch_landing(
     settings: LoadSettings,
     every: str | None = None,
     files_per_batch: int | None = None,
-    clock: Callable[[], datetime] = datetime.now,
 ) -> StreamingQuery:
     """Load drops as they appear, by arrival day and then by name, recording each in _etl_files.
 
@@ -37,22 +34,17 @@ def watch_landing(
     under another name, then rename. With an archive in `settings`, they are moved there once recorded.
     """
     landing = Folder(warehouse.spark, settings.landing).path
-    reader = warehouse.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    # By default Spark overlooks a file whose time is a week behind the newest, as a copied one's may be.
-    reader = reader.option("maxFileAge", "36500d")
     # A replayed batch may name files that are archived by now.
-    reader = reader.option("ignoreMissingFiles", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(warehouse.spark, BINARY_FILE, files_per_batch).option("ignoreMissingFiles", True)
     # The stream carries only names. The files themselves are read split by split, like any import.
     name = F.split_part("path", F.lit("/"), F.lit(landing.count("/") + 2))
-    names = reader.load(f"{literal_path(landing)}/*{SUFFIX}").select(name)
+    names = reader.load(f"{literal_path(landing)}/*{SUFFIX}", "binaryFile").select(name)
 
     def load(batch: DataFrame, run_id: str) -> None:
         announced = {name for (name,) in batch.distinct().collect()}
         drops = _due_drops(_unloaded_drops(warehouse, landing), announced)
         if drops:
-            run = StagingRun(clock(), id=run_id)
+            run = StagingRun(warehouse.clock(), id=run_id)
             results = import_drops(warehouse, drops, run.time, settings.csv, run_id)
             entities = {drop.entity for drop, result in zip(drops, results) if result.outcome == IMPORTED}
             stage_tables(warehouse, [run], settings.keys, settings.policy, entities)

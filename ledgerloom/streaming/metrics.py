@@ -1,35 +1,51 @@
 """The daily import metrics as a stream."""
 
-from collections.abc import Callable
-from datetime import datetime
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.entities import RAW_PREFIX
-from ledgerloom.functions.casts import time_literal
+from ledgerloom.entities import ARCHIVE_PREFIX, RAW_PREFIX, TIME
+from ledgerloom.functions.casts import conform, time_literal
+from ledgerloom.operators.union import union_all
 from ledgerloom.plans.reports import DAILY_METRICS_REPORT, imports_per_day
-from ledgerloom.session import side_session
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.streaming.micro_batches import start_stream, upsert_into
+from ledgerloom.streaming.micro_batches import start_stream
 
-# Rows are counted before the shuffle, so a few state partitions suffice for any amount of data.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": 4}
+_IMPORT_TIME = {"_imported_at": TIME}
 
 
 def track_daily_metrics(
-    warehouse: Warehouse, every: str | None = None, clock: Callable[[], datetime] = datetime.now
+    warehouse: Warehouse, every: str | None = None, loads_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Keep rptDailyMetrics current by reading only what is appended to the raw tables.
+    """Keep rptDailyMetrics current as the raw tables change, new ones included.
 
-    One source covers the whole raw layer, so a new entity needs no restart. There is no watermark:
-    the state is one counter per table and day, and a row counts on its own day however late it is.
+    A changed table is recounted from the oldest day that the change touches, which for a daily load is
+    today. So late, attached and replaced rows all count once, on their own day. Archived rows keep counting.
     """
-    source = Warehouse(side_session(warehouse.spark, _SMALL_STATE), warehouse.path)
-    changes = imports_per_day(source.read_layer_stream(RAW_PREFIX, "_imported_at timestamp_ntz"))
 
-    def store(batch: DataFrame, _run_id: str) -> None:
-        stamped = batch.withColumn("updated_at", time_literal(clock()))
-        upsert_into(warehouse.table(DAILY_METRICS_REPORT.name), stamped, ["metric_date", "metric_name"])
-
-    return start_stream(warehouse, "daily-metrics", changes, store, every, "update")
+    def recount(commits: DataFrame, _run_id: str) -> None:
+        changes = warehouse.changes(commits)
+        touched = _tagged((name, warehouse.table(name).read(sum(change, []))) for name, change in changes.items())
+        since = F.lit(touched.agg(F.min(F.to_date("_imported_at"))).first()[0]).cast("date")
+        current = _tagged(
+            (name, warehouse.read_or_empty(prefix + name.removeprefix(RAW_PREFIX), _IMPORT_TIME))
+            for name in changes
+            for prefix in (RAW_PREFIX, ARCHIVE_PREFIX)
+        )
+        rows = imports_per_day(current.where(F.col("_imported_at") >= since.cast(TIME)))
+        rows = rows.withColumn("updated_at", time_literal(warehouse.clock()))
+        table = warehouse.table(DAILY_METRICS_REPORT.name)
+        if table.exists:
+            changed = F.col("metric_name").isin([f"imported_{name}" for name in changes])
+            stale = changed & (F.col("metric_date") >= since)
+            rows = rows.unionByName(table.read().where(~stale.eqNullSafe(True)))
+        table.replace(rows)
+
+    commits = warehouse.read_commits(f"{RAW_PREFIX}*", loads_per_batch)
+    return start_stream(warehouse, "daily-metrics", commits, recount, every)
+
+
+def _tagged(tables: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    return union_all(conform(rows, _IMPORT_TIME).withColumn("_table", F.lit(name)) for name, rows in tables)

@@ -1,8 +1,5 @@
 """Streams over the raw transaction tables. Nothing expires: a row may be sent again at any time."""
 
-from collections.abc import Callable
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,34 +34,35 @@ def stage_first_arrivals(
     warehouse: Warehouse,
     entity: Entity = PENDING,
     every: str | None = None,
-    clock: Callable[[], datetime] = datetime.now,
+    loads_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Stage each key once, with its earliest imported row, as its raw table grows.
 
     The staging table itself is the record of known keys, so it may be shared with batch loads.
     Rows without a key are not staged; each batch's log entry tells how many there were.
     """
-    raw = warehouse.read_stream(entity.raw_table)
-    types = {**staging_types(dict(raw.dtypes), entity.name), "_imported_at": TIME}
     has_key = ~has_null_key(entity.key)
 
-    def stage(batch: DataFrame, run_id: str) -> None:
-        staging, now = warehouse.table(entity.staging_table), clock()
+    def stage(commits: DataFrame, run_id: str) -> None:
+        raw, staging, now = warehouse.table(entity.raw_table), warehouse.table(entity.staging_table), warehouse.clock()
+        types = {**staging_types(raw.types, entity.name), "_imported_at": TIME}
+        batch = conform(raw.read(warehouse.changes(commits)[raw.name].added), types, count_failures_as=FAILED_CASTS)
         if not staging.batches_of(run_id):
             if staging.exists:
                 staging.add_column("_imported_at", TimestampNTZType())
             keyed_rows, keyless_rows = batch.agg(F.count_if(has_key), F.count_if(~has_key)).first()
             keyed = batch.where(has_key)
-            known = known_keys(staging.counted(), Counted(keyed, keyed_rows), entity.key)
+            known = known_keys(staging, Counted(keyed, keyed_rows), entity.key)
             fresh = first_of_new_keys(keyed, known, entity.key, ["_imported_at"])
             notes = {"rows_without_key": keyless_rows}
             staging.append(with_staging_lineage(fresh, entity.raw_table, now), run_id, notes)
         (stored,) = staging.batches_of(run_id)
         message = f"From {entity.raw_table}; {stored.notes['rows_without_key']} rows had no id"
-        log_steps(warehouse, [LogEntry.success(MERGE_OPERATION, staging.name, stored.rows, message, now)], run_id)
+        entry = LogEntry.success(MERGE_OPERATION, staging.name, stored.rows, message, (now, warehouse.clock()))
+        log_steps(warehouse, [entry], run_id)
 
-    typed = conform(raw, types, count_failures_as=FAILED_CASTS)
-    return start_stream(warehouse, f"stage-{entity.name}", typed, stage, every)
+    commits = warehouse.read_commits(entity.raw_table, loads_per_batch)
+    return start_stream(warehouse, f"stage-{entity.name}", commits, stage, every)
 
 
 def rows_without_key(warehouse: Warehouse, entity: Entity = PENDING) -> int:
@@ -73,12 +71,16 @@ def rows_without_key(warehouse: Warehouse, entity: Entity = PENDING) -> int:
 
 
 def summarise_transactions(
-    warehouse: Warehouse, every: str | None = None, state_partitions: int | None = None
+    warehouse: Warehouse,
+    every: str | None = None,
+    state_partitions: int | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep rptDailyTransactions current: counts and amounts per source, day, type and status.
 
-    Each distinct business row counts once, and a late row updates its own day. The state holds a
-    SHA-256 digest of each row seen, so a batch looks its rows up instead of rescanning the history.
+    Each distinct business row ever delivered counts once, even if its file is replaced later, and a late
+    row updates its own day. The state holds a SHA-256 digest of each row seen, so a batch looks its rows
+    up instead of rescanning the history.
     `state_partitions`, by default the session's shuffle partitions, is fixed by the first start.
     """
     partitions = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
@@ -86,7 +88,7 @@ def summarise_transactions(
 
     def events(entity: Entity, label: str, time: str, status: str) -> DataFrame:
         values = ", ".join(f"string({name})" for name in entity.columns)
-        return conform(source.read_stream(entity.raw_table), entity.columns).selectExpr(
+        return conform(source.read_stream(entity.raw_table, files_per_batch), entity.columns).selectExpr(
             f"unhex(sha2(to_json(array('{label}', {values})), 256)) AS digest",
             f"'{label}' AS source",
             f"date({time}) AS event_date",

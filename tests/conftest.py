@@ -34,6 +34,8 @@ def unmerged_spark(spark):
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

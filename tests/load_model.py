@@ -12,8 +12,45 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from ledgerloom.entities import AMOUNT, DATE, DEFAULT_KEYS, INTEGER, REAL, TEXT, TIME, Keys, declared_types
-from ledgerloom.sources.csv_reader import NULL_MARKS
+# The null marks, keys and types are stated here again, so that a mistake in the library's shows.
+NULL_MARKS = {
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+}
+KEYS = {
+    "CustomerProfiles": ["customer_id"],
+    "CustomerDocuments": ["document_id"],
+    "CustomerPreferences": ["preference_id"],
+    "AccountProducts": ["account_id"],
+    "AccountStatements": ["account_id", "statement_date"],
+    "AccountLimits": ["account_id", "effective_date"],
+    "AccountBeneficiaries": ["beneficiary_id"],
+    "PendingTransactions": ["transaction_id"],
+    "FailedTransactions": ["transaction_id"],
+    "RecurringPayments": ["payment_id"],
+    "TransactionDisputes": ["dispute_id"],
+    "Loans": ["loan_id"],
+    "CreditCards": ["card_id"],
+    "Investments": ["investment_id"],
+    "SavingsGoals": ["goal_id"],
+    "Branches": ["branch_id"],
+    "AtmLocations": ["atm_id"],
+    "Employees": ["employee_id"],
+    "AuditLog": ["log_id"],
+    "MonthlyBalances": ["account_id", "month"],
+    "CategorySpending": ["account_id", "category", "month"],
+    "MerchantFrequency": ["account_id", "merchant_name"],
+}
+TEXT, INTEGER, AMOUNT, REAL, DATE, TIME = "string", "bigint", "decimal(18,2)", "double", "date", "timestamp_ntz"
+_TYPE_BY_NAME = {
+    INTEGER: r"term_months|available_24h|deposit_enabled|verified|marketing_opt_in|.*_count",
+    AMOUNT: r".*(balance|amount|_price|_limit)|(total|daily)_.*|principal|interest_rate|monthly_payment|outstanding"
+    r"|available_credit|apr|quantity|current_value|withdrawal_fee|avg_transaction",
+    REAL: r"latitude|longitude",
+    DATE: r".*_date|.*_visit|next_execution",
+    TIME: r"timestamp",
+}
+_TYPE_EXCEPTIONS = {("PendingTransactions", "created_date"): TIME, ("CreditCards", "expiry_date"): TEXT}
 
 _NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)"
 _CONVERSIONS = {
@@ -59,6 +96,11 @@ def route(file_name: str) -> tuple[str, str | None]:
     return "".join(word.capitalize() for word in base.split("_")), file_date
 
 
+def type_of(entity: str, column: str) -> str:
+    by_name = (kind for kind, names in _TYPE_BY_NAME.items() if entity in KEYS and re.fullmatch(names, column))
+    return _TYPE_EXCEPTIONS.get((entity, column), next(by_name, TEXT))
+
+
 def typed(value, kind: str):
     if kind == TEXT or not isinstance(value, str):
         return value
@@ -73,7 +115,7 @@ def typed(value, kind: str):
 class LoadModel:
     """Raw and staged rows by entity, as dicts by lower-case column name."""
 
-    keys: Keys = field(default_factory=lambda: DEFAULT_KEYS)
+    keys: Mapping[str, list[str]] = field(default_factory=lambda: KEYS)
     columns: dict[str, list[str]] = field(default_factory=dict)
     raw: dict[str, list[dict]] = field(default_factory=lambda: defaultdict(list))
     staged: dict[str, list[dict]] = field(default_factory=lambda: defaultdict(list))
@@ -91,7 +133,7 @@ class LoadModel:
         raw, staged, key = self.raw[entity], self.staged[entity], self.keys.get(entity)
         if not raw or not set(key or ()) <= set(self.columns[entity]):
             return entity, "missing_key" if raw else "empty", len(raw), 0, len(staged)
-        types = {name.lower(): declared_types(entity).get(name.lower(), TEXT) for name in self.columns[entity]}
+        types = {name.lower(): type_of(entity, name.lower()) for name in self.columns[entity]}
         known = {tuple(row.get(name) for name in key or types) for row in staged}
         known = {values for values in known if not (key and None in values)}
         distinct = {tuple(typed(row.get(name), kind) for name, kind in types.items()) for row in raw}

@@ -27,7 +27,7 @@ def test_the_daily_steps_one_by_one(cli, warehouse, landing, tmp_path):
     assert "rptLoanSummary" in cli("refresh", warehouse.path)
     assert "_etl_metadata" in cli("tables", warehouse.path)
     assert "integer" in cli("types", warehouse.path)
-    assert "_etl_metadata/00000001-rewrite" in cli("obsolete", warehouse.path)
+    assert "_etl_metadata/00000001" in cli("obsolete", warehouse.path)
     assert "Imported from alerts.csv" in cli("sql", warehouse.path, "load_log")
     cli("query", warehouse.path, "loans_by_type", "--output", tmp_path / "answer")
     assert rows_of(warehouse.spark.read.parquet(str(tmp_path / "answer"))) == [("Unknown", 1, 10)]
@@ -48,6 +48,22 @@ def test_a_load_and_its_maintenance(cli, warehouse, landing, tmp_path):
     assert [warehouse.table(name).row_count for name in ("archiveLoans", "rawLoans", "stgLoans")] == [1, 2, 3]
 
 
+def test_parameters_run_times_encodings_and_whole_reports(cli, warehouse, landing):
+    customers = "customer_id,name,segment\rC1,Cœur,retail\rC2,Bo,retail\r".encode("cp1252")
+    deliver(landing, {"customer_profiles.csv": customers, **{f"empty{number}.csv": "" for number in range(101)}})
+    report = cli("import", warehouse.path, landing, "--encodings", "utf-8,cp1252", status=1)
+    assert report.count("it has no header") == 101
+    cli("stage", warehouse.path)
+    found = cli("query", warehouse.path, "customer_search", "name_text=œ", "segments=retail,private")
+    assert "Cœur" in found and "Bo" not in found
+    assert "2030-01-02" in cli("query", warehouse.path, "rpt_customer_summary", "--run-time", "2030-01-02")
+    assert "it takes limit" in cli("query", warehouse.path, "largest_loans", "size=3", status=1)
+    assert "risk_rating" in cli("check", landing)
+    assert "risk_rating" not in cli("check", landing, "--warehouse", warehouse.path)
+    assert "would_load" in cli("dry-run", warehouse.path, landing, status=1)
+    assert "2 versions" in cli("history", warehouse.path, "CustomerProfiles")
+
+
 def test_mistakes_are_reported_in_one_line(cli, warehouse, landing):
     cli("init", warehouse.path)
     assert "error: There is no folder" in cli("import", warehouse.path, landing / "absent", status=1)

@@ -5,11 +5,11 @@ import random
 import pytest
 
 from ledgerloom.session import side_session
-from ledgerloom.sources import csv_reader, csv_splits
-from ledgerloom.sources.csv_reader import NULL_MARKS, CsvOptions
+from ledgerloom.sources import csv_splits
+from ledgerloom.sources.csv_reader import CsvOptions
 from ledgerloom.sources.landing import Delivery, list_drops
 from tests.helpers import assert_same_rows, deliver, final_plan, rows_of
-from tests.load_model import decode, parse
+from tests.load_model import NULL_MARKS, decode, parse
 
 PIECES = ["a", "é", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "\\", "#", "\0", "NA", ',"', '",', "long text " * 6]
 
@@ -83,19 +83,38 @@ def test_options_keep_header_spaces_and_empty_rows(spark, landing):
     assert rows_of(delivery.rows(drops, [" a ", "b"]), " a ", "b") == [(None, None), ("1", "2")]
 
 
-def test_a_quote_open_for_too_long_is_malformed(spark, landing, monkeypatch):
-    monkeypatch.setattr(csv_reader, "MAX_QUOTED_BYTES", 100)
-    deliver(landing, {"t.csv": 'a\n"' + "line\n" * 50 + '"\n'})
-    (drop,), delivery = scan(spark, landing, split_bytes=32)
-    assert delivery.files(drop)[0].defect == "a quote is never closed"
+@pytest.mark.parametrize("split_bytes", [16, 64, None])
+def test_only_its_own_length_makes_a_record_too_long(spark, landing, monkeypatch, split_bytes):
+    monkeypatch.setattr(csv_splits, "MAX_RECORD_BYTES", 103)
+    quoted = {f"quoted_{lines}.csv": 'a\n"' + "line\n" * lines + '"\n' for lines in (20, 21, 60)}
+    deliver(landing, {"header.csv": "a" * 200, "line.csv": "a\n" + "b" * 200, **quoted})
+    drops, delivery = scan(spark, landing, split_bytes=split_bytes)
+    too_long = "a record is longer than 103 bytes, too long for one Spark value"
+    assert [delivery.files(drop)[0].defect for drop in drops] == [too_long, too_long, None, too_long, too_long]
 
 
-@pytest.mark.parametrize("content", ["a,b\r1,2\r" * 9, '"a\n' + "b" * 40 + '"\n1'], ids=["one line", "several lines"])
-def test_an_endless_first_record_is_no_header(spark, landing, monkeypatch, content):
-    monkeypatch.setattr(csv_splits, "MAX_HEADER_BYTES", 30)
-    deliver(landing, {"t.csv": content})
-    (drop,), delivery = scan(spark, landing)
-    assert delivery.files(drop) == []
+def test_a_header_of_megabytes_is_read(spark, landing):
+    deliver(landing, {"t.csv": "a," + " " * 2**21 + "b\n1,2\n"})
+    drops, delivery = scan(spark, landing)
+    assert rows_of(delivery.rows(drops, ["a", "b"]), "a", "b") == [("1", "2")]
+
+
+@pytest.mark.parametrize("split_bytes", [5, None])
+@pytest.mark.parametrize(("first_end", "mixed"), [("\r", False), ("\n", True)])
+def test_a_lone_cr_ends_a_record_outside_quotes(spark, landing, split_bytes, first_end, mixed):
+    deliver(landing, {"t.csv": f'a,b{first_end}é,"x\ry\r\nz\n"\r2,3\r\n4,5\n\r6,7\r'.encode("latin-1")})
+    drops, delivery = scan(spark, landing, split_bytes=split_bytes, mixed_line_ends=mixed)
+    expected = [("2", "3"), ("4", "5"), ("6", "7"), ("é", "x\ry\r\nz\n")]
+    assert rows_of(delivery.rows(drops, ["a", "b"]), "a", "b") == expected
+
+
+def test_the_first_encoding_that_decodes_a_file_is_used(spark, landing):
+    deliver(landing, {"1.csv": "a\nœ".encode(), "2.csv": b"a\n\x9c\x80\xe9", "3.csv": b"a\n\x9c\x81"})
+    drops, delivery = scan(spark, landing, encodings=["utf-8", "cp1252"])
+    assert [delivery.files(drop)[0].encoding for drop in drops] == ["utf-8", "cp1252", None]
+    assert rows_of(delivery.rows(drops[:2], ["a"]), "a") == [("œ",), ("œ€é",)]
+    with pytest.raises(ValueError, match="single-byte"):
+        scan(spark, landing, encodings=["utf-16"])
 
 
 def test_one_multiline_file_is_read_by_many_tasks_without_a_shuffle(spark, landing):

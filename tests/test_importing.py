@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerloom.entities import ATMS, LOG_TABLE
+from ledgerloom.jobs.dry_run import dry_run
 from ledgerloom.jobs.importing import ImportTotals, import_folder
 from ledgerloom.jobs.staging import StagingRun, stage_tables
 from ledgerloom.plans.profiling import infer_types, malformed_values
@@ -89,13 +90,37 @@ def test_only_an_imported_file_sets_the_columns(warehouse, landing):
 
 def test_odd_file_and_column_names_load_and_stage(warehouse, landing):
     deliver(landing, {"o'dd [1]{x}*+%20é.csv": 'a.b,`c`,,A.B,"e,""f"\n1,2,3,4,5', "_hidden.csv": "a\n1"})
-    assert outcomes(import_folder(warehouse, str(landing), day(1))) == [("unreadable_name", 0), ("imported", 1)]
+    assert outcomes(import_folder(warehouse, str(landing), day(1))) == [("imported", 1), ("imported", 1)]
     stage_tables(warehouse, [StagingRun(day(1))])
     staged = warehouse.read("stgO'dd [1]{x}*+%20é")
     assert staged.columns[:4] == ["a.b", "`c`", "", 'e,"f']
     assert staged.first()[:4] == ("1", "2", "3", "5")
 
 
+@pytest.mark.parametrize("name", ["_x.csv", ".x y%é.csv", "x 08:30.csv"])
+def test_names_that_spark_would_hide_are_loaded_and_archived(warehouse, landing, tmp_path, name):
+    deliver(landing, {name: 'a\n"two\nlines"', "plain.csv": "a\n1"})
+    assert outcomes(import_folder(warehouse, str(landing), day(1), str(tmp_path / "archive"))) == [("imported", 1)] * 2
+    assert rows_of(warehouse.lineage(), "_source_file") == sorted([(name,), ("plain.csv",)])
+    assert not list(landing.iterdir())
+
+
+def test_a_dry_run_predicts_the_import_and_changes_nothing(warehouse, landing, tmp_path):
+    deliver(landing, {"account_limits.csv": "account_id,effective_date\nA,2026-03-01"})
+    import_folder(warehouse, str(landing), day(1))
+    stage_tables(warehouse, [StagingRun(day(1))])
+    limits = "account_id,effective_date\nA,2026-03-01\nA,2026-03-01\nA,tbd\na,2026-03-01"
+    others = {"account_limits_20260302.csv": "account_id,note", "loans.csv": "LOAN_ID\nL1", "t.csv": "a\n1"}
+    deliver(landing, {"account_limits.csv": limits, **others})
+    before = sorted(tmp_path.rglob("*"))
+    forecast = dry_run(warehouse, str(landing)).collect()
+    assert [row[2:7] for row in forecast] == [
+        ("would_load", 4, 1, 2, 1), ("column_mismatch", 0, 0, 0, 0), *[("would_load", 1, None, None, None)] * 2,
+    ]
+    assert "missing columns [effective_date], extra [note]" in forecast[1].message
+    assert sorted(tmp_path.rglob("*")) == before
+
+
 def test_a_file_offered_again_is_appended_again_unless_the_run_is_the_same(warehouse, landing):
     deliver(landing, {"t.csv": "a\n1\n1"})
     for run_time, total in ((day(1), 2), (day(1), 2), (day(2), 4)):

@@ -2,19 +2,21 @@
 
 import itertools
 import random
+from contextlib import nullcontext, suppress
+from datetime import timedelta
 
 import pytest
 
 from ledgerloom.entities import BRANCHES, LOANS, LOG_TABLE, METADATA_TABLE
-from ledgerloom.jobs.audit import set_metadata, set_up
+from ledgerloom.jobs.audit import LogEntry, log_steps, set_metadata, set_up
 from ledgerloom.jobs.enrichment import enrich_staging
 from ledgerloom.jobs.importing import import_folder
 from ledgerloom.jobs.loading import LoadSettings, import_and_stage, run_load
 from ledgerloom.jobs.maintenance import add_column, archive_old_rows, compact_tables, reimport_file
 from ledgerloom.jobs.reporting import refresh_reports
 from ledgerloom.jobs.staging import StageFailed
-from ledgerloom.plans import inventory
-from ledgerloom.session import local_frame
+from ledgerloom.plans import inventory, monitoring
+from ledgerloom.session import in_parallel, local_frame
 from ledgerloom.sources.warehouse import Warehouse
 from tests.helpers import Stopped, assert_same_rows, day, deliver, rows_of, stopping_at
 from tests.load_model import LoadModel, captured_files, values
@@ -57,7 +59,7 @@ def test_a_load_stopped_at_any_step_resumes_to_the_same_state(spark, tmp_path):
         (tmp_path / name / "landing").mkdir(parents=True)
         deliver(tmp_path / name / "landing", {"loans_20260301.csv": LOAN_FILE, "loans_20260302.csv": ""})
         settings = LoadSettings(str(tmp_path / name / "landing"), str(tmp_path / name / "archive"))
-        return Warehouse(spark, str(tmp_path / name / "warehouse")), settings
+        return Warehouse(spark, str(tmp_path / name / "warehouse"), lambda: day(9)), settings
 
     warehouse, settings = prepare("uninterrupted")
     merges, expected = run_load(warehouse, settings, day(2)).merges, contents(warehouse)
@@ -74,6 +76,67 @@ def test_a_load_stopped_at_any_step_resumes_to_the_same_state(spark, tmp_path):
     assert step > 10
 
 
+def test_a_stopped_load_leaves_the_next_days_files_to_the_next_load(spark, tmp_path):
+    def two_days(stop: int | None) -> tuple:
+        site = tmp_path / f"stop-{stop}"
+        (site / "landing").mkdir(parents=True)
+        warehouse = Warehouse(spark, str(site / "warehouse"), lambda: day(9))
+        settings = LoadSettings(str(site / "landing"), str(site / "archive"))
+        deliver(site / "landing", {"loans.csv": LOAN_FILE})
+        with suppress(Stopped), stopping_at(stop) if stop else nullcontext():
+            run_load(warehouse, settings, day(1))
+        # A name can only be used again once its earlier file has been archived.
+        name = "loans_20260302.csv" if (site / "landing/loans.csv").exists() else "loans.csv"
+        deliver(site / "landing", {name: "loan_id,principal\nLOAN000001,11\nLOAN000002,12"})
+        run_load(warehouse, settings, day(2))
+        archived = {file.parent.name: file.read_text() for file in (site / "archive").rglob("*.csv")}
+        state = repr([contents(warehouse), sorted(archived.items())])
+        return name, state.replace("loans_20260302.csv", "loans.csv").replace("'20260302'", "None")
+
+    names, states = zip(*map(two_days, [None, *range(1, 10)]))
+    assert set(states) == {states[0]} and set(names[1:]) == {"loans.csv", "loans_20260302.csv"}
+
+
+def test_the_log_holds_the_times_of_the_clock(spark, landing, settings, tmp_path):
+    ticks = itertools.count()
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), lambda: day(5) + timedelta(seconds=next(ticks)))
+    deliver(landing, {"loans.csv": LOAN_FILE, "bad.csv": ""})
+    import_and_stage(warehouse, settings, day(1))
+    steps = monitoring.audit_trail(warehouse.read(LOG_TABLE)).collect()
+    assert [(step.source, step.started_at.second, step.completed_at.second) for step in steps] == [
+        ("bad.csv", 0, 1), ("loans.csv", 0, 2), ("rawLoans", 3, 4),
+    ]
+    assert rows_of(monitoring.load_health(warehouse.read(LOG_TABLE)), "longest_seconds") == [(1,), (1,), (2,)]
+
+
+def test_jobs_that_log_at_once_lose_nothing_and_repeat_no_id(spark, warehouse):
+    def log(job: int) -> None:
+        log_steps(warehouse, [LogEntry.success("csv_import", "rawT", job, "", (day(1), day(1)))] * 2, f"job {job}")
+
+    in_parallel(spark, log, range(6))
+    ids, jobs = zip(*rows_of(warehouse.read(LOG_TABLE), "id", "rows_affected"))
+    assert (list(ids), sorted(jobs)) == (list(range(1, 13)), sorted([*range(6)] * 2))
+
+
+def test_replacing_and_archiving_leave_other_partitions_untouched(spark, warehouse, landing, tmp_path):
+    schema = "a string, _imported_at timestamp_ntz, _source_file string, _file_date string"
+    history = local_frame(spark, [("x", day(number), "old.csv", None) for number in (1, 2, 3)], schema)
+    history.write.parquet(str(tmp_path / "history"))
+    warehouse.table("rawT").attach(str(tmp_path / "history"), history.schema)
+    deliver(landing, {"t.csv": "a\n1", "t_20260304.csv": "a\n2"})
+    import_folder(warehouse, str(landing), day(4))
+    archive_old_rows(warehouse, day(2))
+
+    def places() -> set:
+        return set(warehouse.read("rawT").selectExpr("a", "day(_imported_at)", "input_file_name()").collect())
+
+    before = places()
+    archive_old_rows(warehouse, day(3))
+    reimport_file(warehouse, str(landing / "t.csv"), day(5), replace=True)
+    assert {place[:2] for place in places() & before} == {("x", 3), ("2", 4)}
+    assert {place[:2] for place in places() - before} == {("1", 5)}
+
+
 def test_incremental_merges_equal_full_rescans_through_any_maintenance(warehouse, landing, tmp_path):
     draw, model = random.Random(11), LoadModel()
     chores = ["nothing", "compact", "archive", "replace", "change key", "compact", "change key", "nothing"]
@@ -109,7 +172,7 @@ def test_incremental_merges_equal_full_rescans_through_any_maintenance(warehouse
 def test_the_next_load_first_finishes_a_stopped_one(warehouse, landing, settings):
     set_up(warehouse, day(1))
     deliver(landing, {"loans_20260301.csv": LOAN_FILE})
-    with pytest.raises(Stopped), stopping_at(1):
+    with pytest.raises(Stopped), stopping_at(2):
         run_load(warehouse, settings, day(1))
     assert warehouse.table("rawLoans").row_count == 3
     run_load(warehouse, settings, day(2))

@@ -4,13 +4,14 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.joins import join_children, lookup
 from ledgerloom.operators.merge import first_per_key, upsert
 from ledgerloom.operators.ranking import number_rows, top_rows
 from ledgerloom.operators.running_total import running_totals
-from ledgerloom.session import local_frame
+from ledgerloom.session import local_frame, side_session
 from tests.helpers import assert_same_rows, in_order, linked_sets, rows_of
 
 
@@ -35,6 +36,15 @@ def test_running_totals_with_a_hot_group_a_hot_tie_and_nulls(spark, size):
     assert_same_rows(result.collect(), [(*row, brute_force(*row[:2])) for row in rows])
 
 
+@pytest.mark.parametrize(("partitions", "oversampling"), [(15, 1), (31, 1), (63, 1), (125, 1), (15, 40)])
+def test_running_totals_of_one_dominant_group(unmerged_spark, monkeypatch, partitions, oversampling):
+    rand = F.rand
+    monkeypatch.setattr(F, "rand", lambda seed: rand(seed) / oversampling)
+    rows = side_session(unmerged_spark, {"spark.sql.shuffle.partitions": partitions}).range(1, 20_001)
+    totals = running_totals(rows.selectExpr("'one' AS g", "id", "1 AS v"), ["g"], ["id"], {"total": "v"})
+    assert rows_of(totals, "id", "total") == [(number, number) for number in range(1, 20_001)]
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_row_numbers_follow_the_order_whatever_the_input_partitioning(unmerged_spark, partitions):
     rows = [(None,), ("\U0001f3e6",), ("Ａ",), *((str(number),) for number in range(500))]

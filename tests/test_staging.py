@@ -11,9 +11,11 @@ from ledgerloom.entities import LOANS, LOG_TABLE, parse_keys
 from ledgerloom.jobs.backfill import import_days, stage_days
 from ledgerloom.jobs.staging import MergePolicy, StagingRun, stage_tables, staging_shape
 from ledgerloom.operators import joins
-from ledgerloom.session import local_frame
+from ledgerloom.operators.merge import known_keys
+from ledgerloom.session import local_frame, side_session
+from ledgerloom.sources.scratch import Counted
 from ledgerloom.sources.warehouse import Warehouse
-from tests.helpers import day, rows_of
+from tests.helpers import day, final_plan, rows_of
 
 KEYS = {"Things": ["k"]}
 LINEAGE = "_imported_at timestamp_ntz, _source_file string, _file_date string"
@@ -99,9 +101,26 @@ def test_catching_up_many_days_at_once_equals_merging_daily(spark, warehouse, tm
         stage_tables(daily, [StagingRun(datetime(2026, 3, number))])
     days = import_days(warehouse, LOANS)
     for period in (days[:2], days[2:], days[2:]):
-        stage_days(warehouse, LOANS, period, day(10))
+        stage_days(warehouse, LOANS, period)
     columns = ("loan_id", "principal", "_failed_casts", "_stg_loaded_at")
     assert rows_of(warehouse.read("stgLoans"), *columns) == rows_of(daily.read("stgLoans"), *columns)
+    logs = [rows_of(target.read(LOG_TABLE), "id", "rows_affected") for target in (warehouse, daily)]
+    assert logs[0] == logs[1]
+
+
+@pytest.mark.parametrize("keys", [KEYS, {}], ids=["by key", "by whole rows"])
+@pytest.mark.parametrize("broadcast_rows", [10, 0], ids=["small load", "large load"])
+def test_a_merge_never_shuffles_all_staged_keys(spark, tmp_path, monkeypatch, broadcast_rows, keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    warehouse = Warehouse(side_session(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), str(tmp_path / "large"))
+    load(warehouse, 1, [(str(number), None) for number in range(40)], keys)
+    assert load(warehouse, 2, [("1", None), ("new", None)], keys).rows_inserted == 1
+    assert load(warehouse, 3, [("new", None), ("2", None), ("newer", "")], keys).rows_inserted == 1
+
+    incoming = Counted(local_frame(warehouse.spark, [("newer", ""), ("x", "")], "k string, v string"), 2)
+    known = known_keys(warehouse.table("stgThings"), incoming, keys.get("Things", ["k", "v"]))
+    above_the_scan = final_plan(known).partition("FileScan")[0].rpartition("Join")[2]
+    assert "Exchange" not in above_the_scan and rows_of(known, "k") == [("newer",)]
 
 
 def test_composite_keys_compare_typed_values(warehouse):

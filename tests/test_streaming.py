@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 from ledgerloom.entities import LOG_TABLE
 from ledgerloom.jobs.importing import import_folder
 from ledgerloom.jobs.loading import LoadSettings
-from ledgerloom.jobs.maintenance import archive_old_rows
+from ledgerloom.jobs.maintenance import archive_old_rows, reimport_file
 from ledgerloom.jobs.staging import StagingRun, stage_tables
+from ledgerloom.sources.extracts import Extracts
 from ledgerloom.streaming.landing import ingest_totals, watch_landing
 from ledgerloom.streaming.metrics import track_daily_metrics
 from ledgerloom.streaming.transactions import (
@@ -144,3 +145,23 @@ def test_daily_metrics_follow_new_tables_late_rows_and_archiving(warehouse, rece
         (date(2026, 3, 1), "imported_rawOdd name+%", 1),
         (date(2026, 3, 3), "imported_rawLoans", 1),
     ]
+
+
+def test_daily_metrics_add_up_on_attached_tables_and_after_a_replace(spark, warehouse, receive, extracts, tmp_path):
+    Extracts(spark, extracts["awkward"]).attach_to(warehouse, ["rawLoans"])
+    receive(1, {"t.csv": "a\n1\n2"})
+    track_daily_metrics(warehouse).awaitTermination()
+    reimport_file(warehouse, str(tmp_path / "archive/2026-03-01/t.csv"), day(2), replace=True)
+    track_daily_metrics(warehouse, loads_per_batch=1).awaitTermination()
+    metrics = warehouse.read("rptDailyMetrics")
+    assert rows_of(metrics.groupBy("metric_name").sum()) == [("imported_rawLoans", 120), ("imported_rawT", 2)]
+    assert rows_of(metrics.where("metric_name = 'imported_rawT'"), "metric_date") == [(date(2026, 3, 2),)]
+
+
+def test_a_backlog_is_taken_one_whole_load_at_a_time(warehouse, receive):
+    for number in (1, 2, 3):
+        files = {"pending_transactions.csv": f"T{number},5\nT1,6", "pending_transactions_20260301.csv": f"T{number},4"}
+        receive(number, {name: PENDING_HEADER + rows for name, rows in files.items()})
+    stage_first_arrivals(warehouse, loads_per_batch=1).awaitTermination()
+    assert [batch.rows for batch in warehouse.table("stgPendingTransactions").batches] == [1, 1, 1]
+    assert rows_of(warehouse.read("stgPendingTransactions"), "amount") == [(4,)] * 3

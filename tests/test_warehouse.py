@@ -37,7 +37,7 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, warehouse):
     before = table.read()
     table.replace(before.selectExpr("id + 10 AS id"))
     assert (rows_of(before), rows_of(warehouse.read("t"))) == ([(0,), (1,)], [(10,), (11,)])
-    assert table.obsolete_folders() == [table.path_of(first)]
+    assert table.obsolete_folders() == [table.path_of(first).removesuffix("/rows")]
 
 
 def test_a_second_writer_is_refused(spark, warehouse):
@@ -48,6 +48,21 @@ def test_a_second_writer_is_refused(spark, warehouse):
     assert warehouse.table("t").row_count == 1
 
 
+def test_of_two_writers_that_rename_at_once_one_wins(spark, warehouse):
+    first, second, exists = warehouse.table("t"), warehouse.table("t"), warehouse.folder._fs.exists
+
+    def overtaken_after_looking(path):
+        second.folder._fs = warehouse.folder._fs
+        found = exists(path)
+        first.append(spark.range(1))
+        return found
+
+    second.folder._fs = mock.Mock(wraps=second.folder._fs, exists=overtaken_after_looking)
+    with pytest.raises(ConcurrentWrite):
+        second.append(spark.range(5))
+    assert rows_of(warehouse.read("t")) == [(0,)]
+
+
 def test_rows_of_another_shape_are_refused(spark, warehouse):
     warehouse.table("t").append(spark.range(1))
     with pytest.raises(ValueError, match="no column"):
