@@ -78,7 +78,8 @@ def test_odd_texts(spark, identifier):
             assert row["lang_pred"] in ("aa", "bb") and 0 < row["score"] <= 1
         else:
             assert (row["lang_pred"], row["score"], row["rejected"]) == ("und", 0, True)
-    assert (rows[-3]["n_symbols"], rows[-3]["rejected"]) == (len(texts[-3]) + 1, False)
+    longest = max(rows, key=lambda row: len(row["text"] or ""))
+    assert (longest["n_symbols"], longest["rejected"]) == (len(longest["text"]) + 1, False)
 
 
 def test_an_empty_table_teaches_nothing(spark):
