@@ -47,7 +47,7 @@ _TYPE_BY_NAME = {
     AMOUNT: r".*(balance|amount|_price|_limit)|(total|daily)_.*|principal|interest_rate|monthly_payment|outstanding"
     r"|available_credit|apr|quantity|current_value|withdrawal_fee|avg_transaction",
     REAL: r"latitude|longitude",
-    DATE: r".*_date|.*_visit|next_execution",
+    DATE: r".*_date|.*_visit|next_execution|expected_clear",
     TIME: r"timestamp",
 }
 _TYPE_EXCEPTIONS = {("PendingTransactions", "created_date"): TIME, ("CreditCards", "expiry_date"): TEXT}
