@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <input folder> <output folder>
 
 Each stage's result is stored as Parquet and read back by the next, so a lost executor costs only its own tasks.
-All stages but the last return the columns that they were given.
+All stages but the last return the columns that they were given, extra ones included, whatever their names. Every
+stage reads texts whole, however long, and turns an empty table into an empty one.
 """
 
 import argparse
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.byte_bpe import encode_texts
 from ledgerloom.llm.frames import tokenizer_file
 from ledgerloom.llm.jaccard_join import drop_near_duplicates
-from ledgerloom.llm.language_id import identify_language, train_identifier
+from ledgerloom.llm.language_id import UNDETERMINED, identify_language, train_identifier
 from ledgerloom.llm.mixing import mix_sources, with_stored_position
 from ledgerloom.llm.queries import BYTE_VOCABULARY, read_documents
 from ledgerloom.llm.secret_scan import redact_secrets, train_tagger
@@ -23,19 +24,28 @@ from ledgerloom.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, drop the documents that fit none of them, and fill in missing labels."""
+    """Learn the labelled languages, drop the documents that fit none of them, and fill in missing labels.
+
+    A text that is null or has no letter goes too. Repeated rows share one fate. Without any label, nothing else goes.
+    """
     identified = identify_language(docs.select(F.struct("*").alias("row"), "text"), train_identifier(docs))
-    labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
+    labelled = F.col("row").withField("lang", F.coalesce("row.lang", F.nullif("lang_pred", F.lit(UNDETERMINED))))
     return identified.where(~F.col("rejected")).select(labelled.alias("row")).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id, null being smallest.
+
+    Texts without words belong to no group and stay. Of rows equal in both id and text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by [SECRET], and correct the lengths of the documents that change."""
+    """Replace credentials by [SECRET], and correct the lengths of the documents that change.
+
+    Every row stays. One without a credential, a null or empty text included, stays exactly as it is.
+    """
     masked = redact_secrets(docs.select(F.struct("*").alias("row"), "text"), train_tagger(docs))
     n_chars = F.when(F.col("text") != F.col("row.text"), F.length("text")).otherwise(F.col("row.n_chars"))
     updated = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -43,12 +53,18 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in training order. All appear, and small sources repeat to reach their smoothed weights."""
+    """Put the documents in training order. All appear, and small sources repeat to reach their smoothed weights.
+
+    Null is a source like any other, and equal deadlines go to the source that sorts first.
+    """
     return mix_sources(docs.select(F.struct("*").alias("row"), "doc_id", "source")).orderBy("position").select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each document at its `position` in the stream. `round_trip` tells that its ids decode to its text."""
+    """Encode each document at its `position` in the stream. `round_trip` tells that its ids decode to its text.
+
+    Every row stays, repeated ones too, and a null or empty text has no tokens. Extra columns end here.
+    """
     encoded = encode_texts(with_stored_position(docs), tokenizer_file(BYTE_VOCABULARY), verify=True)
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return encoded.select("position", "doc_id", "lang", "source", n_tokens, "token_ids", "round_trip")

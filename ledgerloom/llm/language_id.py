@@ -71,7 +71,7 @@ class LanguageIdentifier:
                 "score": np.where(unknown, 0.0, posterior / (1 + excess)),
                 "cross_entropy": pa.array(lowest, mask=unknown),
                 "n_symbols": n_symbols,
-                "rejected": unknown | (excess > 1),
+                "rejected": (n_symbols == 0) | (excess > 1),
             }
         ).to_struct_array()
 
@@ -101,8 +101,9 @@ def identify_language(
 
     Only the text is used, all of it. `lang_pred` is the best language even if rejected; ties go to the first by name.
     `score`, from 0 to 1, is its probability among the known languages, lowered as the text gets unusual: by half at
-    the point of rejection. A text that is null or has no letter is `und` with score 0 and rejected, and so is any
-    text if nothing was learned. Every row stays, repeated ones too, so an empty table stays empty.
+    the point of rejection. A text that is null or has no letter is `und` with score 0, and rejected. If nothing was
+    learned, all other texts are `und` too, but not rejected. Every row stays, repeated ones too, so an empty table
+    stays empty.
     """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(identifier)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.frames import column, unused_name
 from ledgerloom.llm.spans import bind
+from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.operators.ranking import number_rows
 from ledgerloom.session import freeing_shuffles
 from ledgerloom.sources.scratch import materialize
@@ -100,15 +101,15 @@ def with_stored_position(rows: DataFrame, name: str = "position") -> DataFrame:
     """Number rows from 0 in the order of their files, to recover a stream that was written sorted.
 
     Spark reads files in an order of its own. So the rows of each split are counted first, and only the splits are
-    sorted and broadcast, of which Spark holds a list anyway. Rows that come from no file go by partition.
+    sorted, of which Spark holds a list anyway. Rows that come from no file go by partition.
     """
     split, serial, shift = (unused_name(rows, stem) for stem in ("split", "serial", "shift"))
     origin = F.struct(F.input_file_name(), F.input_file_block_start(), F.spark_partition_id())
     marked = rows.withColumns({split: origin, serial: F.monotonically_increasing_id()})
     before = F.sum("rows").over(Window.orderBy(split)) - F.col("rows")
     splits = marked.groupBy(split).agg(F.count("*").alias("rows"), F.min(serial).alias("first"))
-    shifts = materialize(splits.select(split, (before - F.col("first")).alias(shift)), "splits").rows
-    numbered = marked.join(F.broadcast(shifts), split, "left").withColumn(name, F.col(serial) + F.col(shift))
+    shifts = materialize(splits.select(split, (before - F.col("first")).alias(shift)), "splits")
+    numbered = marked.join(broadcast_if_small(*shifts), split, "left").withColumn(name, F.col(serial) + F.col(shift))
     return numbered.drop(split, serial, shift)
 
 

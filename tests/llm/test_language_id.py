@@ -85,7 +85,8 @@ def test_odd_texts(spark, identifier):
 def test_an_empty_table_teaches_nothing(spark):
     blank = train_identifier(labelled(spark, []))
     assert identify_language(documents(spark, []), blank).collect() == []
-    assert identify_language(documents(spark, ["text"], [None]), blank).first().lang_pred == "und"
+    (row,) = identify_language(documents(spark, ["text"], [None]), blank).collect()
+    assert (row.lang_pred, row.rejected) == ("und", False)
 
 
 def test_held_out_documents_are_identified(spark, folder, stored):
