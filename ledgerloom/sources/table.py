@@ -14,7 +14,7 @@ import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from contextlib import suppress
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from itertools import pairwise
 from pathlib import PurePosixPath
 from typing import NamedTuple
@@ -56,6 +56,9 @@ class Batch:
     run: str = ""
     notes: Mapping = field(default_factory=dict)
 
+    def labelled(self, run: str, notes: Mapping | None) -> "Batch":
+        return Batch(self.version, self.kind, self.location, self.rows, run, {**(notes or {}), **self.notes})
+
 
 class Change(NamedTuple):
     """The batches that some commits brought in as new rows, and those that they rewrote or removed."""
@@ -128,7 +131,7 @@ class Table:
     ) -> Batch:
         """Add rows, creating the table if need be. The values of `measures` join the batch's notes."""
         pending, batches = self._write(self._fitting(rows), APPEND, None, measures)
-        batch = replace(batches[None], run=run, notes={**(notes or {}), **batches[None].notes})
+        batch = batches[None].labelled(run, notes)
         self._commit(pending, self.schema if self.exists else rows.schema, [*self.batches, batch])
         return batch
 
@@ -136,7 +139,7 @@ class Table:
         """Add rows as one batch for each of `notes`, in a single commit. `part` is a row's index among them."""
         pending, written = self._write(self._fitting(rows), APPEND, part)
         empty = Batch(self.version + 1, APPEND, f"{self._next_folder()}/none", 0)
-        batches = [replace(written.get(str(index), empty), run=run, notes=own) for index, own in enumerate(notes)]
+        batches = [written.get(str(index), empty).labelled(run, own) for index, own in enumerate(notes)]
         self._commit(pending, self.schema if self.exists else rows.schema, [*self.batches, *batches])
 
     def replace(
@@ -155,7 +158,7 @@ class Table:
         # Even without rows, a batch tells later merges that raw has changed.
         new = written.values() or [Batch(self.version + 1, REWRITE, f"{self._next_folder()}/none", 0)]
         # Rewritten rows are old ones, so the latest load stays last.
-        noted = [replace(batch, notes=notes or {}) for batch in new]
+        noted = [batch.labelled("", notes) for batch in new]
         self._commit(pending, self.schema if kept else rows.schema, [*noted, *kept])
 
     def attach(self, path: str, schema: StructType) -> Batch:
