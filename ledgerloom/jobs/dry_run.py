@@ -54,7 +54,7 @@ def dry_run(
         .groupBy("file_name")
         .agg(F.count("*").alias("row_count"), *(F.count_if(F.expr(test)).alias(n) for n, test in _KEY_COUNTS.items()))
     )
-    verdicts = [
+    outcomes = [
         (drop.name, drop.table_name, rejection.outcome, rejection.message, True)
         if (rejection := screening.rejections.get(drop))
         else (drop.name, drop.table_name, WOULD_LOAD, "", drop.table_name in keyed)
@@ -63,7 +63,7 @@ def dry_run(
     schema = "file_name string, table_name string, outcome string, message string, counts_keys boolean"
     key_counts = (f"if(counts_keys, zeroifnull({name}), NULL) AS {name}" for name in _KEY_COUNTS)
     return (
-        local_frame(spark, verdicts, schema)
+        local_frame(spark, outcomes, schema)
         .join(counts, "file_name", "left")
         .selectExpr("file_name", "table_name", "outcome", "zeroifnull(row_count) AS row_count", *key_counts, "message")
         .orderBy("file_name")

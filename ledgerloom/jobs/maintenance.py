@@ -16,7 +16,7 @@ from ledgerloom.plans.inventory import archive_status
 from ledgerloom.session import in_parallel
 from ledgerloom.sources.csv_reader import CsvOptions
 from ledgerloom.sources.landing import find_drop
-from ledgerloom.sources.table import MissingTable, Table
+from ledgerloom.sources.table import REWRITE, MissingTable, Table
 from ledgerloom.sources.warehouse import Warehouse
 
 
@@ -85,7 +85,7 @@ def compact_tables(warehouse: Warehouse, small_rows: int = 1_000_000) -> list[st
         if is_raw := name.startswith(RAW_PREFIX):
             _remove_archived_rows(table, _archive_of(warehouse, table))
         older = [batch for batch in table.batches if batch.version != table.batches[-1].version]
-        small = [batch for batch in older if batch.rows < small_rows]
+        small = [batch for batch in older if batch.rows < small_rows and not (is_raw and batch.kind == REWRITE)]
         if len(small) > 1:
             table.replace(table.read(small).hint("rebalance"), small, _import_day() if is_raw else None)
         return len(small) > 1

@@ -43,6 +43,11 @@ def file_stream(spark: SparkSession, schema: StructType | str, files_per_batch:
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name."""
+    return name.startswith(("_", "."))
+
+
 def readable_path(path: str) -> tuple[str, dict[str, str]]:
     """A path under which Spark will read a file or folder, and the session settings that this needs.
 
@@ -50,7 +55,7 @@ def readable_path(path: str) -> tuple[str, dict[str, str]]:
     theirs. Such a file is mounted under a plain name in a view file system; nothing is moved or copied.
     """
     name = path.rpartition("/")[2]
-    if not name.startswith(("_", ".")) and ":" not in name:
+    if not is_hidden(name) and ":" not in name:
         return path, {}
     view = "view" + hashlib.sha256(path.encode()).hexdigest()[:32]
     settings = {f"fs.viewfs.mounttable.{view}.link./mounted": quote(path, "/:")}

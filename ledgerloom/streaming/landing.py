@@ -14,7 +14,7 @@ from ledgerloom.jobs.staging import StagingRun, stage_tables
 from ledgerloom.operators.merge import has_null_key
 from ledgerloom.operators.union import union_as
 from ledgerloom.session import local_frame
-from ledgerloom.sources.filesystem import BINARY_FILE, Folder, file_stream, literal_path
+from ledgerloom.sources.filesystem import BINARY_FILE, Folder, file_stream, is_hidden, literal_path
 from ledgerloom.sources.landing import SUFFIX, Drop, archive_drops, list_drops
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.micro_batches import start_stream
@@ -99,8 +99,8 @@ def _unloaded_drops(warehouse: Warehouse, landing: str) -> list[Drop]:
 def _due_drops(waiting: Sequence[Drop], announced: set[str]) -> list[Drop]:
     """The announced drops and all that come before them, so that batch size can't change the order.
 
-    Spark announces no row for an empty file, so those are always due.
+    Spark announces no row for an empty or a hidden file, so those are always due.
     """
     queue = sorted(waiting, key=lambda drop: (drop.arrived_at.date(), drop.name))
     last = max((place for place, drop in enumerate(queue) if drop.name in announced), default=-1)
-    return [drop for place, drop in enumerate(queue) if place <= last or not drop.size]
+    return [drop for place, drop in enumerate(queue) if place <= last or not drop.size or is_hidden(drop.name)]

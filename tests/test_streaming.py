@@ -165,3 +165,9 @@ def test_a_backlog_is_taken_one_whole_load_at_a_time(warehouse, receive):
     stage_first_arrivals(warehouse, loads_per_batch=1).awaitTermination()
     assert [batch.rows for batch in warehouse.table("stgPendingTransactions").batches] == [1, 1, 1]
     assert rows_of(warehouse.read("stgPendingTransactions"), "amount") == [(4,)] * 3
+
+
+def test_a_hidden_name_loads_with_the_next_batch(warehouse, landing):
+    arrive(landing, [("loans.csv", 1, 8, "loan_id\nL1"), ("_loans.csv", 2, 8, "loan_id\nL2")])
+    watch_landing(warehouse, LoadSettings(str(landing))).awaitTermination()
+    assert rows_of(warehouse.read("stgLoans"), "loan_id") == [("L1",), ("L2",)]
