@@ -7,6 +7,7 @@ the digest keeps only the quartile of each bucket's count, which small edits sel
 """
 
 import math
+import operator
 import zlib
 from itertools import combinations
 
@@ -20,8 +21,8 @@ from ledgerloom.llm.frames import prepare_workers, text_of
 BUCKETS = 256
 WINDOW = 5
 LENGTH_STEPS_PER_DOUBLING = 4
-# What a bucket adds to the difference if its two quartiles lie 0, 1, 2 or 3 apart.
-QUARTILE_PENALTIES = (0, 1, 2, 6)
+# What a bucket adds to the difference if its two quartiles lie 1, 2 or 3 apart.
+QUARTILE_PENALTIES = (1, 2, 6)
 # Per header byte (checksum, length, two ratios): what a step between two digests adds, and the most it can add.
 HEADER_PENALTIES = ((1, 1), (3, 48), (2, 16), (2, 16))
 # About the difference between two digests of random texts. Anything further apart is just as unrelated.
@@ -53,20 +54,16 @@ def add_fingerprints(docs: DataFrame, text: str = "text", name: str = "fingerpri
 def difference(first: Column, second: Column) -> Column:
     """How far two digests lie apart, from 0 for equal ones to MAX_DIFFERENCE. Null if either is null."""
 
-    def gap(position: Column | int, digits: int, bits: int, shift: int = 0) -> Column:
-        a, b = (F.conv(F.substring(side, position, digits), 16, 10).cast("int") for side in (first, second))
-        return F.abs(F.shiftright(a, shift) % 2**bits - F.shiftright(b, shift) % 2**bits)
+    def read(position: Column | int, digits: int) -> list[Column]:
+        return [F.conv(F.substring(side, position, digits), 16, 10).cast("long") for side in (first, second)]
 
     header = sum(
-        F.least(gap(2 * index + 1, 2, 8) * step, F.lit(most)) for index, (step, most) in enumerate(HEADER_PENALTIES)
+        F.least(F.abs(operator.sub(*read(2 * index + 1, 2))) * step, F.lit(most))
+        for index, (step, most) in enumerate(HEADER_PENALTIES)
     )
-    penalties = F.lit(list(QUARTILE_PENALTIES))
     body_start = 2 * len(HEADER_PENALTIES) + 1
-    total = F.aggregate(
-        F.sequence(F.lit(body_start), F.lit(body_start + BUCKETS // 2 - 1)),
-        header,
-        lambda total, digit: total + F.get(penalties, gap(digit, 1, 2)) + F.get(penalties, gap(digit, 1, 2, 2)),
-    )
+    words = F.transform(F.lit(list(range(body_start, body_start + BUCKETS // 2, 8))), lambda at: F.array(read(at, 8)))
+    total = F.aggregate(words, header, lambda so_far, pair: so_far + _penalties(pair[0], pair[1]))
     return F.when(first.isNotNull() & second.isNotNull(), F.least(total, F.lit(MAX_DIFFERENCE)))
 
 
@@ -97,3 +94,16 @@ def bucket_counts(content: bytes) -> np.ndarray:
         hashes *= _MIXERS[1]
         counts += np.bincount((hashes >> 24).ravel(), minlength=BUCKETS)
     return counts
+
+
+def _penalties(first: Column, second: Column) -> Column:
+    """The penalties of the 16 buckets in two words. Where both bits differ, the quartiles are 1 and 2, or 0 and 3."""
+
+    def bits(word: Column, shift: int) -> Column:
+        return F.shiftright(word, shift).bitwiseAND(0x55555555)
+
+    low, high = (bits(first.bitwiseXOR(second), shift) for shift in (0, 1))
+    both = low.bitwiseAND(high)
+    inner = both.bitwiseAND(bits(first, 0).bitwiseXOR(bits(first, 1)))
+    apart = (low - both + inner, high - both, both - inner)
+    return sum(F.bit_count(buckets) * penalty for buckets, penalty in zip(apart, QUARTILE_PENALTIES))

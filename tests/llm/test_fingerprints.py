@@ -44,6 +44,13 @@ def test_the_difference_is_a_bounded_sum_of_penalties(spark):
     assert compared(spark, [(other, zeros) for other in expected], difference) == list(expected.values())
 
 
+def test_the_difference_matches_a_sum_bucket_by_bucket(spark):
+    draw = random.Random(10)
+    pairs = [["00" * 40 + draw.randbytes(28).hex() for _ in range(2)] for _ in range(50)]
+    expected = [sum((0, 1, 2, 6)[abs(a - b)] for a, b in zip(*map(quartile_codes, pair))) for pair in pairs]
+    assert compared(spark, pairs, difference) == expected
+
+
 def test_likeness_falls_as_more_of_a_text_is_replaced(spark):
     draw, pairs = random.Random(8), []
     for _ in range(30):
