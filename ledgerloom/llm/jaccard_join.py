@@ -11,10 +11,11 @@ The boundary between small and large is the one with the lowest estimated cost.
 
 Pairs never become rows. Equal sets are collapsed first. The others are dealt into cells of bounded size, similar
 ones together, and a set is sent only to cells that hold possible partners. Each meeting returns one row per
-linked set. Counting all links among m different near copies still takes m^2 steps, spread over many tasks.
+linked set. A very large group of near copies forms a crowd (see `crowds`), whose members never meet each other.
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 from itertools import accumulate
 
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ledgerloom.llm.crowds import find_crowds, links_within
 from ledgerloom.llm.frames import column, prepare_workers, text_of, unused_name
 from ledgerloom.llm.set_overlaps import LINKS, link_cell
 from ledgerloom.llm.shingles import POSTINGS_IN_MEMORY, profile, shared_shingles
@@ -35,6 +37,8 @@ WIDTH = 5
 THRESHOLD = 0.75
 CELL_SETS = 1024
 CELL_SHINGLES = 2**19
+# Up to this many cells, a cluster's sets are compared sooner than a crowd is found among them.
+CROWD_CELLS = 8
 # The steps in between are stored in one file for so many memory loads of shingles, not one per shuffle partition.
 LOADS_PER_FILE = 2
 # Shuffling and joining one key takes about as long as scanning this many entries of a list inside a task.
@@ -49,6 +53,7 @@ def jaccard_components(
     cell_sets: int = CELL_SETS,
     text: str = "text",
     doc_id: str = "doc_id",
+    count_links: bool = True,
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id, n_links) for every row, from the whole of its text.
 
@@ -56,6 +61,9 @@ def jaccard_components(
     exactly that much counts. `component_id` is the smallest id reachable by links, the row's own included. Sets of
     up to `boundary` shingles are small; it is chosen by cost unless given, and never changes the result.
 
+    A large group of near copies takes linear time as far as they lie within about half the allowed distance of what
+    they have in common. Without `count_links`, `n_links` is left out, and this holds for up to the whole distance.
+
     A text that is null or has no word has an empty set and no link. Repeated rows all stay and are linked to each
     other. A row with a null id takes part, but doesn't name a component that has another id. An empty table gives
     an empty result. Other columns are ignored.
@@ -81,15 +89,15 @@ def jaccard_components(
         sized = shared.join(sets.drop("first_id"), "set_id").withColumn("least_overlap", least_overlap)
         contenders = store(sized.where("size(shingles) >= least_overlap"))
 
-        placed = store(_place_in_cells(store(_rarest_first(contenders, cell_sets)), boundary))
-        links = store(_link(placed, store(_plan_visits(placed)), ratio))
+        links = _find_links(store(_rarest_first(contenders, cell_sets)), ratio, boundary, count_links, store)
         components = store(_name_components(store(_group_sets(sets, links))))
-    return lookup(members, components, "set_id").selectExpr(
+    found = lookup(members, components, "set_id").selectExpr(
         "doc_id",
         "size AS n_shingles",
         "coalesce(component_id, doc_id) AS component_id",
         "coalesce(n_links, 0) AS n_links",
     )
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -101,7 +109,7 @@ def drop_near_duplicates(
     """
     key, number = unused_name(docs, "key"), unused_name(docs, "number")
     keyed = docs.withColumn(key, F.struct(column(doc_id).alias("id"), F.xxhash64(column(text)).alias("content")))
-    found = jaccard_components(keyed, width, threshold, text=text, doc_id=key)
+    found = jaccard_components(keyed, width, threshold, text=text, doc_id=key, count_links=False)
     keepers = found.where("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct()
     numbered = keyed.withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where(F.col(number) == 1).join(keepers, key, "left_semi").drop(key, number)
@@ -156,14 +164,38 @@ def _rarest_first(contenders: DataFrame, cell_sets: int) -> DataFrame:
     )
 
 
+def _find_links(
+    ordered: DataFrame,
+    threshold: Fraction,
+    boundary: int | None,
+    count_links: bool,
+    store: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Rows of (set_id, leader, links) that connect every component. With `count_links`, they count each link once."""
+    crowded = _clusters(ordered).where(F.col("parts") > CROWD_CELLS)
+    if crowded.isEmpty():
+        placed = store(_place_in_cells(ordered, boundary))
+        return store(_link(placed, store(_plan_visits(placed)), threshold))
+
+    crowds = store(find_crowds(ordered, crowded, threshold, all_linked=count_links))
+    marked = ordered.join(crowds.select("set_id", "crowd"), "set_id", "left")
+    apart = marked.withColumn("anchor", F.expr("nvl2(crowd, xxhash64(crowd), anchor)"))
+    placed = store(_place_in_cells(apart, boundary))
+    between = _link(placed, store(_plan_visits_between_crowds(placed)), threshold)
+    return store(between).unionByName(store(links_within(crowds)))
+
+
+def _clusters(ordered: DataFrame) -> DataFrame:
+    return ordered.groupBy("anchor").agg(F.count("*").alias("cluster_sets"), _parts_needed().alias("parts"))
+
+
 def _place_in_cells(ordered: DataFrame, boundary: int | None) -> DataFrame:
     """Add `is_small` and `cell`. The sets of one anchor form a cluster, which is cut into as many cells as it needs.
 
     A set only visits cells numbered at least as high as its own. The leading bits of the number therefore send
     large sets to the lists of small ones, and the sets of small clusters to large clusters.
     """
-    clusters = ordered.groupBy("anchor").agg(F.count("*").alias("cluster_sets"), _parts_needed().alias("parts"))
-    sets = lookup(ordered, clusters, "anchor", "inner")
+    sets = lookup(ordered, _clusters(ordered), "anchor", "inner")
     boundary = choose_boundary(sets) if boundary is None else boundary
     cell = (
         "shiftleft(bigint(is_small), 62) | shiftleft(bigint(log2(cluster_sets)), 56)"
@@ -195,22 +227,38 @@ def _probing_keys() -> Column:
 
 
 def _plan_visits(placed: DataFrame) -> DataFrame:
-    """(set_id, volume, host) for each cell that has enough of a set's keys, in sets of a size that could match.
+    return _visits(lookup(_probes(placed), _inverted_lists(placed), "key", "inner"))
 
-    The inverted lists name cells, not sets, which keeps those of near copies short.
-    """
-    lists = (
-        placed.select(F.explode(_listed_keys()).alias("key"), F.col("cell").alias("host"), "size", "least_overlap")
-        .groupBy("key", "host")
+
+def _plan_visits_between_crowds(placed: DataFrame) -> DataFrame:
+    """Each list is cut by crowd, so that a set passes over the cells of its own crowd in one step."""
+    lists = _inverted_lists(placed.withColumnRenamed("crowd", "host_crowd"), "host_crowd")
+    sections = lookup(_probes(placed), lists.select("key", "host_crowd").distinct(), "key", "inner")
+    foreign = sections.where("coalesce(crowd <> host_crowd, true)")
+    return _visits(lookup(foreign, lists, ["key", "host_crowd"], "inner", match_nulls=True))
+
+
+def _probes(placed: DataFrame) -> DataFrame:
+    return placed.withColumn("key", F.explode(_probing_keys()))
+
+
+def _inverted_lists(placed: DataFrame, *cut_by: str) -> DataFrame:
+    """The lists name cells, not sets, which keeps those of near copies short."""
+    return (
+        placed.withColumn("key", F.explode(_listed_keys()))
+        .groupBy("key", *cut_by, F.col("cell").alias("host"))
         .agg(F.max("size").alias("largest"), F.min("least_overlap").alias("least_asked"))
     )
+
+
+def _visits(matches: DataFrame) -> DataFrame:
+    """(set_id, volume, host, is_home) for each cell with enough of a set's keys, in sets of a size that could match."""
     return (
-        lookup(placed.withColumn("key", F.explode(_probing_keys())), lists, "key", "inner")
-        .where("cell <= host AND largest >= least_overlap AND least_asked <= size")
-        .groupBy("set_id", "volume", "needs", "host")
+        matches.where("cell <= host AND largest >= least_overlap AND least_asked <= size")
+        .groupBy("set_id", "volume", "needs", "host", F.expr("cell = host AS is_home"))
         .count()
         .where("count >= needs")
-        .select("set_id", "volume", "host")
+        .select("set_id", "volume", "host", "is_home")
     )
 
 
@@ -220,9 +268,9 @@ def _link(placed: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFram
     def meet(hosts: pa.Table, visitors: pa.Table) -> pa.Table:
         return link_cell(hosts, visitors, threshold)
 
-    loads = visits.groupBy("host").agg(_parts_needed().alias("lanes"), F.count("*").alias("visitors"))
-    # Every set visits its own cell, so a single visitor would only meet itself.
-    lanes = loads.where("visitors > 1")
+    # Partners in one cell both visit it, so a single visitor who is at home has nobody to meet.
+    has_pairs = F.expr("count(*) > 1 OR NOT bool_and(is_home) AS has_pairs")
+    lanes = visits.groupBy("host").agg(_parts_needed().alias("lanes"), has_pairs).where("has_pairs")
     content = ("host", "lane", "set_id", "size", "copies", "shingles")
     hosts = (
         placed.withColumnRenamed("cell", "host")
@@ -233,7 +281,7 @@ def _link(placed: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFram
     visitors = (
         lookup(lookup(visits, lanes, "host", "inner"), placed, "set_id", "inner")
         .withColumn("lane", F.expr("pmod(xxhash64(host, set_id), lanes)"))
-        .select(*content, _probing_keys().alias("keys"), "needs", F.expr("cell = host AS is_home"))
+        .select(*content, _probing_keys().alias("keys"), "needs", "is_home")
     )
     # Both sides come from one table, and a cogroup can tell their columns apart only under fresh names.
     meetings = hosts.groupBy("host", "lane").cogroup(visitors.toDF(*visitors.columns).groupBy("host", "lane"))

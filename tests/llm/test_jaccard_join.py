@@ -5,7 +5,7 @@ from fractions import Fraction
 import pyarrow as pa
 import pytest
 
-from ledgerloom.llm import shingles
+from ledgerloom.llm import jaccard_join, shingles
 from ledgerloom.llm.jaccard_join import choose_boundary, drop_near_duplicates, jaccard_components
 from ledgerloom.llm.queries import near_duplicate_components
 from ledgerloom.llm.set_overlaps import overlaps
@@ -61,6 +61,48 @@ def test_every_link_is_found_wherever_the_boundary_lies(spark, width, threshold,
     assert sorted(found.collect()) == brute_force(texts, width, Fraction(str(threshold)))
 
 
+def near_copies(draw: random.Random, base: str, copies: int, most_edits: int) -> list[str]:
+    texts = []
+    for _ in range(copies):
+        words = base.split()
+        for at in draw.sample(range(len(words)), draw.randint(1, most_edits)):
+            words[at] = prose(draw, draw.randint(0, 2), "bb")
+        texts.append(" ".join(words))
+    return texts
+
+
+@pytest.fixture
+def visits(monkeypatch) -> list[int]:
+    """The number of visits that sets pay to cells, for each join of the test."""
+    counts, link = [], jaccard_join._link
+
+    def counting(placed, planned, threshold):
+        counts.append(planned.count())
+        return link(placed, planned, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_link", counting)
+    return counts
+
+
+@pytest.mark.parametrize("count_links, boundary", [(True, 146), (False, None)])
+def test_crowds_keep_their_links_to_each_other_and_to_stragglers(spark, count_links, boundary):
+    draw = random.Random(5)
+    base = prose(draw, 150)
+    sibling = " ".join([*base.split()[:135], prose(draw, 15, "cc")])
+    texts = [*near_copies(draw, base, 250, 2), *near_copies(draw, base, 100, 8), *near_copies(draw, sibling, 150, 2)]
+    texts += [*near_copies(draw, prose(draw, 90), 150, 3), *texts[:30], *tangled_texts(1), None, ""]
+    found = jaccard_components(documents(spark, texts), boundary=boundary, cell_sets=8, count_links=count_links)
+    assert sorted(found.collect()) == [row if count_links else row[:3] for row in brute_force(texts)]
+
+
+def test_a_crowd_is_counted_without_meeting_itself(spark, visits):
+    draw = random.Random(6)
+    base = prose(draw, 200)
+    texts = [*near_copies(draw, base, 400, 2), f"{base} {prose(draw, 45, 'cc')}"]
+    assert sorted(jaccard_components(documents(spark, texts), cell_sets=16).collect()) == brute_force(texts)
+    assert 0 < sum(visits) < 30
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     on_the_threshold, just_below = ["a b c d e f g", "A b c d e f g h"], ["k l m n o p", "k l m n o p q"]
     texts = [*ODD_TEXTS, f"{ODD_TEXTS[-3]} tail", "É", "é", "a b", "a\x0bb", "a b", *on_the_threshold, *just_below]
