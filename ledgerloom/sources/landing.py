@@ -9,15 +9,18 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.entities import ENTITIES, business_columns, raw_table
+from ledgerloom.entities import ENTITIES, RAW_PREFIX, business_columns, raw_table
+from ledgerloom.functions.text import non_empty
+from ledgerloom.operators.ranking import number_rows
 from ledgerloom.session import local_frame
 from ledgerloom.sources.csv_reader import CsvFile, CsvOptions, CsvReader
 from ledgerloom.sources.filesystem import Folder
 
 SUFFIX = ".csv"
-_DATED_STEM = re.compile(r"(.+)_([0-9]{8})", re.DOTALL)
+_DATED_STEM = re.compile(r"(?s)\A(.+)_([0-9]{8})(?!.)")
 
 
 @dataclass(frozen=True)
@@ -123,16 +126,34 @@ def compare_columns(expected: Iterable[str], header: Iterable[str]) -> tuple[lis
     return sorted(wanted - found), sorted(found - wanted)
 
 
-def file_manifest(spark: SparkSession, landing: str) -> DataFrame:
-    """The drops of a landing folder in import order, and the raw table that each goes to."""
-    rows = [
-        (drop.name, position, drop.size, drop.base_name, drop.file_date, drop.table_name)
-        for position, drop in enumerate(list_drops(spark, landing), 1)
-    ]
-    schema = (
-        "file_name string, position bigint, size_bytes bigint, base_name string, file_date string, table_name string"
+def route_files(files: DataFrame) -> DataFrame:
+    """Keep the rows whose `file_name` names a drop, and add its `base_name`, `file_date` and `table_name`.
+
+    This is the routing of `Drop` for a whole table of names, such as a listing or a storage inventory.
+    """
+
+    def capitalized(word: Column) -> Column:
+        return F.concat(F.upper(F.left(word, F.lit(1))), F.lower(F.substr(word, F.lit(2))))
+
+    stem = F.left("file_name", F.length("file_name") - len(SUFFIX))
+    dated_base, digits = (non_empty(F.regexp_extract(stem, _DATED_STEM.pattern, group)) for group in (1, 2))
+    entity = F.array_join(F.transform(F.split("base_name", "_"), capitalized), "")
+    return (
+        files.where(F.col("file_name").endswith(SUFFIX))
+        .withColumns({"base_name": F.coalesce(dated_base, stem), "file_date": digits})
+        .withColumn("table_name", F.concat(F.lit(RAW_PREFIX), entity))
     )
-    return local_frame(spark, rows, schema)
+
+
+def file_manifest(spark: SparkSession, landing: str) -> DataFrame:
+    """The drops of a landing folder in import order, and the raw table that each goes to.
+
+    The names come from the file system, because Spark's file readers pass over empty files and hidden names.
+    """
+    listed = [(drop.name, drop.size) for drop in list_drops(spark, landing)]
+    routed = route_files(local_frame(spark, listed, "file_name string, size_bytes bigint"))
+    numbered = number_rows(routed, "position", ["file_name"]).orderBy("position")
+    return numbered.select("file_name", "position", "size_bytes", "base_name", "file_date", "table_name")
 
 
 def probe_headers(spark: SparkSession, landing: str) -> DataFrame:

@@ -14,7 +14,7 @@ from ledgerloom.queries.common import open_tables
 from ledgerloom.session import local_frame
 from ledgerloom.sources.csv_export import export_csv, read_export
 from ledgerloom.sources.csv_reader import CsvOptions
-from ledgerloom.sources.landing import check_headers, file_manifest, probe_headers
+from ledgerloom.sources.landing import Drop, check_headers, file_manifest, probe_headers, route_files
 from tests.helpers import assert_same_rows, day, deliver, rows_of
 from tests.load_model import LoadModel, captured_files, values
 
@@ -48,6 +48,14 @@ def test_names_route_files_to_tables(spark, landing):
     ]
 
 
+def test_a_table_of_names_is_routed_like_single_drops(spark):
+    stems = ["", "_", "a__b", "ßtraße_ΟΔΟΣ", "İ_ǆx", "🙂_é", "a_20260101", "a_٢٠٢٦٠١٠١", "two\nlines", "x.csv"]
+    names = [f"{stem}{end}.csv" for stem in stems for end in ("", "_20260202", "_202602021", "_20260202\n")]
+    drops = [Drop("landing", name, 0, day(1)) for name in names]
+    files = local_frame(spark, zip([*names, None, "loans.CSV", "loans.csv.tmp"]), "file_name string")
+    assert_same_rows(route_files(files).collect(), [(d.name, d.base_name, d.file_date, d.table_name) for d in drops])
+
+
 def test_an_empty_folder_is_no_error_but_a_missing_one_is(spark, warehouse, landing):
     assert import_folder(warehouse, str(landing), day(1)) == []
     assert file_manifest(spark, str(landing)).count() == probe_headers(spark, str(landing)).count() == 0
