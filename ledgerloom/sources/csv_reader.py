@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pathlib import PurePosixPath
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.casts import quoted, text_literal
@@ -28,6 +28,8 @@ NULL_MARKS = (
 
 MIN_SPLIT_BYTES = 4 * 2**20
 MAX_SPLIT_BYTES = 128 * 2**20
+# Picking out a file's broken splits takes a scan of its own, which pays only if they are at most this share.
+FEW_BROKEN_SPLITS = 0.25
 
 _HEADER_FIELD = re.compile(r',(?:"((?:[^"]|"")*)"?)?([^,]*)')
 _DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -55,7 +57,10 @@ class CsvOptions:
 
 @dataclass(frozen=True, eq=False)
 class CsvFile:
-    """What a scan found out about one file that has a header. `source` is the path that it was found under."""
+    """What a scan found out about one file that has a header. `source` is the path that it was found under.
+
+    A `multiline` file has its lines joined into records: in its `picked_splits`, or in all if none is picked.
+    """
 
     id: int
     source: str
@@ -66,6 +71,7 @@ class CsvFile:
     header_at: tuple[int, int]
     widest: int
     multiline: bool
+    picked_splits: Sequence[int]
     unclosed: bool
     oversized: bool
     continued: Mapping[int, int]
@@ -113,11 +119,10 @@ class CsvReader:
         unsure = [
             self._describe(profile, profile)
             for profile in profiles
-            if profile.multiline and (not headers_only or b'"' in profile.first.content)
+            if profile.broken and (not headers_only or b'"' in profile.first.content)
         ]
         checked = self._check_records(unsure) if unsure else {}
-        best_known = [(profile, checked.get(profile.file, profile)) for profile in profiles]
-        self.files = [self._describe(profile, facts) for profile, facts in best_known]
+        self.files = [self._describe(profile, _best_facts(profile, checked.get(profile.file))) for profile in profiles]
 
     @property
     def spark(self) -> SparkSession:
@@ -149,9 +154,9 @@ class CsvReader:
         return rows.where(f"coalesce({', '.join([*map(quoted, columns), 'NULL'])}) IS NOT NULL")
 
     def _records(self, files: Sequence[CsvFile]) -> DataFrame:
-        plain = {file.path: file.line_end for file in files if not file.multiline}
+        plain = {file.path: file.line_end for file in files if not file.multiline or file.picked_splits}
         multiline = [file for file in files if file.multiline]
-        parts = [self._lines(plain)] if plain else []
+        parts = [self._lines(plain).where(~_in_picked_split(files))] if plain else []
         if multiline:
             parts.append(self._joined_lines(multiline).where("seam IS NULL"))
         if any(file.continued for file in multiline):
@@ -174,7 +179,8 @@ class CsvReader:
         return LF
 
     def _joined_lines(self, files: Sequence[CsvFile]) -> DataFrame:
-        lines = self._lines({file.path: file.line_end for file in files})
+        in_whole_file = F.col("file").isin([file.id for file in files if not file.picked_splits])
+        lines = self._lines({file.path: file.line_end for file in files}).where(in_whole_file | _in_picked_split(files))
         return csv_splits.join_lines(lines, {file.id: file.continued for file in files})
 
     def _check_records(self, files: Sequence[CsvFile]) -> dict[int, Row]:
@@ -208,13 +214,31 @@ class CsvReader:
             header=tuple(header),
             header_at=(facts.first.split, facts.first.line),
             widest=facts.widest,
-            multiline=profile.multiline,
+            multiline=bool(profile.broken),
+            picked_splits=profile.broken if len(profile.broken) <= FEW_BROKEN_SPLITS * profile.n_splits else (),
             unclosed=profile.ends_open,
             oversized=longest > csv_splits.MAX_RECORD_BYTES,
             continued=profile.continued,
         )
 
 
+def _best_facts(profile: Row, joined: Row | None) -> Row:
+    """A file's record facts: those of its `joined` records, if they were checked, with those of its unbroken splits."""
+    if not joined:
+        return profile
+    parts = (joined, profile.unbroken)
+    return Row(
+        first=min(part.first for part in parts if part.first),
+        widest=max(part.widest or 0 for part in parts),
+        longest=max(part.longest or 0 for part in parts),
+    )
+
+
+def _in_picked_split(files: Sequence[CsvFile]) -> Column:
+    """A file's id is a 64-bit hash, so mixing a split's offset into it names the split by one number."""
+    return F.expr("file ^ split").isin([file.id ^ split for file in files for split in file.picked_splits])
+
+
 def _split_fields(records: DataFrame, width: int) -> DataFrame:
     """Add the array `fields`, padded with nulls to `width`."""
     names = [f"c{index}" for index in range(width)]

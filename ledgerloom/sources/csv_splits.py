@@ -10,8 +10,8 @@ it starts:
 A line where the two agree *settles* the state, whatever came before. After it, each line that opens
 flips the state. So the state anywhere is the parity of the opening lines since the last settling
 one, and a first scan can tell from a few numbers per split which splits start inside quotes. Later
-scans join a record's lines within their task. Only a record that crosses a split boundary, a
-*seam*, is shuffled.
+scans join a record's lines within their task, which only the *broken* splits need: those with a line
+break inside quotes. Only a record that crosses a split boundary, a *seam*, is shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -71,8 +71,9 @@ def read_lines(spark: SparkSession, paths: Sequence[str], line_end: str, mixed_e
 
 
 def profile_files(lines: DataFrame, encodings: Sequence[str]) -> DataFrame:
-    """One row per file. Its record facts take lines for records, which holds unless `multiline`.
+    """One row per file. Its record facts take lines for records, which holds unless it has `broken` splits.
 
+    `unbroken` has the record facts of all other splits, and `n_splits` counts both kinds.
     `continued` maps each split that starts inside quotes to the split in which that record began.
     Bit i of `decodable` tells that all of the file is valid in the i-th of `encodings`.
     """
@@ -90,7 +91,7 @@ def profile_files(lines: DataFrame, encodings: Sequence[str]) -> DataFrame:
         )
         .selectExpr(
             "*",
-            "size(opening_lines) > 0 AS multiline",
+            "size(opening_lines) > 0 AS has_opening",
             "size(filter(opening_lines, line -> line >= coalesce(last_settled, 0))) AS flips",
         )
     )
@@ -102,13 +103,14 @@ def profile_files(lines: DataFrame, encodings: Sequence[str]) -> DataFrame:
         .withColumn("ends_open", F.sum("flips").over(since_settled) % 2 == 1)
         .withColumn("starts_open", F.lag("ends_open", 1, False).over(in_file))
         .withColumn("began_in", F.expr("max(if(closes OR NOT starts_open, split, NULL))").over(earlier))
+        .withColumn("is_broken", F.expr("has_opening OR starts_open"))
         .groupBy("uri", "file")
         .agg(
-            F.expr("min(first) AS first"),
-            F.expr("max(widest) AS widest"),
-            F.expr("max(longest) AS longest"),
+            *_merged_facts(),
+            F.struct(*_merged_facts("NOT is_broken")).alias("unbroken"),
             F.expr("bit_and(decodable) AS decodable"),
-            F.expr("bool_or(multiline) AS multiline"),
+            F.expr("collect_list(if(is_broken, split, NULL)) AS broken"),
+            F.expr("count(*) AS n_splits"),
             F.expr("max_by(ends_open, split) AS ends_open"),
             F.expr("map_from_entries(collect_list(if(starts_open, struct(split, began_in), NULL))) AS continued"),
         )
@@ -194,6 +196,12 @@ def _record_facts(counted: str = "true") -> list[Column]:
     return [F.expr(f"{first} AS first"), F.expr(f"{widest} AS widest"), F.expr("max(octet_length(text)) AS longest")]
 
 
+def _merged_facts(counted: str = "true") -> list[Column]:
+    """The record facts of the `counted` splits together."""
+    merges = {"first": "min", "widest": "max", "longest": "max"}
+    return [F.expr(f"{merge}(if({counted}, {fact}, NULL)) AS {fact}") for fact, merge in merges.items()]
+
+
 def _with_bare_text(records: DataFrame) -> DataFrame:
     """Add `bare`: the text with its quoted fields blanked out, so that every comma left separates fields."""
     return records.selectExpr("*", f"""if(contains(text, '"'), {_blank_out("text")}, text) AS bare""")

@@ -131,3 +131,27 @@ def test_files_without_line_breaks_in_fields_stay_in_the_jvm(spark, landing):
     drops, delivery = scan(spark, landing)
     plan = final_plan(delivery.rows(drops, ["a", "b"])).partition("Initial Plan")[0]
     assert "MapInArrow" not in plan
+
+
+def test_only_splits_with_line_breaks_in_fields_leave_the_jvm(spark, landing, monkeypatch):
+    sent, join_lines = [], csv_splits.join_lines
+
+    def counting(lines, continued):
+        sent.append(lines.count())
+        return join_lines(lines, continued)
+
+    monkeypatch.setattr(csv_splits, "join_lines", counting)
+    plain, seam = "".join(f"{number},x\n" for number in range(200)), '0,"' + "a,b,c\n" * 45 + '"\n'
+    contents = {
+        "broken_header.csv": f'"a\n",b\n{plain}',
+        "late_header.csv": "\n" * 150 + f'a,b\n{plain}0,"y\nz"',
+        "seam.csv": f"a,b\n{plain}{seam}{plain}",
+        "too_wide_inside.csv": f'a,b\n{plain}0,"y\nz",3\n',
+        "too_wide_outside.csv": f'a,b\n0,"y\nz"\n{plain}1,2,3\n',
+    }
+    deliver(landing, contents)
+    drops, delivery = scan(spark, landing, split_bytes=100)
+    assert [bool(delivery.files(drop)[0].defect) for drop in drops] == [False, False, False, True, True]
+    expected = [(*record, drop.name, None) for drop in drops[:3] for record in parse(contents[drop.name].encode())[1]]
+    assert_same_rows(delivery.rows(drops[:3], ["a", "b"]).collect(), expected)
+    assert 0 < max(sent) < 200
