@@ -44,7 +44,9 @@ def mix_sources(
     """One row per place in a stream that mixes the sources at `weights`, in blocks of `block_size` documents.
 
     Weights default to `smoothed_weights`, and are rounded to whole slots of a `period`, which also bounds the
-    number of sources. A source without a positive weight is left out, and a weight without documents is ignored.
+    number of sources. No positive weight gets less than one slot, so a source whose weight is below 1 / `period`
+    repeats more often than asked; give it a longer period, or the name of another source.
+    A source without a positive weight is left out, and a weight without documents is ignored.
     The stream ends once every document has appeared; a source that runs out sooner starts its next epoch.
     Without `repeat`, it ends just before a document would appear twice.
 
@@ -104,9 +106,9 @@ def with_stored_position(rows: DataFrame, name: str = "position") -> DataFrame:
     sorted, of which Spark holds a list anyway. Rows that come from no file go by partition.
     """
     split, serial, shift = (unused_name(rows, stem) for stem in ("split", "serial", "shift"))
-    origin = F.struct(F.input_file_name(), F.input_file_block_start(), F.spark_partition_id())
+    origin = F.struct(F.input_file_name().alias("file"), F.input_file_block_start(), F.spark_partition_id())
     marked = rows.withColumns({split: origin, serial: F.monotonically_increasing_id()})
-    before = F.sum("rows").over(Window.orderBy(split)) - F.col("rows")
+    before = F.sum("rows").over(Window.orderBy(_with_padded_numbers(F.col(split)["file"]), split)) - F.col("rows")
     splits = marked.groupBy(split).agg(F.count("*").alias("rows"), F.min(serial).alias("first"))
     shifts = materialize(splits.select(split, (before - F.col("first")).alias(shift)), "splits")
     numbered = marked.join(broadcast_if_small(*shifts), split, "left").withColumn(name, F.col(serial) + F.col(shift))
@@ -176,5 +178,10 @@ def _earliest_deadline_first(shares: Column, period: int) -> Column:
     return F.aggregate(F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period), idle, fill)["order"]
 
 
+def _with_padded_numbers(name: Column) -> Column:
+    """Spark pads task numbers to five digits only, so part-100000 would otherwise sort before part-10001."""
+    return F.regexp_replace(F.regexp_replace(name, "[0-9]+", "0" * 10 + "$0"), "0*([0-9]{10,})", "$1")
+
+
 def _slot_of(block: str) -> Column:
     return F.expr(f"({block}) div share * period + slots[int(({block}) % share)]")

@@ -3,6 +3,8 @@ import re
 from collections import Counter
 from fractions import Fraction
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.llm.mixing import mix_sources, smoothed_weights, whole_shares, with_stored_position
@@ -98,6 +100,14 @@ def test_a_stored_stream_gets_its_order_back(unmerged_spark, tmp_path):
         assert len(numbered) == 5000 and all(row.id == row.position for row in numbered)
 
 
+def test_file_numbers_that_outgrow_their_padding_stay_in_order(spark, tmp_path):
+    numbers = [(9, 0), (10_001, 0), (99_999, 101), (99_999, 999), (99_999, 1000), (100_000, 0), (1_000_000, 0)]
+    for place, (task, file) in enumerate(numbers):
+        pq.write_table(pa.table({"id": [place]}), tmp_path / f"part-{task:05d}-1f-c123-c{file:03d}.snappy.parquet")
+    numbered = with_stored_position(spark.read.parquet(str(tmp_path)))
+    assert [row.id for row in stream(numbered)] == list(range(len(numbers)))
+
+
 def test_the_stored_documents_are_scheduled_without_python(spark, folder, stored):
     schedule = source_schedule(spark, folder)
     assert not re.search("Python|Arrow|Pandas|RDD|Cartesian", plan_of(schedule))
