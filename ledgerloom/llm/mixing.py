@@ -4,29 +4,30 @@ Block j of a source with weight w, counted from 0, is released at slot floor(j /
 Each slot takes the released block that is due first. After any t slots, every source has then had less than one
 block more or fewer than w * t.
 
-Weights are whole numbers of slots per period, so the schedule repeats. One period is worked out, and every
-document finds its slots from its rank by arithmetic. Only built-in functions are used.
+Releases and deadlines follow from a block's number by whole-number arithmetic, and windows of slots are scheduled in
+parallel. Each document is joined to its slots by its rank. Only built-in functions are used.
 """
 
-import json
 import math
 from collections.abc import Mapping
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.deadlines import earliest_deadline_first
 from ledgerloom.llm.frames import column, unused_name
-from ledgerloom.llm.spans import bind
-from ledgerloom.operators.joins import broadcast_if_small
+from ledgerloom.operators.joins import broadcast_if_small, lookup
 from ledgerloom.operators.ranking import number_rows
-from ledgerloom.session import freeing_shuffles
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.session import freeing_shuffles, local_frame, shuffle_partitions
+from ledgerloom.sources.scratch import Counted, materialize
 
-PERIOD = 10_000
 SMOOTHING = 0.7
 MAX_EPOCHS = 4
 SCHEDULE_COLUMNS = ("position", "slot", "block", "epoch", "release", "deadline", "weight")
-_SOURCES = "array<struct<name string, share long, size long, first_rank long>>"
+# Shares add up to about 2 ** 62 at most, so that every deadline fits a long.
+_SHARE_BITS = 62
+_BLOCKS_PER_RUN = 1024
 
 Weights = Mapping[str | None, float]
 
@@ -36,16 +37,14 @@ def mix_sources(
     weights: Weights | None = None,
     block_size: int = 1,
     repeat: bool = True,
-    period: int = PERIOD,
     seed: int = 0,
     source: str = "source",
     doc_id: str = "doc_id",
 ) -> DataFrame:
     """One row per place in a stream that mixes the sources at `weights`, in blocks of `block_size` documents.
 
-    Weights default to `smoothed_weights`, and are rounded to whole slots of a `period`, which also bounds the
-    number of sources. No positive weight gets less than one slot, so a source whose weight is below 1 / `period`
-    repeats more often than asked; give it a longer period, or the name of another source.
+    Weights default to `smoothed_weights`. There may be any number of sources, and a rare one waits as long as its
+    weight says: each source's part of the stream is kept to about 18 decimal places.
     A source without a positive weight is left out, and a weight without documents is ignored.
     The stream ends once every document has appeared; a source that runs out sooner starts its next epoch.
     Without `repeat`, it ends just before a document would appear twice.
@@ -65,36 +64,12 @@ def mix_sources(
         column(source).cast("string").alias("source"),
         F.xxhash64(F.lit(seed), column(doc_id)).alias("draw"),
     )
-    sizes = dict(rows.groupBy("source").count().orderBy("source").limit(period + 1).collect())
-    if len(sizes) > period:
-        raise ValueError(f"There are more sources than the {period} slots of a period")
-    targets = smoothed_weights(sizes) if weights is None else weights
-    shares = whole_shares({name: targets.get(name, 0) for name in sizes}, period)
-    sources, first_rank = [], 1
-    for name, size in sizes.items():
-        if name in shares:
-            sources.append({"name": name, "share": shares[name], "size": size, "first_rank": first_rank})
-        first_rank += size
-
-    # One row per source, which together list the slots of one period.
-    plan = F.broadcast(_plan(spark, sources, block_size, repeat))
     with freeing_shuffles(spark):
         ranked = number_rows(rows, "rank", ["source", "draw"])
-    stream = (
-        ranked.join(plan, F.expr("source <=> name"))
-        .where("rank - first_rank < draws")
-        .withColumn("turn", F.expr("explode(sequence(rank - first_rank, draws - 1, size))"))
-        .withColumns({"block": F.expr(f"turn div {block_size}"), "epoch": F.expr("turn div size")})
-        .withColumn("slot", _slot_of("block"))
-        .withColumns(
-            {
-                "position": F.expr(f"slot * {block_size} + turn % {block_size}"),
-                "release": F.expr("block * period div share"),
-                "deadline": F.expr("((block + 1) * period + share - 1) div share"),
-                "weight": F.expr("share / period"),
-            }
-        )
-    )
+        sizes = ranked.groupBy("source").agg(F.count("*").alias("size"), F.min("rank").alias("first_rank"))
+        sources = _with_shares(materialize(sizes, "sources").rows, weights)
+        places = _places(sources, block_size, repeat)
+    stream = ranked.join(broadcast_if_small(*places), "rank")
     kept = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in SCHEDULE_COLUMNS)
     return stream.select(*kept, *SCHEDULE_COLUMNS)
 
@@ -121,67 +96,75 @@ def smoothed_weights(sizes: Weights, smoothing: float = SMOOTHING, max_epochs: f
     return {name: min(largest * (size / largest) ** smoothing, max_epochs * size) for name, size in sizes.items()}
 
 
-def whole_shares(weights: Weights, period: int) -> dict[str | None, int]:
-    """Slots per period for each positive weight, at least one, in lowest terms. Small whole weights stay exact."""
+def whole_shares(weights: Weights) -> dict[str | None, int]:
+    """The positive weights, read as they print, as whole numbers in lowest terms. Exact while their sum fits a long."""
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative")
-    total = sum(weights.values())
-    scale = 1 if total <= period and all(weight == int(weight) for weight in weights.values()) else period / total
-    shares = {name: max(1, round(weight * scale)) for name, weight in weights.items() if weight}
-    common = math.gcd(*shares.values())
-    return {name: share // common for name, share in shares.items()}
-
-
-def _plan(spark: SparkSession, sources: list[dict], block_size: int, repeat: bool) -> DataFrame:
-    """Add to each source its `slots` within a period, and `draws`: how many documents it gives to the stream."""
-    period = sum(entry["share"] for entry in sources)
-    listed = F.from_json(F.lit(json.dumps(sources)), _SOURCES)
-    one_row = spark.range(0, 1, 1, 1)
-    slots = (
-        one_row.select(F.posexplode(_earliest_deadline_first(listed["share"], period)).alias("slot", "index"))
-        .groupBy("index")
-        .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+    exact = {name: Fraction(str(weight)) for name, weight in weights.items() if weight}
+    total = sum(exact.values())
+    scale = min(math.lcm(*((weight / total).denominator for weight in exact.values())), 2**_SHARE_BITS)
+    return {name: math.ceil(weight / total * scale) for name, weight in exact.items()}
+
+
+def _with_shares(sizes: DataFrame, weights: Weights | None) -> DataFrame:
+    """The sources that take part, each with its weight as a whole number, `share`."""
+    spark, size = sizes.sparkSession, F.col("size")
+    if weights is None:
+        largest, n_docs = (value or 1 for value in sizes.agg(F.max(size), F.sum(size)).first())
+        smoothed = F.least(largest * F.pow(size / largest, SMOOTHING), MAX_EPOCHS * size)
+        scale = 2 ** (_SHARE_BITS - math.ceil(MAX_EPOCHS * n_docs).bit_length())
+        return sizes.withColumn("share", F.ceil(smoothed * scale))
+    named = local_frame(spark, ([name] for name in weights), "source string")
+    present = lookup(sizes.select("source"), named, "source", "left_semi", match_nulls=True).collect()
+    shares = whole_shares({name: weights[name] for (name,) in present})
+    listed = local_frame(spark, shares.items(), "source string, share long")
+    return lookup(sizes, listed, "source", "inner", match_nulls=True)
+
+
+def _places(sources: DataFrame, block_size: int, repeat: bool) -> Counted:
+    """One row per place in the stream: the schedule's columns, and the `rank` of the document that fills it."""
+    total, n_sources = (value or 1 for value in sources.agg(F.sum("share"), F.count("*")).first())
+
+    def deadline(block: str) -> Column:
+        return _scaled(f"{block} + 1", total, "share", round_up=True)
+
+    # The stream ends with the last of the sources' last documents, or before the first of their first repeats.
+    end_turn, deciding = ("(size - 1)", F.max) if repeat else ("size", F.min)
+    end_block = f"{end_turn} div {block_size}"
+    horizon = sources.agg(deciding(deadline(end_block))).first()[0] or 0
+    blocks = (
+        sources.withColumn("blocks", _scaled(horizon, "share", total, round_up=True))
+        .withColumn("run", F.expr(f"explode(sequence(0L, blocks - 1, {_BLOCKS_PER_RUN}))"))
+        .repartition(shuffle_partitions(sources.sparkSession), "first_rank", "run")
+        .withColumn("block", F.expr(f"explode(sequence(run, least(run + {_BLOCKS_PER_RUN}, blocks) - 1))"))
+        .withColumns({"release": _scaled("block", total, "share"), "deadline": deadline("block")})
+        .drop("source", "blocks", "run")
     )
-    plan = slots.select("slots", F.lit(max(period, 1)).alias("period"), F.inline(F.array(F.get(listed, "index"))))
-
-    everything = Window.partitionBy("period")
-    if repeat:
-        end = F.max(_slot_of(f"(size - 1) div {block_size}") * block_size + (F.col("size") - 1) % block_size + 1)
-    else:
-        end = F.min(_slot_of(f"size div {block_size}") * block_size + F.col("size") % block_size)
-    whole_periods = f"length div (period * {block_size}) * share * {block_size}"
-    in_slot = f"greatest(0, least({block_size}, length % (period * {block_size}) - slot * {block_size}))"
-    draws = F.expr(f"aggregate(slots, {whole_periods}, (total, slot) -> total + {in_slot})")
-    return plan.withColumn("length", end.over(everything)).withColumn("draws", draws)
-
-
-def _earliest_deadline_first(shares: Column, period: int) -> Column:
-    """For each slot of one period, the index of the source whose released block is due first."""
-
-    def fill(state: Column, slot: Column) -> Column:
-        def offer(share: Column, index: Column) -> Column:
-            block = state["served"][index]
-            release = F.call_function("div", block * period, share)
-            deadline = F.call_function("div", (block + 1) * period + share - 1, share)
-            return F.when(release <= slot, F.struct(deadline.alias("deadline"), index.alias("index")))
-
-        def serve(chosen: Column) -> Column:
-            served = F.transform(state["served"], lambda blocks, index: blocks + (index == chosen).cast("long"))
-            return F.struct(served.alias("served"), F.array_append(state["order"], chosen).alias("order"))
-
-        return bind(F.array_min(F.transform(shares, offer))["index"], serve)
-
-    idle = F.struct(
-        F.array_repeat(F.lit(0).cast("long"), F.size(shares)).alias("served"),
-        F.array().cast("array<int>").alias("order"),
+    schedule = materialize(earliest_deadline_first(blocks, horizon + n_sources, "first_rank"), "schedule").rows
+
+    end = F.expr(f"slot * {block_size} + {end_turn} % {block_size}") + (1 if repeat else 0)
+    length = schedule.where(f"block = {end_block}").agg(deciding(end)).first()[0] or 0
+    places = (
+        schedule.withColumn("turn", F.expr(f"explode(sequence(block * {block_size}, (block + 1) * {block_size} - 1))"))
+        .withColumns(
+            {
+                "rank": F.expr("first_rank + turn % size"),
+                "position": F.expr(f"slot * {block_size} + turn % {block_size}"),
+                "epoch": F.expr("turn div size"),
+                "weight": F.col("share") / total,
+            }
+        )
+        .where(F.col("position") < length)
     )
-    return F.aggregate(F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period), idle, fill)["order"]
+    return Counted(places.select("rank", *SCHEDULE_COLUMNS), length)
+
+
+def _scaled(value: str | int, times: str | int, over: str | int, round_up: bool = False) -> Column:
+    """value * times / over as a whole number. The product may outgrow a long, so it is a decimal."""
+    carry = f"{over} - 1" if round_up else 0
+    return F.expr(f"(cast({value} AS decimal(19)) * cast({times} AS decimal(19)) + ({carry})) div {over}")
 
 
 def _with_padded_numbers(name: Column) -> Column:
     """Spark pads task numbers to five digits only, so part-100000 would otherwise sort before part-10001."""
     return F.regexp_replace(F.regexp_replace(name, "[0-9]+", "0" * 10 + "$0"), "0*([0-9]{10,})", "$1")
-
-
-def _slot_of(block: str) -> Column:
-    return F.expr(f"({block}) div share * period + slots[int(({block}) % share)]")

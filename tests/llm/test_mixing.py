@@ -1,4 +1,6 @@
+import heapq
 import math
+import random
 import re
 from collections import Counter
 from fractions import Fraction
@@ -7,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerloom.llm import deadlines
 from ledgerloom.llm.mixing import mix_sources, smoothed_weights, whole_shares, with_stored_position
 from ledgerloom.llm.queries import source_schedule
 from ledgerloom.session import local_frame, side_session
@@ -34,6 +37,19 @@ def slot_by_slot(weights: dict, n_slots: int) -> list:
     return order
 
 
+def from_a_queue(shares: dict, n_slots: int) -> list:
+    """(source, release, deadline) for each slot, for more sources than `slot_by_slot` can take."""
+    total, waiting, ready, order = sum(shares.values()), sorted((0, name, 0) for name in shares), [], []
+    for slot in range(n_slots):
+        while waiting and waiting[0][0] <= slot:
+            release, name, block = heapq.heappop(waiting)
+            heapq.heappush(ready, (math.ceil(Fraction((block + 1) * total, shares[name])), name, block, release))
+        deadline, name, block, release = heapq.heappop(ready)
+        heapq.heappush(waiting, ((block + 1) * total // shares[name], name, block + 1))
+        order.append((name, release, deadline))
+    return order
+
+
 @pytest.mark.parametrize("block_size", [1, 3])
 def test_the_stream_is_earliest_deadline_first_and_never_a_block_off(unmerged_spark, block_size):
     # Sorting by deadline alone would start with a long run of the heavy source.
@@ -56,6 +72,33 @@ def test_the_stream_is_earliest_deadline_first_and_never_a_block_off(unmerged_sp
     assert len(seen) == sum(sizes.values()) and rows[-1].epoch == 0
 
 
+@pytest.mark.parametrize("n_large, n_lone", [(60_000, 1), (3000, 10_050)])
+def test_lone_documents_keep_their_weight_however_rare_or_many(spark, n_large, n_lone):
+    lone = [f"lone{number}" for number in range(n_lone)]
+    rows = stream(mix_sources(sources(spark, {"web": n_large, **dict.fromkeys(lone, 1)})))
+    shares = {"web": n_large, **dict.fromkeys(lone, 4)}
+    assert Counter(row.source for row in rows) == shares
+    assert [(row.source, row.release, row.deadline) for row in rows] == from_a_queue(shares, len(rows))
+
+
+def test_window_borders_leave_no_trace_in_the_order(unmerged_spark, monkeypatch):
+    monkeypatch.setattr(deadlines, "FIRST_LEVELS", 3)
+    monkeypatch.setattr(deadlines, "FURTHER_LEVELS", 3)
+    draw = random.Random(2)
+    shares = {f"s{number}": int(10 ** draw.uniform(11, 16)) for number in range(40)}
+    rows = stream(mix_sources(sources(unmerged_spark, dict.fromkeys(shares, 600)), shares, repeat=False))
+    assert [(row.source, row.release, row.deadline) for row in rows] == from_a_queue(shares, len(rows))
+    assert all(row.release <= row.slot < row.deadline and row.epoch == 0 for row in rows)
+    assert max(Counter(row.source for row in rows).values()) == 600
+
+
+def test_the_default_weights_are_the_smoothed_ones_unrounded(spark):
+    sizes = {"a": 300, "b": 70, None: 1}
+    targets = smoothed_weights(sizes)
+    used = {row.source: row.weight for row in stream(mix_sources(sources(spark, sizes)))}
+    assert used == pytest.approx({name: weight / sum(targets.values()) for name, weight in targets.items()}, rel=1e-12)
+
+
 def test_without_repeats_the_stream_ends_with_its_scarcest_source(spark):
     docs = sources(spark, {"a": 100, "b": 5, "unwanted": 9})
     rows = stream(mix_sources(docs, {"a": 0.75, "b": 0.25, "absent": 3}, block_size=2, repeat=False))
@@ -85,10 +128,10 @@ def test_an_empty_table(spark):
 
 def test_weights():
     assert smoothed_weights({"large": 10_000, "mid": 2500, "tiny": 1}, 0.5) == {"large": 10_000, "mid": 5000, "tiny": 4}
-    assert whole_shares({"a": 0.6, "b": 0.4, "c": 0}, 10_000) == {"a": 3, "b": 2}
-    assert whole_shares({"a": 1.0, "b": 1e-9}, 100) == {"a": 100, "b": 1}
+    assert whole_shares({"a": 0.6, "b": 0.4, "c": 0}) == {"a": 3, "b": 2}
+    assert whole_shares({"a": 1.0, "b": 1e-9}) == {"a": 10**9, "b": 1}
     with pytest.raises(ValueError):
-        whole_shares({"a": -1}, 100)
+        whole_shares({"a": -1})
 
 
 def test_a_stored_stream_gets_its_order_back(unmerged_spark, tmp_path):
