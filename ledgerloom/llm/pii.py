@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.frames import column, text_of, unused_name
-from ledgerloom.llm.spans import bind, in_order, matches, redact
+from ledgerloom.llm.spans import bind, in_order, matches, redact, with_context
 
 CONTEXT_BONUS = 0.35
 CONTEXT_PENALTY = 0.2
@@ -173,4 +173,4 @@ def _recognize(text: Column, recognizer: Recognizer) -> Column:
     found = matches(text, recognizer.pattern)
     if recognizer.confirm:
         found = F.filter(found, lambda match: recognizer.confirm(match["value"]))
-    return F.transform(found, scored)
+    return F.transform(with_context(text, found), scored)

@@ -19,20 +19,17 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """The leftmost non-overlapping matches as (start, end, value, context). The pattern must not match "".
+    """The leftmost non-overlapping matches as (start, end, value). The pattern must not match "".
 
-    Positions follow from the lengths of the matches and of the gaps between them. The context is the end of the
-    gap before a match and the beginning of the gap after it.
+    Positions follow from the lengths of the matches and of the gaps between them.
     """
 
     def placed(found: Column, gaps: Column) -> Column:
         def match(value: Column, index: Column, ends: Column) -> Column:
-            around = (F.right(gaps[index], F.lit(CONTEXT_BEFORE)), F.left(gaps[index + 1], F.lit(CONTEXT_AFTER)))
             return F.struct(
                 (ends[index] - F.length(value)).alias("start"),
                 ends[index].alias("end"),
                 value.alias("value"),
-                F.concat_ws(" ", *around).alias("context"),
             )
 
         steps = F.transform(found, lambda value, index: F.length(gaps[index]) + F.length(value))
@@ -44,6 +41,21 @@ def matches(text: Column, pattern: str) -> Column:
     )
 
 
+def with_context(text: Column, spans: Column) -> Column:
+    """Add to each span its `context`: the characters just before and after it, other spans among them included."""
+
+    def surrounded(span: Column, wide: Column) -> Column:
+        before = _between(wide, F.greatest(span["start"] - CONTEXT_BEFORE, F.lit(0)), span["start"])
+        after = _between(wide, span["end"], span["end"] + CONTEXT_AFTER)
+        return span.withField("context", F.concat_ws(" ", before, after))
+
+    def all_surrounded(found: Column) -> Column:
+        needed = F.when(F.size(found) > 0, _fixed_width(text))
+        return bind(needed, lambda wide: F.transform(found, lambda span: surrounded(span, wide)))
+
+    return bind(spans, all_surrounded)
+
+
 def in_order(*span_lists: Column) -> Column:
     """The spans of all lists by start; spans that start together keep the order of their lists."""
     numbered = F.transform(
@@ -74,21 +86,26 @@ def redact(text: Column, spans: Column) -> Column:
     """The text with each of the ordered spans replaced by [KIND]; overlapping spans share the first one's mark."""
 
     def rewritten(wide: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            # The byte-order mark keeps the decoder from taking a U+FEFF of the text for one.
-            marked = F.concat(F.lit(b"\x00\x00\xfe\xff"), F.substring(wide, 4 * start + 1, 4 * (end - start)))
-            return F.decode(marked, "UTF-32")
-
         def up_to(item: Column) -> Column:
             span, reach = item["span"], item["reach"]
             mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= reach, F.concat(between(reach, span["start"]), mark))
+            return F.when(span["start"] >= reach, F.concat(_between(wide, reach, span["start"]), mark))
 
-        rest = between(F.array_max(spans["end"]), F.length(text))
+        rest = _between(wide, F.array_max(spans["end"]), F.length(text))
         return F.concat(F.array_join(F.transform(with_reach(spans), up_to), ""), rest)
 
-    # In UTF-32 a position is found at once, where UTF-8 would be walked from its start for every span.
-    return F.when(F.size(spans) > 0, bind(F.encode(F.make_valid_utf8(text), "UTF-32"), rewritten)).otherwise(text)
+    return F.when(F.size(spans) > 0, bind(_fixed_width(text), rewritten)).otherwise(text)
+
+
+def _fixed_width(text: Column) -> Column:
+    """In UTF-32 a position is found at once, where UTF-8 would be walked from its start for every span."""
+    return F.encode(F.make_valid_utf8(text), "UTF-32")
+
+
+def _between(wide: Column, start: Column, end: Column) -> Column:
+    # The byte-order mark keeps the decoder from taking a U+FEFF of the text for one.
+    marked = F.concat(F.lit(b"\x00\x00\xfe\xff"), F.substring(wide, 4 * start + 1, 4 * (end - start)))
+    return F.decode(marked, "UTF-32")
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

@@ -79,6 +79,21 @@ def test_checksums_confirm_and_context_scores(spark):
     assert dict(zip(expected, found)) == expected
 
 
+def test_context_reaches_past_neighbouring_matches_and_no_further(spark):
+    # The numbers are made up for the test.
+    expected = {
+        "call 202-555-0143 or 202-555-0188": "call [LOCAL_PHONE] or [LOCAL_PHONE]",
+        "202-555-0143, 202-555-0188 (fax)": "[LOCAL_PHONE], [LOCAL_PHONE] (fax)",
+        "SSN 666-05-1120, 078-05-1120": "SSN 666-05-1120, [SSN]",
+        "routing 011000016 or 011000015": "routing 011000016 or [ROUTING]",
+        f"call{'🙂' * 36}202-555-0143": f"call{'🙂' * 36}[LOCAL_PHONE]",
+        f"call{'🙂' * 37}202-555-0143": f"call{'🙂' * 37}202-555-0143",
+        f"202-555-0143{'🙂' * 17}fax": f"[LOCAL_PHONE]{'🙂' * 17}fax",
+        f"202-555-0143{'🙂' * 18}fax": f"202-555-0143{'🙂' * 18}fax",
+    }
+    assert [row["text"] for row in by_id(redact_pii(documents(spark, list(expected))))] == list(expected.values())
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [
