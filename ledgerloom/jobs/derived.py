@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ledgerloom.entities import ACCOUNTS, PENDING, Entity
 from ledgerloom.functions.casts import time_literal
 from ledgerloom.plans import history
-from ledgerloom.plans.balances import monthly_balances
+from ledgerloom.plans.balances import count_months, monthly_balances
+from ledgerloom.session import small_tasks
 from ledgerloom.sources.table import Table
 from ledgerloom.sources.tables import Tables
 from ledgerloom.sources.warehouse import Warehouse
@@ -46,7 +47,9 @@ def store_monthly_balances(source: Tables, warehouse: Warehouse, first_month: st
     table = warehouse.table(MONTHLY_BALANCES_TABLE)
     rows = monthly_balances(source.raw(ACCOUNTS), source.staged_or_empty(PENDING), first_month, last_month)
     in_range = F.col("month").between(first_month, last_month)
-    table.replace(rows, table.batches_where(in_range) if table.exists else None, parts=F.col("month"))
+    month_starts = source.most_rows(ACCOUNTS.raw_table) * count_months(first_month, last_month)
+    with small_tasks(source.spark, month_starts + source.most_rows(PENDING.staging_table)):
+        table.replace(rows, table.batches_where(in_range) if table.exists else None, parts=F.col("month"))
     return table.read().where(in_range)
 
 

@@ -19,6 +19,12 @@ def last_balances(raw_accounts: DataFrame) -> DataFrame:
     return delivered.agg(F.expr("max(struct(_imported_at, balance)).balance AS balance"))
 
 
+def count_months(first_month: str, last_month: str) -> int:
+    """The number of months from one YYYY-MM to another, both included."""
+    first, last = (date.fromisoformat(f"{month}-01") for month in (first_month, last_month))
+    return 12 * (last.year - first.year) + last.month - first.month + 1
+
+
 def monthly_balances(raw_accounts: DataFrame, pending: DataFrame, first_month: str, last_month: str) -> DataFrame:
     """The mean, least, greatest and closing daily balance of each account that has one, per month (YYYY-MM).
 
@@ -30,17 +36,23 @@ def monthly_balances(raw_accounts: DataFrame, pending: DataFrame, first_month: s
         raise ValueError(f"{first_month} is after {last_month}")
     end = F.add_months(last, 1)
     month_starts = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
-    movements = pending.where(F.to_date("created_date") < end).select(
-        "account_id", F.greatest(F.to_date("created_date"), first).alias("day"), "amount"
+    movements = (
+        pending.where(F.to_date("created_date") < end)
+        .groupBy("account_id", F.greatest(F.to_date("created_date"), first).alias("day"))
+        .agg(total("amount").alias("moved"))
     )
+    # A month's first day has two rows if it has transactions. Both get the same balance, and one stands for 0 days.
     in_time = Window.partitionBy("account_id").orderBy("day")
+    moved = F.zeroifnull(F.sum("moved").over(in_time)).cast("decimal(28,2)")
     standing = (
         union_all([last_balances(raw_accounts).withColumn("day", month_starts), movements])
         .where("account_id IS NOT NULL")
-        .groupBy("account_id", "day")
-        .agg(F.max("balance").alias("base"), total("amount").alias("moved"))
-        .withColumn("balance", F.max("base").over(in_time) + F.sum("moved").over(in_time).cast("decimal(28,2)"))
-        .withColumn("days", F.datediff(F.coalesce(F.lead("day").over(in_time), end), "day").cast("tinyint"))
+        .select(
+            "account_id",
+            "day",
+            (F.max("balance").over(in_time) + moved).alias("balance"),
+            F.datediff(F.coalesce(F.lead("day").over(in_time), end), "day").cast("tinyint").alias("days"),
+        )
     )
     return (
         standing.where("balance IS NOT NULL")

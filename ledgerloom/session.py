@@ -26,6 +26,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 CONCURRENT_TABLES = 12
+ROWS_PER_TASK = 250_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -59,6 +60,30 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within the block, a job over that many rows gets more tasks as they grow, not larger ones.
+
+    Spark sizes tasks by compressed bytes, and narrow rows take some twenty times those in a sort or a hash table.
+    """
+    settings = {
+        "spark.sql.shuffle.partitions": max(shuffle_partitions(spark), rows // ROWS_PER_TASK),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+        "spark.sql.files.maxPartitionBytes": "16m",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -53,6 +53,10 @@ class Extracts(Tables):
         path, schema = self._locate(name)
         return self.spark.read.schema(schema).parquet(literal_path(path))
 
+    def most_rows(self, name: str) -> int:
+        raw_tables = {entity.staging_table: entity.raw_table for entity in ENTITIES.values()}
+        return super().most_rows(raw_tables.get(name, name))
+
     def attach_to(self, warehouse: Warehouse, names: Iterable[str]) -> None:
         """Make extracts the opening content of warehouse tables, without copying or changing them."""
 

@@ -30,6 +30,10 @@ class Tables(ABC):
     def has(self, name: str) -> bool:
         return name in self.names()
 
+    def most_rows(self, name: str) -> int:
+        """An upper bound of a table's rows that is cheap to find, for sizing a job. A missing table has none."""
+        return self.read(name).count() if self.has(name) else 0
+
     def read_or_empty(self, name: str, types: Mapping[str, str]) -> DataFrame:
         """The columns `types` of a table. A missing table has no rows, and a missing column reads null."""
         return conform(self.read(name), types) if self.has(name) else local_frame(self.spark, [], as_schema(types))

@@ -6,13 +6,16 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.entities import ACCOUNTS, PENDING
+from ledgerloom.jobs.derived import store_monthly_balances
 from ledgerloom.operators.joins import join_children, lookup
 from ledgerloom.operators.merge import versions_of_new_keys
 from ledgerloom.operators.running_total import running_totals
 from ledgerloom.queries import analytics, dashboard, derivations, quality
 from ledgerloom.queries.catalog import QUERIES
 from ledgerloom.session import side_session
-from tests.helpers import final_plan
+from ledgerloom.sources.warehouse import Warehouse
+from tests.helpers import final_plan, rows_of
 
 ROWS = 60_000
 READ_ONLY = [
@@ -69,6 +72,21 @@ def test_a_running_total_spreads_a_hot_group(skewed, order):
     assert largest_task_share(running_totals(rows, ["k"], ["place"], {"total": "amount"})) < 0.1
 
 
+def test_monthly_balances_get_more_tasks_as_their_rows_grow(unmerged_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerloom.session.ROWS_PER_TASK", 200, raising=False)
+    narrow = side_session(unmerged_spark, {"spark.sql.shuffle.partitions": 1})
+    warehouse, settings = Warehouse(narrow, str(tmp_path)), narrow.conf.getAll
+    ids = narrow.range(400).selectExpr("string(id) AS account_id", "TIMESTAMP_NTZ '2026-02-01 09:00:00' AS time")
+    warehouse.table(ACCOUNTS.raw_table).append(ids.selectExpr("account_id", "50 AS balance", "time AS _imported_at"))
+    warehouse.table(PENDING.staging_table).append(ids.selectExpr("account_id", "-7 AS amount", "time AS created_date"))
+    stored = store_monthly_balances(warehouse, warehouse, "2026-01", "2026-03")
+    assert rows_of(stored.groupBy(stored.columns[1:]).count()) == [
+        ("2026-01", 50, 50, 50, 50, 400), ("2026-02", 43, 43, 43, 43, 400), ("2026-03", 43, 43, 43, 43, 400),
+    ]
+    assert max(size for _, size in stored.select(F.input_file_name().alias("f")).groupBy("f").count().collect()) < 100
+    assert narrow.conf.getAll == settings
+
+
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_plans_have_no_cross_join_global_window_or_row_by_row_python(cluster, extracts, name):
     plan = QUERIES[name](cluster, extracts["awkward"])._jdf.queryExecution().executedPlan().toString()
