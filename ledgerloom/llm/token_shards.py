@@ -143,6 +143,8 @@ class _DocumentEncoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._words = PieceCache(CACHED_WORDS) if by_word else None
+        self._ends_word = _word_end_marks(self._tokenizer)
+        (self._divider,) = self._encode_each([_DIVIDER])
         whole, *words = self._encode_each([" one, \t\r\n two. ", "one", ",", "two", "."])
         if by_word and whole != sum(words, []):
             raise ValueError(f"{tokenizer_file} looks across the ends of words, so it can't be applied by word")
@@ -157,15 +159,32 @@ class _DocumentEncoder:
         return np.split(np.insert(ids, offsets[1:], self._end_id), offsets[1:-1] + np.arange(1, len(texts)))
 
     def _encode_words(self, words: list[bytes]) -> pa.Array:
-        groups = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
-        return pa.concat_arrays([self._encode_together(group) for group in groups])
+        marked, choices = self._marks_own_end(pa.array(words, pa.string())), np.array(words, object)
+        places = np.flatnonzero(marked), np.flatnonzero(~marked)
+        groups = [
+            encode(choices[chosen[first : first + _WORDS_PER_CALL]].tolist())
+            for encode, chosen in zip((self._encode_marked, self._encode_together), places)
+            for first in range(0, len(chosen), _WORDS_PER_CALL)
+        ]
+        return pa.concat_arrays(groups).take(np.argsort(np.concatenate(places), kind="stable"))
+
+    def _marks_own_end(self, words: pa.Array) -> np.ndarray:
+        """Which words are all letters, the last of them one that the vocabulary can mark as a word's end."""
+        last = pc.utf8_slice_codeunits(words, -1).dictionary_encode()
+        marks = [self._ends_word[ids[-1]] if ids else False for ids in self._encode_each(last.dictionary.to_pylist())]
+        return np.array(marks)[last.indices.to_numpy()] & np.asarray(pc.utf8_is_alpha(words))
+
+    def _encode_marked(self, words: list[bytes]) -> pa.Array:
+        """Words that mark their own ends need no divider, which costs as much as a word, unless one marks two."""
+        ids = np.array(self._encode_each([b" ".join(words).decode()])[0], np.uint32)
+        ends = np.flatnonzero(self._ends_word.take(ids)) + 1
+        return as_lists(ids, np.append(0, ends)) if len(ends) == len(words) else self._encode_together(words)
 
     def _encode_together(self, words: list[bytes]) -> pa.Array:
         """One call is cheaper than many. A divider tells the words apart, unless a word yields its id too."""
-        divider, joined = self._encode_each([_DIVIDER, f" {_DIVIDER} ".encode().join(words).decode()])
-        ids = np.array(joined, np.uint32)
-        divides = np.isin(ids, divider)
-        if len(divider) != 1 or divides.sum() != len(words) - 1:
+        ids = np.array(self._encode_each([f" {_DIVIDER} ".encode().join(words).decode()])[0], np.uint32)
+        divides = np.isin(ids, self._divider, kind="sort")
+        if len(self._divider) != 1 or divides.sum() != len(words) - 1:
             return pa.array(self._encode_each(map(bytes.decode, words)), pa.list_(pa.uint32()))
         lengths = np.diff(np.flatnonzero(divides), prepend=-1, append=len(ids)) - 1
         return as_lists(ids[~divides], offsets_of(lengths))
@@ -174,6 +193,14 @@ class _DocumentEncoder:
         return [encoded.ids for encoded in self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
 
 
+def _word_end_marks(tokenizer: Tokenizer) -> np.ndarray:
+    """By id, whether the token bears the model's end-of-word suffix. Many models have none."""
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    marks = np.zeros(max(vocabulary.values()) + 1, bool)
+    marks[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+    return marks
+
+
 def _detach_stops(texts: pa.Array) -> pa.Array:
     """Put a space between a letter and a comma or full stop, which leaves far fewer distinct words."""
     data, offsets = bytes_of(texts)

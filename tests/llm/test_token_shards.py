@@ -2,6 +2,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from ledgerloom.llm.arrays import sort_with_order
 from ledgerloom.llm.frames import tokenizer_file
 from ledgerloom.llm.grammar import compress
 from ledgerloom.llm.queries import WORD_VOCABULARY, stored_token_ids
-from ledgerloom.llm.token_shards import TokenShards, write_token_shards
+from ledgerloom.llm.token_shards import TokenShards, _DocumentEncoder, write_token_shards
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 
 
@@ -64,6 +65,30 @@ def test_odd_texts_are_stored_whole_and_in_order(unmerged_spark, tmp_path, name,
     assert [row.start for row in rows] + [store.n_tokens] == [0, *np.cumsum(list(map(len, expected)))]
 
 
+def test_words_of_letters_cost_the_library_hardly_more_ids_than_are_stored(monkeypatch):
+    draw, produced = random.Random(2), []
+    text = " ".join({"".join(draw.choices("abcdeÉñß", k=8)) for _ in range(2000)})
+    encoder = _DocumentEncoder(tokenizer_file(WORD_VOCABULARY), 2, by_word=True)
+    encode_each = encoder._encode_each
+
+    def recording(texts):
+        id_lists = encode_each(texts)
+        produced.extend(id_lists)
+        return id_lists
+
+    monkeypatch.setattr(encoder, "_encode_each", recording)
+    (ids,) = encoder.encode(pa.array([text]))
+    assert [ids.tolist()] == library_ids([text])
+    assert sum(map(len, produced)) < 1.01 * len(ids)
+
+
+@pytest.mark.parametrize("odd", ["İstanbul", "\u0958a", "it's", "a1", "^", "a</w>b", "<|endoftext|>", "\xa0", "語"])
+def test_a_word_with_no_end_mark_or_several_shifts_no_other(odd):
+    texts = ["One two", odd, f"three {odd} four", "", "five"]
+    encoded = _DocumentEncoder(tokenizer_file(WORD_VOCABULARY), 2, by_word=True).encode(pa.array(texts))
+    assert [ids.tolist() for ids in encoded] == library_ids(texts)
+
+
 def test_any_range_is_read_from_a_reopened_store(unmerged_spark, tmp_path):
     draw, path = random.Random(1), str(tmp_path / "ids")
     texts = [prose(draw, 200) for _ in range(60)]
