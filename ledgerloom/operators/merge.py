@@ -50,13 +50,13 @@ def known_keys(staging: Table, incoming: Counted, key: Sequence[str]) -> DataFra
     """The staged keys that incoming rows must be checked against. A large table's keys are never all shuffled.
 
     A small load picks its keys out during the scan, by a broadcast of their 8-byte hashes. A large one
-    is joined to the table's bucketed index.
+    is joined to the table's bucketed index. One without rows reads no keys at all.
     """
     columns = list(map(quoted, key))
     if not staging.row_count:
         return incoming.rows.selectExpr(*columns).limit(0)
     keys = staging.read().selectExpr(*columns)
-    if is_small(staging.row_count):
+    if incoming.size and is_small(staging.row_count):
         return keys
     if is_small(incoming.size):
         wanted = F.broadcast(incoming.rows.select(F.xxhash64(*columns).alias("_hash")))

@@ -1,7 +1,7 @@
 """Inspecting CSV files, and reading them by column name whatever their encoding and column order."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from pathlib import PurePosixPath
@@ -33,6 +33,9 @@ FEW_BROKEN_SPLITS = 0.25
 
 _HEADER_FIELD = re.compile(r',(?:"((?:[^"]|"")*)"?)?([^,]*)')
 _DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+# The characters besides the comma that can mean something to the CSV parser.
+_NEEDS_PARSER = r"""contains(text, '"') OR contains(text, '\r') OR contains(text, '\0') OR startswith(text, '\uFEFF')"""
+_WITHOUT_LINE_END = r"string(left(binary(text), octet_length(text) - if(endswith(text, '\r\n'), 2, 1)))"
 _LAYOUT = (
     "file bigint, encoding string, header_split bigint, header_line bigint, positions array<int>, "
     "_source_file string, _file_date string"
@@ -142,9 +145,9 @@ class CsvReader:
             .join(broadcast_if_small(local_frame(self._spark, layouts, _LAYOUT), len(layouts)), "file")
             .where(f"NOT (split = header_split AND line = header_line) AND NOT {csv_splits.IS_BLANK}")
             .withColumn("text", text)
-            .withColumn("text", F.expr(r"left(text, length(text) - if(endswith(text, '\r\n'), 2, 1))"))
+            .withColumn("text", F.expr(_WITHOUT_LINE_END))
         )
-        marks = ", ".join(map(text_literal, self._options.null_marks))
+        marks = ", ".join(map(text_literal, dict.fromkeys(["", *self._options.null_marks])))
         fields = [f"get(fields, get(positions, {index}))" for index in range(len(columns))]
         values = [f"if({field} IN ({marks}), NULL, {field}) AS {quoted(name)}" for field, name in zip(fields, columns)]
         width = max(len(file.header) for file in origins)
@@ -158,7 +161,7 @@ class CsvReader:
         multiline = [file for file in files if file.multiline]
         parts = [self._lines(plain).where(~_in_picked_split(files))] if plain else []
         if multiline:
-            parts.append(self._joined_lines(multiline).where("seam IS NULL"))
+            parts.append(self._joined_lines(multiline, csv_splits.join_lines).where("seam IS NULL"))
         if any(file.continued for file in multiline):
             parts.append(self._seams)
         return union_all(parts)
@@ -178,16 +181,17 @@ class CsvReader:
                     return CR if re.match(rb"\r(?!\n)", block[found.start() :] + next(blocks, b"")) else LF
         return LF
 
-    def _joined_lines(self, files: Sequence[CsvFile]) -> DataFrame:
+    def _joined_lines(self, files: Sequence[CsvFile], join: Callable[[DataFrame, Mapping], DataFrame]) -> DataFrame:
         in_whole_file = F.col("file").isin([file.id for file in files if not file.picked_splits])
         lines = self._lines({file.path: file.line_end for file in files}).where(in_whole_file | _in_picked_split(files))
-        return csv_splits.join_lines(lines, {file.id: file.continued for file in files})
+        return join(lines, {file.id: file.continued for file in files})
 
     def _check_records(self, files: Sequence[CsvFile]) -> dict[int, Row]:
         """Find the header and the widest record of multi-line files, and keep their seams for `rows`."""
         # An unclosed quote may swallow most of a file, so its pieces are never put together.
         endless = F.col("file").isin([file.id for file in files if file.unclosed or file.oversized])
-        digest = csv_splits.digest_records(self._joined_lines(files).where(F.isnull("seam") | ~endless))
+        records = self._joined_lines(files, csv_splits.deciding_records)
+        digest = csv_splits.digest_records(records.where(F.isnull("seam") | ~endless))
         if any(file.continued for file in files):
             digest = materialize(digest, "csv-seams").rows
             self._seams = digest.where("seam IS NOT NULL")
@@ -240,9 +244,10 @@ def _in_picked_split(files: Sequence[CsvFile]) -> Column:
 
 
 def _split_fields(records: DataFrame, width: int) -> DataFrame:
-    """Add the array `fields`, padded with nulls to `width`."""
+    """Add the array `fields`, at most `width` long. Plain records are cut at their commas, which is far cheaper."""
     names = [f"c{index}" for index in range(width)]
     parsed = F.from_csv("text", ", ".join(f"{name} string" for name in names), _DOUBLED_QUOTES)
+    fields = f"if(parsed IS NULL, split(text, ','), array({', '.join(f'parsed.{name}' for name in names)}))"
+    records = records.withColumn("parsed", F.when(F.expr(_NEEDS_PARSER), parsed))
     # Exploding a single element stops Spark from copying the parse into every filter on a field.
-    fields = f"explode(array(array({', '.join(f'parsed.{name}' for name in names)}))) AS fields"
-    return records.withColumn("parsed", parsed).selectExpr("*", fields)
+    return records.selectExpr("*", f"explode(array({fields})) AS fields")

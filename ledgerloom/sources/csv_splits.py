@@ -45,6 +45,8 @@ def split_session(spark: SparkSession, split_bytes: int, settings: Mapping[str,
             "spark.sql.files.maxPartitionBytes": split_bytes,
             "spark.sql.files.openCostInBytes": split_bytes,
             "spark.sql.files.maxPartitionNum": 2**31 - 1,
+            # A split's rows come from one file, so storing them by file needs no sort.
+            "spark.sql.maxConcurrentOutputFileWriters": 2,
         },
     )
 
@@ -123,15 +125,34 @@ def join_lines(lines: DataFrame, continued: Mapping[int, Mapping[int, int]]) ->
     A whole record has a null `seam`. The pieces of one that crosses splits share a `seam`: the
     split in which it began.
     """
+    return _join_lines(lines, continued, facts_only=False)
 
+
+def deciding_records(lines: DataFrame, continued: Mapping[int, Mapping[int, int]]) -> DataFrame:
+    """`join_lines` without the whole records that can be neither a file's first, nor its widest, nor its longest."""
+    return _join_lines(lines, continued, facts_only=True)
+
+
+def _join_lines(lines: DataFrame, continued: Mapping[int, Mapping[int, int]], facts_only: bool) -> DataFrame:
     # Nested functions are sent by value, so that executors need not have this package installed.
+    def decides_facts(records: pa.RecordBatch) -> np.ndarray:
+        text = records["text"]
+        lengths, data = np.asarray(pc.binary_length(text)), np.frombuffer(text.buffers()[2], np.uint8)
+        bounds = np.r_[0, np.cumsum(lengths)]
+        quotes, commas = (np.diff(np.searchsorted(np.flatnonzero(data == byte), bounds)) for byte in b'",')
+        kept = (quotes > 0) | (data[bounds[:-1]] <= ord(" ")) | np.asarray(records["seam"].is_valid())
+        for measure in (1, commas + 1, lengths):
+            kept[np.argmax(np.where(kept, 0, measure))] = True
+        return kept
+
     def glue(held: list[pa.RecordBatch], ends: np.ndarray, first_seam: int | None) -> pa.RecordBatch:
         batch = pa.concat_batches(held)
         bounds = np.r_[0, ends].astype(np.int32)
         text = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["text"]), pa.scalar(b"", batch["text"].type))
         seams = pa.concat_arrays([pa.array([first_seam], pa.int64()), pa.nulls(len(ends) - 1, pa.int64())])
         starts = batch.select(["file", "split", "line"]).take(bounds[:-1])
-        return starts.append_column("text", text).append_column("seam", seams)
+        records = starts.append_column("text", text).append_column("seam", seams)
+        return records.filter(decides_facts(records)) if facts_only else records
 
     def join_split(batches):
         held, split, seam, inside = [], None, None, False

@@ -65,6 +65,22 @@ def test_values_keep_their_text(spark, landing):
     ]
 
 
+def test_plain_records_pass_the_parser_by_and_read_like_quoted_ones(spark, landing):
+    deliver(landing, {"t.csv": 'a,b,c\n é\\ ,,NA\n" é\\ ","","NA"\n#1\n"#1"\n,x,\n"","x",\n'})
+    drops, delivery = scan(spark, landing, null_marks=["x"], skip_empty_rows=False)
+    rows = delivery.rows(drops, ["a", "b", "c"])
+    assert rows_of(rows, "a", "b", "c") == [(None,) * 3] * 2 + [(" é\\ ", None, "NA")] * 2 + [("#1", None, None)] * 2
+    assert "THEN from_csv" in final_plan(rows)
+
+
+def test_checking_a_multiline_file_passes_on_only_the_records_that_decide(spark, landing):
+    plain, longest = "1,2\n" * 50, "x" * 30 + "\n"
+    deliver(landing, {"t.csv": f'\na,b\n{plain}"two\nlines",3\n{plain}1,2,3\n{plain}{longest}{plain}'})
+    lines = csv_splits.read_lines(spark, [str(landing / "t.csv")], "\n", False)
+    kept = csv_splits.deciding_records(lines, {lines.first().file: {}})
+    assert [row.text for row in kept.collect()] == ["\n", "a,b\n", '"two\nlines",3\n', "1,2,3\n", longest]
+
+
 def test_a_repeated_header_line_is_data(spark, landing):
     deliver(landing, {"t.csv": "a,b\n1,2\na,b\n"})
     drops, delivery = scan(spark, landing, split_bytes=7)

@@ -123,6 +123,12 @@ def test_a_merge_never_shuffles_all_staged_keys(spark, tmp_path, monkeypatch, br
     assert "Exchange" not in above_the_scan and rows_of(known, "k") == [("newer",)]
 
 
+def test_a_load_without_new_rows_reads_no_staged_keys(warehouse):
+    load(warehouse, 1, [("1", "a"), (None, "b")])
+    nothing = Counted(local_frame(warehouse.spark, [], "k string, v string"), 0)
+    assert "FileScan" not in final_plan(known_keys(warehouse.table("stgThings"), nothing, ["k"]))
+
+
 def test_composite_keys_compare_typed_values(warehouse):
     columns = "account_id string, statement_date string, closing_balance string"
     deliveries = [
