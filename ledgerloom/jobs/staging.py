@@ -8,6 +8,7 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from enum import Enum
+from functools import cached_property
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -23,6 +24,7 @@ from ledgerloom.jobs.audit import LogEntry, Period, log_steps
 from ledgerloom.operators import merge
 from ledgerloom.plans.monitoring import MERGE_OPERATION
 from ledgerloom.session import in_parallel, local_frame
+from ledgerloom.sources.backlog import backlog_session, split_by_import_time
 from ledgerloom.sources.scratch import Counted
 from ledgerloom.sources.table import REWRITE, Batch, Table
 from ledgerloom.sources.warehouse import Warehouse
@@ -41,6 +43,11 @@ RESULT_SCHEMA = (
 # A system column of staging: how many of the row's delivered values were malformed, and so are null.
 FAILED_CASTS = "_failed_casts"
 _DELIVERY_ORDER = ("_file_date", "_source_file")
+# Setting rows aside takes a scan, a write and a read, which a series of one or two runs doesn't earn back.
+_MIN_BACKLOG_RUNS = 3
+
+# How far merging has come: a version of raw and an import time. None before the first merge.
+_Progress = tuple[int, datetime] | None
 
 
 class StageFailed(RuntimeError):
@@ -116,7 +123,7 @@ def _timed_merges(
         entities = [name.removeprefix(RAW_PREFIX) for name in warehouse.raw_names()]
 
     def merge_entity(entity: str) -> list[tuple[MergeResult, Period]]:
-        table_merge, steps = TableMerge(warehouse, entity, keys.get(entity, ()), policy), []
+        table_merge, steps = TableMerge(warehouse, entity, keys.get(entity, ()), policy, runs), []
         for run in runs:
             started_at = warehouse.clock()
             steps.append((table_merge.attempt(run), (started_at, warehouse.clock())))
@@ -161,9 +168,16 @@ def with_staging_lineage(rows: DataFrame, source: str, loaded_at: datetime) -> D
 
 
 class TableMerge:
-    """The merges of one raw table into its staging table."""
-
-    def __init__(self, warehouse: Warehouse, entity: str, key: Sequence[str], policy: MergePolicy):
+    """The merges of one raw table into its staging table. Runs that are `planned` share one scan of raw."""
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        entity: str,
+        key: Sequence[str],
+        policy: MergePolicy,
+        planned: Sequence[StagingRun] = (),
+    ):
         self.entity = entity
         self.key = list(key)
         self.policy = policy
@@ -171,6 +185,7 @@ class TableMerge:
         self.staging: Table = warehouse.table(staging_table(entity))
         self._types = staging_types(self.raw.types, entity)
         self._rule = [policy.value, *key]
+        self._planned = planned
 
     def attempt(self, run: StagingRun) -> MergeResult:
         """Merge, turning an error into a failed result. A failed merge leaves staging as it was."""
@@ -183,8 +198,8 @@ class TableMerge:
             return MergeResult(run.time, self.entity, FAILED, *counts, message=reason)
 
     def _merge(self, run: StagingRun) -> MergeResult:
-        sees_all = run.imported_before == datetime.max
-        raw_rows = self.raw.row_count if sees_all else self._imports(until=run.imported_before).count()
+        previous = self._previous_merge(run.imported_before)
+        raw_rows = self._count_imports(run.imported_before, previous)
         result = MergeResult(run.time, self.entity, SUCCESS, raw_rows, self.staging.row_count)
         if not raw_rows:
             return result._replace(status=EMPTY, message=f"{self.raw.name} has no rows")
@@ -195,7 +210,6 @@ class TableMerge:
 
         seen = {"raw_version": self.raw.version, "imported_before": run.imported_before.isoformat()}
         seen["rule"] = self._rule
-        previous = self._previous_merge(run)
         nothing_new = previous is not None and seen.items() <= previous.notes.items()
         if done := [batch for batch in self.staging.batches_of(run.label) if seen.items() <= batch.notes.items()]:
             batch = done[-1]
@@ -214,10 +228,10 @@ class TableMerge:
         counts = {name: batch.notes[name] for name in ("rows_before", "null_key_rows", "failed_casts")}
         return result._replace(rows_inserted=batch.rows, **counts)
 
-    def _previous_merge(self, run: StagingRun) -> Batch | None:
-        """The last merge, provided that it had the same rule and that this run sees every row it saw."""
+    def _previous_merge(self, until: datetime) -> Batch | None:
+        """The last merge, provided that it had the same rule and that a run up to `until` sees every row it saw."""
         last = next((batch for batch in reversed(self.staging.batches) if "rule" in batch.notes), None)
-        if last is None or last.notes["rule"] != self._rule or _cutoff(last) > run.imported_before:
+        if last is None or last.notes["rule"] != self._rule or _cutoff(last) > until:
             return None
         newer = [batch for batch in self.raw.batches if batch.version > last.notes["raw_version"]]
         return None if any(batch.kind == REWRITE for batch in newer) else last
@@ -228,7 +242,9 @@ class TableMerge:
     def _new_rows(self, run: StagingRun, previous: Batch | None, raw_rows: int) -> DataFrame:
         by_delivery = bool(self.key) and self.policy is MergePolicy.FIRST_PER_KEY
         types = {**self._types, **dict.fromkeys(_DELIVERY_ORDER if by_delivery else (), TEXT)}
-        incoming = conform(self._unseen_imports(run, previous), types, count_failures_as=FAILED_CASTS)
+        set_aside = self._backlog.get((_progress(previous), run.imported_before))
+        unseen = set_aside.rows if set_aside else self._unseen_imports(self.raw, run.imported_before, previous)
+        incoming = conform(unseen, types, count_failures_as=FAILED_CASTS)
         incoming_rows = raw_rows - (previous.notes["raw_rows"] if previous else 0)
         known = merge.known_keys(self.staging, Counted(incoming, incoming_rows), self.key or list(self._types))
         if not self.key:
@@ -241,18 +257,43 @@ class TableMerge:
             incoming = incoming.unionByName(conform(relanding, dict(incoming.dtypes)))
         return merge.versions_of_new_keys(incoming, known, self.key)
 
-    def _unseen_imports(self, run: StagingRun, previous: Batch | None) -> DataFrame:
+    def _count_imports(self, until: datetime, previous: Batch | None) -> int:
+        if until == datetime.max:
+            return self.raw.row_count
+        if set_aside := self._backlog.get((_progress(previous), until)):
+            return set_aside.size + (previous.notes["raw_rows"] if previous else 0)
+        return self._imports(self.raw, until=until).count()
+
+    @cached_property
+    def _backlog(self) -> dict[tuple[_Progress, datetime], Counted]:
+        """The unseen imports of each planned run that is not stored yet, by where it starts and by its cutoff.
+
+        A run that starts elsewhere, as after a failed one, finds no entry and reads raw itself.
+        """
+        due = {run.imported_before for run in self._planned if not self.staging.batches_of(run.label)}
+        cutoffs = sorted(due - {datetime.max})
+        if len(cutoffs) < _MIN_BACKLOG_RUNS:
+            return {}
+        spark, previous = self.raw.spark, self._previous_merge(cutoffs[0])
+        unseen = self._unseen_imports(self.raw.in_session(backlog_session(spark)), cutoffs[-1], previous)
+        if self.policy is not MergePolicy.FIRST_PER_KEY:
+            unseen = unseen.drop(*_DELIVERY_ORDER)
+        starts = [_progress(previous), *((self.raw.version, cutoff) for cutoff in cutoffs[:-1])]
+        return dict(zip(zip(starts, cutoffs), split_by_import_time(spark, unseen, cutoffs)))
+
+    def _unseen_imports(self, raw: Table, until: datetime, previous: Batch | None) -> DataFrame:
         if previous is None:
-            return self._imports(until=run.imported_before)
+            return self._imports(raw, until=until)
         version = previous.notes["raw_version"]
-        rows = self._imports([batch for batch in self.raw.batches if batch.version > version], run.imported_before)
-        if _cutoff(previous) == run.imported_before:
+        rows = self._imports(raw, [batch for batch in raw.batches if batch.version > version], until)
+        if _cutoff(previous) == until:
             return rows
-        older = self._imports([batch for batch in self.raw.batches if batch.version <= version], run.imported_before)
+        older = self._imports(raw, [batch for batch in raw.batches if batch.version <= version], until)
         return rows.unionByName(older.where(F.col("_imported_at") >= time_literal(_cutoff(previous))))
 
-    def _imports(self, batches: Sequence[Batch] | None = None, until: datetime = datetime.max) -> DataFrame:
-        rows = self.raw.read(batches)
+    @staticmethod
+    def _imports(raw: Table, batches: Sequence[Batch] | None = None, until: datetime = datetime.max) -> DataFrame:
+        rows = raw.read(batches)
         return rows if until == datetime.max else rows.where(F.col("_imported_at") < time_literal(until))
 
 
@@ -260,6 +301,10 @@ def _cutoff(merged: Batch) -> datetime:
     return datetime.fromisoformat(merged.notes["imported_before"])
 
 
+def _progress(merged: Batch | None) -> _Progress:
+    return (merged.notes["raw_version"], _cutoff(merged)) if merged else None
+
+
 def _log_entry(result: MergeResult, period: Period) -> LogEntry:
     table, source = staging_table(result.entity), f"From {raw_table(result.entity)}"
     if result.status == SUCCESS:

@@ -10,6 +10,7 @@ the table as it was. Folders are never changed or deleted, which keeps running q
 Of two writers of one version, the rename lets one win, and the other gets ConcurrentWrite.
 """
 
+import copy
 import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
@@ -97,6 +98,12 @@ class Table:
     def row_count(self) -> int:
         return sum(batch.rows for batch in self.batches)
 
+    def in_session(self, spark: SparkSession) -> "Table":
+        """The same version of the table, for reading under another session's settings."""
+        table = copy.copy(self)
+        table.spark = spark
+        return table
+
     def batches_of(self, run: str) -> list[Batch]:
         return [batch for batch in self.batches if batch.run == run]
 

@@ -9,13 +9,13 @@ import pytest
 
 from ledgerloom.entities import LOANS, LOG_TABLE, parse_keys
 from ledgerloom.jobs.backfill import import_days, stage_days
-from ledgerloom.jobs.staging import MergePolicy, StagingRun, stage_tables, staging_shape
+from ledgerloom.jobs.staging import MergePolicy, StagingRun, merge_tables, require_merged, stage_tables, staging_shape
 from ledgerloom.operators import joins
 from ledgerloom.operators.merge import known_keys
 from ledgerloom.session import local_frame, side_session
 from ledgerloom.sources.scratch import Counted
 from ledgerloom.sources.warehouse import Warehouse
-from tests.helpers import day, final_plan, rows_of
+from tests.helpers import day, final_plan, rows_of, rows_read
 
 KEYS = {"Things": ["k"]}
 LINEAGE = "_imported_at timestamp_ntz, _source_file string, _file_date string"
@@ -108,6 +108,35 @@ def test_catching_up_many_days_at_once_equals_merging_daily(spark, warehouse, tm
     assert logs[0] == logs[1]
 
 
+def test_catching_up_scans_raw_once_however_many_days(spark, warehouse):
+    rows = [("1", "a", day(number), "things.csv", None) for number in range(1, 6)] * 200
+    warehouse.table("rawThings").append(local_frame(spark, rows, f"k string, v string, {LINEAGE}"))
+    runs = [StagingRun(day(number), day(number, 23)) for number in range(1, 6)]
+    assert len(rows) <= rows_read(spark, lambda: stage_tables(warehouse, runs, KEYS)) < 3 * len(rows)
+    assert things(warehouse) == [("1", "a")]
+
+
+@pytest.mark.parametrize(
+    ("keys", "policy"),
+    [(KEYS, MergePolicy.ALL_VERSIONS), (KEYS, MergePolicy.FIRST_PER_KEY), ({}, MergePolicy.ALL_VERSIONS)],
+    ids=["all versions", "first per key", "whole rows"],
+)
+def test_a_series_of_runs_equals_single_runs_on_nulls_repeats_and_late_rows(spark, warehouse, tmp_path, keys, policy):
+    single = Warehouse(spark, str(tmp_path / "single"))
+    early = [(None, "a", day(2)), (None, "a", day(2)), ("1", None, day(2)), ("1", "b", day(3)), ("2", "", day(7))]
+    late = [("3", "late", day(1)), (None, None, day(4)), ("2", "c", day(6)), ("4", "d", day(20)), ("5", "e", None)]
+    # The first run sees no rows, every import lies right on a cutoff, and the last series overlaps the one before.
+    for rows, numbers in ((early, (2, 3, 4)), (late, (5, 6, 7)), ([], (7, 8, 9, 10))):
+        imports = local_frame(spark, [(*row, "things.csv", None) for row in rows], f"k string, v string, {LINEAGE}")
+        for target in (warehouse, single):
+            target.table("rawThings").append(imports)
+        runs = [StagingRun(day(number), day(number)) for number in numbers]
+        expected = [merge_tables(single, [run], keys, policy)[0] for run in runs]
+        require_merged(expected)
+        assert merge_tables(warehouse, runs, keys, policy) == expected
+    assert rows_of(warehouse.read("stgThings")) == rows_of(single.read("stgThings"))
+
+
 @pytest.mark.parametrize("keys", [KEYS, {}], ids=["by key", "by whole rows"])
 @pytest.mark.parametrize("broadcast_rows", [10, 0], ids=["small load", "large load"])
 def test_a_merge_never_shuffles_all_staged_keys(spark, tmp_path, monkeypatch, broadcast_rows, keys):
