@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.entities import RAW_LINEAGE, TEXT, business_columns
+from ledgerloom.entities import RAW_LINEAGE, TEXT, TIME, business_columns
 from ledgerloom.functions.casts import conform, time_literal
 from ledgerloom.jobs.audit import LogEntry, Period, log_steps
 from ledgerloom.plans.monitoring import IMPORT_OPERATION
@@ -22,7 +22,7 @@ from ledgerloom.session import in_parallel, local_frame
 from ledgerloom.sources.csv_reader import CsvFile, CsvOptions
 from ledgerloom.sources.landing import Delivery, Drop, archive_drops, compare_columns, list_drops
 from ledgerloom.sources.table import Batch, Table
-from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.sources.warehouse import IMPORTED_AT, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -114,6 +114,8 @@ def import_drops(
         types = tables[name].types or {**dict.fromkeys(columns[name], TEXT), **RAW_LINEAGE}
         place = F.array_position(F.lit([drop.name for drop in accepted[name]]), F.col("_source_file")) - 1
         notes = [{"drop": drop.identity, "encoding": delivery.files(drop)[0].encoding} for drop in accepted[name]]
+        if types.get("_imported_at") == TIME:
+            notes = [{**own, IMPORTED_AT: run_time.replace(tzinfo=None).isoformat()} for own in notes]
         tables[name].append_parts(conform(rows, types), run, place, notes)
         completed_at.update(dict.fromkeys(accepted[name], warehouse.clock()))
 

@@ -18,6 +18,7 @@ from ledgerloom.functions.casts import time_literal
 from ledgerloom.functions.money import mean, total
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.union import union_all, union_as
+from ledgerloom.session import local_frame
 from ledgerloom.sources.tables import Tables
 
 UNKNOWN = "Unknown"
@@ -61,9 +62,9 @@ KPIS = (
 
 
 def dashboard_kpis(tables: Tables, kpis: Sequence[Kpi] = KPIS) -> DataFrame:
-    """The headline figures, from one pass per table. A missing table has none; an empty one gives 0."""
+    """The headline figures, from at most one pass per table. A missing table has none; an empty one gives 0."""
     staged = [entity for entity in dict.fromkeys(kpi.entity for kpi in kpis) if tables.has(entity.staging_table)]
-    parts = [_kpi_rows(tables.staged(entity), [kpi for kpi in kpis if kpi.entity == entity]) for entity in staged]
+    parts = [_kpi_rows(tables, entity, [kpi for kpi in kpis if kpi.entity == entity]) for entity in staged]
     return union_as(tables.spark, parts, KPI_SCHEMA)
 
 
@@ -145,21 +146,24 @@ def branch_summary(tables: Tables) -> DataFrame:
 
 def daily_metrics(tables: Tables) -> DataFrame:
     """Rows imported per raw table and day. A late file counts on the day that it was imported."""
-    return imports_per_day(tables.lineage())
+    return imports_per_day(tables.import_sizes(), "_rows")
 
 
-def imports_per_day(lineage: DataFrame) -> DataFrame:
-    """The daily metrics of a batch or a stream of (_table, _imported_at)."""
+def imports_per_day(lineage: DataFrame, rows: str = "1") -> DataFrame:
+    """The daily metrics of a batch or a stream of (_table, _imported_at), each standing for `rows` raw rows."""
     return (
         lineage.where("_imported_at IS NOT NULL")
-        .selectExpr("date(_imported_at) AS metric_date", "concat('imported_', _table) AS metric_name")
+        .selectExpr("date(_imported_at) AS metric_date", "concat('imported_', _table) AS metric_name", f"{rows} AS n")
         .groupBy("metric_date", "metric_name")
-        .agg(F.count("*").cast("double").alias("metric_value"))
+        .agg(F.sum("n").cast("double").alias("metric_value"))
     )
 
 
-def _kpi_rows(staged: DataFrame, kpis: list[Kpi]) -> DataFrame:
-    values = staged.agg(*(kpi.aggregate(F.expr(kpi.of)).alias(kpi.name) for kpi in kpis))
+def _kpi_rows(tables: Tables, entity: Entity, kpis: list[Kpi]) -> DataFrame:
+    size = tables.recorded_rows(entity.staging_table)
+    if size is not None and all((kpi.aggregate, kpi.of) == (F.count, _EVERY_ROW) for kpi in kpis):
+        return local_frame(tables.spark, [(kpi.name, size, kpi.format, kpi.category) for kpi in kpis], KPI_SCHEMA)
+    values = tables.staged(entity).agg(*(kpi.aggregate(F.expr(kpi.of)).alias(kpi.name) for kpi in kpis))
     rows = ", ".join(f"'{kpi.name}', double(zeroifnull({kpi.name})), '{kpi.format}', '{kpi.category}'" for kpi in kpis)
     return values.selectExpr(f"stack({len(kpis)}, {rows}) AS (kpi_name, kpi_value, kpi_format, kpi_category)")
 

@@ -104,6 +104,12 @@ class Table:
         table.spark = spark
         return table
 
+    def only(self, batches: Sequence[Batch]) -> "Table":
+        """Some batches of the table, for reading as if they were all of it."""
+        table = copy.copy(self)
+        table.batches = list(batches)
+        return table
+
     def batches_of(self, run: str) -> list[Batch]:
         return [batch for batch in self.batches if batch.run == run]
 

@@ -34,6 +34,10 @@ class Tables(ABC):
         """An upper bound of a table's rows that is cheap to find, for sizing a job. A missing table has none."""
         return self.read(name).count() if self.has(name) else 0
 
+    def recorded_rows(self, name: str) -> int | None:
+        """A table's exact number of rows, if that is known without a scan."""
+        return None
+
     def read_or_empty(self, name: str, types: Mapping[str, str]) -> DataFrame:
         """The columns `types` of a table. A missing table has no rows, and a missing column reads null."""
         return conform(self.read(name), types) if self.has(name) else local_frame(self.spark, [], as_schema(types))
@@ -50,6 +54,10 @@ class Tables(ABC):
         tagged = [conform(self.read(name), RAW_LINEAGE).withColumn("_table", F.lit(name)) for name in self.raw_names()]
         return union_as(self.spark, tagged, as_schema({**RAW_LINEAGE, "_table": TEXT}))
 
+    def import_sizes(self) -> DataFrame:
+        """(_table, _imported_at, _rows), where `_rows` adds up to the raw rows of each table and import time."""
+        return self.lineage().selectExpr("_table", "_imported_at", "1L AS _rows")
+
     def staged(self, entity: Entity) -> DataFrame:
         """The staged rows under the entity's declared names. A column never delivered reads null."""
         return conform(self.read(entity.staging_table), entity.columns)

@@ -7,10 +7,13 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.session import local_frame
 from ledgerloom.sources.filesystem import BINARY_FILE, Folder, any_of, file_stream, literal_path
 from ledgerloom.sources.table import DESCRIPTION, ROWS, Change, MissingTable, Table
 from ledgerloom.sources.tables import Tables
 
+# The note on a raw batch whose rows all have this `_imported_at`.
+IMPORTED_AT = "imported_at"
 _TABLES = "tables"
 
 
@@ -109,3 +112,17 @@ class Snapshot(Tables):
         if name not in self._frames:
             self._frames[name] = self._tables[name].read()
         return self._frames[name]
+
+    def recorded_rows(self, name: str) -> int | None:
+        return self._tables[name].row_count if name in self._tables else None
+
+    def import_sizes(self) -> DataFrame:
+        """Imports were counted as they were stored. Only other batches, such as rewritten ones, are scanned."""
+        sizes, undated = [], []
+        for table in map(self._tables.get, self.raw_names()):
+            dated = [batch for batch in table.batches if batch.rows and IMPORTED_AT in batch.notes]
+            sizes += [(table.name, datetime.fromisoformat(batch.notes[IMPORTED_AT]), batch.rows) for batch in dated]
+            if others := [batch for batch in table.batches if IMPORTED_AT not in batch.notes]:
+                undated.append(table.only(others))
+        scanned = Tables.import_sizes(Snapshot(self.spark, undated))
+        return scanned.union(local_frame(self.spark, sizes, scanned.schema))

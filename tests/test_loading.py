@@ -3,7 +3,7 @@
 import itertools
 import random
 from contextlib import nullcontext, suppress
-from datetime import timedelta
+from datetime import timedelta, timezone
 
 import pytest
 
@@ -15,10 +15,10 @@ from ledgerloom.jobs.loading import LoadSettings, import_and_stage, run_load
 from ledgerloom.jobs.maintenance import add_column, archive_old_rows, compact_tables, reimport_file
 from ledgerloom.jobs.reporting import refresh_reports
 from ledgerloom.jobs.staging import StageFailed
-from ledgerloom.plans import inventory, monitoring
+from ledgerloom.plans import inventory, monitoring, reports
 from ledgerloom.session import in_parallel, local_frame
 from ledgerloom.sources.warehouse import Warehouse
-from tests.helpers import Stopped, assert_same_rows, day, deliver, rows_of, stopping_at
+from tests.helpers import Stopped, assert_same_rows, day, deliver, rows_of, rows_read, stopping_at
 from tests.load_model import LoadModel, captured_files, values
 
 LOAN_FILE = "loan_id,principal\nLOAN000001,10\nLOAN000001,10.0\n,5\n"
@@ -211,6 +211,37 @@ def test_reports_cover_only_what_is_staged(spark, warehouse, landing, settings):
     ]
 
 
+def test_a_refresh_does_not_recount_stored_rows(spark, warehouse, landing, settings):
+    deliver(landing, {"atm_locations.csv": "atm_id\n" + "".join(f"ATM{number}\n" for number in range(500))})
+    import_and_stage(warehouse, settings, day(1))
+    assert rows_read(spark, lambda: refresh_reports(warehouse, day(1))) == 0
+    assert rows_of(warehouse.read("rptDailyMetrics")) == [(day(1).date(), "imported_rawAtmLocations", 500, day(1))]
+    assert rows_of(warehouse.read("rptDashboardKPIs"), "kpi_name", "kpi_value") == [("total_atms", 500)]
+
+
+def test_recorded_counts_equal_a_scan_on_null_repeated_empty_and_rewritten_rows(spark, warehouse, landing):
+    def assert_same_as_scanned() -> None:
+        for plan in (reports.daily_metrics, reports.dashboard_kpis):
+            recorded, scanned = plan(warehouse.snapshot()), plan(warehouse)
+            assert (recorded.dtypes, rows_of(recorded)) == (scanned.dtypes, rows_of(scanned))
+
+    history = [("x", day(1), "old.csv"), ("x", day(3), "old.csv"), (None, None, None)]
+    schema = "a string, _imported_at timestamp_ntz, _source_file string"
+    warehouse.table("rawT").append(local_frame(spark, history, schema))
+    files = {"t.csv": "a\n1\n1\nNA", "employees.csv": "employee_id\n"}
+    deliver(landing, {**files, "branches.csv": "branch_id,city\nB1,x\nB1,x\nB1,y\n,z"})
+    import_and_stage(warehouse, LoadSettings(str(landing)), day(3))
+    import_folder(warehouse, str(landing), day(4, 23).replace(tzinfo=timezone(timedelta(hours=-8))))
+    assert_same_as_scanned()
+    archive_old_rows(warehouse, day(2))
+    reimport_file(warehouse, str(landing / "t.csv"), day(5), replace=True)
+    compact_tables(warehouse)
+    warehouse.table("rawUntimed").append(local_frame(spark, [], "a string, _source_file string"))
+    deliver(landing, {"untimed.csv": "a\n1"})
+    import_and_stage(warehouse, LoadSettings(str(landing)), day(6))
+    assert_same_as_scanned()
+
+
 def test_a_metadata_write_replaces_the_whole_row_even_with_an_earlier_time(warehouse):
     set_metadata(warehouse, {"a": "1", "b": "2"}, day(5))
     set_metadata(warehouse, {"a": "3"}, day(4))
