@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.casts import quoted, text_literal
+from ledgerloom.functions.casts import as_schema, quoted, text_literal
 from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.operators.union import union_all
 from ledgerloom.session import local_frame
@@ -36,10 +36,10 @@ _DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 # The characters besides the comma that can mean something to the CSV parser.
 _NEEDS_PARSER = r"""contains(text, '"') OR contains(text, '\r') OR contains(text, '\0') OR startswith(text, '\uFEFF')"""
 _WITHOUT_LINE_END = r"string(left(binary(text), octet_length(text) - if(endswith(text, '\r\n'), 2, 1)))"
-_LAYOUT = (
-    "file bigint, encoding string, header_split bigint, header_line bigint, positions array<int>, "
-    "_source_file string, _file_date string"
-)
+_LAYOUT = {
+    "encoding": "string", "header_split": "bigint", "header_line": "bigint", "positions": "array<int>",
+    "_source_file": "string", "_file_date": "string",
+}
 
 
 @dataclass(frozen=True)
@@ -134,15 +134,14 @@ class CsvReader:
 
     def rows(self, origins: Mapping[CsvFile, tuple[str, str | None]], columns: Sequence[str]) -> DataFrame:
         """`columns` of well-formed files as text, then each file's (_source_file, _file_date) origin."""
-        layouts = [
-            (file.id, file.encoding, *file.header_at, list(map(file.position_of, columns)), *origin)
+        layouts = {
+            file.id: (file.encoding, *file.header_at, list(map(file.position_of, columns)), *origin)
             for file, origin in origins.items()
-        ]
+        }
         encodings = {file.encoding for file in origins}
         text = F.coalesce(*(F.when(F.col("encoding") == name, decoded(F.col("text"), name)) for name in encodings))
         records = (
-            self._records(list(origins))
-            .join(broadcast_if_small(local_frame(self._spark, layouts, _LAYOUT), len(layouts)), "file")
+            self._with_layouts(self._records(list(origins)), layouts)
             .where(f"NOT (split = header_split AND line = header_line) AND NOT {csv_splits.IS_BLANK}")
             .withColumn("text", text)
             .withColumn("text", F.expr(_WITHOUT_LINE_END))
@@ -163,9 +162,19 @@ class CsvReader:
         if multiline:
             parts.append(self._joined_lines(multiline, csv_splits.join_lines).where("seam IS NULL"))
         if any(file.continued for file in multiline):
-            parts.append(self._seams)
+            parts.append(self._seams.where(F.col("file").isin([file.id for file in multiline])))
         return union_all(parts)
 
+    def _with_layouts(self, records: DataFrame, layouts: Mapping[int, tuple]) -> DataFrame:
+        """Give each record the layout of its file. That of a single file is constant, and needs no join."""
+        if len(layouts) == 1:
+            (layout,) = layouts.values()
+            constants = {name: F.lit(value).cast(_LAYOUT[name]) for name, value in zip(_LAYOUT, layout)}
+            return records.withColumns(constants)
+        rows = [(file, *layout) for file, layout in layouts.items()]
+        by_file = local_frame(self._spark, rows, as_schema({"file": "bigint", **_LAYOUT}))
+        return records.join(broadcast_if_small(by_file, len(rows)), "file")
+
     def _lines(self, line_ends: Mapping[str, str]) -> DataFrame:
         """The lines of some files, given with their usual line ends."""
         paths = {end: [path for path in line_ends if line_ends[path] == end] for end in sorted({*line_ends.values()})}

@@ -142,6 +142,29 @@ def test_one_multiline_file_is_read_by_many_tasks_without_a_shuffle(spark, landi
     assert len(set(rows_of(rows, "task"))) > 10
 
 
+def test_a_single_file_is_read_in_one_stage(spark, landing):
+    deliver(landing, {"t.csv": "a,b\n1,2\n"})
+    drops, delivery = scan(spark, landing)
+    assert "Exchange" not in final_plan(delivery.rows(drops, ["a", "b"]))
+
+
+def test_files_read_alone_as_together_with_null_repeated_and_multiline_records(spark, landing):
+    seam = '"' + "line\n" * 9 + '"'
+    contents = {
+        "header_only.csv": "a,b\n",
+        "it's \\ ${odd}_20260301.csv": f"\na,b\n,1\n,1\n,\nNA,{seam}\na,b\nshort",
+        "swapped.csv": f"B,A\r\né,{seam}\r\n".encode("latin-1"),
+    }
+    deliver(landing, contents)
+    drops, delivery = scan(spark, landing, split_bytes=20)
+    together = delivery.rows(drops, ["a", "b"])
+    alone = [delivery.rows([drop], ["a", "b"]) for drop in drops]
+    assert all(rows.dtypes == together.dtypes for rows in alone)
+    records = [rows.collect() for rows in alone]
+    assert list(map(len, records)) == [0, 5, 1]
+    assert_same_rows(sum(records, []), together.collect())
+
+
 def test_files_without_line_breaks_in_fields_stay_in_the_jvm(spark, landing):
     deliver(landing, {"t.csv": 'a,b\n1,"x,y"\n'})
     drops, delivery = scan(spark, landing)
